@@ -16,9 +16,13 @@ Condition = Column | str
 Names = str | Sequence[str]
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The top-level column with exactly this name, even if it holds dots or back quotes."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def as_column(column: ColumnOrName) -> Column:

@@ -6,7 +6,7 @@ that daylight saving skips. Nothing here depends on that zone.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ CLOCK_UNITS = ("second", "minute", "hour")
 GRAINS = ("year", "month", "day", "hour")
 
 
+def utc_now() -> datetime:
+    """The present UTC clock time, without a zone, as the tables hold times."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def period_start(moment: ColumnOrName, unit: str) -> Column:
     """The start of the period that holds the moment: a date, or a clock time for units below a day."""
     require_choice("unit", unit, UNITS)

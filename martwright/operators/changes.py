@@ -1,12 +1,22 @@
-"""Applying one table's rows to another, and finding where two tables differ."""
+"""Applying one table's rows to another, and finding where two tables differ.
+
+These functions say what a table holds after a change. `martwright.tables.strategies` applies
+them to the affected partitions of a stored table. Null is a key value like any other.
+"""
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.arguments import Names, all_of, named
+from martwright.functions.arguments import Condition, Names, all_of, as_condition, named
 from martwright.operators.columns import columns_except, require_columns
+from martwright.operators.joins import key_join, lookup_join
+
+Totals = Mapping[str, Callable[[Column], Column]]
 
 
 def upsert(
@@ -22,23 +32,44 @@ def upsert(
     `newer_by` it does so only if the increment's values of those columns are greater, null being
     lowest, which makes the outcome independent of the order in which changes arrive.
     """
+    if update_columns is None and not newer_by:
+        return key_join(stored, increment, key, "anti", nulls_match=True).unionByName(increment)
     updated = stored.columns if update_columns is None else require_columns(stored, update_columns)
     old, new = F.col("old"), F.col("new")
     applies = new.isNotNull()
     if newer_by:
         version = require_columns(stored, newer_by)
         applies &= _fields(new, version) > _fields(old, version)
-    return paired(stored, increment, key).select(
-        *(
-            F.when(old.isNull() | (applies if name in updated else F.lit(False)), new[name])
-            .otherwise(old[name])
-            .alias(name)
-            for name in stored.columns
-        )
-    )
+
+    def outcome(name: str) -> Column:
+        takes_new = (old.isNull() | applies) if name in updated else old.isNull()
+        return F.when(takes_new, new[name]).otherwise(old[name]).alias(name)
+
+    return paired(stored, increment, key, nulls_match=True).select(*map(outcome, stored.columns))
+
+
+def replace_keys(stored: DataFrame, increment: DataFrame, key: Names) -> DataFrame:
+    """Drop every stored row whose key is in the increment, and add the whole increment. Keys may repeat."""
+    return lookup_join(stored, distinct_keys(increment, key), key, "anti", nulls_match=True).unionByName(increment)
+
+
+def replace_matching(stored: DataFrame, increment: DataFrame, predicate: Condition) -> DataFrame:
+    """Take the rows for which the predicate is true from the increment, and all others from the stored table."""
+    predicate = as_condition(predicate)
+    return stored.where(~predicate.eqNullSafe(True)).unionByName(increment.where(predicate))
+
+
+def add_up(stored: DataFrame, increment: DataFrame, key: Names, totals: Totals) -> DataFrame:
+    """Combine two partial aggregates. `totals` gives each other column's function, such as `F.sum`."""
+    combined = [combine(named(name)).alias(name) for name, combine in totals.items()]
+    return stored.unionByName(increment).groupBy(*map(named, require_columns(stored, key))).agg(*combined)
+
+
+def distinct_keys(table: DataFrame, key: Names) -> DataFrame:
+    return table.select(*map(named, require_columns(table, key))).distinct()
 
 
-def paired(old: DataFrame, new: DataFrame, key: Names) -> DataFrame:
+def paired(old: DataFrame, new: DataFrame, key: Names, *, nulls_match: bool = False) -> DataFrame:
     """One row for each unique key, with the whole `old` and `new` row; null where a side lacks the key."""
     key = require_columns(old, key)
 
@@ -46,14 +77,15 @@ def paired(old: DataFrame, new: DataFrame, key: Names) -> DataFrame:
         keys = [named(name).alias(f"{side}_{position}") for position, name in enumerate(key)]
         return table.select(*keys, F.struct(*map(named, old.columns)).alias(side))
 
-    same_key = all_of(F.col(f"old_{position}").eqNullSafe(F.col(f"new_{position}")) for position in range(len(key)))
+    equal = F.equal_null if nulls_match else operator.eq
+    same_key = all_of(equal(F.col(f"old_{position}"), F.col(f"new_{position}")) for position in range(len(key)))
     return packed(old, "old").join(packed(new, "new"), same_key, "full").select("old", "new")
 
 
 def counts_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
     """Each distinct row of two tables with the same columns, and how often each has it: `count_a`, `count_b`.
 
-    Null equals null. Both tables are read once and meet in a single aggregate, without a join.
+    Both tables are read once and meet in a single aggregate, without a join.
     """
     tagged = a.withColumn("_in_a", F.lit(True)).unionByName(b.withColumn("_in_a", F.lit(False)))
     return tagged.groupBy(*map(named, columns_except(tagged, "_in_a"))).agg(

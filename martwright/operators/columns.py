@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from martwright.functions.arguments import Names, as_names, named
+from martwright.functions.arguments import Names, as_names, named, quoted
 
 
 def columns_except(table: DataFrame, exclude: Names = ()) -> list[str]:
@@ -35,10 +35,7 @@ def star(table: DataFrame, exclude: Names = (), prefix: str = "", suffix: str =
 
     The columns stay bound to `table`, so they are unambiguous after a join. The list may be empty.
     """
-    return [
-        table["`" + name.replace("`", "``") + "`"].alias(prefix + name + suffix)
-        for name in columns_except(table, exclude)
-    ]
+    return [table[quoted(name)].alias(prefix + name + suffix) for name in columns_except(table, exclude)]
 
 
 def empty_text_to_null(table: DataFrame, columns: Names | None = None) -> DataFrame:

@@ -31,9 +31,16 @@ def first_per_key(table: DataFrame, key: Names, order_by: Sequence[ColumnOrName]
 
 def latest_per_key(table: DataFrame, key: Names, by: Names) -> DataFrame:
     """Each key's row with the greatest values of `by`, compared from left to right with null lowest."""
-    others = columns_except(table, key)
-    newest = F.max_by(F.struct(*map(named, others)), F.struct(*map(named, require_columns(table, by))))
-    return _unpacked(table.groupBy(*map(named, require_columns(table, key))).agg(newest.alias("_row")), table, others)
+    return first_per_key(table, key, [named(name).desc_nulls_last() for name in require_columns(table, by)])
+
+
+def without_copies(table: DataFrame, key: Names) -> DataFrame:
+    """One row for each key of a table in which rows with the same key are known to be exact copies.
+
+    Unlike `distinct`, this reads only the columns that later steps use, and a following join on
+    the key reuses its shuffle.
+    """
+    return first_per_key(table, key, require_columns(table, key))
 
 
 def one_row_per_key(table: DataFrame, key: Names) -> DataFrame:
@@ -43,8 +50,12 @@ def one_row_per_key(table: DataFrame, key: Names) -> DataFrame:
     if not others:
         return table.distinct()
     row = F.struct(*map(named, others))
-    extremes = table.groupBy(*map(named, key)).agg(F.min(row).alias("_row"), F.max(row).alias("_rival"))
-    return _unpacked(extremes.where(refuse_conflict(F.col("_row") != F.col("_rival"), key)), table, others)
+    return (
+        table.groupBy(*map(named, key))
+        .agg(F.min(row).alias("_row"), F.max(row).alias("_rival"))
+        .where(refuse_conflict(F.col("_row") != F.col("_rival"), key))
+        .select(*(named(name) if name in key else F.col("_row")[name].alias(name) for name in table.columns))
+    )
 
 
 def refuse_conflict(conflict: Column, key: Sequence[str]) -> Column:
@@ -63,9 +74,3 @@ def reporting_conflicts() -> Iterator[None]:
         if message.startswith(_CONFLICT):
             raise ConflictingRows(message) from error
         raise
-
-
-def _unpacked(reduced: DataFrame, original: DataFrame, packed: Sequence[str]) -> DataFrame:
-    return reduced.select(
-        *(F.col("_row")[name].alias(name) if name in packed else named(name) for name in original.columns)
-    )

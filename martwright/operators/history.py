@@ -48,11 +48,13 @@ def versions(
     )
 
 
-def with_version_at(rows: DataFrame, history: DataFrame, key: Names, moment: ColumnOrName) -> DataFrame:
+def with_version_at(
+    rows: DataFrame, history: DataFrame, key: Names, moment: ColumnOrName, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Attach to each row the version of its key that was valid at `moment`, or nulls if none was.
 
-    Versions of a key never overlap, so no row is doubled.
+    Versions of a key never overlap, so no row is doubled. `sample_from` is as for `lookup_join`.
     """
     moment = as_column(moment)
     valid = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (moment < F.col("valid_to")))
-    return lookup_join(rows, history, key, condition=valid)
+    return lookup_join(rows, history, key, condition=valid, sample_from=sample_from)

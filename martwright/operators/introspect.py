@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.folders import materialized
 from martwright.functions.arguments import Condition, Names, named
 from martwright.operators.columns import columns_except, require_columns
 
@@ -36,6 +37,20 @@ def value_counts(
     return (ordered if limit is None else ordered.limit(limit)).drop("_rank")
 
 
+def ranked_values(table: DataFrame, column: str, *, limit: int | None = None, **selection: Any) -> DataFrame:
+    """`value_counts` with each value's `position`, from 1, and without sorting all values in one task."""
+    # This id counts up within each partition, and the partitions of a sorted result are in order.
+    ordered = value_counts(table, column, limit=limit, **selection).withColumn("_id", F.monotonically_increasing_id())
+    if limit is not None:
+        return ordered.select((F.col("_id") + 1).alias("position"), named(column), "n_rows")
+    ordered = materialized(ordered.withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy("_part").agg(F.count("*").alias("_size"), F.min("_id").alias("_first"))
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    position = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    return ordered.join(parts, "_part").select(position.alias("position"), named(column), "n_rows")
+
+
 def column_values(
     table: DataFrame | None,
     column: str,

@@ -1,13 +1,21 @@
-"""Looking rows up in another table when one key may hold a large share of them."""
+"""Looking rows up in another table, also when one key holds a large share of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from martwright.functions.arguments import Names, all_of, as_names, named, require_choice
+from martwright.operators.sizes import will_be_broadcast
 
+# Hot keys are spotted in a sample. They only decide where rows are joined, never whether:
+# a key that is overlooked, or is not among the most frequent, is joined like any other.
+SAMPLED_SHARE = 0.01
+HOT_KEY_ROWS = 50_000
+MOST_HOT_KEYS = 1_000
 
-def lookup_join(
+
+def key_join(
     rows: DataFrame,
     lookup: DataFrame,
     on: Names,
@@ -16,21 +24,66 @@ def lookup_join(
     condition: Column | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join `rows`, however skewed, with a table that has few rows for each key.
-
-    Adaptive execution broadcasts `lookup` if its measured size is small, and otherwise splits
-    the oversized partitions of `rows` over many tasks. It can only do the latter when the join
-    has both of its shuffles to itself: a plain equality would share one with an aggregate or
-    window on the same key, and leave the hot key in a single task. A null-safe equality is
-    partitioned differently from those, which is why it is used even when nulls must not match.
-    """
+    """Join on columns that both tables have, and on a further `condition`, keeping the key of `rows`."""
     require_choice("how", how, ("left", "inner", "semi", "anti"))
     twins = {name: f"_lookup_key_{position}" for position, name in enumerate(as_names(on))}
     if not twins:
         raise ValueError("a lookup needs at least one key column")
-    if not nulls_match:
-        lookup = lookup.where(all_of(named(name).isNotNull() for name in twins))
-    matches = all_of(named(name).eqNullSafe(named(twin)) for name, twin in twins.items())
+    matches = [
+        named(name).eqNullSafe(named(twin)) if nulls_match else named(name) == named(twin)
+        for name, twin in twins.items()
+    ]
     if condition is not None:
-        matches &= condition
-    return rows.join(lookup.withColumnsRenamed(twins), matches, how).drop(*twins.values())
+        matches.append(condition)
+    return rows.join(lookup.withColumnsRenamed(twins), all_of(matches), how).drop(*twins.values())
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Names,
+    how: str = "left",
+    *,
+    condition: Column | None = None,
+    nulls_match: bool = False,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """`key_join` for `rows` that may be skewed and a `lookup` that has few rows for each key.
+
+    A small lookup is left to Spark, which broadcasts it. Otherwise the hot keys are salted: their
+    rows stay as spread out as they were read, and only their lookup rows are repeated for each
+    salt. Finding them scans the key columns of `rows` once; if `rows` is costly to compute, pass
+    the table that it comes from as `sample_from`.
+    """
+    hot = [] if will_be_broadcast(lookup) else _hot_key_hashes(rows if sample_from is None else sample_from, on)
+    if not hot:
+        return key_join(rows, lookup, on, how, condition=condition, nulls_match=nulls_match)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = F.when(_key_hash(on).isin(hot), salts).otherwise(1)
+    return key_join(
+        rows.withColumn("_salt", F.spark_partition_id() % ways),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))),
+        [*as_names(on), "_salt"],
+        how,
+        condition=condition,
+        nulls_match=nulls_match,
+    ).drop("_salt")
+
+
+def narrowed_to(lookup: DataFrame, rows: DataFrame, on: Names) -> DataFrame:
+    """Drop from a large `lookup` the keys that a few `rows` do not use, where that takes no shuffle.
+
+    A join of `rows` with the result gives the same as one with all of `lookup`.
+    """
+    keys = rows.select(*map(named, as_names(on)))
+    return key_join(lookup, keys, on, "semi") if will_be_broadcast(keys) and not will_be_broadcast(lookup) else lookup
+
+
+def _key_hash(key: Names) -> Column:
+    return F.xxhash64(*map(named, as_names(key)))
+
+
+def _hot_key_hashes(table: DataFrame, key: Names) -> list[int]:
+    counted = table.select(*map(named, as_names(key))).sample(SAMPLED_SHARE, seed=0).groupBy(_key_hash(key)).count()
+    hot = counted.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
+    return [row[0] for row in hot.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]

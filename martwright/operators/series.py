@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.arguments import constant, named
-from martwright.functions.periods import CLOCK_UNITS, periods_between, shifted
+from martwright.functions.periods import (
+    CLOCK_UNITS,
+    period_index,
+    period_start,
+    periods_between,
+    shifted,
+    start_of_index,
+)
 
 NUMBERS_PER_TASK = 4_000_000
 
@@ -36,9 +44,16 @@ def date_spine(spark: SparkSession, unit: str, start: date, end: date) -> DataFr
     return number_series(spark, periods).select(moment.alias(f"date_{unit}"))
 
 
-def zero_filled(spine: DataFrame, measures: DataFrame) -> DataFrame:
-    """Lay measures that are grouped by the spine's column on the spine, with 0 for periods without any."""
-    figures = [field for field in measures.schema if field.name not in spine.columns]
-    return spine.join(measures, spine.columns, "left").withColumns(
-        {field.name: F.coalesce(named(field.name), F.lit(0).cast(field.dataType)) for field in figures}
+def on_calendar(
+    table: DataFrame, time_column: str, unit: str, start: date, end: date, measures: Sequence[Column]
+) -> DataFrame:
+    """Aggregate by calendar period, from that of `start` up to that of `end`, with 0 for periods without rows."""
+    first = start_of_index(period_index(start, unit), unit)
+    spine = date_spine(table.sparkSession, unit, first if unit in CLOCK_UNITS else first.date(), end)
+    (period,) = spine.columns
+    in_range = table.where((named(time_column) >= constant(first)) & (named(time_column) < constant(end)))
+    measured = in_range.groupBy(period_start(time_column, unit).alias(period)).agg(*measures)
+    zeros = {field.name: F.lit(0).cast(field.dataType) for field in measured.schema if field.name != period}
+    return spine.join(measured, period, "left").withColumns(
+        {name: F.coalesce(named(name), zero) for name, zero in zeros.items()}
     )
