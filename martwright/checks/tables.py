@@ -1,0 +1,36 @@
+"""Rules about a table as a whole."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from martwright.checks.rule import Rule
+from martwright.functions.arguments import Names, as_names
+from martwright.session import small_table
+
+
+@dataclass(frozen=True)
+class ColumnSet(Rule):
+    """The table has exactly the expected columns, in any order and case. Reads no rows.
+
+    Gives each `column_name` that is `missing` or `unexpected`, with that as its `problem`.
+    """
+
+    expected: Names
+
+    def failing_rows(self, table: DataFrame) -> DataFrame:
+        expected, found = ({name.lower() for name in names} for names in (as_names(self.expected), table.columns))
+        problems = [(name, "missing" if name in expected else "unexpected") for name in sorted(expected ^ found)]
+        return small_table(table.sparkSession, problems, "column_name string, problem string")
+
+
+@dataclass(frozen=True)
+class NoRowsFrom(Rule):
+    """A one-off rule: a Spark SQL query that selects what is wrong from `{table}`, and `{other}` if given."""
+
+    query: str
+
+    def failing_rows(self, *tables: DataFrame) -> DataFrame:
+        return tables[0].sparkSession.sql(self.query, **dict(zip(("table", "other"), tables)))
