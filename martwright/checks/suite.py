@@ -75,13 +75,19 @@ class Check:
 
 
 def run_checks(
-    checks: Sequence[Check], read_table: ReadTable, warehouse: Warehouse, *, keep_rows: bool = False
+    checks: Sequence[Check],
+    read_table: ReadTable,
+    warehouse: Warehouse,
+    *,
+    keep_rows: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Evaluate the checks now, add their verdicts to the warehouse's `check_results`, and return them.
 
-    With `keep_rows`, each check's failing rows replace its `failing_rows_table`.
+    With `keep_rows`, each check's failing rows replace its `failing_rows_table`. With `strict`, a
+    check that cannot be run raises its error instead of getting the status `error`.
     """
-    pending = evaluate(warehouse.spark, checks, read_table, keep_rows_in=warehouse if keep_rows else None)
+    pending = evaluate(warehouse.spark, checks, read_table, warehouse if keep_rows else None, strict)
     position = {check.identity: number for number, check in enumerate(checks)}
     verdicts = sorted(pending.collect(), key=lambda verdict: position[verdict[:3]])
     for verdict in verdicts:
@@ -93,7 +99,11 @@ def run_checks(
 
 
 def evaluate(
-    spark: SparkSession, checks: Sequence[Check], read_table: ReadTable, keep_rows_in: Warehouse | None = None
+    spark: SparkSession,
+    checks: Sequence[Check],
+    read_table: ReadTable,
+    keep_rows_in: Warehouse | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """One query with a row for each check: its identity, `failures` and `status`.
 
@@ -116,6 +126,8 @@ def evaluate(
         try:
             return _verdict_alone(check, read_table, keep_rows_in)
         except (AnalysisException, LookupError, ValueError) as error:
+            if strict:
+                raise
             log.error("check %s cannot be run: %s", check.identity, error)
             return spark.range(1, numPartitions=1).select(*_verdict(check, F.lit(None), F.lit("error")))
 

@@ -17,6 +17,7 @@ class Folder:
     """Lists a folder and keeps small JSON notes in it, with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())

@@ -36,8 +36,9 @@ def url_path(url: ColumnOrName) -> Column:
 
 def url_parameter(url: ColumnOrName, name: str) -> Column:
     """The value after the first `name=`, wherever that stands; null if it is absent or empty."""
-    value = _before(F.split_part(as_column(url), F.lit(f"{name}="), F.lit(2)), "&")
-    return F.nullif(value, F.lit(""))
+    url, marker = as_column(url), f"{name}="
+    between_markers = F.substring_index(F.substring_index(url, marker, 2), marker, -1)
+    return F.when(url.contains(marker), F.nullif(_before(between_markers, "&"), F.lit("")))
 
 
 def _without(url: ColumnOrName, schemes: Sequence[str]) -> Column:

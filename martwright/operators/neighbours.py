@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.arguments import Names, as_names, named, require_choice
+from martwright.operators.sizes import in_even_slices, slice_count
 
 _LOOK = {"previous": F.lag, "next": F.lead}
 
@@ -58,15 +59,6 @@ def with_neighbour(
 
 
 def _sliced(table: DataFrame, order: list[Column]) -> DataFrame:
-    """Number consecutive, similarly sized runs of the ordered rows, one run to a partition.
-
-    The input partition breaks ties, so that even a mass of equal rows is spread over many slices.
-    """
-    slices = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        table.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .withColumn("_slice", F.spark_partition_id())
-        .drop("_origin")
-        .repartitionById(slices, "_slice")
-    )
+    """Number the even slices, and keep each in a partition of its own where hashing would pair some up."""
+    numbered = in_even_slices(table, order).withColumn("_slice", F.spark_partition_id())
+    return numbered.repartitionById(slice_count(table), "_slice")

@@ -1,8 +1,13 @@
-"""How large a query is, judged from file sizes before anything runs."""
+"""How large a query is, judged from file sizes before anything runs, and cutting it into even slices."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+INPUT_BYTES_PER_SLICE = 32 * 1024 * 1024
 
 
 def will_be_broadcast(table: DataFrame) -> bool:
@@ -15,3 +20,20 @@ def input_bytes(table: DataFrame) -> int:
     """The total size of everything that the query reads."""
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(position).stats().sizeInBytes()) for position in range(inputs.size()))
+
+
+def slice_count(table: DataFrame) -> int:
+    """One slice for each core, or more for a large input, up to the session's number of shuffle partitions."""
+    spark = table.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, input_bytes(table) // INPUT_BYTES_PER_SLICE)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def in_even_slices(table: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Shuffle the rows into `slice_count` consecutive ranges of the order that hold about equally many.
+
+    The input partition breaks ties, so even a mass of equal rows is spread over many slices, and
+    a task that is run again sends each row to the same one.
+    """
+    traced = table.withColumn("_origin", F.spark_partition_id())
+    return traced.repartitionByRange(slice_count(table), *order, "_origin").drop("_origin")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.checks import AcceptedValues, Check
 from martwright.folders import Folder
 from martwright.operators import ConflictingRows
-from martwright.plans.loads import orders
 from martwright.plans.loads.customers import snapshot_customers
+from martwright.plans.loads.orders import ORDER_LOADS
 from martwright.plans.marts.build import load_dimension, load_fact, load_payments, offer_customers, offer_orders
 from martwright.plans.marts.expectations import checks_on, record_checks
 from martwright.plans.run import LATEST_EXTRACT_TIME, Run
@@ -60,8 +60,6 @@ class Outcome(NamedTuple):
 
 REPORT_SCHEMA = "relation_name string, status string, row_count bigint, checks_run int, checks_warned int, reason string"
 
-_STAGED_ORDERS_AND_PAYMENTS = ("stg_orders", "stg_payments")
-
 # The steps of a layer need only earlier layers, and run side by side.
 LAYERS = (
     [Step(name, partial(Run.source, name=name)) for name in ("raw_customers", "raw_orders", "raw_payments")],
@@ -72,13 +70,8 @@ LAYERS = (
         Step("customer_history", snapshot_customers, ("raw_customers",)),
     ],
     [
-        Step("fct_orders", load_fact, _STAGED_ORDERS_AND_PAYMENTS),
-        Step("orders_appended", orders.append_orders, _STAGED_ORDERS_AND_PAYMENTS),
-        Step("orders_merged", orders.merge_orders, _STAGED_ORDERS_AND_PAYMENTS),
-        Step("orders_reinserted", orders.delete_insert_orders, _STAGED_ORDERS_AND_PAYMENTS),
-        Step("orders_overwritten", orders.overwrite_orders, _STAGED_ORDERS_AND_PAYMENTS),
-        Step("orders_replaced", orders.replace_orders, _STAGED_ORDERS_AND_PAYMENTS),
-        Step("orders_batched", orders.batch_orders, _STAGED_ORDERS_AND_PAYMENTS),
+        Step("fct_orders", load_fact, ("stg_orders", "stg_payments")),
+        *(Step(name, load, ("stg_orders", "stg_payments")) for name, load in ORDER_LOADS.items()),
     ],
     [Step("dim_customers", load_dimension, ("stg_customers", "fct_orders"))],
 )

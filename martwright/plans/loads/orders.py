@@ -94,6 +94,17 @@ def batch_orders(run: Run, batching: Batching = DAILY_BATCHES) -> Table:
     return table
 
 
+# Each order table, and what does one run of it.
+ORDER_LOADS = {
+    "orders_appended": append_orders,
+    "orders_merged": merge_orders,
+    "orders_reinserted": delete_insert_orders,
+    "orders_overwritten": overwrite_orders,
+    "orders_replaced": replace_orders,
+    "orders_batched": batch_orders,
+}
+
+
 def inc_append(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order table after two runs that only append."""
     return after_both_extracts(new_run(spark, source_dir), append_orders).read()

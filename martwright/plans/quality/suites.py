@@ -54,7 +54,5 @@ def check_suite_thresholds(spark: SparkSession, source_dir: str, *, warehouse_di
 def recorded_failing_rows(spark: SparkSession, source_dir: str, check: Check, warehouse_dir: str | None) -> DataFrame:
     """Run one check on the sources as delivered, record its verdict, and return its stored failing rows."""
     warehouse = Warehouse(spark, warehouse_dir)
-    verdict = run_checks([check], partial(read_as_delivered, spark, source_dir), warehouse, keep_rows=True).first()
-    if verdict.status == "error":
-        raise ValueError(f"the check {verdict.check_name} does not fit {check.table}; the log says why")
+    run_checks([check], partial(read_as_delivered, spark, source_dir), warehouse, keep_rows=True, strict=True)
     return warehouse.read(check.failing_rows_table)

@@ -26,7 +26,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 from martwright.folders import Folder
 from martwright.functions.arguments import named
 from martwright.functions.periods import period_number
-from martwright.operators.sizes import input_bytes
+from martwright.operators.sizes import in_even_slices
 
 Progress = Mapping[str, Any] | None
 
@@ -34,8 +34,9 @@ Progress = Mapping[str, Any] | None
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WHOLE_TABLE = ""
 
-# Up to this much input, a write is bound by opening files rather than by the size of any partition.
-SMALL_WRITE_BYTES = 8 * 1024 * 1024
+# With these grains a task meets so few partitions that it can write its own file into each of them.
+# With any other, the rows are first shuffled into order, which leaves about one file for each partition.
+COARSE_GRAINS = ("year", "month")
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,20 @@ class Table:
         chosen = self._folders if partitions is None else partitions
         return [f"{self.path}/data/{folder}" for partition in chosen for folder in self._folders.get(partition, ())]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced rows and of stopped loads, which can be expired once nobody still reads them."""
+        in_use = set(self.folders())
+        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+        found = []
+        for name in Folder(self.spark, f"{self.path}/data").names():
+            write = f"{self.path}/data/{name}"
+            if write in partly_in_use:
+                found += [f"{write}/{partition}" for partition in self._partition_folders(write)]
+            # A write for a later version may still be under way.
+            elif (version := re.match(r"write=v(\d+)-", name)) and int(version[1]) <= self.version:
+                found.append(write)
+        return [folder for folder in found if folder not in in_use] if self.exists else []
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows. Later loads do not change what the returned DataFrame reads."""
         if self.schema is None:
@@ -144,9 +159,13 @@ class Table:
         rows = rows.withColumn(column, self.partitioning.value())
         if not isinstance(rows.schema[column].dataType, DateType | IntegralType):
             raise ValueError(f"{column!r} must be a date or a whole number to partition by it without a grain")
-        _gathered_by(rows, column).write.partitionBy(column).parquet(path)
-        written = [name for name in Folder(self.spark, path).names() if "=" in name]
-        return {name.rpartition("=")[2]: [f"{folder}/{name}"] for name in written}
+        if self.partitioning.grain not in COARSE_GRAINS:
+            rows = in_even_slices(rows, [named(column)])
+        rows.write.partitionBy(column).parquet(path)
+        return {name.rpartition("=")[2]: [f"{folder}/{name}"] for name in self._partition_folders(path)}
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return [name for name in Folder(self.spark, write).names() if "=" in name]
 
     def _publish(self, schema: StructType, folders: dict[str, list[str]], progress: dict[str, Any]) -> None:
         note = {
@@ -163,14 +182,3 @@ class Table:
         self.schema = StructType.fromJson(note["schema"])
         self.partitioning = note["partitioning"] and Partitioning(**note["partitioning"])
         self._folders, self.progress = note["folders"], note["progress"]
-
-
-def _gathered_by(rows: DataFrame, column: str) -> DataFrame:
-    """Bring each partition's rows together, so that it gets a few large files instead of one from every task.
-
-    Rebalancing splits an oversized partition over many tasks. It would leave a small load to a
-    single task, which opens its files one after the other.
-    """
-    if input_bytes(rows) <= SMALL_WRITE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, named(column))
-    return rows.hint("rebalance", named(column))

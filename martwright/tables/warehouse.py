@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.folders import Folder
 from martwright.functions.arguments import require_choice
 from martwright.functions.periods import GRAINS
 from martwright.session import new_run_folder
@@ -38,6 +39,9 @@ class Warehouse:
     def table(self, name: str, partitioning: Partitioning | None = None, *, rebuild: bool = False) -> Table:
         return Table(self.spark, f"{self.path}/{name}", partitioning, rebuild=rebuild)
 
+    def table_names(self) -> list[str]:
+        return [name for name in Folder(self.spark, self.path).names() if self.table(name).exists]
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

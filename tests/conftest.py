@@ -1,10 +1,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from martwright.folders import Folder
 from martwright.session import build_session, small_table
 from martwright.tables import Warehouse
 from tests.made_up import awkward_tables, write_source, write_sources
@@ -45,12 +49,11 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Makes small tables take the paths of large ones: no broadcasts, many tasks, salting and rebalancing."""
+    """Makes small tables take the paths of large ones: no broadcasts, many tasks, and salted joins."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     monkeypatch.setattr("martwright.operators.joins.SAMPLED_SHARE", 1.0)
     monkeypatch.setattr("martwright.operators.joins.HOT_KEY_ROWS", 10)
-    monkeypatch.setattr("martwright.tables.table.SMALL_WRITE_BYTES", -1)
 
 
 @pytest.fixture
@@ -58,6 +61,28 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def stopping():
+    """A block in which a run dies after writing a table's files but before publishing them.
+
+    `after` loads of that table are let through first.
+    """
+
+    @contextmanager
+    def stop(table_name, after=0):
+        add_note, loads = Folder.add_note, count()
+
+        def add_note_or_stop(folder, name, content):
+            if folder.path.endswith(f"/{table_name}/versions") and next(loads) >= after:
+                raise OSError("stopped for the test")
+            add_note(folder, name, content)
+
+        with patch.object(Folder, "add_note", add_note_or_stop), pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+    return stop
+
+
 @pytest.fixture(scope="session")
 def shop_sources():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
