@@ -51,8 +51,8 @@ class AtLeastOne(Rule):
 
     def failing_rows(self, table: DataFrame) -> DataFrame:
         value = F.expr(self.column)
-        summary = table.groupBy(*terms(self.group_by)).agg(F.count("*").alias("n_rows"), F.count(value).alias("_filled"))
-        unfilled = summary.where("_filled = 0").drop("_filled")
+        counts = F.count("*").alias("n_rows"), F.count(value).alias("_filled")
+        unfilled = table.groupBy(*terms(self.group_by)).agg(*counts).where("_filled = 0").drop("_filled")
         return unfilled if self.group_by or table.where(value.isNotNull()).isEmpty() else unfilled.limit(0)
 
 
@@ -66,8 +66,8 @@ class NotConstant(Rule):
     def failing_rows(self, table: DataFrame) -> DataFrame:
         # Comparing the extremes takes one shuffle, where counting distinct values takes two.
         value = F.expr(self.column)
-        extremes = table.groupBy(*terms(self.group_by)).agg(F.min(value).alias("only_value"), F.max(value).alias("_top"))
-        return extremes.where("only_value = _top").drop("_top")
+        extremes = F.min(value).alias("only_value"), F.max(value).alias("_greatest")
+        return table.groupBy(*terms(self.group_by)).agg(*extremes).where("only_value = _greatest").drop("_greatest")
 
 
 @dataclass(frozen=True)

@@ -20,7 +20,7 @@ from martwright.plans.marts.expectations import SOURCE_CHECKS, record_checks
 from martwright.plans.run import Run
 from martwright.session import build_session
 from martwright.sources import read_lines, read_seed
-from martwright.tables import PRODUCTION, Warehouse, compact
+from martwright.tables import BY_SIZE, PRODUCTION, Warehouse, compact
 
 LOADS = {
     "stg_payments": marts.load_payments,
@@ -80,7 +80,8 @@ def _seed(options: Namespace) -> None:
 
 def _contacts(options: Namespace) -> None:
     """Replace the contact list from CSV files, setting invalid lines aside."""
-    _show(contacts.load_contacts(_warehouse(options), read_lines(_session(), options.files)).groupBy("is_valid").count())
+    lines = contacts.load_contacts(_warehouse(options), read_lines(_session(), options.files))
+    _show(lines.groupBy("is_valid").count())
 
 
 def _compact(options: Namespace) -> None:
@@ -117,7 +118,7 @@ def _parser() -> ArgumentParser:
     sources.add_argument("--sources", required=True, help="folder with the source tables")
     warehouse.add_argument("--warehouse", required=True, help="folder in which the tables are kept")
     warehouse.add_argument("--target", default=PRODUCTION, help="any other than %(default)s sees only recent orders")
-    warehouse.add_argument("--grain", choices=GRAINS, default="month", help="partition size of new tables")
+    warehouse.add_argument("--grain", choices=GRAINS, default=BY_SIZE, help="period of new tables' partitions")
     run.add_argument("--run-time", type=utc_time, default=utc_now(), help="the UTC time that counts as now")
     run.add_argument("--extract", choices=("raw", "prior"), default="raw", help="which orders and payments to read")
     run.add_argument("--full-refresh", action="store_true", help="build incremental tables from scratch")

@@ -1,7 +1,7 @@
 """Every ready-made job. Each takes `(spark, source_dir)` and returns a DataFrame."""
 
 from martwright.plans.gated import build_all_gated
-from martwright.plans.loads.audits import incremental_drift_audit, strategy_comparison
+from martwright.plans.loads.audits import incremental_drift_audit, lookback_coverage, strategy_comparison
 from martwright.plans.loads.contacts import seed_csv_load
 from martwright.plans.loads.customers import customer_snapshot, orders_with_customer_version
 from martwright.plans.loads.events import events_lookback_load, events_microbatch_backfill
@@ -21,6 +21,8 @@ from martwright.plans.marts.jobs import (
     dim_customers,
     fct_orders,
     fct_orders_incremental,
+    stg_customers,
+    stg_orders,
     stg_payments,
     stg_payments_incremental,
 )
@@ -101,6 +103,8 @@ __all__ = [
     "build_marts_full",
     "build_marts_incremental",
     "build_marts_dev",
+    "stg_customers",
+    "stg_orders",
     "stg_payments",
     "stg_payments_incremental",
     "fct_orders",
@@ -114,6 +118,7 @@ __all__ = [
     "inc_microbatch",
     "daily_revenue_refresh",
     "incremental_drift_audit",
+    "lookback_coverage",
     "strategy_comparison",
     "events_lookback_load",
     "events_microbatch_backfill",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martwright.functions.arguments import named
+from martwright.functions.arithmetic import width_bucket
 
 Centre = Sequence[float]
 
@@ -20,7 +21,7 @@ Centre = Sequence[float]
 HISTOGRAM_CELLS = 10_000
 HISTOGRAM_STARTS = 12
 
-MAX_ROUNDS = 100
+MAX_PASSES = 100
 SETTLED_SHARE = 0.99
 
 # Sums of doubles vary in their last bits with the order of the rows; rounding hides that.
@@ -45,11 +46,11 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> Column
 def cluster_centres(points: DataFrame, features: Sequence[str], k: int) -> list[Centre]:
     """Centres that divide the points into `k` non-empty clusters, or fewer if there are fewer distinct points.
 
-    Every round is one aggregate over all points, so they should be stored. Rounds end when nearly
+    Every pass is one aggregate over all points, so they should be stored. Passes end when nearly
     every point is nearest to the mean of its own cluster, which from a good start takes two.
     """
     previous, centres = None, _starting_centres(points, features, k)
-    for _ in range(MAX_ROUNDS if centres else 0):
+    for _ in range(MAX_PASSES if centres else 0):
         clusters = _measure_clusters(points, features, centres, previous or centres)
         divisible = [cluster for cluster in clusters if cluster.lowest != cluster.highest]
         if len(clusters) < k and divisible:
@@ -86,7 +87,7 @@ def _starting_centres(points: DataFrame, features: Sequence[str], k: int) -> lis
     ranges = points.agg(*(F.array(F.min(named(name)), F.max(named(name))) for name in features)).first()
     # The greatest value falls into a bucket of its own, after the regular ones.
     buckets = max(int(HISTOGRAM_CELLS ** (1 / len(features))) - 1, 1)
-    cell = [F.width_bucket(named(name), F.lit(low), F.lit(high), buckets) for name, (low, high) in zip(features, ranges)]
+    cell = [width_bucket(name, low, high, buckets) for name, (low, high) in zip(features, ranges)]
     histogram = points.groupBy(*cell).agg(_mean_point(features).alias("mean"), F.count("*").alias("size"))
     cells = sorted(histogram.select("mean", "size").collect())
     if len(cells) <= k:
@@ -107,7 +108,7 @@ def _fit_histogram(means: np.ndarray, sizes: np.ndarray, k: int, seed: int) -> t
         chosen.append(random.choice(len(means), p=odds / odds.sum()))
         odds = sizes * distances(means[chosen]).min(axis=1)
     centres = means[chosen]
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_PASSES):
         before, nearest = centres.copy(), distances(centres).argmin(axis=1)
         for cluster in np.unique(nearest):
             centres[cluster] = np.average(means[nearest == cluster], axis=0, weights=sizes[nearest == cluster])

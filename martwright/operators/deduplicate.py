@@ -13,7 +13,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.arguments import ColumnOrName, Names, as_column, named
+from martwright.functions.arguments import ColumnOrName, Names, as_column, as_names, named
 from martwright.operators.columns import columns_except, require_columns
 
 _CONFLICT = "conflicting rows for key "
@@ -23,9 +23,9 @@ class ConflictingRows(ValueError):
     """Rows that share a key differ, and nothing says which of them is right."""
 
 
-def first_per_key(table: DataFrame, key: Names, order_by: Sequence[ColumnOrName]) -> DataFrame:
+def first_per_key(table: DataFrame, key: str | Sequence[ColumnOrName], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Each key's first row in any order, such as `[F.desc("version"), F.asc_nulls_last("name")]`."""
-    ranking = Window.partitionBy(*map(named, require_columns(table, key))).orderBy(*map(as_column, order_by))
+    ranking = Window.partitionBy(*map(as_column, as_names(key))).orderBy(*map(as_column, order_by))
     return table.withColumn("_rank", F.row_number().over(ranking)).where(F.col("_rank") == 1).drop("_rank")
 
 

@@ -50,11 +50,12 @@ def frequent_values(table: DataFrame, column: str, share: float) -> DataFrame:
     if not TRACKED_PER_FREQUENT_VALUE / MAX_TRACKED_VALUES <= share <= 1:
         raise ValueError(f"share must be between {TRACKED_PER_FREQUENT_VALUE / MAX_TRACKED_VALUES} and 1")
     tracked = F.lit(math.ceil(TRACKED_PER_FREQUENT_VALUE / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), tracked)
     partial = (
         table.where(named(column).isNotNull())
         .select(named(column).alias("value"), (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("value"), tracked).alias("sketch"), F.count("*").alias("n"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
     )
     # Grouping on a constant gives no row for an empty input, which has no sketch to read.
     merged = partial.groupBy(F.lit(True).alias("everything")).agg(

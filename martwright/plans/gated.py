@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -58,7 +58,8 @@ class Outcome(NamedTuple):
         return self.status in ("done", "done_earlier")
 
 
-REPORT_SCHEMA = "relation_name string, status string, row_count bigint, checks_run int, checks_warned int, reason string"
+REPORT_SCHEMA = """
+    relation_name string, status string, row_count bigint, checks_run int, checks_warned int, reason string"""
 
 # The steps of a layer need only earlier layers, and run side by side.
 LAYERS = (
@@ -77,19 +78,18 @@ LAYERS = (
 )
 
 
-def build_gated(
-    run: Run, tolerated_share: float = TOLERATED_SHARE, layers: Sequence[Sequence[Step]] = LAYERS
-) -> DataFrame:
+def build_gated(run: Run, tolerated_share: float = TOLERATED_SHARE) -> DataFrame:
     """Build and check every relation, skip those that depend on a failed one, and report an `Outcome` for each.
 
     A skipped table keeps its last good rows. A run is known by its time: starting it again with
     the same time, after a stop or a repair, does only the steps that have not passed yet.
     With a `tolerated_share` of 0, any failure closes its gate.
     """
+    run = replace(run, payments_stored=True)
     kind = "refresh" if run.full_refresh else "build"
     passed = Folder(run.spark, f"{run.warehouse.path}/runs/{kind}-{run.time:%Y%m%dT%H%M%S%f}")
     outcomes: dict[str, Outcome] = {}
-    for layer in layers:
+    for layer in LAYERS:
         attempts = [partial(_attempt, run, step, outcomes, passed, tolerated_share) for step in layer]
         for outcome in side_by_side(run.spark, attempts):
             log.info("%s: %s %s", outcome.relation_name, outcome.status, outcome.reason or "")
@@ -131,8 +131,8 @@ def _attempt(run: Run, step: Step, earlier: Mapping[str, Outcome], passed: Folde
 def _gate(run: Run, name: str, row_count: int, tolerated_share: float) -> Outcome:
     checks = [_tolerating(check, int(row_count * tolerated_share)) for check in checks_on(name)]
     verdicts = record_checks(run, checks).collect() if checks else []
-    failed = [f"{verdict.check_name} on {verdict.column_name}" for verdict in verdicts if verdict.status in ("fail", "error")]
-    warned = sum(verdict.status == "warn" for verdict in verdicts)
+    failed = [f"{row.check_name} on {row.column_name}" for row in verdicts if row.status in ("fail", "error")]
+    warned = sum(row.status == "warn" for row in verdicts)
     return Outcome(name, "failed" if failed else "done", row_count, len(verdicts), warned, ", ".join(failed) or None)
 
 

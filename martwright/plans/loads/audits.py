@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.folders import materialized, staged
 from martwright.operators import counts_by_side, paired, replace_keys, replace_matching, stack, upsert
 from martwright.plans.loads.orders import CHANGING_COLUMNS, DAILY_BATCHES, priced_orders, recent_days
 from martwright.plans.marts.build import LOOKBACK_DAYS, load_fact
-from martwright.plans.marts.models import unique_order_rows
+from martwright.plans.marts.models import has_real_date, unique_order_rows
+from martwright.plans.marts.staging import fact_from_sources, staged_orders
 from martwright.plans.run import after_both_extracts, new_run
 from martwright.session import side_by_side, small_table
 from martwright.tables import Warehouse, high_water_mark, past_mark
@@ -35,12 +36,37 @@ def fact_drift(merged: DataFrame, full: DataFrame) -> DataFrame:
 
 def incremental_drift_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where the fact after two daily runs differs from a full load of the latest extract."""
-    run, load = new_run(spark, source_dir), partial(load_fact, from_stored_payments=False)
+    run = new_run(spark, source_dir)
     separately = replace(run, warehouse=Warehouse(spark))
-    merged, full = side_by_side(spark, [lambda: after_both_extracts(run, load), lambda: load(separately)])
+    merged, full = side_by_side(spark, [lambda: after_both_extracts(run, load_fact), lambda: load_fact(separately)])
     return fact_drift(merged.read(), full.read())
 
 
+def lookback_coverage(
+    spark: SparkSession, source_dir: str, *, lookbacks: Sequence[int] = (0, 1, 2, 3, 7, 14, 30, 90, 365)
+) -> DataFrame:
+    """What each lookback would cost a daily merge of the fact, and how many new or changed orders it would miss.
+
+    Orders that have vanished from the source do not count, since no merge removes them.
+    """
+    run = new_run(spark, source_dir)
+    mark = high_water_mark(staged_orders(run.previous()).where(has_real_date()), "order_date")
+    pairs = paired(fact_from_sources(run.previous()), fact_from_sources(run), "order_id")
+    orders = pairs.where(F.col("new").isNotNull()).withColumn("order_date", F.col("new.order_date"))
+    changed = ~F.equal_null("old", "new")
+
+    def outcome(days: int) -> Column:
+        taken = past_mark("order_date", mark, days)
+        return F.struct(
+            F.lit(days).alias("lookback_days"),
+            F.count_if(taken).alias("orders_merged"),
+            F.count_if(changed & taken).alias("changes_caught"),
+            F.count_if(changed & ~taken).alias("changes_missed"),
+        )
+
+    return orders.agg(F.array(*map(outcome, lookbacks)).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def strategy_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each way of loading orders, its distinct rows after two runs and how many are missing or stale.
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from martwright.functions.arguments import Names, constant
 from martwright.plans.marts.build import LOOKBACK_DAYS
-from martwright.plans.marts.models import order_rows, paid_by_order, unique_order_rows
-from martwright.plans.marts.staging import payments_of, staged_orders, staged_payments
+from martwright.plans.marts.models import order_rows, unique_order_rows
+from martwright.plans.marts.staging import amounts_paid, staged_orders
 from martwright.plans.run import Run, after_both_extracts, new_run
 from martwright.tables import (
     Batching,
@@ -39,11 +39,10 @@ def priced_orders(
     run: Run, window: Column | None = None, model: Callable[[DataFrame, DataFrame], DataFrame] = order_rows
 ) -> DataFrame:
     """The run's orders with their amounts: all of them, or those in a window."""
-    orders, payments = staged_orders(run), staged_payments(run)
-    if window is not None:
-        orders = orders.where(window)
-        payments = payments_of(orders, payments)
-    return model(orders, paid_by_order(payments))
+    if window is None:
+        return model(staged_orders(run), amounts_paid(run))
+    orders = staged_orders(run).where(window)
+    return model(orders, amounts_paid(run, only_for=orders))
 
 
 def recent_days(run: Run) -> Column:

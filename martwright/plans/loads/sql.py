@@ -46,6 +46,18 @@ FROM ({merged_fact_sql(fact_sql(PRIOR_ORDER_ROWS), ORDER_FACT)}) m FULL JOIN ({O
 WHERE m.customer_id IS DISTINCT FROM f.customer_id OR m.order_date IS DISTINCT FROM f.order_date
    OR m.status IS DISTINCT FROM f.status OR m.amount IS DISTINCT FROM f.amount"""
 
+LOOKBACK_COVERAGE = f"""
+WITH earlier AS ({fact_sql(PRIOR_ORDER_ROWS)}),
+     latest AS ({ORDER_FACT}),
+     changes AS (FROM latest EXCEPT FROM earlier),
+     bounds AS (
+       SELECT lookback_days, coalesce((SELECT max(order_date) FROM earlier) - lookback_days, DATE '1900-01-01') AS bound
+       FROM unnest([0, 1, 2, 3, 7, 14, 30, 90, 365]) tried(lookback_days))
+SELECT lookback_days, (SELECT count(*) FROM latest WHERE order_date > bound) AS orders_merged,
+       (SELECT count(*) FROM changes WHERE order_date > bound) AS changes_caught,
+       (SELECT count(*) FROM changes WHERE order_date <= bound) AS changes_missed
+FROM bounds"""
+
 STRATEGY_SCORES = " UNION ALL ".join(
     f"""(
     WITH held AS (SELECT DISTINCT order_id, customer_id, order_date, status, amount FROM ({table})),

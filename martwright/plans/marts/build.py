@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from martwright.functions.arithmetic import MONEY, money_or_zero
 from martwright.operators import stack
 from martwright.plans.marts.expectations import MART_CHECKS, SOURCE_CHECKS, record_checks
-from martwright.plans.marts.models import customer_dimension, order_fact, paid_by_order
-from martwright.plans.marts.staging import payments_of, staged_customers, staged_orders, staged_payments
+from martwright.plans.marts.models import customer_dimension, order_fact
+from martwright.plans.marts.staging import amounts_paid, staged_customers, staged_orders, staged_payments
 from martwright.plans.run import Run
 from martwright.session import side_by_side
 from martwright.tables import Table, merge, past_high_water
@@ -44,17 +45,12 @@ def load_payments(run: Run) -> Table:
     return table
 
 
-def load_fact(run: Run, *, from_stored_payments: bool = True) -> Table:
-    """Merge the orders within the lookback of the newest stored date, with their amounts as of now.
-
-    Amounts come from the table that `load_payments` keeps, or else straight from the run's extract.
-    """
+def load_fact(run: Run) -> Table:
+    """Merge the orders within the lookback of the newest stored date, with their amounts as of now."""
     table = run.table("fct_orders", run.warehouse.by_time("order_date"))
     orders = staged_orders(run).where(past_high_water(table, "order_date", LOOKBACK_DAYS))
-    payments = run.warehouse.read("stg_payments") if from_stored_payments else staged_payments(run)
-    if table.exists:
-        payments = payments_of(orders, payments)
-    paid = paid_by_order(payments, already_unique=from_stored_payments)
+    paid = amounts_paid(run, only_for=orders if table.exists else None)
+    # The fact itself collapses copies and refuses conflicting orders, in the shuffle that its join needs anyway.
     merge(table, order_fact(orders, paid), "order_id", already_unique=True)
     return table
 
@@ -72,6 +68,7 @@ def build_marts(run: Run) -> dict[str, DataFrame]:
     Tables that do not exist yet are loaded in full. Each step is whole or not at all and harmless
     to repeat, so a stopped build is simply started again.
     """
+    run = replace(run, payments_stored=True)
 
     def build() -> dict[str, DataFrame]:
         built = {"stg_customers": offer_customers(run), "stg_orders": offer_orders(run)}

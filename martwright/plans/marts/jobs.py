@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.plans.marts.build import build_marts, build_report, load_dimension, load_fact, load_payments
+from martwright.plans.marts.build import (
+    build_marts,
+    build_report,
+    load_dimension,
+    load_fact,
+    load_payments,
+    offer_customers,
+    offer_orders,
+)
 from martwright.plans.marts.expectations import checks_on, record_checks
 from martwright.plans.marts.staging import fact_from_sources
 from martwright.plans.run import LATEST_EXTRACT_TIME, Run, after_both_extracts, new_run
@@ -15,6 +22,16 @@ from martwright.session import side_by_side
 from martwright.tables import PRODUCTION, Warehouse
 
 
+def stg_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer source under the marts' column names, also offered to SQL as a view."""
+    return offer_customers(new_run(spark, source_dir))
+
+
+def stg_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order source under the marts' column names, also offered to SQL as a view."""
+    return offer_orders(new_run(spark, source_dir))
+
+
 def stg_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged payments after their first load. The source's checks are recorded alongside."""
     run = new_run(spark, source_dir)
@@ -30,14 +47,14 @@ def stg_payments_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order fact after a full load: every dated order with what was paid for it. Its checks are recorded."""
     run = new_run(spark, source_dir)
-    table = load_fact(run, from_stored_payments=False)
+    table = load_fact(run)
     record_checks(run, checks_on("fct_orders"))
     return table.read()
 
 
 def fct_orders_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order fact after a full load from the prior extract and a merge of the latest one's recent orders."""
-    return after_both_extracts(new_run(spark, source_dir), partial(load_fact, from_stored_payments=False)).read()
+    return after_both_extracts(new_run(spark, source_dir), load_fact).read()
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -48,11 +48,15 @@ def has_real_date() -> Column:
     return F.col("order_date") > F.lit(BEGINNING_OF_TIME.date())
 
 
-def paid_by_order(payments: DataFrame, *, already_unique: bool = False) -> DataFrame:
-    """The `amount` of each order's successful staged payments, refunds subtracted."""
-    successful = payments.where((F.col("status") == PAID) & F.col("order_id").isNotNull())
-    counted = successful if already_unique else without_copies(successful, "payment_id")
-    return counted.groupBy("order_id").agg(F.sum("amount").alias("amount"))
+def successful_payments(payments: DataFrame) -> DataFrame:
+    """The staged payments that count towards an order's amount."""
+    counted = payments.where((F.col("status") == PAID) & F.col("order_id").isNotNull())
+    return counted.select("payment_id", "order_id", "amount")
+
+
+def total_by_order(payments: DataFrame) -> DataFrame:
+    """The `amount` of each order's payments, refunds subtracted. The payments must be free of copies."""
+    return payments.groupBy("order_id").agg(F.sum("amount").alias("amount"))
 
 
 def order_rows(orders: DataFrame, paid: DataFrame) -> DataFrame:
@@ -81,6 +85,8 @@ def customer_dimension(customers: DataFrame, fact: DataFrame) -> DataFrame:
         F.count("*").alias("number_of_orders"),
         F.sum("amount").alias("lifetime_value"),
     )
-    return key_join(without_copies(customers, "customer_id"), activity, "customer_id").withColumns(
-        {"number_of_orders": F.coalesce("number_of_orders", F.lit(0)), "lifetime_value": money_or_zero("lifetime_value")}
+    return (
+        key_join(without_copies(customers, "customer_id"), activity, "customer_id")
+        .withColumn("number_of_orders", F.coalesce("number_of_orders", F.lit(0)))
+        .withColumn("lifetime_value", money_or_zero("lifetime_value"))
     )

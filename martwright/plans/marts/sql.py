@@ -40,6 +40,10 @@ def dimension_sql(fact: str) -> str:
     GROUP BY ALL"""
 
 
+STAGED_CUSTOMERS = "SELECT id AS customer_id, first_name, last_name FROM raw_customers"
+
+STAGED_ORDERS = "SELECT id AS order_id, user_id AS customer_id, order_date, status FROM raw_orders"
+
 STAGED_PAYMENTS = staged_payments_sql("raw_payments")
 PRIOR_STAGED_PAYMENTS = staged_payments_sql("prior_payments")
 

@@ -4,8 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from martwright.operators import lookup_join
-from martwright.plans.marts.models import order_fact, paid_by_order, stage_customers, stage_orders, stage_payments
+from martwright.operators import lookup_join, without_copies
+from martwright.plans.marts.models import (
+    order_fact,
+    stage_customers,
+    stage_orders,
+    stage_payments,
+    successful_payments,
+    total_by_order,
+)
 from martwright.plans.run import Run
 from martwright.tables import within_days
 
@@ -28,12 +35,16 @@ def staged_payments(run: Run) -> DataFrame:
     return stage_payments(run.source("raw_payments"))
 
 
-def payments_of(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Only the payments for these orders, so that a small increment does not sum the payments of all time."""
-    return lookup_join(payments, orders.select("order_id").distinct(), "order_id", "semi")
+def amounts_paid(run: Run, only_for: DataFrame | None = None) -> DataFrame:
+    """What was paid for each order. An increment names its orders, so that it does not sum the payments of all time."""
+    payments = run.warehouse.read("stg_payments") if run.payments_stored else staged_payments(run)
+    successful = successful_payments(payments)
+    if only_for is not None:
+        successful = lookup_join(successful, only_for.select("order_id").distinct(), "order_id", "semi")
+    return total_by_order(successful if run.payments_stored else without_copies(successful, "payment_id"))
 
 
 def fact_from_sources(run: Run, where: Column | None = None) -> DataFrame:
     """The order fact, or its rows that meet a condition on the staged orders, without storing anything."""
     orders = staged_orders(run) if where is None else staged_orders(run).where(where)
-    return order_fact(orders, paid_by_order(staged_payments(run)))
+    return order_fact(orders, amounts_paid(run))

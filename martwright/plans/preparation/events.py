@@ -16,7 +16,9 @@ from martwright.sources import read_as_delivered, read_source
 CAMPAIGN_PARAMETERS = ("utm_source", "utm_medium", "utm_campaign")
 
 
-def all_events(spark: SparkSession, source_dir: str, *, tables: Sequence[str] = ("web_events", "app_events")) -> DataFrame:
+def all_events(
+    spark: SparkSession, source_dir: str, *, tables: Sequence[str] = ("web_events", "app_events")
+) -> DataFrame:
     """The events of all collectors in one table, with every column that any has and each row's origin."""
     return union_tables({name: read_as_delivered(spark, source_dir, name) for name in tables})
 

@@ -39,7 +39,7 @@ def mart_check_suite(
     spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, keep_rows: bool = False
 ) -> DataFrame:
     """Load the staged payments and the order fact, then give the verdicts of the checks declared on them."""
-    run = Run(Warehouse(spark, warehouse_dir), source_dir)
+    run = Run(Warehouse(spark, warehouse_dir), source_dir, payments_stored=True)
     load_payments(run)
     load_fact(run)
     return record_checks(run, MART_CHECKS, keep_rows=keep_rows)

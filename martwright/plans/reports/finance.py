@@ -69,7 +69,7 @@ def monthly_finance(fact: DataFrame, dimension: DataFrame) -> DataFrame:
 def monthly_finance_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the order fact and the customer dimension, and read the monthly finance figures from them."""
     run = new_run(spark, source_dir)
-    fact = load_fact(run, from_stored_payments=False).read()
+    fact = load_fact(run).read()
     return monthly_finance(fact, load_dimension(run, fact).read())
 
 

@@ -24,7 +24,8 @@ class Run:
     """The sources to read, the warehouse to write, and the time that counts as now.
 
     No job reads the clock, so any run can be repeated with the same outcome. With `full_refresh`,
-    incremental tables are built again from scratch.
+    incremental tables are built again from scratch. With `payments_stored`, order amounts come from
+    the warehouse's `stg_payments`, which the run has loaded first, instead of from the extract.
     """
 
     warehouse: Warehouse
@@ -32,6 +33,7 @@ class Run:
     time: datetime = LATEST_EXTRACT_TIME
     extract: str = "raw"
     full_refresh: bool = False
+    payments_stored: bool = False
 
     @property
     def spark(self) -> SparkSession:

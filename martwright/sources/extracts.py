@@ -63,7 +63,7 @@ def stream_source(
 ) -> DataFrame:
     """The files of a source table as they arrive, under its declared schema."""
     # A stream cannot be pointed at a single file, but a pattern matches a file as well as a folder.
-    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", source_dir) + f"/{{{name}.parquet}}"
+    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(source_dir)) + f"/{{{name}.parquet}}"
     # By default Spark passes over files that are a week older than the newest one it has seen.
     options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

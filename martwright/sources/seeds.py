@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martwright.functions.arguments import all_of, named
+from martwright.functions.arguments import all_of, named, quoted
 from martwright.operators.columns import require_columns
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -33,11 +33,12 @@ def read_seed(spark: SparkSession, path: str, column_types: Mapping[str, str] |
 
     A malformed line fails the job; use `parse_lines` for files that cannot be trusted.
     """
+    pinned = column_types or {}
     options = {"header": True, "escape": '"', "mode": "FAILFAST"}
     inferred = spark.read.options(**options, inferSchema=True).csv(path)
-    pinned = dict(zip(require_columns(inferred, list(column_types or {})), (column_types or {}).values()))
-    fields = [T.StructField(f.name, T.DataType.fromDDL(pinned[f.name])) if f.name in pinned else f for f in inferred.schema]
-    return spark.read.options(**options).schema(T.StructType(fields)).csv(path)
+    types = dict(inferred.dtypes) | dict(zip(require_columns(inferred, list(pinned)), pinned.values()))
+    schema = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
+    return spark.read.options(**options).schema(schema).csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

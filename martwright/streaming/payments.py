@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.folders import staged
 from martwright.functions.arithmetic import MONEY
-from martwright.operators import key_join, lookup_join, narrowed_to, union_tables
+from martwright.operators import key_join, lookup_join, narrowed_to, union_tables, without_copies
 from martwright.plans.marts.models import PAID, PAYMENT_METHODS, stage_orders, stage_payments
 from martwright.sources import read_source, stream_source
 from martwright.streaming.feed import MicroBatch, feed, first_arrivals
@@ -36,17 +36,22 @@ def stream_order_amounts(
     return totals.read().select("order_id", "customer_id", "n_payments", "amount")
 
 
-def with_reasons(payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Source payments with `reasons`: the rules that each breaks, joined by commas, or null."""
+def unknown_orders(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each `orderid` of the source payments that is not among the source orders, once."""
     known = narrowed_to(orders.select(F.col("id").alias("orderid")), payments, "orderid").distinct()
+    return key_join(payments.select("orderid").dropna().distinct(), known, "orderid", "anti")
+
+
+def with_reasons(payments: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Source payments with `reasons`: the rules that each breaks, joined by commas, or null."""
     broken = {
         "missing_order": F.col("orderid").isNull(),
-        "unknown_order": F.col("orderid").isNotNull() & F.col("_known").isNull(),
+        "unknown_order": F.col("_unknown"),
         "bad_method": ~F.col("paymentmethod").isin(*PAYMENT_METHODS),
     }
     reasons = F.concat_ws(",", *(F.when(condition, reason) for reason, condition in broken.items()))
-    looked_up = lookup_join(payments, known.withColumn("_known", F.lit(True)), "orderid")
-    return looked_up.withColumn("reasons", F.nullif(reasons, F.lit(""))).drop("_known")
+    looked_up = lookup_join(payments, unknown.withColumn("_unknown", F.lit(True)), "orderid")
+    return looked_up.withColumn("reasons", F.nullif(reasons, F.lit(""))).drop("_unknown")
 
 
 def stream_payment_quarantine(
@@ -58,7 +63,9 @@ def stream_payment_quarantine(
     orders = read_source(spark, source_dir, "raw_orders")
 
     def route(batch: MicroBatch) -> None:
-        with staged(with_reasons(batch.rows, orders)) as judged:
+        # Unknown orders are normally few, so once their size is known the payments themselves need no shuffle.
+        with staged(unknown_orders(batch.rows, orders)) as unknown:
+            judged = with_reasons(batch.rows, unknown)
             if batch.is_new_to(quarantine):
                 quarantine.append(judged.where("reasons IS NOT NULL"), batch.progress)
             accepted.append(judged.where("reasons IS NULL").drop("reasons"), batch.progress)
@@ -79,4 +86,4 @@ def _totals_by_order(payments: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("status") == PAID, F.col("amount"))).cast(MONEY).alias("amount"),
         F.min("created_at").alias("first_payment_at"),
     )
-    return key_join(sums, narrowed_to(orders, payments, "order_id").dropDuplicates(["order_id"]), "order_id")
+    return key_join(sums, without_copies(narrowed_to(orders, payments, "order_id"), "order_id"), "order_id")

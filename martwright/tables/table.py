@@ -26,7 +26,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 from martwright.folders import Folder
 from martwright.functions.arguments import named
 from martwright.functions.periods import period_number
-from martwright.operators.sizes import in_even_slices
+from martwright.operators.sizes import in_even_slices, input_bytes
 
 Progress = Mapping[str, Any] | None
 
@@ -38,12 +38,18 @@ WHOLE_TABLE = ""
 # With any other, the rows are first shuffled into order, which leaves about one file for each partition.
 COARSE_GRAINS = ("year", "month")
 
+# A load rewrites whole partitions, so the larger a table is, the shorter its periods should be.
+# These are the grains for a first load that reads at least so many bytes.
+BY_SIZE = "by_size"
+GRAIN_FROM_BYTES = {"day": 32 * 1024**3, "month": 16 * 1024**2, "year": 0}
+
 
 @dataclass(frozen=True)
 class Partitioning:
     """Divide rows by the `grain` (hour, day, month or year) of a time column.
 
-    Without a grain they are divided by the value of a date or whole-number column itself.
+    With `BY_SIZE`, the size of the table's first load settles the grain. Without a grain, rows are
+    divided by the value of a date or whole-number column itself.
     """
 
     column: str
@@ -155,6 +161,10 @@ class Table:
         if self.partitioning is None:
             rows.write.parquet(path)
             return {WHOLE_TABLE: [folder]}
+        if self.partitioning.grain == BY_SIZE:
+            size = input_bytes(rows)
+            grain = next(grain for grain, least in GRAIN_FROM_BYTES.items() if size >= least)
+            self.partitioning = Partitioning(self.partitioning.column, grain)
         column = self.partitioning.name
         rows = rows.withColumn(column, self.partitioning.value())
         if not isinstance(rows.schema[column].dataType, DateType | IntegralType):

@@ -8,7 +8,7 @@ from martwright.folders import Folder
 from martwright.functions.arguments import require_choice
 from martwright.functions.periods import GRAINS
 from martwright.session import new_run_folder
-from martwright.tables.table import Partitioning, Table
+from martwright.tables.table import BY_SIZE, Partitioning, Table
 
 PRODUCTION = "prod"
 
@@ -16,14 +16,14 @@ PRODUCTION = "prod"
 class Warehouse:
     """Tables under `<root>/<target>/`. Without a root, a new folder below the session's shared one is used.
 
-    `grain` sizes the partitions of new tables that are divided by time. A load rewrites whole
-    partitions, so choose "day" once a month holds more than a run should have to rewrite.
+    `grain` sizes the partitions of new tables that are divided by time. Name one for tables that
+    start small and will grow large.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str | None = None, target: str = PRODUCTION, grain: str = "month"
+        self, spark: SparkSession, root: str | None = None, target: str = PRODUCTION, grain: str = BY_SIZE
     ) -> None:
-        require_choice("grain", grain, GRAINS)
+        require_choice("grain", grain, (*GRAINS, BY_SIZE))
         if not (target.isascii() and target.isidentifier()):
             raise ValueError(f"a target is named with letters, digits and underscores; got {target!r}")
         self.spark, self.target, self.grain = spark, target, grain

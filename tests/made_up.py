@@ -78,7 +78,7 @@ def awkward_tables(seed: int = 0, size: int = 300) -> dict[str, list[tuple]]:
         rows = rows + chance.choices(rows, k=len(rows) // 5) + [pick(rows)] * (len(rows) // 2)
         return chance.sample(rows, len(rows))
 
-    def reference(highest: int) -> int | None:
+    def foreign_key(highest: int) -> int | None:
         return pick([None, 1, 1, 1, -5, LARGEST_ID, *(chance.randint(0, highest) for _ in range(6))])
 
     def day() -> date | None:
@@ -99,10 +99,10 @@ def awkward_tables(seed: int = 0, size: int = 300) -> dict[str, list[tuple]]:
         return pick([None, 0, -1235, 1235, 499, 500, 9999, 10000, 10**15 + 1, chance.randint(-300, 3000)])
 
     def order(key: int) -> tuple:
-        return key, reference(45), day(), pick(STATUSES)
+        return key, foreign_key(45), day(), pick(STATUSES)
 
     def payment(key: int) -> tuple:
-        return key, reference(size), pick(METHODS), pick(OUTCOMES), cents(), odd_moment()
+        return key, foreign_key(size), pick(METHODS), pick(OUTCOMES), cents(), odd_moment()
 
     def later_extract(earlier: list[tuple], make) -> list[tuple]:
         kept = [row if chance.random() < 0.7 else make(row[0]) for row in earlier if chance.random() < 0.9]
@@ -116,21 +116,21 @@ def awkward_tables(seed: int = 0, size: int = 300) -> dict[str, list[tuple]]:
         start = date(2025, 3, 25) + timedelta(days=7 * pick([0, 1, 2, 3, 5, 57, 58]))
         ends = [None, date(2099, 12, 31), *(start + timedelta(days=length) for length in (7, 7, 7, 0, -3, 30))]
         plan = pick(["weekly_box", "weekly_box", "Weekly_Box", None])
-        return pick([1, chance.randint(2, 40)]), reference(45), plan, pick([None, *[start] * 9]), pick(ends)
+        return pick([1, chance.randint(2, 40)]), foreign_key(45), plan, pick([None, *[start] * 9]), pick(ends)
 
     def delivery(key: int) -> tuple:
         store = pick([*TEXTS, f"store {key % 60}", f"store {key % 60}"])
-        trip = key, reference(size), reference(20), store, *(pick(DEGREES) for _ in range(4))
+        trip = key, foreign_key(size), foreign_key(20), store, *(pick(DEGREES) for _ in range(4))
         details = pick([None, 0, -1, 3]), pick([None, True, False]), pick(TEXTS), odd_moment(), odd_moment()
         return *trip, *(cents() for _ in range(4)), *details
 
     def web_event(key: int, version: int) -> tuple:
         texts = pick(EVENT_NAMES), pick(ADDRESSES), pick(ADDRESSES), pick([None, "", "10", "9b"])
-        return key, version, reference(200), *texts, odd_moment(), moment()
+        return key, version, foreign_key(200), *texts, odd_moment(), moment()
 
     def app_event(key: int) -> tuple:
         details = pick(EVENT_NAMES), pick(TEXTS), pick([None, True, False]), pick([None, -1, 412])
-        return key, reference(45), *details, odd_moment(), moment()
+        return key, foreign_key(45), *details, odd_moment(), moment()
 
     def change(key: int) -> tuple:
         order_id, *values = order(pick([1, chance.randint(size - 40, size + 60)]))
@@ -138,7 +138,7 @@ def awkward_tables(seed: int = 0, size: int = 300) -> dict[str, list[tuple]]:
 
     ids = [-LARGEST_ID - 1, *range(size), LARGEST_ID]
     orders, payments = [order(key) for key in ids], [payment(key) for key in ids]
-    newest_orders = [(size + 50 + ahead, 2, date(2026, 4, 30) + timedelta(days=ahead), "placed") for ahead in (0, 1, 400)]
+    newest_orders = [(size + 50 + days, 2, date(2026, 4, 30) + timedelta(days), "placed") for days in (0, 1, 400)]
     # The latest extract has no order on one day of the reloaded window.
     latest_orders = [row for row in later_extract(orders, order) if row[2] != date(2026, 4, 28)] + newest_orders
     extract_times = [datetime(2025, 4, 1), datetime(2026, 3, 22, 0, 0, 1), datetime(2026, 4, 26), datetime(2026, 4, 29)]

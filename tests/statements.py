@@ -12,6 +12,8 @@ STATEMENTS = {
     jobs.build_marts_full: marts_sql.BUILD_REPORT,
     jobs.build_marts_incremental: marts_sql.DIMENSION_AFTER_DAILY_BUILD,
     jobs.build_marts_dev: marts_sql.DEVELOPMENT_DIMENSION,
+    jobs.stg_customers: marts_sql.STAGED_CUSTOMERS,
+    jobs.stg_orders: marts_sql.STAGED_ORDERS,
     jobs.stg_payments: marts_sql.STAGED_PAYMENTS,
     jobs.stg_payments_incremental: marts_sql.MERGED_PAYMENTS,
     jobs.fct_orders: marts_sql.ORDER_FACT,
@@ -25,6 +27,7 @@ STATEMENTS = {
     jobs.inc_microbatch: loads_sql.BATCHED_ORDERS,
     jobs.daily_revenue_refresh: loads_sql.REFRESHED_DAILY_REVENUE,
     jobs.incremental_drift_audit: loads_sql.FACT_DRIFT,
+    jobs.lookback_coverage: loads_sql.LOOKBACK_COVERAGE,
     jobs.strategy_comparison: loads_sql.STRATEGY_SCORES,
     jobs.events_lookback_load: loads_sql.EVENTS_AFTER_LOOKBACK,
     jobs.events_microbatch_backfill: loads_sql.BACKFILLED_MONTHS,

@@ -67,7 +67,7 @@ def test_a_daily_build_survives_a_stop_at_every_table_and_a_full_refresh_undoes_
     assert_matches_sql(refreshed["dim_customers"], CUSTOMER_DIMENSION, awkward_sources)
 
 
-@pytest.mark.parametrize("load", [*ORDER_LOADS.values(), refresh_daily_revenue, load_payments], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("load", [*ORDER_LOADS.values(), refresh_daily_revenue, load_payments])
 def test_repeating_a_run_changes_nothing(warehouse, awkward_sources, load):
     run = Run(warehouse, awkward_sources)
     loaded = rows_of(after_both_extracts(run, load).read())
@@ -86,7 +86,8 @@ def test_the_usual_dirt_only_warns_and_everything_is_built(spark, shop_sources,
     report = jobs.build_all_gated(spark, shop_sources, warehouse_dir=str(tmp_path))
     assert len(with_status(report, "done")) == report.count() and not report.where("checks_warned > 0").isEmpty()
     warehouse = Warehouse(spark, str(tmp_path))
-    for name, sql in {"fct_orders": ORDER_FACT, "dim_customers": CUSTOMER_DIMENSION, "orders_replaced": ORDER_ROWS}.items():
+    expected = {"fct_orders": ORDER_FACT, "dim_customers": CUSTOMER_DIMENSION, "orders_replaced": ORDER_ROWS}
+    for name, sql in expected.items():
         assert_matches_sql(warehouse.read(name), sql, shop_sources)
     assert warehouse.read("customer_history").count() == warehouse.read("dim_customers").count()
     assert warehouse.read(RESULTS_TABLE).count() == len(SOURCE_CHECKS + MART_CHECKS)

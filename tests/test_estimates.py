@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from martwright import jobs
 from martwright.operators import distinct_by_period, frequent_values
@@ -65,10 +64,8 @@ def test_customer_estimates_are_close_for_every_period(spark, source_dir):
 
 
 def test_large_distinct_counts_are_estimated_within_three_percent(spark):
-    visits = spark.range(600_000).select(
-        (F.col("id") % 250_000).alias("user"), F.date_add(F.lit(date(2026, 1, 1)), (F.col("id") % 59).cast("int")).alias("day")
-    )
-    assert distinct_by_period(visits, "user", "day", ["year"]).first().estimate == pytest.approx(250_000, rel=0.03)
+    visits = spark.range(600_000).selectExpr("id % 250000 AS guest", "DATE '2026-01-01' + int(id % 59) AS day")
+    assert distinct_by_period(visits, "guest", "day", ["year"]).first().estimate == pytest.approx(250_000, rel=0.03)
 
 
 def test_frequent_addresses(spark, source_dir):

@@ -18,7 +18,8 @@ def largest_partition_share(table):
 
 
 def test_the_winning_row_is_kept_whole(frame):
-    table = frame("k int, v int, note string", (1, 1, "old"), (1, 2, None), (None, None, "a"), (None, 0, "b"), (2, None, "c"))
+    rows = [(1, 1, "old"), (1, 2, None), (None, None, "a"), (None, 0, "b"), (2, None, "c")]
+    table = frame("k int, v int, note string", *rows)
     assert rows_of(ops.latest_per_key(table, "k", by="v")) == [(None, 0, "b"), (1, 2, None), (2, None, "c")]
     assert rows_of(ops.first_per_key(table, "k", ["v"])) == [(None, None, "a"), (1, 1, "old"), (2, None, "c")]
 
@@ -50,7 +51,7 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(frame, as_if_large, how,
 def test_a_hot_key_is_spread_over_tasks(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
-    rows = spark.range(300_000, numPartitions=16).select(F.when(F.col("id") % 4 > 0, 7).otherwise(F.col("id")).alias("k"))
+    rows = spark.range(300_000, numPartitions=16).selectExpr("if(id % 4 > 0, 7, id) AS k")
     lookup = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("double"))
     assert largest_partition_share(ops.key_join(rows, lookup, "k")) > 0.75
     assert largest_partition_share(ops.lookup_join(rows, lookup, "k")) < 0.35
@@ -64,8 +65,8 @@ def test_equal_rows_are_spread_over_slices(spark):
 @pytest.mark.parametrize("side", ["previous", "next"])
 @pytest.mark.parametrize("size", [1, 9, 400])
 def test_neighbours_are_found_across_slices(frame, side, size):
-    chance = random.Random(size)
-    rows = [(chance.choice([None, 1, 1, 1, chance.randint(2, 30)]), chance.choice([None, 3, 3, *range(9)])) for _ in range(size)]
+    pick = random.Random(size).choice
+    rows = [(pick([None, 1, 1, 1, pick(range(2, 30))]), pick([None, 3, 3, *range(9)])) for _ in range(size)]
     expected = []
     for group, members in groupby(in_order(rows), key=lambda row: row[0]):
         ordered = [value for _, value in members]
@@ -106,7 +107,8 @@ def test_upsert_ignores_older_versions(stored, increment):
 
 
 def test_rows_with_an_unknown_predicate_stay_and_are_not_inserted(stored, increment):
-    assert rows_of(ops.replace_matching(stored, increment, "k >= 2")) == [(None, "n", 1), (1, "a", 5), (2, "B", 0), (3, "C", 1)]
+    result = ops.replace_matching(stored, increment, "k >= 2")
+    assert rows_of(result) == [(None, "n", 1), (1, "a", 5), (2, "B", 0), (3, "C", 1)]
 
 
 def test_replacing_unique_keys_equals_an_upsert(stored, increment):

@@ -1,7 +1,7 @@
 """Choosing columns, pivoting, stacking, series and introspection."""
 
 from collections import Counter
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -87,7 +87,11 @@ def menus(frame):
 def test_union_takes_names_and_types_from_the_first_table(menus):
     stacked = ops.union_tables(menus)
     assert stacked.columns == ["source_relation", "id", "name", "size", "vegan"]
-    assert rows_of(stacked) == [("new", 2, None, "12", True), ("new", 3, None, None, False), ("old", 1, "soup", "large", None)]
+    assert rows_of(stacked) == [
+        ("new", 2, None, "12", True),
+        ("new", 3, None, None, False),
+        ("old", 1, "soup", "large", None),
+    ]
 
 
 def test_union_options(menus):
@@ -97,7 +101,9 @@ def test_union_options(menus):
     assert retyped.dtypes == [("menu", "string"), ("id", "string")]
 
 
-@pytest.mark.parametrize("options", [{"include": "id", "exclude": "name"}, {"include": "none"}, {"source_column": "ID"}])
+@pytest.mark.parametrize(
+    "options", [{"include": "id", "exclude": "name"}, {"include": "none"}, {"source_column": "ID"}]
+)
 def test_union_refuses_impossible_selections(menus, options):
     with pytest.raises(ValueError):
         ops.union_tables(menus, **options)
@@ -118,7 +124,9 @@ def test_spines_exclude_their_end(spark):
     assert ops.date_spine(spark, "hour", date(2026, 3, 29), date(2026, 3, 30)).distinct().count() == 24
 
 
-@pytest.mark.parametrize("unit, end", [("day", date(2024, 1, 1)), ("month", date(2024, 1, 20)), ("moon", date(2025, 1, 1))])
+@pytest.mark.parametrize(
+    "unit, end", [("day", date(2024, 1, 1)), ("month", date(2024, 1, 20)), ("moon", date(2025, 1, 1))]
+)
 def test_spines_refuse_empty_ranges_and_unknown_units(spark, unit, end):
     with pytest.raises(ValueError):
         ops.date_spine(spark, unit, date(2024, 1, 1), end)
@@ -161,13 +169,15 @@ def test_single_value_uses_its_default_only_without_rows(meals):
 
 
 def test_arrays_stay_aligned_and_are_never_cut_short(meals):
-    assert ops.as_dict(meals.distinct().drop("meal"), "dish") == {"dish": [None, "chef's pie", "soup"], "price": [2, 9, 4]}
+    prices = meals.distinct().drop("meal")
+    assert ops.as_dict(prices, "dish") == {"dish": [None, "chef's pie", "soup"], "price": [2, 9, 4]}
     with pytest.raises(SparkRuntimeException, match="more than 3 rows"):
         ops.as_dict(meals, "dish", max_rows=3)
 
 
 def test_profile_orders_each_column_by_its_own_type(frame):
-    table = frame("n int, text string, nothing date, hidden int", (9, "9", None, 1), (10, "10", None, 1), (9, None, None, 1))
+    rows = [(9, "9", None, 1), (10, "10", None, 1), (9, None, None, 1)]
+    table = frame("n int, text string, nothing date, hidden int", *rows)
     assert rows_of(ops.profile(table, "HIDDEN")) == [
         ("n", 3, 0, 2, "9", "10"),
         ("nothing", 3, 3, 0, None, None),

@@ -5,7 +5,6 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from martwright import checks
-from martwright.functions.periods import utc_now
 from tests.comparing import rows_of
 
 NOON = datetime(2026, 1, 10, 12)
@@ -101,8 +100,8 @@ def test_only_the_demand_for_a_value_fails_on_an_empty_table(trips):
 )
 def test_ranges_under_each_gaps_setting(frame, ranges, allowed, not_allowed, required):
     table = frame("low int, high int", *ranges)
-    rules = [checks.MutuallyExclusiveRanges("low", "high", gaps=gaps) for gaps in ("allowed", "not_allowed", "required")]
-    assert [failures(rule, table) for rule in rules] == [allowed, not_allowed, required]
+    for gaps, expected in {"allowed": allowed, "not_allowed": not_allowed, "required": required}.items():
+        assert failures(checks.MutuallyExclusiveRanges("low", "high", gaps=gaps), table) == expected
 
 
 def test_ranges_by_group_with_open_ends_and_zero_lengths(frame):

@@ -45,7 +45,7 @@ def test_lines_are_valid_only_if_every_field_is(frame):
 
 
 def test_files_are_read_as_lines_with_their_names(spark, tmp_path):
-    (tmp_path / "prices.csv").write_bytes("\N{BYTE ORDER MARK}day,price\r\n2026-01-31,1.50\r\n31.01.2026,1\r\n".encode())
+    (tmp_path / "prices.csv").write_bytes("day,price\r\n2026-01-31,1.50\r\n31.01.2026,1\r\n".encode("utf-8-sig"))
     parsed = sources.parse_lines(sources.read_lines(spark, str(tmp_path)), "day date, price decimal(5,2)")
     assert rows_of(parsed.drop("line_text")) == [
         ("prices.csv", False, None, None),
@@ -84,7 +84,8 @@ def test_relations_are_found_across_schemas_and_stacked(catalog):
 
 
 def test_patterns_match_whole_names(catalog):
-    assert list(map(str, sources.relations_by_pattern(catalog, "%", "sal%1"))) == ["kitchen.sales_1", "till_old.sales_1"]
+    found = sources.relations_by_pattern(catalog, "%", "sal%1")
+    assert list(map(str, found)) == ["kitchen.sales_1", "till_old.sales_1"]
     assert sources.relations_by_pattern(catalog, "till", "sales") == []
     assert sources.find_table(catalog, "kitchen.sales_2") is None
     assert sources.find_table(catalog, "kitchen.sales_1").count() == 1

@@ -47,7 +47,8 @@ def test_filters_measures_thresholds_and_severity(stored, keep_rows):
 
 def test_a_check_that_cannot_run_does_not_stop_the_others(stored):
     suite = [Check("t", NotNull("gone")), Check("t", NotNull("k")), Check("unbuilt", Unique("k"))]
-    assert [verdict.status for verdict in run_checks(suite, stored.read, stored).collect()] == ["error", "pass", "error"]
+    verdicts = run_checks(suite, stored.read, stored).collect()
+    assert [verdict.status for verdict in verdicts] == ["error", "pass", "error"]
     with pytest.raises(AnalysisException):
         run_checks(suite, stored.read, stored, strict=True)
 

@@ -12,6 +12,7 @@ from martwright import tables
 from martwright.folders import materialized, staged
 from martwright.operators import ConflictingRows
 from martwright.tables import Partitioning, Warehouse
+from martwright.tables.table import GRAIN_FROM_BYTES, NULL_PARTITION
 from tests.comparing import in_order, plan_of, rows_of
 
 SCHEMA = "k int, day date, v string"
@@ -36,6 +37,15 @@ def test_rows_and_types_come_back_in_a_later_run(warehouse, frame, layout, rows)
     assert rows_of(warehouse.read("t")) == rows
 
 
+def test_the_first_load_settles_the_grain_by_its_size(warehouse, frame, monkeypatch):
+    warehouse.table("small", warehouse.by_time("day")).append(frame(SCHEMA, *ROWS))
+    monkeypatch.setitem(GRAIN_FROM_BYTES, "day", 1)
+    for name in ("small", "large"):
+        warehouse.table(name, warehouse.by_time("day")).append(frame(SCHEMA, *ROWS))
+    assert warehouse.table("small").partitions == [NULL_PARTITION, "2026"]
+    assert warehouse.table("large").partitions == [NULL_PARTITION, "20260115", "20260215", "20260315"]
+
+
 def test_a_date_filter_prunes_partitions(warehouse, frame):
     warehouse.table("t", Partitioning("day")).replace(frame(SCHEMA, *ROWS))
     assert "PartitionFilters: [isnotnull(day" in plan_of(warehouse.read("t").where(F.col("day") == FEB))
@@ -184,7 +194,8 @@ def test_the_mark_reaches_the_scan(table, frame, configure):
 
 def test_a_mark_in_the_repeated_hour_of_autumn_is_exact(frame, configure):
     configure("spark.sql.session.timeZone", "Europe/Berlin")
-    times = frame("at timestamp", (datetime(2026, 10, 25, 0, 45, tzinfo=UTC),), (datetime(2026, 10, 25, 1, 30, tzinfo=UTC),))
+    summer, winter = datetime(2026, 10, 25, 0, 45, tzinfo=UTC), datetime(2026, 10, 25, 1, 30, tzinfo=UTC)
+    times = frame("at timestamp", (summer,), (winter,))
     assert times.where(F.col("at") >= tables.high_water_mark(times, "at")).count() == 1
 
 
