@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.folders import materialized, staged
+from martwright.folders import materialized
 from martwright.operators import counts_by_side, paired, replace_keys, replace_matching, stack, upsert
 from martwright.plans.loads.orders import CHANGING_COLUMNS, DAILY_BATCHES, priced_orders, recent_days
 from martwright.plans.marts.build import LOOKBACK_DAYS, load_fact
@@ -75,19 +75,11 @@ def strategy_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     applied to the few others, instead of to six copies of the table.
     """
     run = new_run(spark, source_dir)
-    earlier, latest = (priced_orders(each, model=unique_order_rows) for each in (run.previous(), run))
+    mark = high_water_mark(staged_orders(run.previous()), "order_date")
+    lookback = past_mark("order_date", mark, LOOKBACK_DAYS, inclusive=True)
     first_batches = DAILY_BATCHES.covering(DAILY_BATCHES.starts(run.previous().time))
     later_batches = DAILY_BATCHES.covering(DAILY_BATCHES.starts(run.time)[-DAILY_BATCHES.lookback - 1 :])
-    with staged(paired(earlier, latest, "order_id")) as pairs:
-        mark = high_water_mark(pairs.select("old.order_date"), "order_date")
-        lookback = past_mark("order_date", mark, LOOKBACK_DAYS, inclusive=True)
-        revisited = (lookback | recent_days(run) | later_batches).eqNullSafe(True)
-        settled = F.equal_null("old", "new") & ~revisited
-        pairs = pairs.withColumn("order_date", F.col("new.order_date"))
-        n_settled, n_settled_in_batches = pairs.where(settled).agg(F.count("*"), F.count_if(first_batches)).first()
-        unsettled = materialized(pairs.where(~settled))
-
-    stored, source = (unsettled.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("old", "new"))
+    stored, source, settled = _set_settled_aside(run, revisited=lookback | recent_days(run) | later_batches)
     outcomes = {
         "append": stored.unionByName(source.where(past_mark("order_date", mark))),
         "merge": upsert(stored, source.where(lookback), "order_id", CHANGING_COLUMNS),
@@ -96,13 +88,29 @@ def strategy_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
         "replace_where": replace_matching(stored, source, recent_days(run)),
         "microbatch": replace_matching(stored.where(first_batches), source, later_batches),
     }
-    first_loaded = dict.fromkeys(outcomes, n_settled) | {"microbatch": n_settled_in_batches}
+    n_orders = F.col("n_orders")
+    n_settled, n_batched = settled.agg(F.sum(n_orders), F.sum(F.when(first_batches, n_orders))).fillna(0).first()
+    first_loaded = dict.fromkeys(outcomes, n_settled) | {"microbatch": n_batched}
     untouched = [(name, held, n_settled - held, 0) for name, held in first_loaded.items()]
     scores = _scored(outcomes, source)
     totals = [F.sum(name).alias(name) for name in ("row_count", "missing_rows", "stale_rows")]
     return scores.unionByName(small_table(spark, untouched, scores.schema)).groupBy("strategy").agg(*totals)
 
 
+def _set_settled_aside(run: Run, revisited: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The prior and the latest rows of orders that differ or are revisited, and `n_orders` by date for the rest."""
+    earlier, latest = (priced_orders(each, model=unique_order_rows) for each in (run.previous(), run))
+    unsettled = ~F.equal_null("old", "new") | revisited
+    reduced = materialized(
+        paired(earlier, latest, "order_id")
+        .withColumn("order_date", F.col("new.order_date"))
+        .groupBy("order_date", *(F.when(unsettled, F.col(side)).alias(side) for side in ("old", "new")))
+        .agg(F.count("*").alias("n_orders"))
+    )
+    old, new = (reduced.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("old", "new"))
+    return old, new, reduced.where("old IS NULL AND new IS NULL")
+
+
 def _scored(outcomes: dict[str, DataFrame], truth: DataFrame) -> DataFrame:
     """For each strategy and distinct row, 1 or 0 for whether it is held, missing and stale."""
     held = stack([table.withColumn("strategy", F.lit(name)) for name, table in outcomes.items()])
