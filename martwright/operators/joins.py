@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from martwright.functions.arguments import Names, all_of, as_names, named, require_choice
-from martwright.operators.sizes import will_be_broadcast
+from martwright.operators.columns import require_columns
+from martwright.operators.sizes import scatter, shuffle_partitions, will_be_broadcast
 
 # Hot keys are spotted in a sample. They only decide where rows are joined, never whether:
 # a key that is overlooked, or is not among the most frequent, is joined like any other.
@@ -51,22 +55,24 @@ def lookup_join(
     """`key_join` for `rows` that may be skewed and a `lookup` that has few rows for each key.
 
     A small lookup is left to Spark, which broadcasts it. Otherwise the hot keys are salted: their
-    rows stay as spread out as they were read, and only their lookup rows are repeated for each
-    salt. Finding them scans the key columns of `rows` once; if `rows` is costly to compute, pass
-    the table that it comes from as `sample_from`.
+    rows are scattered over the tasks, and only their lookup rows are repeated for each salt.
+    Finding them scans the key columns of `rows` once; if `rows` is costly to compute, pass the
+    table that it comes from as `sample_from`.
     """
-    hot = [] if will_be_broadcast(lookup) else _hot_key_hashes(rows if sample_from is None else sample_from, on)
+    join = partial(key_join, how=how, condition=condition, nulls_match=nulls_match)
+    if will_be_broadcast(lookup) or not _equal_keys_hash_alike(rows, lookup, on):
+        return join(rows, lookup, on)
+    hot = _hot_key_hashes(rows if sample_from is None else sample_from, on)
     if not hot:
-        return key_join(rows, lookup, on, how, condition=condition, nulls_match=nulls_match)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(_key_hash(on).isin(hot), salts).otherwise(1)
-    return key_join(
-        rows.withColumn("_salt", F.spark_partition_id() % ways),
-        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))),
+        return join(rows, lookup, on)
+
+    def salts(side: DataFrame) -> Column:
+        return F.when(F.xxhash64(*_widened(side, on)).isin(hot), shuffle_partitions(rows)).otherwise(1)
+
+    return join(
+        rows.withColumn("_salt", F.pmod(scatter(rows), salts(rows))),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts(lookup) - 1))),
         [*as_names(on), "_salt"],
-        how,
-        condition=condition,
-        nulls_match=nulls_match,
     ).drop("_salt")
 
 
@@ -79,11 +85,19 @@ def narrowed_to(lookup: DataFrame, rows: DataFrame, on: Names) -> DataFrame:
     return key_join(lookup, keys, on, "semi") if will_be_broadcast(keys) and not will_be_broadcast(lookup) else lookup
 
 
-def _key_hash(key: Names) -> Column:
-    return F.xxhash64(*map(named, as_names(key)))
+def _hot_key_hashes(table: DataFrame, key: Names) -> list[int]:
+    hashes = table.select(F.xxhash64(*_widened(table, key)).alias("hash")).sample(SAMPLED_SHARE, seed=0)
+    hot = hashes.groupBy("hash").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
+    return [row.hash for row in hot.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
 
 
-def _hot_key_hashes(table: DataFrame, key: Names) -> list[int]:
-    counted = table.select(*map(named, as_names(key))).sample(SAMPLED_SHARE, seed=0).groupBy(_key_hash(key)).count()
-    hot = counted.where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
-    return [row[0] for row in hot.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
+def _equal_keys_hash_alike(rows: DataFrame, lookup: DataFrame, key: Names) -> bool:
+    """Both sides know a hot key by its hash. That fails where values can be equal without being the same."""
+    ours, theirs = ([kind for _, kind in side.select(*_widened(side, key)).dtypes] for side in (rows, lookup))
+    return ours == theirs and not any("collate" in kind for kind in ours)
+
+
+def _widened(table: DataFrame, key: Names) -> list[Column]:
+    """The key's columns, with whole numbers of any width as the widest."""
+    fields = [table.schema[name] for name in require_columns(table, key)]
+    return [named(f.name).cast("long") if isinstance(f.dataType, IntegralType) else named(f.name) for f in fields]

@@ -1,4 +1,4 @@
-"""How large a query is, judged from file sizes before anything runs, and cutting it into even slices."""
+"""How large a query is, judged from file sizes before anything runs, and spreading its rows evenly."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, NumericType, StringType
+
+from martwright.functions.arguments import named
 
 INPUT_BYTES_PER_SLICE = 32 * 1024 * 1024
 
@@ -22,18 +25,32 @@ def input_bytes(table: DataFrame) -> int:
     return sum(int(inputs.apply(position).stats().sizeInBytes()) for position in range(inputs.size()))
 
 
+def shuffle_partitions(table: DataFrame) -> int:
+    """Into how many partitions the session shuffles, before adaptive execution merges small ones."""
+    return table.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def slice_count(table: DataFrame) -> int:
     """One slice for each core, or more for a large input, up to the session's number of shuffle partitions."""
-    spark = table.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, input_bytes(table) // INPUT_BYTES_PER_SLICE)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, input_bytes(table) // INPUT_BYTES_PER_SLICE), shuffle_partitions(table))
+
+
+def scatter(table: DataFrame) -> Column:
+    """An arbitrary number that differs from row to row, and for exact copies from one input partition to the next.
+
+    Unlike a random number it does not depend on the order of the rows, so a task that is run again
+    after the loss of an executor sends each row to the same place.
+    """
+    hashable = NumericType | StringType | DatetimeType
+    values = [named(field.name) for field in table.schema if isinstance(field.dataType, hashable)]
+    return F.hash(F.spark_partition_id(), *values)
 
 
 def in_even_slices(table: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Shuffle the rows into `slice_count` consecutive ranges of the order that hold about equally many.
 
-    The input partition breaks ties, so even a mass of equal rows is spread over many slices, and
-    a task that is run again sends each row to the same one.
+    A mass of rows that tie in the order is spread over several slices.
     """
-    traced = table.withColumn("_origin", F.spark_partition_id())
-    return traced.repartitionByRange(slice_count(table), *order, "_origin").drop("_origin")
+    untied = table.withColumn("_tie_break", scatter(table))
+    return untied.repartitionByRange(slice_count(table), *order, "_tie_break").drop("_tie_break")

@@ -19,8 +19,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from martwright.folders import staged
-from martwright.functions.arguments import Condition, Names
+from martwright.functions.arguments import Condition, Names, as_names, named
 from martwright.operators.changes import Totals, add_up, distinct_keys, replace_keys, replace_matching, upsert
+from martwright.operators.columns import columns_among
 from martwright.operators.deduplicate import one_row_per_key, reporting_conflicts
 from martwright.operators.joins import key_join, lookup_join
 from martwright.tables.table import Progress, Table
@@ -100,10 +101,13 @@ def _rewrite_where_keys_are(
     if not table.exists:
         table.replace(increment, progress)
         return
+    locating = [*as_names(key), table.partitioning.column] if table.partitioning else key
+    stored = table.read()
+    stored = stored.select(*map(named, columns_among(stored, locating)))
     with staged(increment) as rows:
         if keys_repeat:
-            matched = lookup_join(table.read(), distinct_keys(rows, key), key, "semi", nulls_match=True)
+            matched = lookup_join(stored, distinct_keys(rows, key), key, "semi", nulls_match=True)
         else:
-            matched = key_join(table.read(), rows, key, "semi", nulls_match=True)
+            matched = key_join(stored, rows, key, "semi", nulls_match=True)
         affected = table.partitions_of(matched)
         table.swap(affected, combine(table.read(affected), rows), progress)

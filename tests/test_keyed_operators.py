@@ -48,10 +48,20 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(frame, as_if_large, how,
     assert rows_of(salted) == rows_of(ops.key_join(rows, lookup, "k", how, nulls_match=nulls_match))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, configure):
+@pytest.mark.parametrize(
+    "ours, theirs",
+    [("'07'", "7"), ("7.0D", "7"), ("7.0", "7.00"), ("'A' COLLATE UTF8_LCASE", "'a' COLLATE UTF8_LCASE")],
+)
+def test_hot_keys_that_are_equal_without_being_the_same_still_match(spark, as_if_large, ours, theirs):
+    rows, lookup = spark.range(50).selectExpr("id", f"{ours} AS k"), spark.range(1).selectExpr(f"{theirs} AS k")
+    assert ops.lookup_join(rows, lookup, "k", "semi").count() == 50
+
+
+@pytest.mark.parametrize("partitions, columns", [(1, ["id", "k"]), (16, ["k"])], ids=["one input task", "copies"])
+def test_a_hot_key_is_spread_over_tasks(spark, configure, partitions, columns):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
-    rows = spark.range(300_000, numPartitions=16).selectExpr("if(id % 4 > 0, 7, id) AS k")
+    rows = spark.range(300_000, numPartitions=partitions).withColumn("k", F.expr("if(id % 4 > 0, 7, id)"))[columns]
     lookup = spark.range(1000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("double"))
     assert largest_partition_share(ops.key_join(rows, lookup, "k")) > 0.75
     assert largest_partition_share(ops.lookup_join(rows, lookup, "k")) < 0.35
