@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright import jobs
 from martwright.checks import checks_from_toml
 from martwright.functions.periods import GRAINS, utc_now
-from martwright.plans.gated import TOLERATED_SHARE, build_gated
-from martwright.plans.loads import contacts, customers, events, orders, revenue
+from martwright.plans.gated import STEP_NAMES, TOLERATED_SHARE, build_gated
+from martwright.plans.loads import audits, contacts, customers, events, orders, revenue
 from martwright.plans.marts import build as marts
 from martwright.plans.marts.expectations import SOURCE_CHECKS, record_checks
+from martwright.plans.marts.staging import fact_from_sources
+from martwright.plans.reports.customers import segmented
+from martwright.plans.reports.finance import monthly_finance, quarterly_trend
 from martwright.plans.run import Run
 from martwright.session import build_session
 from martwright.sources import read_lines, read_seed
@@ -32,6 +35,11 @@ LOADS = {
     "events": events.load_events,
     "event_archive": events.backfill_events,
 }
+REPORTS = {
+    "quarterly_revenue": (quarterly_trend, "fct_orders"),
+    "monthly_finance": (monthly_finance, "fct_orders", "dim_customers"),
+    "customer_segments": (segmented, "dim_customers"),
+}
 STREAMS = [name.removeprefix("stream_") for name in jobs.__all__ if name.startswith("stream_")]
 
 ROWS_SHOWN = 50
@@ -46,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _build(options: Namespace) -> int:
     """Build all models behind their checks; repeat with the same --run-time to resume."""
-    return _report(build_gated(_run(options), options.tolerated_share), bad=("failed", "skipped"))
+    return _exit_status(build_gated(_run(options), options.tolerated_share, options.only), bad=("failed", "skipped"))
 
 
 def _marts(options: Namespace) -> None:
@@ -64,7 +72,7 @@ def _check(options: Namespace) -> int:
     """Run the source checks, or those declared in a TOML file, and record their verdicts."""
     checks = checks_from_toml(options.declared.read_text("utf-8")) if options.declared else SOURCE_CHECKS
     verdicts = record_checks(Run(_warehouse(options), options.sources), checks, keep_rows=options.keep_rows)
-    return _report(verdicts, bad=("fail", "error"))
+    return _exit_status(verdicts, bad=("fail", "error"))
 
 
 def _stream(options: Namespace) -> None:
@@ -94,6 +102,18 @@ def _compact(options: Namespace) -> None:
         print(folder)
 
 
+def _report(options: Namespace) -> None:
+    """Compute a report from the built marts."""
+    report, *tables = REPORTS[options.report]
+    _deliver(report(*map(_warehouse(options).read, tables)), options.output)
+
+
+def _drift(options: Namespace) -> None:
+    """List the orders in which the stored fact differs from what a full refresh would give."""
+    run = _run(options)
+    _deliver(audits.fact_drift(run.warehouse.read("fct_orders"), fact_from_sources(run)), options.output)
+
+
 def _sql(options: Namespace) -> None:
     """Run a Spark SQL query in which the target's tables are known by their names."""
     warehouse = _warehouse(options)
@@ -133,9 +153,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(_build, sources, warehouse, run).add_argument(
-        "--tolerated-share", type=float, default=TOLERATED_SHARE, help="share of rows that may fail a check"
-    )
+    build = add(_build, sources, warehouse, run)
+    build.add_argument("--tolerated-share", type=float, default=TOLERATED_SHARE, help="of rows that may fail a check")
+    build.add_argument("--only", nargs="+", choices=STEP_NAMES, default=(), metavar="TABLE", help="with what they need")
     add(_marts, sources, warehouse, run)
     add(_load, sources, warehouse, run).add_argument("table", choices=LOADS)
     check = add(_check, sources, warehouse)
@@ -150,6 +170,8 @@ def _parser() -> ArgumentParser:
     seed.add_argument("--type", nargs=2, action="append", default=[], metavar=("COLUMN", "TYPE"), help="pin a type")
     add(_contacts, warehouse).add_argument("files")
     add(_compact, warehouse).add_argument("table")
+    add(_report, warehouse, output).add_argument("report", choices=REPORTS)
+    add(_drift, sources, warehouse, run, output)
     add(_sql, warehouse, output).add_argument("query")
     add(_job, sources, output).add_argument("job", choices=jobs.__all__, metavar="job")
     add(_jobs)
@@ -186,6 +208,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         _show(result)
 
 
-def _report(statuses: DataFrame, bad: Sequence[str]) -> int:
+def _exit_status(statuses: DataFrame, bad: Sequence[str]) -> int:
+    """Show every row of a report, and tell whether any has a bad status."""
     statuses.show(statuses.count(), truncate=False)
     return 0 if statuses.where(statuses["status"].isin(*bad)).isEmpty() else 1

@@ -48,12 +48,22 @@ def on_calendar(
     table: DataFrame, time_column: str, unit: str, start: date, end: date, measures: Sequence[Column]
 ) -> DataFrame:
     """Aggregate by calendar period, from that of `start` up to that of `end`, with 0 for periods without rows."""
-    first = start_of_index(period_index(start, unit), unit)
-    spine = date_spine(table.sparkSession, unit, first if unit in CLOCK_UNITS else first.date(), end)
+    spine = date_spine(table.sparkSession, unit, _aligned(start, unit), end)
     (period,) = spine.columns
-    in_range = table.where((named(time_column) >= constant(first)) & (named(time_column) < constant(end)))
+    in_range = table.where(within_calendar(time_column, unit, start, end))
     measured = in_range.groupBy(period_start(time_column, unit).alias(period)).agg(*measures)
     zeros = {field.name: F.lit(0).cast(field.dataType) for field in measured.schema if field.name != period}
     return spine.join(measured, period, "left").withColumns(
         {name: F.coalesce(named(name), zero) for name, zero in zeros.items()}
     )
+
+
+def within_calendar(time_column: str, unit: str, start: date, end: date) -> Column:
+    """The rows that `on_calendar` counts, for narrowing a source before costly steps."""
+    moment = named(time_column)
+    return (moment >= constant(_aligned(start, unit))) & (moment < constant(_aligned(end, unit)))
+
+
+def _aligned(moment: date, unit: str) -> date:
+    start = start_of_index(period_index(moment, unit), unit)
+    return start if unit in CLOCK_UNITS else start.date()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DatetimeType, NumericType, StringType
 
+from martwright.folders import materialized
 from martwright.functions.arguments import named
 
 INPUT_BYTES_PER_SLICE = 32 * 1024 * 1024
@@ -19,6 +20,15 @@ def will_be_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def with_known_size(table: DataFrame) -> DataFrame:
+    """The same rows, written out unless they already look small.
+
+    Spark's estimates ignore filters. It would find out that a few rows of a large table can be
+    broadcast only after it has shuffled the other side of their join.
+    """
+    return table if will_be_broadcast(table) else materialized(table)
+
+
 def input_bytes(table: DataFrame) -> int:
     """The total size of everything that the query reads."""
     inputs = table._jdf.queryExecution().analyzed().collectLeaves()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.checks import AcceptedValues, Check
 from martwright.folders import Folder
+from martwright.functions.arguments import require_choice
 from martwright.operators import ConflictingRows
 from martwright.plans.loads.customers import snapshot_customers
 from martwright.plans.loads.orders import ORDER_LOADS
@@ -77,20 +78,22 @@ LAYERS = (
     ],
     [Step("dim_customers", load_dimension, ("stg_customers", "fct_orders"))],
 )
+STEP_NAMES = [step.name for layer in LAYERS for step in layer]
 
 
-def build_gated(run: Run, tolerated_share: float = TOLERATED_SHARE) -> DataFrame:
+def build_gated(run: Run, tolerated_share: float = TOLERATED_SHARE, only: Collection[str] = ()) -> DataFrame:
     """Build and check every relation, skip those that depend on a failed one, and report an `Outcome` for each.
 
     A skipped table keeps its last good rows. A run is known by its time: starting it again with
     the same time, after a stop or a repair, does only the steps that have not passed yet.
-    With a `tolerated_share` of 0, any failure closes its gate.
+    With a `tolerated_share` of 0, any failure closes its gate. `only` limits the build to the
+    named relations and what they need.
     """
     run = replace(run, payments_stored=True)
     kind = "refresh" if run.full_refresh else "build"
     passed = Folder(run.spark, f"{run.warehouse.path}/runs/{kind}-{run.time:%Y%m%dT%H%M%S%f}")
     outcomes: dict[str, Outcome] = {}
-    for layer in LAYERS:
+    for layer in _layers_for(only or STEP_NAMES):
         attempts = [partial(_attempt, run, step, outcomes, passed, tolerated_share) for step in layer]
         for outcome in side_by_side(run.spark, attempts):
             log.info("%s: %s %s", outcome.relation_name, outcome.status, outcome.reason or "")
@@ -111,6 +114,15 @@ def build_all_gated(
     return build_gated(Run(Warehouse(spark, warehouse_dir, target), source_dir, run_time), tolerated_share)
 
 
+def _layers_for(names: Collection[str]) -> list[list[Step]]:
+    for name in names:
+        require_choice("relation", name, STEP_NAMES)
+    wanted = set(names)
+    for layer in reversed(LAYERS):
+        wanted |= {need for step in layer if step.name in wanted for need in step.needs}
+    return [[step for step in layer if step.name in wanted] for layer in LAYERS]
+
+
 def _attempt(run: Run, step: Step, earlier: Mapping[str, Outcome], passed: Folder, tolerated_share: float) -> Outcome:
     if blockers := [name for name in step.needs if not earlier[name].usable]:
         return Outcome(step.name, "skipped", reason=f"needs {', '.join(blockers)}")

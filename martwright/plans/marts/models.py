@@ -18,6 +18,7 @@ from martwright.operators import key_join, lookup_join, one_row_per_key, without
 # The values that the sources are meant to use.
 ORDER_STATUSES = ("placed", "shipped", "completed", "return_pending", "returned")
 PAYMENT_METHODS = ("credit_card", "coupon", "bank_transfer", "gift_card")
+COMPLETED = "completed"
 PAID = "success"
 
 # Where a first load starts. Rows that are not dated after this have no real date.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from martwright.operators import lookup_join, without_copies
+from martwright.operators.sizes import with_known_size
 from martwright.plans.marts.models import (
     order_fact,
     stage_customers,
@@ -40,7 +41,8 @@ def amounts_paid(run: Run, only_for: DataFrame | None = None) -> DataFrame:
     payments = run.warehouse.read("stg_payments") if run.payments_stored else staged_payments(run)
     successful = successful_payments(payments)
     if only_for is not None:
-        successful = lookup_join(successful, only_for.select("order_id").distinct(), "order_id", "semi")
+        wanted = with_known_size(only_for.select("order_id").distinct())
+        successful = lookup_join(successful, wanted, "order_id", "semi")
     return total_by_order(successful if run.payments_stored else without_copies(successful, "payment_id"))
 
 

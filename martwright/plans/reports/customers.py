@@ -18,7 +18,7 @@ from martwright.operators import (
     without_copies,
 )
 from martwright.plans.marts.jobs import dim_customers
-from martwright.plans.marts.models import ORDER_STATUSES, has_real_date, stage_orders
+from martwright.plans.marts.models import COMPLETED, ORDER_STATUSES, has_real_date, stage_orders
 from martwright.sources import read_source
 
 
@@ -30,7 +30,7 @@ def pivot_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimates of the distinct customers with a completed order for each day, month and quarter."""
-    completed = read_source(spark, source_dir, "raw_orders").where((F.col("status") == "completed") & has_real_date())
+    completed = read_source(spark, source_dir, "raw_orders").where((F.col("status") == COMPLETED) & has_real_date())
     return distinct_by_period(completed, "user_id", "order_date").withColumnRenamed("estimate", "approx_customers")
 
 

@@ -12,18 +12,19 @@ from martwright.functions import cents_to_units, period_start, safe_divide, widt
 from martwright.functions.arguments import Names, constant
 from martwright.functions.arithmetic import money_or_zero
 from martwright.operators import as_arrays, group_by_leading, on_calendar, pivot_columns, single_value, without_copies
+from martwright.operators.series import within_calendar
 from martwright.plans.marts.build import load_dimension, load_fact
-from martwright.plans.marts.models import PAID, PAYMENT_METHODS
+from martwright.plans.marts.models import COMPLETED, PAID, PAYMENT_METHODS
 from martwright.plans.marts.staging import fact_from_sources
 from martwright.plans.run import new_run
 from martwright.sources import read_source
 
 
-def quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+def quarterly_trend(fact: DataFrame) -> DataFrame:
     """Completed orders, their revenue and their distinct customers for each quarter, oldest first."""
-    completed = fact_from_sources(new_run(spark, source_dir), where=F.col("status") == "completed")
     return (
-        completed.groupBy(period_start("order_date", "quarter").alias("quarter"))
+        fact.where(F.col("status") == COMPLETED)
+        .groupBy(period_start("order_date", "quarter").alias("quarter"))
         .agg(
             F.count("*").alias("total_orders"),
             money_or_zero(F.sum("amount")).alias("total_revenue"),
@@ -33,6 +34,11 @@ def quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quarterly trend of completed orders, computed straight from the sources."""
+    return quarterly_trend(fact_from_sources(new_run(spark, source_dir), where=F.col("status") == COMPLETED))
+
+
 def daily_revenue_spine(
     spark: SparkSession,
     source_dir: str,
@@ -43,7 +49,8 @@ def daily_revenue_spine(
 ) -> DataFrame:
     """Orders and revenue on a calendar without gaps, so that a day without orders shows as zeros."""
     measures = [F.count("*").alias("total_orders"), money_or_zero(F.sum("amount")).alias("total_revenue")]
-    return on_calendar(fact_from_sources(new_run(spark, source_dir)), "order_date", unit, start, end, measures)
+    orders = fact_from_sources(new_run(spark, source_dir), where=within_calendar("order_date", unit, start, end))
+    return on_calendar(orders, "order_date", unit, start, end, measures)
 
 
 def monthly_finance(fact: DataFrame, dimension: DataFrame) -> DataFrame:

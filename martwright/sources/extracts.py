@@ -1,12 +1,17 @@
-"""The shop's source tables: `<name>.parquet`, a file or a folder of files, in one source folder."""
+"""The shop's source tables: `<name>.parquet`, a file or a folder of files, in one source folder.
+
+Batch jobs also take `catalog:<schema>` in place of the folder, and then read that schema's tables.
+"""
 
 from __future__ import annotations
 
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from martwright.folders import Folder
+from martwright.sources.catalog import find_table
 
 _CUSTOMERS = "id bigint, first_name string, last_name string"
 _ORDERS = "id bigint, user_id bigint, order_date date, status string"
@@ -38,23 +43,30 @@ SCHEMAS = {
     "people_lines": "line_id bigint, file_name string, line_text string",
 }
 
+IN_CATALOG = "catalog:"
+
 # A stream works off a backlog in batches of about this size, so a stop costs at most one of them.
 BYTES_PER_BATCH = 256 * 1024**3
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table under its declared schema."""
+    if table := _catalog_name(source_dir, name):
+        return spark.table(table).to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
 
 
 def read_as_delivered(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A table with whatever columns its files have, for jobs that have to notice or follow schema changes."""
-    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+    """A table with whatever columns it has, for jobs that have to notice or follow schema changes."""
+    table = _catalog_name(source_dir, name)
+    return spark.table(table) if table else spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
 def find_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
     """`read_as_delivered`, or None if the table has not been delivered."""
-    delivered = f"{name}.parquet" in Folder(spark, source_dir).names()
+    if table := _catalog_name(source_dir, name):
+        return find_table(spark, table)
+    delivered = f"{name}.parquet" in Folder(spark, str(source_dir)).names()
     return read_as_delivered(spark, source_dir, name) if delivered else None
 
 
@@ -67,3 +79,8 @@ def stream_source(
     # By default Spark passes over files that are a week older than the newest one it has seen.
     options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+
+
+def _catalog_name(source_dir: str, name: str) -> str | None:
+    place = str(source_dir)
+    return f"{place.removeprefix(IN_CATALOG)}.{name}" if place.startswith(IN_CATALOG) else None

@@ -59,7 +59,8 @@ def stream_payment_quarantine(
 ) -> DataFrame:
     """Send each arriving payment to the accepted table or, with reasons, to the quarantine; list where each went."""
     warehouse = warehouse or Warehouse(spark)
-    accepted, quarantine = warehouse.table("accepted_payments"), warehouse.table("quarantined_payments")
+    accepted = warehouse.table("accepted_payments")
+    quarantine = warehouse.table("quarantined_payments")
     orders = read_source(spark, source_dir, "raw_orders")
 
     def route(batch: MicroBatch) -> None:

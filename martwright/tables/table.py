@@ -27,6 +27,7 @@ from martwright.folders import Folder
 from martwright.functions.arguments import named
 from martwright.functions.periods import period_number
 from martwright.operators.sizes import in_even_slices, input_bytes
+from martwright.session import small_table
 
 Progress = Mapping[str, Any] | None
 
@@ -62,6 +63,16 @@ class Partitioning:
     def value(self) -> Column:
         return period_number(self.column, self.grain) if self.grain else named(self.column)
 
+    def settled_for(self, rows: DataFrame) -> Partitioning:
+        """This partitioning with a real grain in place of `BY_SIZE`."""
+        if self.grain != BY_SIZE:
+            return self
+        size = input_bytes(rows)
+        grain = next(grain for grain, least in GRAIN_FROM_BYTES.items() if size >= least)
+        # A date is its own day, and dividing by the column itself lets readers' filters on it skip partitions.
+        is_date = isinstance(rows.select(named(self.column)).schema[0].dataType, DateType)
+        return Partitioning(self.column, None if grain == "day" and is_date else grain)
+
 
 class Table:
     """One run's view of a stored table: the version it found on opening, followed by its own loads.
@@ -122,12 +133,12 @@ class Table:
             raise LookupError(f"the table at {self.path} has not been built")
         folders = self.folders(partitions)
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+            return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*map(named, self.schema.names))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that these rows belong in."""
+        """The partitions that these rows belong in. Only one value for each partition is collected."""
         value = self.partitioning.value().cast("string") if self.partitioning else F.lit(WHOLE_TABLE)
         return [row[0] for row in rows.select(F.coalesce(value, F.lit(NULL_PARTITION))).distinct().collect()]
 
@@ -161,10 +172,7 @@ class Table:
         if self.partitioning is None:
             rows.write.parquet(path)
             return {WHOLE_TABLE: [folder]}
-        if self.partitioning.grain == BY_SIZE:
-            size = input_bytes(rows)
-            grain = next(grain for grain, least in GRAIN_FROM_BYTES.items() if size >= least)
-            self.partitioning = Partitioning(self.partitioning.column, grain)
+        self.partitioning = self.partitioning.settled_for(rows)
         column = self.partitioning.name
         rows = rows.withColumn(column, self.partitioning.value())
         if not isinstance(rows.schema[column].dataType, DateType | IntegralType):

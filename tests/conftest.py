@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -11,6 +11,7 @@ import pytest
 from martwright.folders import Folder
 from martwright.session import build_session, small_table
 from martwright.tables import Warehouse
+from tests.conditions import plans_for_large_tables, setting
 from tests.made_up import awkward_tables, write_source, write_sources
 
 
@@ -36,24 +37,14 @@ def frame(spark):
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(setting(spark, name, value))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Makes small tables take the paths of large ones: no broadcasts, many tasks, and salted joins."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr("martwright.operators.joins.SAMPLED_SHARE", 1.0)
-    monkeypatch.setattr("martwright.operators.joins.HOT_KEY_ROWS", 10)
+def as_if_large(spark):
+    with plans_for_large_tables(spark):
+        yield
 
 
 @pytest.fixture

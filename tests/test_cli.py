@@ -8,6 +8,7 @@ from martwright import jobs
 from martwright.cli import main, utc_time
 from martwright.plans.loads.sql import MERGED_ORDERS
 from martwright.plans.marts.sql import DEVELOPMENT_DIMENSION
+from martwright.plans.reports.sql import MONTHLY_FINANCE
 from martwright.tables import Warehouse
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import CSV_HEADER
@@ -35,6 +36,18 @@ def test_marts_for_another_target(spark, places, awkward_sources):
     assert_matches_sql(Warehouse(spark, places[1], "ci").read("dim_customers"), DEVELOPMENT_DIMENSION, awkward_sources)
 
 
+def test_reports_and_drift_are_read_from_a_partly_built_warehouse(spark, kept_in, warehouse, shop_sources, tmp_path):
+    sources = ["--sources", shop_sources]
+    assert main(["build", *sources, *kept_in, "--extract", "prior", "--only", "fct_orders"]) == 0
+    assert warehouse.table_names() == ["check_results", "fct_orders", "stg_payments"]
+    main(["drift", *sources, *kept_in, "--output", str(tmp_path / "before")])
+    assert main(["build", *sources, *kept_in, "--full-refresh", "--only", "dim_customers"]) == 0
+    main(["drift", *sources, *kept_in, "--output", str(tmp_path / "after")])
+    assert [spark.read.parquet(str(tmp_path / name)).isEmpty() for name in ("before", "after")] == [False, True]
+    main(["report", "monthly_finance", *kept_in, "--output", str(tmp_path / "report")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "report")), MONTHLY_FINANCE, shop_sources)
+
+
 def test_failures_set_the_exit_status_and_warnings_do_not(places, tmp_path):
     declared = tmp_path / "checks.toml"
     declared.write_text('[[check]]\ntable = "raw_orders"\nrule = "unique"\ncolumn = "id"\nseverity = "warn"')

@@ -1,32 +1,61 @@
 """Every job with an exact result returns what its SQL states."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from martwright import jobs
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
+from tests.conditions import plans_for_large_tables, setting
 from tests.statements import STATEMENTS
 
 every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
+def compare(spark, job, source_dir):
+    result = job(spark, source_dir)
+    assert_matches_sql(result, STATEMENTS[job], source_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+
+
+def compare_all(spark, source_dir):
+    """Each job's finished comparison. Jobs on small tables mostly wait, so several run at a time."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {job: pool.submit(compare, spark, job, source_dir) for job in STATEMENTS}
+
+
+@pytest.fixture(scope="module")
+def on_shop_tables(spark, shop_sources):
+    return compare_all(spark, shop_sources)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(spark, awkward_sources):
+    with plans_for_large_tables(spark), setting(spark, "spark.sql.session.timeZone", "Europe/Berlin"):
+        return compare_all(spark, awkward_sources)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_sources):
+    return compare_all(spark, empty_sources)
+
+
 @every_job
-def test_on_the_shop_tables(spark, shop_sources, job):
-    assert_matches_sql(job(spark, shop_sources), STATEMENTS[job], shop_sources)
+def test_on_the_shop_tables(on_shop_tables, job):
+    on_shop_tables[job].result()
 
 
 @every_job
-def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward_sources, as_if_large, configure, job):
-    configure("spark.sql.session.timeZone", "Europe/Berlin")
-    assert_matches_sql(job(spark, awkward_sources), STATEMENTS[job], awkward_sources)
+def test_on_awkward_tables_with_the_plans_for_large_ones(on_awkward_tables, job):
+    on_awkward_tables[job].result()
 
 
 @every_job
-def test_on_empty_tables(spark, empty_sources, job):
-    if job is jobs.event_numbers:
-        with pytest.raises(ValueError, match="at least 1"):
-            job(spark, empty_sources)
-    else:
-        assert_matches_sql(job(spark, empty_sources), STATEMENTS[job], empty_sources)
+def test_on_empty_tables(on_empty_tables, job):
+    with pytest.raises(ValueError, match="at least 1") if job is jobs.event_numbers else nullcontext():
+        on_empty_tables[job].result()
 
 
 def test_only_jobs_with_an_open_result_lack_sql():

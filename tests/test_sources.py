@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 
 from martwright import jobs, sources
+from martwright.plans.marts.sql import CUSTOMER_DIMENSION
 from martwright.session import shared_folder
 from martwright.sources import Relation
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 INVALID = None
 
@@ -91,6 +92,14 @@ def test_patterns_match_whole_names(catalog):
     assert sources.find_table(catalog, "kitchen.sales_1").count() == 1
 
 
+def test_sources_can_be_the_tables_of_a_schema(spark, awkward_sources):
+    spark.sql("CREATE SCHEMA landing")
+    for name in ("raw_customers", "raw_orders", "raw_payments"):
+        spark.catalog.createTable(f"landing.{name}", f"{awkward_sources}/{name}.parquet")
+    assert_matches_sql(jobs.dim_customers(spark, "catalog:landing"), CUSTOMER_DIMENSION, awkward_sources)
+    assert sources.find_source(spark, "catalog:landing", "deliveries") is None
+
+
 def test_leading_values_of_a_missing_source_fall_back_on_the_default(spark, tmp_path):
     fallback = jobs.column_values_top_k(spark, str(tmp_path), default=["/", "/menu"])
     assert rows_of(fallback) == [(1, "/", None), (2, "/menu", None)]

@@ -43,7 +43,7 @@ def test_the_first_load_settles_the_grain_by_its_size(warehouse, frame, monkeypa
     for name in ("small", "large"):
         warehouse.table(name, warehouse.by_time("day")).append(frame(SCHEMA, *ROWS))
     assert warehouse.table("small").partitions == [NULL_PARTITION, "2026"]
-    assert warehouse.table("large").partitions == [NULL_PARTITION, "20260115", "20260215", "20260315"]
+    assert warehouse.table("large").partitions == [NULL_PARTITION, "2026-01-15", "2026-02-15", "2026-03-15"]
 
 
 def test_a_date_filter_prunes_partitions(warehouse, frame):
