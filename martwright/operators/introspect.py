@@ -30,25 +30,18 @@ def value_counts(
     `order_by` is another aggregate to order on, such as `F.max("created")`. Ties go by value.
     With a `limit`, each task hands on only its own leaders.
     """
-    rows = table if where is None else table.where(where)
-    rank = F.count("*") if order_by is None else order_by
-    counted = rows.groupBy(named(column)).agg(F.count("*").alias("n_rows"), rank.alias("_rank"))
-    ordered = counted.orderBy(F.desc("_rank") if descending else F.asc("_rank"), named(column))
-    return (ordered if limit is None else ordered.limit(limit)).drop("_rank")
+    return _ranked_counts(table, column, where, order_by, descending, limit)[0].drop("_rank")
 
 
 def ranked_values(table: DataFrame, column: str, *, limit: int | None = None, **selection: Any) -> DataFrame:
-    """`value_counts` with each value's `position`, from 1, and without sorting all values in one task."""
-    # This id counts up within each partition, and the partitions of a sorted result are in order.
-    ordered = value_counts(table, column, limit=limit, **selection).withColumn("_id", F.monotonically_increasing_id())
-    if limit is not None:
-        return ordered.select((F.col("_id") + 1).alias("position"), named(column), "n_rows")
-    ordered = materialized(ordered.withColumn("_part", F.spark_partition_id()))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = ordered.groupBy("_part").agg(F.count("*").alias("_size"), F.min("_id").alias("_first"))
-    parts = parts.withColumn("_before", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-    position = F.col("_before") + F.col("_id") - F.col("_first") + 1
-    return ordered.join(parts, "_part").select(position.alias("position"), named(column), "n_rows")
+    """`value_counts` with each value's `position`, from 1. Without a limit, no task sorts all values."""
+    ordered, order = _ranked_counts(table, column, limit=limit, **selection)
+    if limit is None:
+        numbered = _numbered_in_order(ordered)
+    else:
+        leaders = ordered.coalesce(1).sortWithinPartitions(order)
+        numbered = leaders.withColumn("position", F.monotonically_increasing_id() + 1)
+    return numbered.select("position", named(column), "n_rows")
 
 
 def column_values(
@@ -137,3 +130,28 @@ def profile(table: DataFrame, exclude: Names = ()) -> DataFrame:
         )
         .drop("position")
     )
+
+
+def _ranked_counts(
+    table: DataFrame,
+    column: str,
+    where: Condition | None = None,
+    order_by: Column | None = None,
+    descending: bool = True,
+    limit: int | None = None,
+) -> tuple[DataFrame, list[Column]]:
+    """The sorted counts with the `_rank` that they are sorted on, and that order."""
+    rows = table if where is None else table.where(where)
+    rank = F.count("*") if order_by is None else order_by
+    order = [F.desc("_rank") if descending else F.asc("_rank"), named(column)]
+    ordered = rows.groupBy(named(column)).agg(F.count("*").alias("n_rows"), rank.alias("_rank")).orderBy(order)
+    return ordered if limit is None else ordered.limit(limit), order
+
+
+def _numbered_in_order(ordered: DataFrame) -> DataFrame:
+    """Add `position`: a row's place in its partition, plus the sizes of the partitions before that."""
+    places = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = materialized(ordered.withColumns(places))
+    parts = placed.groupBy("_part").agg(F.count("*").alias("_size"), F.max("_id").alias("_last_id"))
+    parts = parts.withColumn("_last_position", F.sum("_size").over(Window.orderBy("_part")))
+    return placed.join(parts, "_part").withColumn("position", F.expr("_last_position - (_last_id - _id)"))

@@ -28,6 +28,7 @@ from martwright.tables import (
     replace_where,
     within_days,
 )
+from martwright.tables.batches import BATCHES_PER_WRITE
 
 # What can change in an order once it is placed.
 CHANGING_COLUMNS = ("status", "amount")
@@ -86,10 +87,10 @@ def replace_orders(run: Run, predicate: Column | None = None) -> Table:
     return table
 
 
-def batch_orders(run: Run, batching: Batching = DAILY_BATCHES) -> Table:
+def batch_orders(run: Run, batching: Batching = DAILY_BATCHES, batches_per_write: int = BATCHES_PER_WRITE) -> Table:
     """Load the days since the begin date that are not done yet, and redo the recent ones."""
     table = run.table("orders_batched", batching.partitioning)
-    load_batches(table, partial(priced_orders, run), batching, run.time)
+    load_batches(table, partial(priced_orders, run), batching, run.time, batches_per_write=batches_per_write)
     return table
 
 

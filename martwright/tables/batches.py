@@ -14,12 +14,16 @@ from martwright.functions.periods import GRAINS, number_of_period, period_index,
 from martwright.session import small_table
 from martwright.tables.table import Partitioning, Table
 
+# More batches to a write mean fewer scans of the source, and more work lost to a stop.
+BATCHES_PER_WRITE = 64
+
 
 @dataclass(frozen=True)
 class Batching:
     """One batch for each hour, day, month or year of `event_time`, from the one that holds `begin`.
 
     Every run redoes its own period and the `lookback` periods before it, to pick up late rows.
+    To reload further back, do one run with a longer lookback.
     """
 
     event_time: str
@@ -74,7 +78,7 @@ def load_batches(
     batching: Batching,
     run_time: datetime,
     *,
-    batches_per_write: int = 64,
+    batches_per_write: int = BATCHES_PER_WRITE,
     stop_after: int | None = None,
 ) -> list[datetime]:
     """Replace each due batch, earliest first, with the source's rows for it, and return their starts.

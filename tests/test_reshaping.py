@@ -154,7 +154,7 @@ def test_column_values_of_a_missing_table():
         ops.column_values(None, "dish")
 
 
-@pytest.mark.parametrize("limit", [None, 40])
+@pytest.mark.parametrize("limit", [None, 40, 5000])
 def test_ranked_values_are_numbered_across_tasks(frame, as_if_large, limit):
     numbers = [number * number % 211 for number in range(1000)]
     ranking = sorted(Counter(numbers).items(), key=lambda pair: (-pair[1], pair[0]))[:limit]
