@@ -66,8 +66,10 @@ class Equality(Rule):
         if sorted(map(str.lower, a.columns)) != sorted(map(str.lower, b.columns)):
             raise ValueError(f"tables with different columns cannot be compared: {a.columns} and {b.columns}")
         side = F.when(F.col("count_b") == 0, ONLY_IN_A).otherwise(ONLY_IN_B)
-        one_sided = counts_by_side(a, b).where("count_a = 0 OR count_b = 0")
-        return one_sided.select(side.alias("which_diff"), *map(named, a.columns))
+        # The columns go by position meanwhile, as one of them may itself be called `count_a`.
+        slots = [f"column_{position}" for position in range(len(a.columns))]
+        counts = counts_by_side(a.toDF(*slots), b.select(*map(named, a.columns)).toDF(*slots))
+        return counts.where("count_a = 0 OR count_b = 0").select(side, *slots).toDF("which_diff", *a.columns)
 
     def measure(self) -> Column:
         """Every row counts, and a surplus in one direction counts again: a lost row weighs like a changed one."""

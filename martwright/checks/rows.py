@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from numbers import Number
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martwright.checks.rule import RowRule
-from martwright.functions.arguments import constant
+from martwright.functions.arguments import any_of, constant
 
 
 @dataclass(frozen=True)
@@ -47,8 +49,16 @@ class AcceptedRange(RowRule):
 
     def violated(self) -> Column:
         value = F.expr(self.column)
-        low, high = (F.expr(bound) if isinstance(bound, str) else constant(bound) for bound in (self.low, self.high))
-        return (value < low) | (value > high) if self.inclusive else (value <= low) | (value >= high)
+        below, above = (operator.lt, operator.gt) if self.inclusive else (operator.le, operator.ge)
+        faults = [
+            beyond(value, F.expr(bound) if isinstance(bound, str) else constant(bound))
+            for beyond, bound in ((below, self.low), (above, self.high))
+            if bound is not None
+        ]
+        if isinstance(self.high, Number):
+            # NaN is above every number, but Parquet statistics leave it out, so the scan could skip its file.
+            faults.append(F.isnan(value))
+        return any_of(faults)
 
 
 @dataclass(frozen=True)

@@ -23,7 +23,7 @@ from martwright.plans.reports.finance import monthly_finance, quarterly_trend
 from martwright.plans.run import Run
 from martwright.session import build_session
 from martwright.sources import read_lines, read_seed
-from martwright.tables import BY_SIZE, PRODUCTION, Warehouse, compact
+from martwright.tables import BY_SIZE, PRODUCTION, Warehouse, change_grain, compact
 
 LOADS = {
     "stg_payments": marts.load_payments,
@@ -93,11 +93,14 @@ def _contacts(options: Namespace) -> None:
 
 
 def _compact(options: Namespace) -> None:
-    """Rewrite a table's scattered partitions, and list the folders that it no longer needs."""
+    """Rewrite a table's scattered partitions, or all at another --grain, and list the folders it no longer needs."""
     table = _warehouse(options).table(options.table)
     if not table.exists:
         raise SystemExit(f"the table at {table.path} has not been built")
-    compact(table)
+    if options.grain == BY_SIZE:
+        compact(table)
+    else:
+        change_grain(table, options.grain)
     for folder in table.superseded_folders():
         print(folder)
 

@@ -22,6 +22,10 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def is_file(self) -> bool:
+        """Whether the path turns out to be that of a single file."""
+        return self._files.isFile(self._path)
+
     def names(self) -> list[str]:
         """The names of the files and folders inside; none if the folder does not exist."""
         if not self._files.exists(self._path):

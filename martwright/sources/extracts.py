@@ -5,8 +5,6 @@ Batch jobs also take `catalog:<schema>` in place of the folder, and then read th
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -51,9 +49,9 @@ BYTES_PER_BATCH = 256 * 1024**3
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table under its declared schema."""
-    if table := _catalog_name(source_dir, name):
-        return spark.table(table).to(StructType.fromDDL(SCHEMAS[name]))
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
+    schema, table = StructType.fromDDL(SCHEMAS[name]), _catalog_name(source_dir, name)
+    rows = spark.table(table) if table else spark.read.schema(schema).parquet(f"{source_dir}/{name}.parquet")
+    return rows.to(schema)
 
 
 def read_as_delivered(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -74,11 +72,13 @@ def stream_source(
     spark: SparkSession, source_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The files of a source table as they arrive, under its declared schema."""
-    # A stream cannot be pointed at a single file, but a pattern matches a file as well as a folder.
-    pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(source_dir)) + f"/{{{name}.parquet}}"
+    path = f"{source_dir}/{name}.parquet"
+    if Folder(spark, path).is_file():
+        # A stream cannot be pointed at a single file, only at a pattern that matches it.
+        path = f"{source_dir}/{{{name}.parquet}}"
     # By default Spark passes over files that are a week older than the newest one it has seen.
     options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
 def _catalog_name(source_dir: str, name: str) -> str | None:

@@ -3,7 +3,15 @@
 from martwright.tables.batches import Batching, finished_batches, load_batches
 from martwright.tables.marks import high_water_mark, past_high_water, past_mark, within_days
 from martwright.tables.snapshot import HISTORY_PARTITIONING, snapshot
-from martwright.tables.strategies import accumulate, compact, delete_insert, insert_overwrite, merge, replace_where
+from martwright.tables.strategies import (
+    accumulate,
+    change_grain,
+    compact,
+    delete_insert,
+    insert_overwrite,
+    merge,
+    replace_where,
+)
 from martwright.tables.table import BY_SIZE, Partitioning, Table
 from martwright.tables.warehouse import PRODUCTION, Warehouse
 
@@ -16,6 +24,7 @@ __all__ = [
     "Table",
     "Warehouse",
     "accumulate",
+    "change_grain",
     "compact",
     "delete_insert",
     "finished_batches",

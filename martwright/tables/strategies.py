@@ -19,12 +19,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from martwright.folders import staged
-from martwright.functions.arguments import Condition, Names, as_names, named
+from martwright.functions.arguments import Condition, Names, as_names, named, require_choice
+from martwright.functions.periods import GRAINS
 from martwright.operators.changes import Totals, add_up, distinct_keys, replace_keys, replace_matching, upsert
 from martwright.operators.columns import columns_among
 from martwright.operators.deduplicate import one_row_per_key, reporting_conflicts
 from martwright.operators.joins import key_join, lookup_join
-from martwright.tables.table import Progress, Table
+from martwright.tables.table import Partitioning, Progress, Table
 
 
 def merge(
@@ -40,7 +41,8 @@ def merge(
     """Update the stored rows that the increment has a key for, and add its other rows; see `upsert`.
 
     Copies in the increment count once. Rows that share a key but differ raise `ConflictingRows`
-    and leave the table as it was. Pass `already_unique` if an earlier step has seen to both.
+    and leave the table as it was. Pass `already_unique` if an earlier step has seen to both;
+    tables with map columns, which Spark cannot compare, need that.
     """
     rows = increment if already_unique else one_row_per_key(increment, key)
     combine = partial(upsert, key=key, update_columns=update_columns, newer_by=newer_by)
@@ -88,6 +90,15 @@ def compact(table: Table, max_folders: int = 1) -> None:
         table.swap(scattered, table.read(scattered))
 
 
+def change_grain(table: Table, grain: str) -> None:
+    """Rewrite a table that has outgrown its partitions into periods of another length, keeping its progress."""
+    require_choice("grain", grain, GRAINS)
+    if table.partitioning is None:
+        raise ValueError(f"{table.path} is not partitioned, so it has no grain to change")
+    table.partitioning = Partitioning(table.partitioning.column, grain)
+    table.replace(table.read(), table.progress)
+
+
 def _rewrite_where_keys_are(
     table: Table,
     increment: DataFrame,

@@ -26,6 +26,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 from martwright.folders import Folder
 from martwright.functions.arguments import named
 from martwright.functions.periods import period_number
+from martwright.operators.columns import columns_among
 from martwright.operators.sizes import in_even_slices, input_bytes
 from martwright.session import small_table
 
@@ -73,6 +74,15 @@ class Partitioning:
         is_date = isinstance(rows.select(named(self.column)).schema[0].dataType, DateType)
         return Partitioning(self.column, None if grain == "day" and is_date else grain)
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition column, distributed for writing."""
+        if self.grain:
+            _refuse_column(rows, self.name)
+        rows = rows.withColumn(self.name, self.value())
+        if not isinstance(rows.schema[self.name].dataType, DateType | IntegralType):
+            raise ValueError(f"{self.column!r} must be a date or a whole number to partition by it without a grain")
+        return rows if self.grain in COARSE_GRAINS else in_even_slices(rows, [named(self.name)])
+
 
 class Table:
     """One run's view of a stored table: the version it found on opening, followed by its own loads.
@@ -169,17 +179,12 @@ class Table:
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.path}/data/{folder}"
+        _refuse_column(rows, "write")
         if self.partitioning is None:
             rows.write.parquet(path)
             return {WHOLE_TABLE: [folder]}
         self.partitioning = self.partitioning.settled_for(rows)
-        column = self.partitioning.name
-        rows = rows.withColumn(column, self.partitioning.value())
-        if not isinstance(rows.schema[column].dataType, DateType | IntegralType):
-            raise ValueError(f"{column!r} must be a date or a whole number to partition by it without a grain")
-        if self.partitioning.grain not in COARSE_GRAINS:
-            rows = in_even_slices(rows, [named(column)])
-        rows.write.partitionBy(column).parquet(path)
+        self.partitioning.arranged(rows).write.partitionBy(self.partitioning.name).parquet(path)
         return {name.rpartition("=")[2]: [f"{folder}/{name}"] for name in self._partition_folders(path)}
 
     def _partition_folders(self, write: str) -> list[str]:
@@ -200,3 +205,8 @@ class Table:
         self.schema = StructType.fromJson(note["schema"])
         self.partitioning = note["partitioning"] and Partitioning(**note["partitioning"])
         self._folders, self.progress = note["folders"], note["progress"]
+
+
+def _refuse_column(rows: DataFrame, name: str) -> None:
+    if columns_among(rows, name):
+        raise ValueError(f"rename the column {name!r}: on reading, it would take its values from the folder names")

@@ -17,7 +17,7 @@ class Warehouse:
     """Tables under `<root>/<target>/`. Without a root, a new folder below the session's shared one is used.
 
     `grain` sizes the partitions of new tables that are divided by time. Name one for tables that
-    start small and will grow large.
+    start small and will grow large, or use `change_grain` once they have.
     """
 
     def __init__(

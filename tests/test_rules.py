@@ -2,6 +2,8 @@
 
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from martwright import checks
@@ -82,6 +84,11 @@ def test_number_of_failures(trips, rule, expected):
     assert failures(rule, trips) == expected
 
 
+def test_nan_is_out_of_range_although_file_statistics_hide_it(spark, tmp_path):
+    pq.write_table(pa.table({"lat": [1.0, float("nan")]}), tmp_path / "positions.parquet")
+    assert failures(checks.AcceptedRange("lat", -90, 90), spark.read.parquet(str(tmp_path))) == 1
+
+
 def test_only_the_demand_for_a_value_fails_on_an_empty_table(trips):
     about_rows = [rule for rule, _ in ON_TRIPS if not isinstance(rule, checks.ColumnSet)]
     failing = [rule for rule in about_rows if failures(rule, trips.limit(0))]
@@ -137,6 +144,11 @@ def test_equality_compares_sets_of_rows_by_column_name(frame):
         checks.Equality().failing_rows(a, b.drop("v"))
 
 
+def test_equality_takes_any_column_names(frame):
+    table = frame("count_a int, `x.y` string", (1, "a"))
+    assert rows_of(checks.Equality().failing_rows(table, table.limit(0))) == [("a_minus_b", 1, "a")]
+
+
 def test_precision_rounds_only_fractions(frame):
     a, b = frame("k int, x float", (11, 0.123449)), frame("k int, x double", (11, 0.123411))
     assert failures(checks.Equality(precision=4), a, b) == 0

@@ -1,11 +1,12 @@
 """Streams give the same table however their input is ordered and cut, and wherever they are stopped."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from martwright import jobs
-from martwright.sources import stream_source
+from martwright.sources import read_source, stream_source
 from martwright.streaming import MicroBatch, append_stream
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import awkward_tables, write_source
 from tests.statements import STATEMENTS
 
@@ -61,6 +62,18 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, warehouse, awkward_so
     assert (table.version, table.read().count()) == (3, len(awkward_tables()["app_events"]))
 
 
+def test_a_source_folder_may_be_partitioned(spark, awkward_sources, tmp_path):
+    events = read_source(spark, awkward_sources, "app_events")
+    events.write.partitionBy("client_build").parquet(str(tmp_path / "app_events.parquet"))
+    assert rows_of(read_source(spark, str(tmp_path), "app_events")) == rows_of(events)
+    assert rows_of(jobs.stream_append_events(spark, str(tmp_path)).select(events.columns)) == rows_of(events)
+
+
+def test_a_source_that_does_not_exist_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="does not exist"):
+        jobs.stream_append_events(spark, str(tmp_path / "mistyped"))
+
+
 def test_a_stream_that_has_lost_its_checkpoint_is_refused(spark, warehouse):
     table, rows = warehouse.table("t"), spark.range(1)
     table.append(rows, MicroBatch(rows, 5).progress)

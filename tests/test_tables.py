@@ -64,6 +64,12 @@ def test_misuse_is_refused(warehouse, table, frame):
         Warehouse(warehouse.spark, warehouse.path, "../prod")
 
 
+@pytest.mark.parametrize("name", ["Write", "day_month"])
+def test_a_column_that_the_folder_names_would_shadow_is_refused(table, frame, name):
+    with pytest.raises(ValueError, match="rename the column"):
+        table.replace(frame(f"day date, {name} string", (JAN, "mine")))
+
+
 def test_a_second_writer_is_refused(warehouse, table, frame):
     rival = warehouse.table("t")
     table.append(frame(SCHEMA, (5, JAN, "e")))
@@ -173,6 +179,13 @@ def test_compaction_keeps_rows_and_progress_and_removes_no_file(table, frame):
     assert all(Path(folder).exists() for folder in scattered)
 
 
+def test_a_finer_grain_keeps_rows_and_progress(warehouse, table, frame):
+    table.append(frame(SCHEMA), {"runs": 2})
+    tables.change_grain(table, "day")
+    reopened = warehouse.table("t")
+    assert (rows_of(reopened.read()), reopened.progress, reopened.partitions[-1]) == (ROWS, {"runs": 2}, "20260315")
+
+
 def test_high_water_conditions(warehouse, table, frame):
     source = frame("day date", (None,), (date(2026, 3, 12),), (MAR,), (date(2026, 3, 16),))
 
