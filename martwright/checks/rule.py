@@ -18,6 +18,8 @@ from martwright.functions.arguments import Names, any_of, as_names, named
 
 
 class Rule(ABC):
+    """Subclass this and implement `failing_rows` for a rule of your own."""
+
     @classmethod
     def kind(cls) -> str:
         """The rule's name in reports and declarations, such as `not_null` for `NotNull`."""
@@ -63,4 +65,5 @@ def heading(expression: str) -> str:
 
 
 def terms(expressions: Names) -> list[Column]:
+    """The expressions as columns, each under its `heading`."""
     return [F.expr(expression).alias(heading(expression)) for expression in as_names(expressions)]

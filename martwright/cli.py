@@ -46,6 +46,7 @@ ROWS_SHOWN = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("martwright").setLevel(logging.INFO)

@@ -40,6 +40,8 @@ NEVER_TOLERATED = {
 
 
 class Step(NamedTuple):
+    """A relation of the build: how one run produces it, and which relations must have passed first."""
+
     name: str
     build: Callable[[Run], Table | DataFrame]
     needs: tuple[str, ...] = ()

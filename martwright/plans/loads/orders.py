@@ -47,6 +47,7 @@ def priced_orders(
 
 
 def recent_days(run: Run) -> Column:
+    """Orders within the lookback of the run's own date, whatever the table holds."""
     return within_days("order_date", run.time.date(), LOOKBACK_DAYS)
 
 

@@ -31,10 +31,12 @@ REPORTED = {
 
 
 def offer_customers(run: Run) -> DataFrame:
+    """Offer the staged customers as a view; renaming columns is not worth a copy."""
     return run.warehouse.offer_view("stg_customers", staged_customers(run))
 
 
 def offer_orders(run: Run) -> DataFrame:
+    """Offer the target's staged orders as a view."""
     return run.warehouse.offer_view("stg_orders", staged_orders(run))
 
 

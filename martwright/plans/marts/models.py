@@ -46,6 +46,7 @@ def stage_payments(payments: DataFrame) -> DataFrame:
 
 
 def has_real_date() -> Column:
+    """Orders whose date is neither null nor a placeholder from the beginning of time."""
     return F.col("order_date") > F.lit(BEGINNING_OF_TIME.date())
 
 

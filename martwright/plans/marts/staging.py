@@ -33,6 +33,7 @@ def staged_orders(run: Run) -> DataFrame:
 
 
 def staged_payments(run: Run) -> DataFrame:
+    """The extract's staged payments, copies still included."""
     return stage_payments(run.source("raw_payments"))
 
 

@@ -13,6 +13,8 @@ from martwright.operators.reshape import union_tables
 
 
 class Relation(NamedTuple):
+    """A table or view of the catalog. As text it is `schema.name` in lower case."""
+
     schema: str
     name: str
     kind: str

@@ -25,6 +25,8 @@ _LAST_BATCH = "stream_batch"
 
 @dataclass(frozen=True)
 class MicroBatch:
+    """The rows of one trigger, and Spark's number for it, which stays the same when it is repeated."""
+
     rows: DataFrame
     number: int
 
