@@ -19,8 +19,10 @@ from martwright.plans.loads.customers import snapshot_customers
 from martwright.plans.loads.orders import ORDER_LOADS
 from martwright.plans.marts.build import load_dimension, load_fact, load_payments, offer_customers, offer_orders
 from martwright.plans.marts.expectations import checks_on, record_checks
+from martwright.plans.marts.staging import MART_SOURCES
 from martwright.plans.run import LATEST_EXTRACT_TIME, Run
 from martwright.session import side_by_side, small_table
+from martwright.sources import MissingColumns
 from martwright.tables import PRODUCTION, Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -67,7 +69,7 @@ REPORT_SCHEMA = """
 
 # The steps of a layer need only earlier layers, and run side by side.
 LAYERS = (
-    [Step(name, partial(Run.source, name=name)) for name in ("raw_customers", "raw_orders", "raw_payments")],
+    [Step(name, partial(Run.verified_source, name=name)) for name in MART_SOURCES],
     [
         Step("stg_customers", offer_customers, ("raw_customers",)),
         Step("stg_orders", offer_orders, ("raw_orders",)),
@@ -133,8 +135,8 @@ def _attempt(run: Run, step: Step, earlier: Mapping[str, Outcome], passed: Folde
         return Outcome(**passed.read_note(note))._replace(status="done_earlier")
     try:
         built = step.build(run)
-    except ConflictingRows as conflict:
-        return Outcome(step.name, "failed", reason=str(conflict))
+    except (ConflictingRows, MissingColumns) as fault:
+        return Outcome(step.name, "failed", reason=str(fault))
     is_stored = isinstance(built, Table)
     outcome = _gate(run, step.name, (built.read() if is_stored else built).count(), tolerated_share)
     # A view ends with its session and costs nothing, so every attempt offers it again.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from martwright.functions.arithmetic import MONEY, money_or_zero
 from martwright.operators import stack
 from martwright.plans.marts.expectations import MART_CHECKS, SOURCE_CHECKS, record_checks
 from martwright.plans.marts.models import customer_dimension, order_fact
-from martwright.plans.marts.staging import amounts_paid, staged_customers, staged_orders, staged_payments
+from martwright.plans.marts.staging import MART_SOURCES, amounts_paid, staged_customers, staged_orders, staged_payments
 from martwright.plans.run import Run
 from martwright.session import side_by_side
 from martwright.tables import Table, merge, past_high_water
@@ -68,9 +69,11 @@ def build_marts(run: Run) -> dict[str, DataFrame]:
     """Bring the marts up to date, record the declared checks without stopping, and return what was built.
 
     Tables that do not exist yet are loaded in full. Each step is whole or not at all and harmless
-    to repeat, so a stopped build is simply started again.
+    to repeat, so a stopped build is simply started again. A source that has lost a column stops
+    the build before it loads anything.
     """
     run = replace(run, payments_stored=True)
+    side_by_side(run.spark, [partial(run.verified_source, name) for name in MART_SOURCES])
 
     def build() -> dict[str, DataFrame]:
         built = {"stg_customers": offer_customers(run), "stg_orders": offer_orders(run)}

@@ -17,6 +17,8 @@ from martwright.plans.marts.models import (
 from martwright.plans.run import Run
 from martwright.tables import within_days
 
+MART_SOURCES = ("raw_customers", "raw_orders", "raw_payments")
+
 DAYS_OUTSIDE_PRODUCTION = 30
 
 

@@ -9,7 +9,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.sources import read_source
+from martwright.sources import read_source, require_declared_columns
 from martwright.tables import Partitioning, Table, Warehouse
 
 T = TypeVar("T")
@@ -41,9 +41,12 @@ class Run:
 
     def source(self, name: str) -> DataFrame:
         """A source table. Orders and payments come from this run's `extract`, which is `raw` or `prior`."""
-        if name in ("raw_orders", "raw_payments"):
-            name = self.extract + name.removeprefix("raw")
-        return read_source(self.spark, self.source_dir, name)
+        return read_source(self.spark, self.source_dir, self._delivered_as(name))
+
+    def verified_source(self, name: str) -> DataFrame:
+        """`source`, after making sure that it still has all its declared columns."""
+        require_declared_columns(self.spark, self.source_dir, self._delivered_as(name))
+        return self.source(name)
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         """Open a table for loading."""
@@ -53,6 +56,9 @@ class Run:
         """The run before this one, on the prior extract."""
         return replace(self, time=PRIOR_EXTRACT_TIME, extract="prior")
 
+    def _delivered_as(self, name: str) -> str:
+        return self.extract + name.removeprefix("raw") if name in ("raw_orders", "raw_payments") else name
+
 
 def new_run(spark: SparkSession, source_dir: str) -> Run:
     """A production run on the latest extract, into a new and empty warehouse."""

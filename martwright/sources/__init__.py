@@ -1,11 +1,20 @@
 """Reading: extracts with declared schemas, CSV files, and catalog tables found by name."""
 
 from martwright.sources.catalog import Relation, find_table, relations_by_pattern, relations_by_prefix, stack_relations
-from martwright.sources.extracts import SCHEMAS, find_source, read_as_delivered, read_source, stream_source
+from martwright.sources.extracts import (
+    SCHEMAS,
+    MissingColumns,
+    find_source,
+    read_as_delivered,
+    read_source,
+    require_declared_columns,
+    stream_source,
+)
 from martwright.sources.seeds import parse_lines, read_lines, read_seed
 
 __all__ = [
     "SCHEMAS",
+    "MissingColumns",
     "Relation",
     "find_source",
     "find_table",
@@ -16,6 +25,7 @@ __all__ = [
     "read_source",
     "relations_by_pattern",
     "relations_by_prefix",
+    "require_declared_columns",
     "stack_relations",
     "stream_source",
 ]

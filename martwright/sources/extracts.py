@@ -47,6 +47,10 @@ IN_CATALOG = "catalog:"
 BYTES_PER_BATCH = 256 * 1024**3
 
 
+class MissingColumns(ValueError):
+    """A source was delivered without some of its declared columns."""
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table under its declared schema."""
     schema, table = StructType.fromDDL(SCHEMAS[name]), _catalog_name(source_dir, name)
@@ -60,6 +64,13 @@ def read_as_delivered(spark: SparkSession, source_dir: str, name: str) -> DataFr
     return spark.table(table) if table else spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def require_declared_columns(spark: SparkSession, source_dir: str, name: str) -> None:
+    """Raise `MissingColumns` for a source that `read_source` would silently fill up with nulls."""
+    delivered = {column.lower() for column in read_as_delivered(spark, source_dir, name).columns}
+    if missing := [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in delivered]:
+        raise MissingColumns(f"{name} was delivered without {', '.join(missing)}")
+
+
 def find_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
     """`read_as_delivered`, or None if the table has not been delivered."""
     if table := _catalog_name(source_dir, name):

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from martwright.folders import Folder
 from martwright.functions.arguments import Names
 from martwright.operators import key_join, narrowed_to, without_copies
 from martwright.session import small_table
@@ -22,6 +23,9 @@ from martwright.tables import Table
 
 _LAST_BATCH = "stream_batch"
 
+# The number of an empty batch before Spark's first, which gives readers a table until files arrive.
+_NO_FILES_YET = -1
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -36,10 +40,7 @@ class MicroBatch:
         return {_LAST_BATCH: self.number}
 
     def is_new_to(self, table: Table) -> bool:
-        applied = table.progress.get(_LAST_BATCH)
-        if applied is not None and applied > self.number:
-            raise RuntimeError(f"{table.path} holds batch {applied}, but its stream has started over at {self.number}")
-        return applied != self.number
+        return table.progress.get(_LAST_BATCH) != self.number
 
 
 def feed(stream: DataFrame, table: Table, apply: Callable[[MicroBatch], None], every: str | None = None) -> None:
@@ -48,21 +49,23 @@ def feed(stream: DataFrame, table: Table, apply: Callable[[MicroBatch], None], e
     `apply` must load `table` last, with the batch's `progress`. The call returns when the files that
     had arrived are done; with an interval such as `every="10 minutes"` it goes on until stopped.
     """
+    checkpoint = f"{table.path}/checkpoint"
+    if table.progress.get(_LAST_BATCH, _NO_FILES_YET) != _NO_FILES_YET and not Folder(table.spark, checkpoint).names():
+        raise RuntimeError(f"{checkpoint} is gone, and starting over would load the table's rows a second time")
 
     def apply_once(rows: DataFrame, number: int) -> None:
         batch = MicroBatch(rows, number)
         if batch.is_new_to(table):
             apply(batch)
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{table.path}/checkpoint")
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not table.exists:
-        # No file has arrived so far. An empty batch before the first gives readers an empty table.
-        apply_once(small_table(table.spark, [], stream.schema), -1)
+        apply_once(small_table(table.spark, [], stream.schema), _NO_FILES_YET)
 
 
 def append_stream(stream: DataFrame, table: Table, every: str | None = None) -> None:

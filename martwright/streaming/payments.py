@@ -1,4 +1,4 @@
-"""Streams of payments, checked against the latest order extract."""
+"""Streams of payments, each batch looked up in the order extract as it is at that time."""
 
 from __future__ import annotations
 
@@ -13,6 +13,15 @@ from martwright.sources import read_source, stream_source
 from martwright.streaming.feed import MicroBatch, feed, first_arrivals
 from martwright.tables import Warehouse, accumulate
 
+# How an order's stored figures and those of a new batch combine.
+ORDER_TOTALS = {
+    "n_payments": F.sum,
+    "amount": F.sum,
+    "first_payment_at": F.min,
+    "last_batch": F.max,
+    "customer_id": lambda customer: F.max_by(customer, "last_batch"),
+}
+
 
 def stream_order_amounts(
     spark: SparkSession, source_dir: str, *, warehouse: Warehouse | None = None, every: str | None = None
@@ -21,14 +30,14 @@ def stream_order_amounts(
     warehouse = warehouse or Warehouse(spark)
     totals = warehouse.table("order_amounts", warehouse.by_time("first_payment_at"))
     counted = warehouse.table("counted_payments", warehouse.by_time("created_at"))
-    orders = stage_orders(read_source(spark, source_dir, "raw_orders")).select("order_id", "customer_id")
-    combining = {"n_payments": F.sum, "amount": F.sum, "first_payment_at": F.min, "customer_id": F.max}
 
     def add_payments(batch: MicroBatch) -> None:
+        orders = stage_orders(read_source(spark, source_dir, "raw_orders")).select("order_id", "customer_id")
         # The ids are stored last, so a batch that is repeated after a stop finds the same new payments.
         with staged(first_arrivals(batch.rows, counted, "payment_id")) as new:
             if batch.is_new_to(totals):
-                accumulate(totals, _totals_by_order(new, orders), "order_id", combining, batch.progress)
+                increment = _totals_by_order(new, orders).withColumn("last_batch", F.lit(batch.number))
+                accumulate(totals, increment, "order_id", ORDER_TOTALS, batch.progress)
             counted.append(new.select("payment_id", "created_at"), batch.progress)
 
     payments = stage_payments(stream_source(spark, source_dir, "raw_payments")).drop("payment_method")
@@ -61,15 +70,15 @@ def stream_payment_quarantine(
     warehouse = warehouse or Warehouse(spark)
     accepted = warehouse.table("accepted_payments")
     quarantine = warehouse.table("quarantined_payments")
-    orders = read_source(spark, source_dir, "raw_orders")
 
     def route(batch: MicroBatch) -> None:
+        orders = read_source(spark, source_dir, "raw_orders")
         # Unknown orders are normally few, so once their size is known the payments themselves need no shuffle.
         with staged(unknown_orders(batch.rows, orders)) as unknown:
-            judged = with_reasons(batch.rows, unknown)
+            validated = with_reasons(batch.rows, unknown)
             if batch.is_new_to(quarantine):
-                quarantine.append(judged.where("reasons IS NOT NULL"), batch.progress)
-            accepted.append(judged.where("reasons IS NULL").drop("reasons"), batch.progress)
+                quarantine.append(validated.where("reasons IS NOT NULL"), batch.progress)
+            accepted.append(validated.where("reasons IS NULL").drop("reasons"), batch.progress)
 
     feed(stream_source(spark, source_dir, "raw_payments"), accepted, route, every)
     return union_tables({"accepted": accepted.read(), "quarantined": quarantine.read()}, source_column="route").select(

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from martwright import jobs
@@ -16,6 +17,7 @@ from martwright.plans.marts.build import build_marts, load_payments
 from martwright.plans.marts.expectations import MART_CHECKS, SOURCE_CHECKS
 from martwright.plans.marts.sql import CUSTOMER_DIMENSION, DIMENSION_AFTER_DAILY_BUILD, ORDER_FACT, ORDER_ROWS
 from martwright.plans.run import Run, after_both_extracts
+from martwright.sources import MissingColumns
 from martwright.tables import Warehouse
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import write_source, write_sources
@@ -122,6 +124,16 @@ def test_a_stopped_build_resumes_and_a_failed_mart_check_holds_back_the_dimensio
     assert run.warehouse.table("orders_appended").version == 1
 
 
+def test_a_renamed_source_column_is_not_read_as_nulls(run, folder):
+    payments = folder / "raw_payments.parquet"
+    pq.write_table(pq.read_table(payments).rename_columns({"amount": "cents"}), payments)
+    with pytest.raises(MissingColumns):
+        build_marts(run)
+    report = build_gated(run, only=["fct_orders"])
+    assert report.where("status = 'failed'").first().reason == "raw_payments was delivered without amount"
+    assert with_status(report, "skipped") == {"stg_payments", "fct_orders"}
+
+
 def test_a_full_refresh_keeps_the_customer_history(run, folder):
     build_gated(run)
     write_source(folder, "raw_customers", [(1, "Ada", "King"), CUSTOMERS[1]])

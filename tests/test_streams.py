@@ -1,9 +1,14 @@
 """Streams give the same table however their input is ordered and cut, and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from martwright import jobs
+from martwright.session import small_table
 from martwright.sources import read_source, stream_source
 from martwright.streaming import MicroBatch, append_stream
 from tests.comparing import assert_matches_sql, rows_of
@@ -20,6 +25,8 @@ STREAMS = {
     jobs.stream_payment_quarantine: ("raw_payments", ["quarantined_payments", "accepted_payments"]),
 }
 
+NOON = datetime(2026, 1, 10, 12)
+
 every_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 
 
@@ -74,8 +81,33 @@ def test_a_source_that_does_not_exist_is_an_error(spark, tmp_path):
         jobs.stream_append_events(spark, str(tmp_path / "mistyped"))
 
 
-def test_a_stream_that_has_lost_its_checkpoint_is_refused(spark, warehouse):
-    table, rows = warehouse.table("t"), spark.range(1)
-    table.append(rows, MicroBatch(rows, 5).progress)
-    with pytest.raises(RuntimeError, match="started over"):
-        MicroBatch(rows, 0).is_new_to(table)
+def test_a_stream_that_has_lost_its_checkpoint_is_refused(spark, warehouse, awkward_sources):
+    table, rows = warehouse.table("t"), read_source(spark, awkward_sources, "app_events")
+    table.append(rows, MicroBatch(rows, 0).progress)
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        append_stream(stream_source(spark, awkward_sources, "app_events"), table)
+
+
+def test_a_new_payment_picks_up_a_corrected_customer(spark, warehouse, tmp_path):
+    for payment, customer in ((1, 9), (2, 3)):
+        write_source(tmp_path, "raw_orders", [(10, customer, None, None)])
+        write_source(tmp_path, "raw_payments", [(payment, 10, None, "success", 100, NOON)], part=f"part-{payment}")
+        amounts = jobs.stream_order_amounts(spark, str(tmp_path), warehouse=warehouse)
+    assert rows_of(amounts) == [(10, 3, 2, 2)]
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, warehouse, tmp_path):
+    events, table = awkward_tables()["app_events"], warehouse.table("t")
+    write_source(tmp_path, "app_events", events[:100], part="first")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(append_stream, stream_source(spark, str(tmp_path), "app_events"), table, "1 second")
+        while not (table.exists or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            small_table(spark, events[100:], table.schema).write.parquet(f"{tmp_path}/app_events.parquet", "append")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        running.result()
+    assert rows_of(table.read()) == events
