@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from martwright.functions.arguments import Names, all_of, as_names, named, require_choice
 from martwright.operators.columns import require_columns
-from martwright.operators.sizes import scatter, shuffle_partitions, will_be_broadcast
+from martwright.operators.sizes import guarded, scatter, shuffle_partitions, will_be_broadcast
 
 # Hot keys are spotted in a sample. They only decide where rows are joined, never whether:
 # a key that is overlooked, or is not among the most frequent, is joined like any other.
@@ -39,7 +39,9 @@ def key_join(
     ]
     if condition is not None:
         matches.append(condition)
-    return rows.join(lookup.withColumnsRenamed(twins), all_of(matches), how).drop(*twins.values())
+    elif how in ("semi", "anti"):
+        lookup = lookup.select(*map(named, twins))
+    return rows.join(guarded(lookup).withColumnsRenamed(twins), all_of(matches), how).drop(*twins.values())
 
 
 def lookup_join(

@@ -13,11 +13,20 @@ from martwright.functions.arguments import named
 
 INPUT_BYTES_PER_SLICE = 32 * 1024 * 1024
 
+# Spark estimates sizes from compressed files, and a broadcast takes many times that in memory.
+# An estimate is trusted only if it is this many times below the session's broadcast limit.
+ESTIMATE_MARGIN = 4
+
 
 def will_be_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the result is within the session's limit for broadcast joins."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether the result is safely within the session's limit for broadcast joins."""
+    return _estimated_bytes(table) * ESTIMATE_MARGIN <= _broadcast_limit(table)
+
+
+def guarded(table: DataFrame) -> DataFrame:
+    """The same rows, but shuffled for a join if Spark would broadcast them on an estimate without that margin."""
+    estimate = _estimated_bytes(table)
+    return table.hint("merge") if estimate <= _broadcast_limit(table) < estimate * ESTIMATE_MARGIN else table
 
 
 def with_known_size(table: DataFrame) -> DataFrame:
@@ -64,3 +73,11 @@ def in_even_slices(table: DataFrame, order: Sequence[Column]) -> DataFrame:
     """
     untied = table.withColumn("_tie_break", scatter(table))
     return untied.repartitionByRange(slice_count(table), *order, "_tie_break").drop("_tie_break")
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

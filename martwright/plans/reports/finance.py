@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from martwright.functions import cents_to_units, period_start, safe_divide, width_bucket
 from martwright.functions.arguments import Names, constant
 from martwright.functions.arithmetic import money_or_zero
-from martwright.operators import as_arrays, group_by_leading, on_calendar, pivot_columns, single_value, without_copies
+from martwright.operators import (
+    as_arrays,
+    group_by_leading,
+    key_join,
+    on_calendar,
+    pivot_columns,
+    single_value,
+    without_copies,
+)
 from martwright.operators.series import within_calendar
 from martwright.plans.marts.build import load_dimension, load_fact
 from martwright.plans.marts.models import COMPLETED, PAID, PAYMENT_METHODS
@@ -61,7 +69,7 @@ def monthly_finance(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     # Only customers in the dimension have a lifetime value.
     buyers = F.count("lifetime_value")
     return (
-        spending.join(dimension, "customer_id", "left")
+        key_join(spending, dimension.select("customer_id", "first_order_date", "lifetime_value"), "customer_id")
         .groupBy("order_month")
         .agg(
             F.sum("orders").alias("total_orders"),

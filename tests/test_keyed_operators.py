@@ -67,6 +67,13 @@ def test_a_hot_key_is_spread_over_tasks(spark, configure, partitions, columns):
     assert largest_partition_share(ops.lookup_join(rows, lookup, "k")) < 0.35
 
 
+def test_a_lookup_is_broadcast_only_if_it_is_well_below_the_limit(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10000")
+    rows, near_the_limit, well_below = spark.range(10**6), spark.range(1000), spark.range(100)
+    assert "Broadcast" not in plan_of(ops.lookup_join(rows, near_the_limit, "id"))
+    assert "BroadcastHashJoin" in plan_of(ops.lookup_join(rows, well_below, "id"))
+
+
 def test_equal_rows_are_spread_over_slices(spark):
     table = spark.range(80_000, numPartitions=16).select((F.col("id") % 10 == 0).alias("rare"))
     assert largest_partition_share(in_even_slices(table, [F.col("rare")])) < 0.25
