@@ -7,8 +7,8 @@ from martwright.checks.rows import AcceptedRange, ColumnsEqual, ExpressionIsTrue
 from martwright.checks.rule import RowRule, Rule, label_violations
 from martwright.checks.sequences import MutuallyExclusiveRanges, SequentialValues
 from martwright.checks.suite import RESULTS_TABLE, Check, evaluate, run_checks
-from martwright.checks.tables import ColumnSet, NoRowsFrom
 from martwright.checks.values import AcceptedValues, NotAcceptedValues, Unique, UniqueCombination
+from martwright.checks.whole_table import ColumnSet, NoRowsFrom
 
 __all__ = [
     "RESULTS_TABLE",

@@ -13,6 +13,7 @@ from martwright.functions.arguments import Names, any_of, as_names, named
 from martwright.operators.changes import counts_by_side
 from martwright.operators.columns import columns_except, require_columns
 from martwright.operators.joins import key_join, lookup_join
+from martwright.operators.sizes import will_be_broadcast, with_known_size
 
 # The values of `which_diff`: found only in the checked table, or only in the other one.
 ONLY_IN_A = "a_minus_b"
@@ -31,7 +32,12 @@ class Relationships(Rule):
     other_where: str = "true"
 
     def failing_rows(self, table: DataFrame, other: DataFrame) -> DataFrame:
-        return lookup_join(self._children(table), self._parents(other), "_parent", "anti").drop("_parent")
+        children, parents = self._children(table), self._parents(other)
+        if will_be_broadcast(parents):
+            return key_join(children, parents, "_parent", "anti").drop("_parent")
+        # Missing parents are normally few. Finding them by key first spares the rows themselves a shuffle.
+        missing = key_join(children.select("_parent").distinct(), parents, "_parent", "anti")
+        return lookup_join(children, with_known_size(missing), "_parent", "semi").drop("_parent")
 
     def failures(self, table: DataFrame, other: DataFrame) -> DataFrame:
         """Counting needs no rows, so only one count for each value is shuffled."""
