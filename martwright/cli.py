@@ -146,6 +146,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--run-time", type=utc_time, default=utc_now(), help="the UTC time that counts as now")
     run.add_argument("--extract", choices=("raw", "prior"), default="raw", help="which orders and payments to read")
     run.add_argument("--full-refresh", action="store_true", help="build incremental tables from scratch")
+    run.add_argument("--ignore-future", action="store_true", help="keep rows dated ahead from holding back merges")
     output.add_argument("--output", help=f"new Parquet folder for the result; otherwise {ROWS_SHOWN} rows are shown")
 
     parser = ArgumentParser(prog="martwright", description=__doc__)
@@ -198,7 +199,8 @@ def _warehouse(options: Namespace) -> Warehouse:
 
 def _run(options: Namespace) -> Run:
     logging.getLogger(__name__).info("target %s, run time %s", options.target, options.run_time.isoformat())
-    return Run(_warehouse(options), options.sources, options.run_time, options.extract, options.full_refresh)
+    switches = {"full_refresh": options.full_refresh, "ignore_future": options.ignore_future}
+    return Run(_warehouse(options), options.sources, options.run_time, options.extract, **switches)
 
 
 def _show(result: DataFrame) -> None:

@@ -26,7 +26,7 @@ def load_events(
     `received_before` repeats a past run, by ignoring what had not arrived by then.
     """
     table = run.table("events", run.warehouse.by_time(time_column))
-    events = run.source("web_events").where(past_high_water(table, time_column, lookback_days))
+    events = run.source("web_events").where(past_high_water(table, time_column, lookback_days, up_to=run.mark_limit))
     if received_before is not None:
         events = events.where(F.col("received_at") < constant(received_before))
     number = table.progress.get("runs", 0) + 1

@@ -61,7 +61,8 @@ def append_orders(run: Run) -> Table:
 def merge_orders(run: Run, key: Names = "order_id", update_columns: Names = (*CHANGING_COLUMNS, "updated_at")) -> Table:
     """Upsert recent orders and stamp them with the run time. Stored orders change only in `update_columns`."""
     table = run.table("orders_merged", run.warehouse.by_time("order_date"))
-    increment = priced_orders(run, _unsettled(table), unique_order_rows).withColumn("updated_at", constant(run.time))
+    orders = priced_orders(run, _unsettled(run, table), unique_order_rows)
+    increment = orders.withColumn("updated_at", constant(run.time))
     merge(table, increment, key, update_columns=update_columns, already_unique=key == "order_id")
     return table
 
@@ -69,7 +70,7 @@ def merge_orders(run: Run, key: Names = "order_id", update_columns: Names = (*CH
 def delete_insert_orders(run: Run) -> Table:
     """Replace all stored rows of each recent order, wherever they are dated."""
     table = run.table("orders_reinserted", run.warehouse.by_time("order_date"))
-    delete_insert(table, priced_orders(run, _unsettled(table)), "order_id")
+    delete_insert(table, priced_orders(run, _unsettled(run, table)), "order_id")
     return table
 
 
@@ -136,5 +137,7 @@ def inc_microbatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return after_both_extracts(new_run(spark, source_dir), batch_orders).read()
 
 
-def _unsettled(table: Table) -> Column | None:
-    return past_high_water(table, "order_date", LOOKBACK_DAYS, inclusive=True) if table.exists else None
+def _unsettled(run: Run, table: Table) -> Column | None:
+    if not table.exists:
+        return None
+    return past_high_water(table, "order_date", LOOKBACK_DAYS, inclusive=True, up_to=run.mark_limit)

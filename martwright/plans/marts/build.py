@@ -44,14 +44,14 @@ def offer_orders(run: Run) -> DataFrame:
 def load_payments(run: Run) -> Table:
     """Merge the payments created after the newest stored one. Corrections to older ones need a full refresh."""
     table = run.table("stg_payments", run.warehouse.by_time("created_at"))
-    merge(table, staged_payments(run).where(past_high_water(table, "created_at")), "payment_id")
+    merge(table, staged_payments(run).where(past_high_water(table, "created_at", up_to=run.mark_limit)), "payment_id")
     return table
 
 
 def load_fact(run: Run) -> Table:
     """Merge the orders within the lookback of the newest stored date, with their amounts as of now."""
     table = run.table("fct_orders", run.warehouse.by_time("order_date"))
-    orders = staged_orders(run).where(past_high_water(table, "order_date", LOOKBACK_DAYS))
+    orders = staged_orders(run).where(past_high_water(table, "order_date", LOOKBACK_DAYS, up_to=run.mark_limit))
     paid = amounts_paid(run, only_for=orders if table.exists else None)
     # The fact itself collapses copies and refuses conflicting orders, in the shuffle that its join needs anyway.
     merge(table, order_fact(orders, paid), "order_id", already_unique=True)

@@ -66,7 +66,7 @@ def check_cardinality_equality(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def check_equality_precision(spark: SparkSession, source_dir: str, *, precision: int = 1) -> DataFrame:
-    """The payments whose order or amount differs between the extracts, ignoring the last digit of the cents."""
+    """The payments whose order or amount differs between the extracts, with amounts rounded to ten cents."""
     in_units = [side.withColumn("amount", cents_to_units("amount")) for side in _both_extracts(spark, source_dir)]
     return Equality(exclude=["STATUS", "paymentmethod", "Created"], precision=precision).failing_rows(*in_units)
 

@@ -26,6 +26,7 @@ class Run:
     No job reads the clock, so any run can be repeated with the same outcome. With `full_refresh`,
     incremental tables are built again from scratch. With `payments_stored`, order amounts come from
     the warehouse's `stg_payments`, which the run has loaded first, instead of from the extract.
+    With `ignore_future`, stored rows dated after the run time do not hold back the loads by key.
     """
 
     warehouse: Warehouse
@@ -34,11 +35,17 @@ class Run:
     extract: str = "raw"
     full_refresh: bool = False
     payments_stored: bool = False
+    ignore_future: bool = False
 
     @property
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
+    @property
+    def mark_limit(self) -> datetime | None:
+        """The latest time that counts towards a high-water mark, if there is one."""
+        return self.time if self.ignore_future else None
+
     def source(self, name: str) -> DataFrame:
         """A source table. Orders and payments come from this run's `extract`, which is `raw` or `prior`."""
         return read_source(self.spark, self.source_dir, self._delivered_as(name))

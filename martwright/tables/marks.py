@@ -6,13 +6,13 @@ and let it skip older files.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from martwright.functions.arguments import named
+from martwright.functions.arguments import constant, named
 from martwright.tables.table import Table
 
 
@@ -21,17 +21,26 @@ def within_days(column: str, today: date, days: int) -> Column:
     return named(column) >= F.lit(today - timedelta(days=days))
 
 
-def past_high_water(table: Table, column: str, lookback_days: int = 0, *, inclusive: bool = False) -> Column:
+def past_high_water(
+    table: Table, column: str, lookback_days: int = 0, *, inclusive: bool = False, up_to: datetime | None = None
+) -> Column:
     """Rows later than the table's greatest value of `column`, less the lookback.
 
     Before the first load that is every row. If the table holds no value yet it is every row that
     has one, so that an empty table does not starve.
+
+    A single stored row that is dated far ahead holds back all others. With `up_to`, later values
+    do not count towards the mark. Their rows are then taken again, so use it only for loads by key.
     """
     if not table.exists:
         return F.lit(True)
-    divided_by_column = table.partitioning is not None and table.partitioning.column == column
-    newest = table.read(table.partitions[-1:] if divided_by_column else None)
-    return past_mark(column, high_water_mark(newest, column), lookback_days, inclusive=inclusive)
+    if up_to is not None:
+        candidates = table.read().where(named(column) <= constant(up_to))
+    elif table.partitioning is not None and table.partitioning.column == column:
+        candidates = table.read(table.partitions[-1:])
+    else:
+        candidates = table.read()
+    return past_mark(column, high_water_mark(candidates, column), lookback_days, inclusive=inclusive)
 
 
 def past_mark(column: str, mark: Column | None, lookback_days: int = 0, *, inclusive: bool = False) -> Column:

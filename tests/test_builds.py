@@ -11,9 +11,9 @@ from martwright import jobs
 from martwright.checks import RESULTS_TABLE
 from martwright.plans.gated import build_gated
 from martwright.plans.loads.events import backfill_events
-from martwright.plans.loads.orders import ORDER_LOADS
+from martwright.plans.loads.orders import ORDER_LOADS, delete_insert_orders, merge_orders
 from martwright.plans.loads.revenue import refresh_daily_revenue
-from martwright.plans.marts.build import build_marts, load_payments
+from martwright.plans.marts.build import build_marts, load_fact, load_payments
 from martwright.plans.marts.expectations import MART_CHECKS, SOURCE_CHECKS
 from martwright.plans.marts.sql import CUSTOMER_DIMENSION, DIMENSION_AFTER_DAILY_BUILD, ORDER_FACT, ORDER_ROWS
 from martwright.plans.run import Run, after_both_extracts
@@ -76,6 +76,16 @@ def test_repeating_a_run_changes_nothing(warehouse, awkward_sources, load):
     assert rows_of(load(run).read()) == loaded
 
 
+@pytest.mark.parametrize("load", [load_fact, merge_orders, delete_insert_orders])
+def test_an_order_dated_far_ahead_holds_later_runs_back_unless_it_is_ignored(run, folder, load):
+    misdated, new = (12, 1, date(2027, 4, 30), "placed"), (13, 2, date(2026, 4, 30), "placed")
+    write_source(folder, "raw_orders", [*ORDERS, misdated])
+    load(run)
+    write_source(folder, "raw_orders", [*ORDERS, misdated, new])
+    assert load(run).read().count() == 3
+    assert rows_of(load(replace(run, ignore_future=True)).read().select("order_id")) == [(10,), (11,), (12,), (13,)]
+
+
 def test_a_resumed_backfill_equals_an_unbroken_one(spark, warehouse, awkward_sources):
     run = Run(warehouse, awkward_sources)
     finished = backfill_events(run, stop_after=2).folders()
