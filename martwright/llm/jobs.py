@@ -10,14 +10,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.llm.chats import format_chats
 from martwright.llm.decontamination import find_contamination
+from martwright.llm.graph_search import search_graph
 from martwright.llm.jaccard import jaccard_join
 from martwright.llm.language import identify_language, train_language_model
 from martwright.llm.line_runs import remove_repeated_lines
+from martwright.llm.main_text import extract_main_text, learn_content_weights
+from martwright.llm.neighbour_graph import build_neighbour_graph
 from martwright.llm.packing import pack_documents
+from martwright.llm.repeated_bytes import remove_repeated_bytes
+from martwright.llm.repeated_words import remove_repeated_words
 from martwright.sources import read_as_delivered
 
 
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product that a graph search finds."""
+    embeddings = read_as_delivered(spark, source_dir, "embeddings")
+    return search_graph(build_neighbour_graph(embeddings), embeddings.where(F.col("vec_id") % 20 == 0))
+
+
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's class of near copies, and its number of links at a 5-gram similarity of 0.8 or more."""
     return jaccard_join(read_as_delivered(spark, source_dir, "documents")).select("doc_id", "class_id", "n_links")
@@ -50,6 +62,35 @@ def without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_removed", runs.alias("n_runs"), "text")
 
 
+def formatted_chats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each conversation that no longer one continues, as ChatML text with the spans to train on."""
+    return format_chats(read_as_delivered(spark, source_dir, "conversations"))
+
+
+def without_repeated_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words each document loses to repeated windows of 35 words, and a digest of the rest."""
+    cleaned = remove_repeated_words(read_as_delivered(spark, source_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def without_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many bytes each document loses to repeated strings of 200 bytes, and a digest of the rest."""
+    return remove_repeated_bytes(read_as_delivered(spark, source_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of each web page, by weights learned from the pages that mark their article."""
+    pages = read_as_delivered(spark, source_dir, "pages")
+    return extract_main_text(pages, learn_content_weights(pages)).select("page_id", "url", "text", "n_chars")
+
+
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     return piece_checksums(pack_documents(read_as_delivered(spark, source_dir, "documents"), default_tokenizer()))
