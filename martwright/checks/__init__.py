@@ -1,6 +1,13 @@
 """Data checks: rules that return their failing rows, and suites that turn rules into verdicts."""
 
-from martwright.checks.comparisons import CardinalityEquality, Equality, EqualRowCount, FewerRowsThan, Relationships
+from martwright.checks.comparisons import (
+    CardinalityEquality,
+    Equality,
+    EqualRowCount,
+    FewerRowsThan,
+    InList,
+    Relationships,
+)
 from martwright.checks.declared import checks_from_toml
 from martwright.checks.groups import AtLeastOne, NonNegativeTotal, NotConstant, NotNullProportion, Recency
 from martwright.checks.rows import AcceptedRange, ColumnsEqual, ExpressionIsTrue, NotEmptyString, NotNull
@@ -23,6 +30,7 @@ __all__ = [
     "Equality",
     "ExpressionIsTrue",
     "FewerRowsThan",
+    "InList",
     "MutuallyExclusiveRanges",
     "NoRowsFrom",
     "NonNegativeTotal",

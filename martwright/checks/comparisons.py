@@ -51,6 +51,23 @@ class Relationships(Rule):
         return other.where(self.other_where).select(F.expr(self.other_column).alias("_parent")).distinct()
 
 
+class InList(Relationships):
+    """No value is certainly absent from the other table's, as SQL's NOT IN judges that.
+
+    A null on either side is unknown, so nothing fails against a list that holds one. Against an empty
+    list every row fails, nulls too. Spark's own NOT IN is avoided, since it broadcasts a list of any size.
+    """
+
+    def failing_rows(self, table: DataFrame, other: DataFrame) -> DataFrame:
+        holds_null = other.where(self.other_where).agg(F.bool_or(F.expr(self.other_column).isNull())).first()[0]
+        if holds_null is None:
+            return table
+        return table.limit(0) if holds_null else super().failing_rows(table, other)
+
+    def failures(self, table: DataFrame, other: DataFrame) -> DataFrame:
+        return Rule.failures(self, table, other)
+
+
 @dataclass(frozen=True)
 class Equality(Rule):
     """Both tables hold the same set of rows; repeats do not matter and null equals null.

@@ -134,7 +134,7 @@ def evaluate(
     def together(group: list[Check]) -> DataFrame:
         try:
             return _verdicts_in_one_scan(group, read_table(group[0].table))
-        except (AnalysisException, LookupError):
+        except (AnalysisException, LookupError, ValueError):
             return stack([alone(check) for check in group])
 
     parts = [*(partial(together, group) for group in sharing.values()), *(partial(alone, c) for c in separate)]

@@ -13,21 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright import jobs
 from martwright.checks import checks_from_toml
 from martwright.functions.periods import GRAINS, utc_now
-from martwright.plans.gated import STEP_NAMES, TOLERATED_SHARE, build_gated
-from martwright.plans.loads import audits, contacts, customers, events, orders, revenue
+from martwright.plans.gated import STEP_NAMES, build_gated
+from martwright.plans.loads import audits, contacts, customers, events, guarded, orders, revenue
 from martwright.plans.marts import build as marts
-from martwright.plans.marts.expectations import SOURCE_CHECKS, record_checks
+from martwright.plans.marts.expectations import BUILD_CHECKS, SOURCE_CHECKS, STRICT_CHECKS, record_checks
+from martwright.plans.marts.publishing import publish
+from martwright.plans.marts.reconciling import reconcile
 from martwright.plans.marts.staging import fact_from_sources
 from martwright.plans.reports.customers import segmented
 from martwright.plans.reports.finance import monthly_finance, quarterly_trend
 from martwright.plans.run import Run
 from martwright.session import build_session
-from martwright.sources import read_lines, read_seed
-from martwright.tables import BY_SIZE, PRODUCTION, Warehouse, change_grain, compact
+from martwright.sources import inventory, read_lines, read_seed
+from martwright.tables import PRODUCTION, Warehouse, change_grain, compact
 
 LOADS = {
     "stg_payments": marts.load_payments,
     "fct_orders": marts.load_fact,
+    "fct_orders_guarded": guarded.load_guarded_fact,
     "dim_customers": marts.load_dimension,
     "customer_history": customers.snapshot_customers,
     **orders.ORDER_LOADS,
@@ -55,7 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _build(options: Namespace) -> int:
     """Build all models behind their checks; repeat with the same --run-time to resume."""
-    return _exit_status(build_gated(_run(options), options.tolerated_share, options.only), bad=("failed", "skipped"))
+    checks = STRICT_CHECKS if options.strict else BUILD_CHECKS
+    return _exit_status(build_gated(_run(options), checks, options.only), bad=("failed", "skipped"))
 
 
 def _marts(options: Namespace) -> None:
@@ -63,10 +67,25 @@ def _marts(options: Namespace) -> None:
     _show(marts.build_report(marts.build_marts(_run(options))))
 
 
+def _reconcile(options: Namespace) -> None:
+    """Make the stored fact and dimension equal a full refresh, rewriting only what differs."""
+    _show(reconcile(_run(options)).groupBy("change").count())
+
+
+def _publish(options: Namespace) -> None:
+    """Enter the built marts in a schema of the catalog, where other sessions find them by name."""
+    publish(_run(options), options.schema)
+
+
+def _inventory(options: Namespace) -> None:
+    """List the catalog's relations that match LIKE patterns, with their kinds and row counts."""
+    _deliver(inventory(_session(), options.schemas, options.names, options.exclude, options.catalog), options.output)
+
+
 def _load(options: Namespace) -> None:
     """Do one run of a single table."""
     table = LOADS[options.table](_run(options))
-    print(f"{table.path} is at version {table.version}")
+    print(f"{table.path} is at version {table.version}, after writing {table.rows_written} rows")
 
 
 def _check(options: Namespace) -> int:
@@ -98,7 +117,7 @@ def _compact(options: Namespace) -> None:
     table = _warehouse(options).table(options.table)
     if not table.exists:
         raise SystemExit(f"the table at {table.path} has not been built")
-    if options.grain == BY_SIZE:
+    if options.grain is None:
         compact(table)
     else:
         change_grain(table, options.grain)
@@ -142,9 +161,9 @@ def _parser() -> ArgumentParser:
     sources.add_argument("--sources", required=True, help="folder with the source tables")
     warehouse.add_argument("--warehouse", required=True, help="folder in which the tables are kept")
     warehouse.add_argument("--target", default=PRODUCTION, help="any other than %(default)s sees only recent orders")
-    warehouse.add_argument("--grain", choices=GRAINS, default=BY_SIZE, help="period of new tables' partitions")
+    warehouse.add_argument("--grain", choices=GRAINS, help="period of new tables' partitions, in place of their own")
     run.add_argument("--run-time", type=utc_time, default=utc_now(), help="the UTC time that counts as now")
-    run.add_argument("--extract", choices=("raw", "prior"), default="raw", help="which orders and payments to read")
+    run.add_argument("--extract", choices=("prior", "raw", "later"), default="raw", help="of orders and payments")
     run.add_argument("--full-refresh", action="store_true", help="build incremental tables from scratch")
     run.add_argument("--ignore-future", action="store_true", help="keep rows dated ahead from holding back merges")
     output.add_argument("--output", help=f"new Parquet folder for the result; otherwise {ROWS_SHOWN} rows are shown")
@@ -159,9 +178,16 @@ def _parser() -> ArgumentParser:
         return added
 
     build = add(_build, sources, warehouse, run)
-    build.add_argument("--tolerated-share", type=float, default=TOLERATED_SHARE, help="of rows that may fail a check")
+    build.add_argument("--strict", action="store_true", help="let the sources' known dirt close gates too")
     build.add_argument("--only", nargs="+", choices=STEP_NAMES, default=(), metavar="TABLE", help="with what they need")
     add(_marts, sources, warehouse, run)
+    add(_reconcile, sources, warehouse, run)
+    add(_publish, sources, warehouse, run).add_argument("schema")
+    stock = add(_inventory, output)
+    stock.add_argument("schemas")
+    stock.add_argument("names", nargs="?", default="%")
+    stock.add_argument("--exclude", default="", help="pattern of names to leave out")
+    stock.add_argument("--catalog", help="by default the session's current one")
     add(_load, sources, warehouse, run).add_argument("table", choices=LOADS)
     check = add(_check, sources, warehouse)
     check.add_argument("--declared", type=Path, help="TOML file with checks on sources and stored tables")

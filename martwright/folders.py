@@ -22,6 +22,11 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system, as a catalog needs it."""
+        return self._files.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         """Whether the path turns out to be that of a single file."""
         return self._files.isFile(self._path)

@@ -1,197 +1,36 @@
-"""Every ready-made job. Each takes `(spark, source_dir)` and returns a DataFrame."""
+"""Every ready-made job, as an attribute of this module.
 
-from martwright.plans.gated import build_all_gated
-from martwright.plans.loads.audits import incremental_drift_audit, lookback_coverage, strategy_comparison
-from martwright.plans.loads.contacts import seed_csv_load
-from martwright.plans.loads.customers import customer_snapshot, orders_with_customer_version
-from martwright.plans.loads.events import events_lookback_load, events_microbatch_backfill
-from martwright.plans.loads.orders import (
-    inc_append,
-    inc_delete_insert,
-    inc_insert_overwrite,
-    inc_merge,
-    inc_microbatch,
-    inc_replace_where,
-)
-from martwright.plans.loads.revenue import daily_revenue_refresh
-from martwright.plans.marts.jobs import (
-    build_marts_dev,
-    build_marts_full,
-    build_marts_incremental,
-    dim_customers,
-    fct_orders,
-    fct_orders_incremental,
-    stg_customers,
-    stg_orders,
-    stg_payments,
-    stg_payments_incremental,
-)
-from martwright.plans.preparation.deliveries import deliveries_with_orders, delivery_slugs, unpivot_deliveries
-from martwright.plans.preparation.events import (
-    all_events,
-    all_purchases,
-    deduplicate_events,
-    event_keys,
-    event_numbers,
-    events_without_empty_text,
-    latest_event_per_user,
-    url_host_path,
-    url_parameters,
-)
-from martwright.plans.quality.deliveries import (
-    check_accepted_range,
-    check_at_least_one,
-    check_columns_equal,
-    check_expression,
-    check_not_null_proportion,
-    check_ranges_courier_trips,
-    check_recency,
-)
-from martwright.plans.quality.events import check_column_set, check_not_accepted_values, check_not_constant
-from martwright.plans.quality.orders import (
-    check_accepted_values,
-    check_equal_rowcount,
-    check_equality,
-    check_not_empty_string,
-    check_relationships,
-)
-from martwright.plans.quality.payments import (
-    check_cardinality_equality,
-    check_equality_precision,
-    check_fewer_rows_than,
-    check_non_negative_totals,
-    check_not_null,
-    check_relationships_where,
-    check_sequential_numbers,
-    check_unique,
-    check_unique_combination,
-)
-from martwright.plans.quality.subscriptions import check_ranges_subscriptions, check_sequential_dates
-from martwright.plans.quality.suites import check_suite_thresholds, mart_check_suite, source_check_suite
-from martwright.plans.reports.customers import (
-    approx_unique_customers,
-    customer_segments,
-    monthly_active_subscriptions,
-    pivot_status_counts,
-)
-from martwright.plans.reports.deliveries import delivery_distance_bands, delivery_distances, delivery_takings
-from martwright.plans.reports.finance import (
-    columns_as_arrays,
-    daily_revenue_spine,
-    group_by_first_n,
-    monthly_finance_dashboard,
-    pivot_payment_methods,
-    quarterly_revenue,
-    single_value_lookup,
-    width_bucket_histogram,
-)
-from martwright.plans.reports.traffic import (
-    approx_frequent_values,
-    campaign_traffic,
-    column_profile,
-    column_values_top_k,
-    hourly_events_spine,
-    pivot_discovered_values,
-    pivot_distinct_users,
-)
-from martwright.streaming.events import stream_append_events, stream_daily_window, stream_dedup_events
-from martwright.streaming.orders import stream_upsert_orders
-from martwright.streaming.payments import stream_order_amounts, stream_payment_quarantine
+A job is a public function in `plans` or `streaming` whose positional arguments are `(spark, source_dir)`.
+It returns a DataFrame. Writing one is enough for it to appear here and on the command line.
+"""
 
-__all__ = [
-    "build_all_gated",
-    "build_marts_full",
-    "build_marts_incremental",
-    "build_marts_dev",
-    "stg_customers",
-    "stg_orders",
-    "stg_payments",
-    "stg_payments_incremental",
-    "fct_orders",
-    "fct_orders_incremental",
-    "dim_customers",
-    "inc_append",
-    "inc_merge",
-    "inc_delete_insert",
-    "inc_insert_overwrite",
-    "inc_replace_where",
-    "inc_microbatch",
-    "daily_revenue_refresh",
-    "incremental_drift_audit",
-    "lookback_coverage",
-    "strategy_comparison",
-    "events_lookback_load",
-    "events_microbatch_backfill",
-    "customer_snapshot",
-    "orders_with_customer_version",
-    "seed_csv_load",
-    "source_check_suite",
-    "mart_check_suite",
-    "check_suite_thresholds",
-    "check_accepted_values",
-    "check_relationships",
-    "check_not_empty_string",
-    "check_equal_rowcount",
-    "check_equality",
-    "check_unique",
-    "check_not_null",
-    "check_unique_combination",
-    "check_sequential_numbers",
-    "check_non_negative_totals",
-    "check_relationships_where",
-    "check_cardinality_equality",
-    "check_equality_precision",
-    "check_fewer_rows_than",
-    "check_expression",
-    "check_accepted_range",
-    "check_columns_equal",
-    "check_recency",
-    "check_at_least_one",
-    "check_not_null_proportion",
-    "check_ranges_courier_trips",
-    "check_not_accepted_values",
-    "check_not_constant",
-    "check_column_set",
-    "check_ranges_subscriptions",
-    "check_sequential_dates",
-    "all_events",
-    "all_purchases",
-    "deduplicate_events",
-    "latest_event_per_user",
-    "events_without_empty_text",
-    "event_keys",
-    "event_numbers",
-    "url_host_path",
-    "url_parameters",
-    "deliveries_with_orders",
-    "unpivot_deliveries",
-    "delivery_slugs",
-    "quarterly_revenue",
-    "daily_revenue_spine",
-    "monthly_finance_dashboard",
-    "pivot_payment_methods",
-    "width_bucket_histogram",
-    "group_by_first_n",
-    "columns_as_arrays",
-    "single_value_lookup",
-    "pivot_status_counts",
-    "monthly_active_subscriptions",
-    "approx_unique_customers",
-    "customer_segments",
-    "campaign_traffic",
-    "hourly_events_spine",
-    "pivot_distinct_users",
-    "pivot_discovered_values",
-    "column_profile",
-    "column_values_top_k",
-    "approx_frequent_values",
-    "delivery_distances",
-    "delivery_takings",
-    "delivery_distance_bands",
-    "stream_append_events",
-    "stream_dedup_events",
-    "stream_daily_window",
-    "stream_upsert_orders",
-    "stream_order_amounts",
-    "stream_payment_quarantine",
-]
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable, Iterator
+from importlib import import_module
+from pkgutil import walk_packages
+
+from pyspark.sql import DataFrame
+
+from martwright import plans, streaming
+
+
+def _discovered() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
+    for package in (plans, streaming):
+        for module in walk_packages(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                is_its_own = function.__module__ == module.name and not name.startswith("_")
+                if is_its_own and inspect.getfullargspec(function).args == ["spark", "source_dir"]:
+                    if function.__annotations__.get("return") == "DataFrame":
+                        yield name, function
+
+
+_JOBS = dict(sorted(_discovered()))
+__all__ = list(_JOBS)
+
+
+def __getattr__(name: str) -> Callable[..., DataFrame]:
+    if name not in _JOBS:
+        raise AttributeError(f"there is no job {name!r}")
+    return _JOBS[name]

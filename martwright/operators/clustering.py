@@ -43,14 +43,17 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> Column
     return F.array_position(distances, F.array_min(distances)).cast("int")
 
 
-def cluster_centres(points: DataFrame, features: Sequence[str], k: int) -> list[Centre]:
+def cluster_centres(points: DataFrame, features: Sequence[str], k: int, max_passes: int = MAX_PASSES) -> list[Centre]:
     """Centres that divide the points into `k` non-empty clusters, or fewer if there are fewer distinct points.
 
     Every pass is one aggregate over all points, so they should be stored. Passes end when nearly
-    every point is nearest to the mean of its own cluster, which from a good start takes two.
+    every point is nearest to the mean of its own cluster, which from a good start takes two. Centres
+    that have not settled after `max_passes` are an error.
     """
     previous, centres = None, _starting_centres(points, features, k)
-    for _ in range(MAX_PASSES if centres else 0):
+    if not centres:
+        return []
+    for _ in range(max_passes):
         clusters = _measure_clusters(points, features, centres, previous or centres)
         divisible = [cluster for cluster in clusters if cluster.lowest != cluster.highest]
         if len(clusters) < k and divisible:
@@ -61,7 +64,7 @@ def cluster_centres(points: DataFrame, features: Sequence[str], k: int) -> list[
             return previous
         else:
             previous, centres = centres, [cluster.mean for cluster in clusters]
-    return previous or centres
+    raise RuntimeError(f"the clusters have not settled after {max_passes} passes")
 
 
 def _measure_clusters(

@@ -12,9 +12,6 @@ from martwright.folders import materialized
 from martwright.functions.arguments import Condition, Names, named
 from martwright.operators.columns import columns_except, require_columns
 
-# Results that are gathered in one place are refused above this many rows, never cut short.
-MAX_GATHERED_ROWS = 10_000
-
 
 def value_counts(
     table: DataFrame,
@@ -49,20 +46,22 @@ def column_values(
     column: str,
     *,
     default: Sequence[Any] | None = None,
-    max_values: int = MAX_GATHERED_ROWS,
+    max_values: int | None = None,
     **selection: Any,
 ) -> list[Any]:
     """The values that `value_counts` finds under the same options, as a list, typically to pivot on.
 
     `table` is None for one that is not built yet, as `sources.find_table` reports it. That gives
-    `default`, or an error without one. A table without rows gives `default` too.
+    `default`, or an error without one. A table without rows gives `default` too. A caller that
+    cannot hold any number of values sets `max_values`, and gets an error if there are more.
     """
     if table is None:
         if default is None:
             raise LookupError(f"the table with column {column!r} does not exist and there is no default")
         return list(default)
-    found = value_counts(table, column, **selection).limit(max_values + 1).collect()
-    if len(found) > max_values:
+    counts = value_counts(table, column, **selection)
+    found = counts.collect() if max_values is None else counts.take(max_values + 1)
+    if max_values is not None and len(found) > max_values:
         raise ValueError(f"{column!r} has more than {max_values} values; work with value_counts instead")
     return [row[0] for row in found] or list(default or ())
 
@@ -73,20 +72,22 @@ def single_value(query: DataFrame, default: Any = None) -> Any:
     return default if row is None else row[0]
 
 
-def as_arrays(summary: DataFrame, order_by: Names, max_rows: int = MAX_GATHERED_ROWS) -> DataFrame:
+def as_arrays(summary: DataFrame, order_by: Names, max_rows: int | None = None) -> DataFrame:
     """Fold a small result into one row with an array for each column, aligned and with nulls kept.
 
-    Rows are ordered ascending with nulls first. More than `max_rows` rows fail the job.
+    Rows are ordered ascending with nulls first. If `max_rows` is given, more rows fail the job.
     """
     order = F.struct(*map(named, require_columns(summary, order_by)))
     entry = F.struct(order.alias("order"), F.struct(*map(named, summary.columns)).alias("row"))
-    gathered = summary.limit(max_rows + 1).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    too_many = F.raise_error(f"more than {max_rows} rows cannot be folded into arrays")
-    rows = F.when(F.size("entries") <= max_rows, F.col("entries.row")).otherwise(too_many)
+    rows = F.col("entries.row")
+    if max_rows is not None:
+        too_many = F.raise_error(f"more than {max_rows} rows cannot be folded into arrays")
+        summary, rows = summary.limit(max_rows + 1), F.when(F.size(rows) <= max_rows, rows).otherwise(too_many)
+    gathered = summary.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     return gathered.select(*(rows[name].alias(name) for name in summary.columns))
 
 
-def as_dict(summary: DataFrame, order_by: Names, max_rows: int = MAX_GATHERED_ROWS) -> dict[str, list[Any]]:
+def as_dict(summary: DataFrame, order_by: Names, max_rows: int | None = None) -> dict[str, list[Any]]:
     """`as_arrays` as a Python mapping from column name to values."""
     return as_arrays(summary, order_by, max_rows).first().asDict()
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from martwright.functions.arguments import Names, all_of, as_names, named, require_choice
 from martwright.operators.columns import require_columns
-from martwright.operators.sizes import guarded, scatter, shuffle_partitions, will_be_broadcast
+from martwright.operators.sizes import broadcast_limit, guarded, scatter, shuffle_partitions, will_be_broadcast
 
 # Hot keys are spotted in a sample. They only decide where rows are joined, never whether:
 # a key that is overlooked, or is not among the most frequent, is joined like any other.
@@ -18,6 +18,9 @@ SAMPLED_SHARE = 0.01
 HOT_KEY_ROWS = 50_000
 MOST_HOT_KEYS = 1_000
 
+# What one whole number takes in the hash table of a broadcast, with room to spare.
+BYTES_PER_BROADCAST_KEY = 64
+
 
 def key_join(
     rows: DataFrame,
@@ -79,12 +82,29 @@ def lookup_join(
 
 
 def narrowed_to(lookup: DataFrame, rows: DataFrame, on: Names) -> DataFrame:
-    """Drop from a large `lookup` the keys that a few `rows` do not use, where that takes no shuffle.
+    """Drop, without shuffling it, most of a large `lookup` that the keys of an increment cannot match.
 
-    A join of `rows` with the result gives the same as one with all of `lookup`.
+    A join of `rows` with the result gives the same as one with all of `lookup`, even if nulls match.
+    For a whole-number key, the increment's range becomes a filter that lets the scan skip files. Within
+    that range its keys are broadcast or, if they are too many, as coarse blocks of keys as it takes to fit
+    the session's limit.
     """
-    keys = rows.select(*map(named, as_names(on)))
-    return key_join(lookup, keys, on, "semi") if will_be_broadcast(keys) and not will_be_broadcast(lookup) else lookup
+    sides = [dict(zip(as_names(on), side.select(*_widened(side, on)).dtypes)) for side in (lookup, rows)]
+    whole = [name for name in as_names(on) if all(side[name][1] == "bigint" for side in sides)]
+    if not whole:
+        keys = rows.select(*map(named, as_names(on)))
+        return key_join(lookup, keys, on, "semi", nulls_match=True) if will_be_broadcast(keys) else lookup
+
+    key = named(whole[0])
+    low, high, count, nulls = rows.agg(F.min(key), F.max(key), F.count(key), F.count_if(key.isNull())).first()
+    in_range = key.between(low, high) if count else F.lit(False)
+    lookup = lookup.where(in_range | key.isNull() if nulls else in_range)
+    capacity = broadcast_limit(rows) // BYTES_PER_BROADCAST_KEY
+    if not count or capacity < 2:
+        return lookup
+    block_bits = 0 if count <= capacity else ((high - low) // capacity).bit_length()
+    block = F.coalesce(F.shiftright(key.cast("long"), block_bits), F.lit(0))
+    return lookup.join(F.broadcast(rows.select(block.alias("_block")).distinct()), block == F.col("_block"), "semi")
 
 
 def _hot_key_hashes(table: DataFrame, key: Names) -> list[int]:

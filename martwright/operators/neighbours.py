@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.arguments import Names, as_names, named, require_choice
-from martwright.operators.sizes import in_even_slices, slice_count
+from martwright.operators.sizes import in_even_slices
 
 _LOOK = {"previous": F.lag, "next": F.lead}
 
@@ -41,7 +41,7 @@ def with_neighbour(
     in_slice = Window.partitionBy("_slice").orderBy(*order)
     among_edges = Window.partitionBy(F.when(~F.col("_edge"), F.col("_slice"))).orderBy("_slice", "_last")
     return (
-        _sliced(table, order)
+        in_even_slices(table, order, "_slice")
         .withColumns(
             {
                 "_neighbour": look(this_row).over(in_slice),
@@ -56,9 +56,3 @@ def with_neighbour(
         .where(keep)
         .select(*map(named, table.columns), named(added))
     )
-
-
-def _sliced(table: DataFrame, order: list[Column]) -> DataFrame:
-    """Number the even slices, and keep each in a partition of its own where hashing would pair some up."""
-    numbered = in_even_slices(table, order).withColumn("_slice", F.spark_partition_id())
-    return numbered.repartitionById(slice_count(table), "_slice")

@@ -12,6 +12,7 @@ from martwright.folders import materialized
 from martwright.functions.arguments import named
 
 INPUT_BYTES_PER_SLICE = 32 * 1024 * 1024
+SAMPLED_ROWS_PER_SLICE = 100
 
 # Spark estimates sizes from compressed files, and a broadcast takes many times that in memory.
 # An estimate is trusted only if it is this many times below the session's broadcast limit.
@@ -20,13 +21,13 @@ ESTIMATE_MARGIN = 4
 
 def will_be_broadcast(table: DataFrame) -> bool:
     """Whether the result is safely within the session's limit for broadcast joins."""
-    return _estimated_bytes(table) * ESTIMATE_MARGIN <= _broadcast_limit(table)
+    return _estimated_bytes(table) * ESTIMATE_MARGIN <= broadcast_limit(table)
 
 
 def guarded(table: DataFrame) -> DataFrame:
     """The same rows, but shuffled for a join if Spark would broadcast them on an estimate without that margin."""
     estimate = _estimated_bytes(table)
-    return table.hint("merge") if estimate <= _broadcast_limit(table) < estimate * ESTIMATE_MARGIN else table
+    return table.hint("merge") if estimate <= broadcast_limit(table) < estimate * ESTIMATE_MARGIN else table
 
 
 def with_known_size(table: DataFrame) -> DataFrame:
@@ -66,18 +67,48 @@ def scatter(table: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *values)
 
 
-def in_even_slices(table: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Shuffle the rows into `slice_count` consecutive ranges of the order that hold about equally many.
+def in_even_slices(table: DataFrame, order: Sequence[Column], number: str) -> DataFrame:
+    """Cut the ordered rows into `slice_count` ranges of about equal size, and add each row's slice as `number`.
 
-    A mass of rows that tie in the order is spread over several slices.
+    Every slice gets a partition of its own in a single shuffle, which a window over `number` reuses. The
+    cuts come from a sample of bounded size. A mass of rows that tie in the order is spread over several slices.
     """
-    untied = table.withColumn("_tie_break", scatter(table))
-    return untied.repartitionByRange(slice_count(table), *order, "_tie_break").drop("_tie_break")
+    slices = slice_count(table)
+    keyed = table.withColumn("_key", F.struct(*(part.alias(f"_{n}") for n, part in enumerate([*order, scatter(table)]))))
+    cuts = _cuts(keyed.select("_key"), slices).scalar()
+    numbered = keyed.withColumn(number, F.lit(0))
+    for step in (1 << power for power in reversed(range((slices - 1).bit_length()))):
+        passed = F.get(cuts, named(number) + step - 1) <= F.col("_key")
+        numbered = numbered.withColumn(number, named(number) + F.when(passed, step).otherwise(0))
+    return numbered.drop("_key").repartitionById(slices, named(number))
+
+
+def gathered_by(table: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value together for writing. Spark divides a frequent value's rows among several tasks."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    # Spark would merge so little data into one task, which would then write all the files by itself.
+    if input_bytes(table) < INPUT_BYTES_PER_SLICE:
+        return table.repartition(cores, named(column))
+    return table.hint("rebalance", named(column))
 
 
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def broadcast_limit(table: DataFrame) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _broadcast_limit(table: DataFrame) -> int:
-    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _cuts(keys: DataFrame, slices: int) -> DataFrame:
+    """One row with the keys at which the second and later slices begin."""
+    share = min(1.0, slices * SAMPLED_ROWS_PER_SLICE / max(keys.count(), 1))
+    sample = keys.sample(share, seed=0).agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+
+    def slice_at(place: Column) -> Column:
+        return F.floor(place.cast("long") * slices / F.size("keys"))
+
+    begins = F.filter("keys", lambda _, place: (place > 0) & (slice_at(place) > slice_at(place - 1)))
+    cuts = sample.select(begins.alias("cuts"))
+    return keys.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema)
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

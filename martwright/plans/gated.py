@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -11,14 +11,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.checks import AcceptedValues, Check
+from martwright.checks import Check
 from martwright.folders import Folder
 from martwright.functions.arguments import require_choice
 from martwright.operators import ConflictingRows
 from martwright.plans.loads.customers import snapshot_customers
 from martwright.plans.loads.orders import ORDER_LOADS
 from martwright.plans.marts.build import load_dimension, load_fact, load_payments, offer_customers, offer_orders
-from martwright.plans.marts.expectations import checks_on, record_checks
+from martwright.plans.marts.expectations import BUILD_CHECKS, checks_on, record_checks
+from martwright.plans.marts.pricing import OrderLoad, shared_amounts
 from martwright.plans.marts.staging import MART_SOURCES
 from martwright.plans.run import LATEST_EXTRACT_TIME, Run
 from martwright.session import side_by_side, small_table
@@ -27,19 +28,6 @@ from martwright.tables import PRODUCTION, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The sources always carry a few repeats, odd labels and unknown customers, which the models allow
-# for. Up to this share of a table's rows, failures are warnings; beyond it they close the gate.
-TOLERATED_SHARE = 0.05
-
-# Merging depends on these checks, so a single failure of one closes the gate.
-NEVER_TOLERATED = {
-    ("raw_customers", "id", "not_null"),
-    ("raw_orders", "id", "not_null"),
-    ("raw_payments", "id", "not_null"),
-    ("fct_orders", "order_id", "not_null"),
-    ("fct_orders", "order_id", "unique"),
-}
-
 
 class Step(NamedTuple):
     """A relation of the build: how one run produces it, and which relations must have passed first."""
@@ -54,10 +42,11 @@ class Outcome(NamedTuple):
 
     relation_name: str
     status: str
-    row_count: int | None = None
+    rows_written: int | None = None
     checks_run: int = 0
     checks_warned: int = 0
     reason: str | None = None
+    warning: str | None = None
 
     @property
     def usable(self) -> bool:
@@ -65,11 +54,12 @@ class Outcome(NamedTuple):
 
 
 REPORT_SCHEMA = """
-    relation_name string, status string, row_count bigint, checks_run int, checks_warned int, reason string"""
+    relation_name string, status string, rows_written bigint, checks_run int, checks_warned int, reason string,
+    warning string"""
 
 # The steps of a layer need only earlier layers, and run side by side.
 LAYERS = (
-    [Step(name, partial(Run.verified_source, name=name)) for name in MART_SOURCES],
+    [Step(name, partial(Run.source, name=name)) for name in MART_SOURCES],
     [
         Step("stg_customers", offer_customers, ("raw_customers",)),
         Step("stg_orders", offer_orders, ("raw_orders",)),
@@ -85,21 +75,20 @@ LAYERS = (
 STEP_NAMES = [step.name for layer in LAYERS for step in layer]
 
 
-def build_gated(run: Run, tolerated_share: float = TOLERATED_SHARE, only: Collection[str] = ()) -> DataFrame:
+def build_gated(run: Run, checks: Sequence[Check] = BUILD_CHECKS, only: Collection[str] = ()) -> DataFrame:
     """Build and check every relation, skip those that depend on a failed one, and report an `Outcome` for each.
 
     A skipped table keeps its last good rows. A run is known by its time: starting it again with
-    the same time, after a stop or a repair, does only the steps that have not passed yet.
-    With a `tolerated_share` of 0, any failure closes its gate. `only` limits the build to the
-    named relations and what they need.
+    the same time, after a stop or the repair of a failed source, does only the steps that have not
+    passed yet. Bad rows that a table has already stored, and that lie beyond its lookback, go only
+    with a full refresh. `only` limits the build to the named relations and what they need.
     """
     run = replace(run, payments_stored=True)
     kind = "refresh" if run.full_refresh else "build"
     passed = Folder(run.spark, f"{run.warehouse.path}/runs/{kind}-{run.time:%Y%m%dT%H%M%S%f}")
     outcomes: dict[str, Outcome] = {}
     for layer in _layers_for(only or STEP_NAMES):
-        attempts = [partial(_attempt, run, step, outcomes, passed, tolerated_share) for step in layer]
-        for outcome in side_by_side(run.spark, attempts):
+        for outcome in _build_layer(run, layer, outcomes, passed, checks):
             log.info("%s: %s %s", outcome.relation_name, outcome.status, outcome.reason or "")
             outcomes[outcome.relation_name] = outcome
     return small_table(run.spark, list(outcomes.values()), REPORT_SCHEMA)
@@ -112,10 +101,10 @@ def build_all_gated(
     warehouse_dir: str | None = None,
     target: str = PRODUCTION,
     run_time: datetime = LATEST_EXTRACT_TIME,
-    tolerated_share: float = TOLERATED_SHARE,
+    checks: Sequence[Check] = BUILD_CHECKS,
 ) -> DataFrame:
     """Build every model and the customer history behind their checks, and report how each fared."""
-    return build_gated(Run(Warehouse(spark, warehouse_dir, target), source_dir, run_time), tolerated_share)
+    return build_gated(Run(Warehouse(spark, warehouse_dir, target), source_dir, run_time), checks)
 
 
 def _layers_for(names: Collection[str]) -> list[list[Step]]:
@@ -127,35 +116,47 @@ def _layers_for(names: Collection[str]) -> list[list[Step]]:
     return [[step for step in layer if step.name in wanted] for layer in LAYERS]
 
 
-def _attempt(run: Run, step: Step, earlier: Mapping[str, Outcome], passed: Folder, tolerated_share: float) -> Outcome:
+def _build_layer(
+    run: Run, layer: Sequence[Step], earlier: Mapping[str, Outcome], passed: Folder, checks: Sequence[Check]
+) -> list[Outcome]:
+    """Run the layer's open steps side by side. All that load orders share one sum of the payments."""
+    outcomes = {step.name: _settled(step, earlier, passed) for step in layer}
+    builds = {step.name: step.build for step in layer if outcomes[step.name] is None}
+    planned = {name: build.plan(run) for name, build in builds.items() if isinstance(build, OrderLoad)}
+    with shared_amounts(run, planned.values()) as paid:
+        builds |= {name: partial(load.carry_out, paid=paid) for name, load in planned.items()}
+        attempts = [partial(_attempt, run, name, build, passed, checks_on(name, checks)) for name, build in builds.items()]
+        outcomes.update(zip(builds, side_by_side(run.spark, attempts)))
+    return list(outcomes.values())
+
+
+def _settled(step: Step, earlier: Mapping[str, Outcome], passed: Folder) -> Outcome | None:
     if blockers := [name for name in step.needs if not earlier[name].usable]:
         return Outcome(step.name, "skipped", reason=f"needs {', '.join(blockers)}")
-    note = f"{step.name}.json"
-    if note in passed.names():
-        return Outcome(**passed.read_note(note))._replace(status="done_earlier")
+    if f"{step.name}.json" in passed.names():
+        return Outcome(**passed.read_note(f"{step.name}.json"))._replace(status="done_earlier")
+    return None
+
+
+def _attempt(
+    run: Run, name: str, build: Callable[[Run], Table | DataFrame], passed: Folder, checks: Sequence[Check]
+) -> Outcome:
     try:
-        built = step.build(run)
+        built = build(run)
     except (ConflictingRows, MissingColumns) as fault:
-        return Outcome(step.name, "failed", reason=str(fault))
-    is_stored = isinstance(built, Table)
-    outcome = _gate(run, step.name, (built.read() if is_stored else built).count(), tolerated_share)
+        return Outcome(name, "failed", reason=str(fault))
+    outcome, is_stored = _gate(run, name, checks), isinstance(built, Table)
+    if is_stored:
+        reason = outcome.reason and f"{outcome.reason}; the rows are stored, so repair the source and use --full-refresh"
+        outcome = outcome._replace(rows_written=built.rows_written, reason=reason, warning=run.warnings.get(built.path))
     # A view ends with its session and costs nothing, so every attempt offers it again.
     if outcome.usable and (is_stored or outcome.checks_run):
-        passed.add_note(note, outcome._asdict())
+        passed.add_note(f"{name}.json", outcome._asdict())
     return outcome
 
 
-def _gate(run: Run, name: str, row_count: int, tolerated_share: float) -> Outcome:
-    checks = [_tolerating(check, int(row_count * tolerated_share)) for check in checks_on(name)]
+def _gate(run: Run, name: str, checks: Sequence[Check]) -> Outcome:
     verdicts = record_checks(run, checks).collect() if checks else []
     failed = [f"{row.check_name} on {row.column_name}" for row in verdicts if row.status in ("fail", "error")]
     warned = sum(row.status == "warn" for row in verdicts)
-    return Outcome(name, "failed" if failed else "done", row_count, len(verdicts), warned, ", ".join(failed) or None)
-
-
-def _tolerating(check: Check, failures: int) -> Check:
-    if check.identity in NEVER_TOLERATED:
-        return check
-    # One unknown label can be on every row, so what counts here is its rows.
-    measure = "sum(n_records)" if isinstance(check.rule, AcceptedValues) else check.measure
-    return replace(check, measure=measure, fail_if=f"> {failures}")
+    return Outcome(name, "failed" if failed else "done", None, len(verdicts), warned, ", ".join(failed) or None)

@@ -4,19 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.folders import materialized
-from martwright.operators import counts_by_side, paired, replace_keys, replace_matching, stack, upsert
-from martwright.plans.loads.orders import CHANGING_COLUMNS, DAILY_BATCHES, priced_orders, recent_days
-from martwright.plans.marts.build import LOOKBACK_DAYS, load_fact
-from martwright.plans.marts.models import has_real_date, unique_order_rows
-from martwright.plans.marts.staging import fact_from_sources, staged_orders
+from martwright.operators import paired, stack
+from martwright.plans.loads import orders as loads
+from martwright.plans.marts.build import load_fact
+from martwright.plans.marts.models import has_real_date, order_rows
+from martwright.plans.marts.pricing import shared_amounts
+from martwright.plans.marts.staging import amounts_paid, fact_from_sources, staged_orders
 from martwright.plans.run import Run, after_both_extracts, new_run
-from martwright.session import side_by_side, small_table
-from martwright.tables import Warehouse, high_water_mark, past_mark
+from martwright.session import side_by_side
+from martwright.tables import Table, Warehouse, high_water_mark, past_mark
+
+STRATEGIES = {
+    "append": loads.append_orders,
+    "merge": loads.merge_orders,
+    "delete_insert": loads.delete_insert_orders,
+    "insert_overwrite": loads.overwrite_orders,
+    "replace_where": loads.replace_orders,
+    "microbatch": loads.batch_orders,
+}
 
 
 def fact_drift(merged: DataFrame, full: DataFrame) -> DataFrame:
@@ -68,56 +78,31 @@ def lookback_coverage(
 
 
 def strategy_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each way of loading orders, its distinct rows after two runs and how many are missing or stale.
-
-    Nearly all orders are the same in both extracts and older than any second run looks, so every
-    strategy leaves them as it first loaded them. They are only counted. The six strategies are
-    applied to the few others, instead of to six copies of the table.
-    """
+    """Load an order table in each of the six ways for two runs, and count its rows that are missing or stale."""
     run = new_run(spark, source_dir)
-    mark = high_water_mark(staged_orders(run.previous()), "order_date")
-    lookback = past_mark("order_date", mark, LOOKBACK_DAYS, inclusive=True)
-    first_batches = DAILY_BATCHES.covering(DAILY_BATCHES.starts(run.previous().time))
-    later_batches = DAILY_BATCHES.covering(DAILY_BATCHES.starts(run.time)[-DAILY_BATCHES.lookback - 1 :])
-    stored, source, settled = _set_settled_aside(run, revisited=lookback | recent_days(run) | later_batches)
-    outcomes = {
-        "append": stored.unionByName(source.where(past_mark("order_date", mark))),
-        "merge": upsert(stored, source.where(lookback), "order_id", CHANGING_COLUMNS),
-        "delete_insert": replace_keys(stored, source.where(lookback), "order_id"),
-        "insert_overwrite": replace_keys(stored, source.where(recent_days(run)), "order_date"),
-        "replace_where": replace_matching(stored, source, recent_days(run)),
-        "microbatch": replace_matching(stored.where(first_batches), source, later_batches),
-    }
-    n_orders = F.col("n_orders")
-    n_settled, n_batched = settled.agg(F.sum(n_orders), F.sum(F.when(first_batches, n_orders))).fillna(0).first()
-    first_loaded = dict.fromkeys(outcomes, n_settled) | {"microbatch": n_batched}
-    untouched = [(name, held, n_settled - held, 0) for name, held in first_loaded.items()]
-    scores = _scored(outcomes, source)
-    totals = [F.sum(name).alias(name) for name in ("row_count", "missing_rows", "stale_rows")]
-    return scores.unionByName(small_table(spark, untouched, scores.schema)).groupBy("strategy").agg(*totals)
-
-
-def _set_settled_aside(run: Run, revisited: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The prior and the latest rows of orders that differ or are revisited, and `n_orders` by date for the rest."""
-    earlier, latest = (priced_orders(each, model=unique_order_rows) for each in (run.previous(), run))
-    unsettled = ~F.equal_null("old", "new") | revisited
-    reduced = materialized(
-        paired(earlier, latest, "order_id")
-        .withColumn("order_date", F.col("new.order_date"))
-        .groupBy("order_date", *(F.when(unsettled, F.col(side)).alias(side) for side in ("old", "new")))
-        .agg(F.count("*").alias("n_orders"))
-    )
-    old, new = (reduced.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("old", "new"))
-    return old, new, reduced.where("old IS NULL AND new IS NULL")
-
-
-def _scored(outcomes: dict[str, DataFrame], truth: DataFrame) -> DataFrame:
-    """For each strategy and distinct row, 1 or 0 for whether it is held, missing and stale."""
-    held = stack([table.withColumn("strategy", F.lit(name)) for name, table in outcomes.items()])
-    wanted = truth.withColumn("strategy", F.explode(F.lit(list(outcomes))))
-    return counts_by_side(held, wanted).select(
-        "strategy",
-        (F.col("count_a") > 0).cast("long").alias("row_count"),
-        (F.col("count_a") == 0).cast("long").alias("missing_rows"),
-        (F.col("count_b") == 0).cast("long").alias("stale_rows"),
-    )
+    tables = after_both_extracts(run, _load_in_every_way)
+    truth = order_rows(staged_orders(run), amounts_paid(run))
+    return _scored({name: table.read().select(truth.columns) for name, table in zip(STRATEGIES, tables)}, truth)
+
+
+def _load_in_every_way(run: Run) -> list[Table]:
+    planned = [load.plan(run) for load in STRATEGIES.values()]
+    with shared_amounts(run, planned) as paid:
+        return side_by_side(run.spark, [partial(load.carry_out, run, paid) for load in planned])
+
+
+def _scored(held: dict[str, DataFrame], truth: DataFrame) -> DataFrame:
+    """All tables meet in one aggregate, which gives each distinct row a bit for every table that has it."""
+    tagged = stack([rows.withColumn("holders", F.lit(1 << bit)) for bit, rows in enumerate([truth, *held.values()])])
+    distinct = tagged.groupBy(truth.columns).agg(F.bit_or("holders").alias("holders"))
+    is_true, *is_held = (F.bit_get("holders", F.lit(bit)) == 1 for bit in range(len(held) + 1))
+    scores = [
+        F.struct(
+            F.lit(name).alias("strategy"),
+            F.count_if(has).alias("row_count"),
+            F.count_if(is_true & ~has).alias("missing_rows"),
+            F.count_if(has & ~is_true).alias("stale_rows"),
+        )
+        for name, has in zip(held, is_held)
+    ]
+    return distinct.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))

@@ -11,7 +11,7 @@ from martwright.functions import period_start
 from martwright.functions.arguments import constant
 from martwright.operators import key_join
 from martwright.plans.run import LATEST_EXTRACT_TIME, Run, new_run
-from martwright.tables import Batching, Table, Warehouse, finished_batches, load_batches, merge, past_high_water
+from martwright.tables import Batching, Table, Warehouse, finished_batches, load_batches, merge
 
 EVENT_KEY = ("event_id", "event_version")
 
@@ -26,7 +26,7 @@ def load_events(
     `received_before` repeats a past run, by ignoring what had not arrived by then.
     """
     table = run.table("events", run.warehouse.by_time(time_column))
-    events = run.source("web_events").where(past_high_water(table, time_column, lookback_days, up_to=run.mark_limit))
+    events = run.source("web_events").where(run.past_high_water(table, time_column, lookback_days))
     if received_before is not None:
         events = events.where(F.col("received_at") < constant(received_before))
     number = table.progress.get("runs", 0) + 1

@@ -5,26 +5,26 @@ Each `..._orders` function does one run. The `inc_...` jobs show its table after
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.functions.arguments import Names, constant
+from martwright.folders import staged
+from martwright.functions.arguments import Names, constant, named
 from martwright.plans.marts.build import LOOKBACK_DAYS
-from martwright.plans.marts.models import order_rows, unique_order_rows
-from martwright.plans.marts.staging import amounts_paid, staged_orders
+from martwright.plans.marts.models import mergeable_order_rows, order_rows
+from martwright.plans.marts.pricing import OrderLoad, PlannedLoad
 from martwright.plans.run import Run, after_both_extracts, new_run
 from martwright.tables import (
     Batching,
     Partitioning,
     Table,
     delete_insert,
+    due_batches,
     insert_overwrite,
     load_batches,
     merge,
-    past_high_water,
     replace_where,
     within_days,
 )
@@ -36,64 +36,75 @@ CHANGING_COLUMNS = ("status", "amount")
 DAILY_BATCHES = Batching("order_date", begin=date(2026, 3, 22), size="day", lookback=LOOKBACK_DAYS)
 
 
-def priced_orders(
-    run: Run, window: Column | None = None, model: Callable[[DataFrame, DataFrame], DataFrame] = order_rows
-) -> DataFrame:
-    """The run's orders with their amounts: all of them, or those in a window."""
-    if window is None:
-        return model(staged_orders(run), amounts_paid(run))
-    orders = staged_orders(run).where(window)
-    return model(orders, amounts_paid(run, only_for=orders))
-
-
 def recent_days(run: Run) -> Column:
     """Orders within the lookback of the run's own date, whatever the table holds."""
     return within_days("order_date", run.time.date(), LOOKBACK_DAYS)
 
 
-def append_orders(run: Run) -> Table:
+@OrderLoad
+def append_orders(run: Run) -> PlannedLoad:
     """Add the orders dated after the newest stored date. Corrections and late orders are missed."""
-    table = run.table("orders_appended", run.warehouse.by_time("order_date"))
-    table.append(priced_orders(run, past_high_water(table, "order_date") if table.exists else None))
-    return table
+    table = run.table("orders_appended", run.warehouse.by_date("order_date", "month"))
+    window = run.past_high_water(table, "order_date", by_key=False) if table.exists else None
+    return PlannedLoad(table, window, lambda orders, paid: table.append(order_rows(orders, paid)))
 
 
-def merge_orders(run: Run, key: Names = "order_id", update_columns: Names = (*CHANGING_COLUMNS, "updated_at")) -> Table:
+@OrderLoad
+def merge_orders(
+    run: Run, key: Names = "order_id", update_columns: Names = (*CHANGING_COLUMNS, "updated_at")
+) -> PlannedLoad:
     """Upsert recent orders and stamp them with the run time. Stored orders change only in `update_columns`."""
-    table = run.table("orders_merged", run.warehouse.by_time("order_date"))
-    orders = priced_orders(run, _unsettled(run, table), unique_order_rows)
-    increment = orders.withColumn("updated_at", constant(run.time))
-    merge(table, increment, key, update_columns=update_columns, already_unique=key == "order_id")
-    return table
+    table = run.table("orders_merged", run.warehouse.by_date("order_date"))
+
+    def store(orders: DataFrame, paid: DataFrame) -> None:
+        increment = mergeable_order_rows(orders, paid).withColumn("updated_at", constant(run.time))
+        merge(table, increment, key, update_columns=update_columns, already_unique=key == "order_id")
 
+    return PlannedLoad(table, _unsettled(run, table), store)
 
-def delete_insert_orders(run: Run) -> Table:
+
+@OrderLoad
+def delete_insert_orders(run: Run) -> PlannedLoad:
     """Replace all stored rows of each recent order, wherever they are dated."""
-    table = run.table("orders_reinserted", run.warehouse.by_time("order_date"))
-    delete_insert(table, priced_orders(run, _unsettled(run, table)), "order_id")
-    return table
+    table = run.table("orders_reinserted", run.warehouse.by_date("order_date"))
+    window = _unsettled(run, table)
+    return PlannedLoad(table, window, lambda orders, paid: delete_insert(table, order_rows(orders, paid), "order_id"))
 
 
-def overwrite_orders(run: Run) -> Table:
-    """Replace each recent day that the source has orders for."""
+@OrderLoad
+def overwrite_orders(run: Run) -> PlannedLoad:
+    """Replace each recent day that the source has orders for. The day is what is replaced, so no grain overrides it."""
     table = run.table("orders_overwritten", Partitioning("order_date"))
-    insert_overwrite(table, priced_orders(run, recent_days(run) if table.exists else None))
-    return table
+    window = recent_days(run) if table.exists else None
+    return PlannedLoad(table, window, lambda orders, paid: insert_overwrite(table, order_rows(orders, paid)))
 
 
-def replace_orders(run: Run, predicate: Column | None = None) -> Table:
+@OrderLoad
+def replace_orders(run: Run, predicate: Column | None = None) -> PlannedLoad:
     """Replace all orders that meet a condition on the staged columns, by default those of the recent days."""
     predicate = recent_days(run) if predicate is None else predicate
-    table = run.table("orders_replaced", run.warehouse.by_time("order_date"))
-    replace_where(table, priced_orders(run, predicate if table.exists else None), predicate)
-    return table
+    table = run.table("orders_replaced", run.warehouse.by_date("order_date"))
+    window = predicate if table.exists else None
+    return PlannedLoad(table, window, lambda orders, paid: replace_where(table, order_rows(orders, paid), predicate))
+
 
+@OrderLoad
+def batch_orders(
+    run: Run, batching: Batching = DAILY_BATCHES, batches_per_write: int = BATCHES_PER_WRITE, stamped: bool = False
+) -> PlannedLoad:
+    """Load the days since the begin date that are not done yet, and redo the recent ones and those of skipped runs.
 
-def batch_orders(run: Run, batching: Batching = DAILY_BATCHES, batches_per_write: int = BATCHES_PER_WRITE) -> Table:
-    """Load the days since the begin date that are not done yet, and redo the recent ones."""
+    The due orders are priced once, and then written and recorded a few days at a time. A `stamped` table
+    also notes the run's date in each row, as `loaded_on`.
+    """
     table = run.table("orders_batched", batching.partitioning)
-    load_batches(table, partial(priced_orders, run), batching, run.time, batches_per_write=batches_per_write)
-    return table
+
+    def store(orders: DataFrame, paid: DataFrame) -> None:
+        rows = order_rows(orders, paid).withColumns({"loaded_on": F.lit(run.time.date())} if stamped else {})
+        with staged(rows.sortWithinPartitions(named(batching.event_time))) as priced:
+            load_batches(table, priced.where, batching, run.time, batches_per_write=batches_per_write)
+
+    return PlannedLoad(table, batching.covering(due_batches(table, batching, run.time)), store)
 
 
 # Each order table, and what does one run of it.
@@ -137,7 +148,12 @@ def inc_microbatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return after_both_extracts(new_run(spark, source_dir), batch_orders).read()
 
 
+def microbatch_catch_up(spark: SparkSession, source_dir: str, *, batching: Batching = DAILY_BATCHES) -> DataFrame:
+    """The order table after daily batches have resumed from five skipped runs, with the date that loaded each row."""
+    run = new_run(spark, source_dir)
+    batch_orders(run, batching, stamped=True)
+    return batch_orders(run.following(), batching, stamped=True).read()
+
+
 def _unsettled(run: Run, table: Table) -> Column | None:
-    if not table.exists:
-        return None
-    return past_high_water(table, "order_date", LOOKBACK_DAYS, inclusive=True, up_to=run.mark_limit)
+    return run.past_high_water(table, "order_date", LOOKBACK_DAYS, inclusive=True) if table.exists else None

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.arithmetic import money_or_zero
-from martwright.plans.loads.orders import priced_orders, recent_days
+from martwright.plans.loads.orders import recent_days
 from martwright.plans.marts.models import unique_order_rows
+from martwright.plans.marts.staging import amounts_paid, orders_in
 from martwright.plans.run import Run, after_both_extracts, new_run
 from martwright.tables import Partitioning, Table, insert_overwrite
 
@@ -15,7 +16,8 @@ from martwright.tables import Partitioning, Table, insert_overwrite
 def refresh_daily_revenue(run: Run) -> Table:
     """Overwrite whole days, since distinct customers cannot be added up and a status may vanish from a day."""
     table = run.table("daily_revenue", Partitioning("order_date"))
-    orders = priced_orders(run, recent_days(run) if table.exists else None, unique_order_rows)
+    window = recent_days(run) if table.exists else None
+    orders = unique_order_rows(orders_in(run, window), amounts_paid(run, window))
     revenue = orders.groupBy("order_date", "status").agg(
         F.count("*").alias("total_orders"),
         money_or_zero(F.sum("amount")).alias("total_revenue"),

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from martwright.plans.marts.sql import ORDER_FACT, ORDER_ROWS, PRIOR_ORDER_ROWS, fact_sql, merged_fact_sql
+from martwright.plans.marts.sql import (
+    LATER_ORDER_ROWS,
+    ORDER_FACT,
+    ORDER_ROWS,
+    PRIOR_ORDER_ROWS,
+    fact_sql,
+    merged_fact_sql,
+)
 
 _TWO_RUNS = f"""
 WITH earlier AS ({PRIOR_ORDER_ROWS}),
@@ -33,6 +40,22 @@ BATCHED_ORDERS = f"""{_TWO_RUNS}
 FROM earlier WHERE order_date BETWEEN DATE '2026-03-22' AND DATE '2026-04-26'
 UNION ALL FROM recent WHERE order_date <= DATE '2026-04-30'"""
 
+CAUGHT_UP_ORDERS = f"""
+SELECT *, DATE '2026-04-30' AS loaded_on FROM ({ORDER_ROWS}) WHERE order_date BETWEEN '2026-03-22' AND '2026-04-27'
+UNION ALL
+SELECT *, DATE '2026-05-06' FROM ({LATER_ORDER_ROWS}) WHERE order_date BETWEEN '2026-04-28' AND '2026-05-06'"""
+
+GUARDED_FACT = f"""
+WITH after_1 AS (SELECT *, 1 AS last_run FROM ({fact_sql(PRIOR_ORDER_ROWS)})),
+     taken_2 AS (
+       SELECT DISTINCT *, 2 FROM ({ORDER_ROWS}) WHERE order_date > (
+         SELECT coalesce(max(order_date) - 3, '1900-01-01') FROM after_1 WHERE order_date <= '2026-04-29')),
+     after_2 AS (FROM after_1 ANTI JOIN taken_2 USING (order_id) UNION ALL FROM taken_2),
+     taken_3 AS (
+       SELECT DISTINCT *, 3 FROM ({LATER_ORDER_ROWS}) WHERE order_date > (
+         SELECT coalesce(max(order_date) - 3, '1900-01-01') FROM after_2 WHERE order_date <= '2026-04-30'))
+FROM after_2 ANTI JOIN taken_3 USING (order_id) UNION ALL FROM taken_3"""
+
 REFRESHED_DAILY_REVENUE = f"""
 SELECT order_date, status, count(*) AS total_orders, sum(amount)::DECIMAL(20, 2) AS total_revenue,
        count(DISTINCT customer_id) AS unique_customers

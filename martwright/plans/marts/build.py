@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from martwright.functions.arithmetic import MONEY, money_or_zero
 from martwright.operators import stack
 from martwright.plans.marts.expectations import MART_CHECKS, SOURCE_CHECKS, record_checks
-from martwright.plans.marts.models import customer_dimension, order_fact
-from martwright.plans.marts.staging import MART_SOURCES, amounts_paid, staged_customers, staged_orders, staged_payments
+from martwright.plans.marts.models import customer_dimension, has_real_date, mergeable_order_rows
+from martwright.plans.marts.pricing import OrderLoad, PlannedLoad
+from martwright.plans.marts.staging import MART_SOURCES, staged_customers, staged_orders, staged_payments
 from martwright.plans.run import Run
 from martwright.session import side_by_side
-from martwright.tables import Table, merge, past_high_water
+from martwright.tables import Table, merge
 
 # Orders are taken to settle within this many days; a daily run looks no further back.
 LOOKBACK_DAYS = 3
@@ -44,18 +45,19 @@ def offer_orders(run: Run) -> DataFrame:
 def load_payments(run: Run) -> Table:
     """Merge the payments created after the newest stored one. Corrections to older ones need a full refresh."""
     table = run.table("stg_payments", run.warehouse.by_time("created_at"))
-    merge(table, staged_payments(run).where(past_high_water(table, "created_at", up_to=run.mark_limit)), "payment_id")
+    merge(table, staged_payments(run).where(run.past_high_water(table, "created_at")), "payment_id")
     return table
 
 
-def load_fact(run: Run) -> Table:
+@OrderLoad
+def load_fact(run: Run) -> PlannedLoad:
     """Merge the orders within the lookback of the newest stored date, with their amounts as of now."""
-    table = run.table("fct_orders", run.warehouse.by_time("order_date"))
-    orders = staged_orders(run).where(past_high_water(table, "order_date", LOOKBACK_DAYS, up_to=run.mark_limit))
-    paid = amounts_paid(run, only_for=orders if table.exists else None)
-    # The fact itself collapses copies and refuses conflicting orders, in the shuffle that its join needs anyway.
-    merge(table, order_fact(orders, paid), "order_id", already_unique=True)
-    return table
+    table = run.table("fct_orders", run.warehouse.by_date("order_date"))
+
+    def store(orders: DataFrame, paid: DataFrame) -> None:
+        merge(table, mergeable_order_rows(orders.where(has_real_date()), paid), "order_id", already_unique=True)
+
+    return PlannedLoad(table, run.past_high_water(table, "order_date", LOOKBACK_DAYS) if table.exists else None, store)
 
 
 def load_dimension(run: Run, fact: DataFrame | None = None) -> Table:
@@ -73,7 +75,7 @@ def build_marts(run: Run) -> dict[str, DataFrame]:
     the build before it loads anything.
     """
     run = replace(run, payments_stored=True)
-    side_by_side(run.spark, [partial(run.verified_source, name) for name in MART_SOURCES])
+    side_by_side(run.spark, [partial(run.source, name) for name in MART_SOURCES])
 
     def build() -> dict[str, DataFrame]:
         built = {"stg_customers": offer_customers(run), "stg_orders": offer_orders(run)}

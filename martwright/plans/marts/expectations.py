@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -32,9 +33,27 @@ MART_CHECKS = (
     Check("fct_orders", NotNull("amount")),
 )
 
+# Faults that the sources are known to have and that the models allow for: repeated rows, odd labels,
+# orders without a known customer, payments without an order and double refunds.
+KNOWN_DIRT = {
+    ("raw_customers", "id", "unique"),
+    ("raw_orders", "id", "unique"),
+    ("raw_orders", "status", "accepted_values"),
+    ("raw_orders", "user_id", "relationships"),
+    ("raw_payments", "id", "unique"),
+    ("raw_payments", "orderid", "not_null"),
+    ("raw_payments", "paymentmethod", "accepted_values"),
+    ("stg_payments", "amount", "non_negative_total"),
+    ("fct_orders", "customer_id", "not_null"),
+}
 
-def checks_on(table: str) -> list[Check]:
-    return [check for check in SOURCE_CHECKS + MART_CHECKS if check.table == table]
+STRICT_CHECKS = SOURCE_CHECKS + MART_CHECKS
+# What the build is gated on: the same checks and measures, of which those on known dirt only warn.
+BUILD_CHECKS = tuple(replace(check, severity="warn") if check.identity in KNOWN_DIRT else check for check in STRICT_CHECKS)
+
+
+def checks_on(table: str, checks: Sequence[Check] = STRICT_CHECKS) -> list[Check]:
+    return [check for check in checks if check.table == table]
 
 
 def record_checks(run: Run, checks: Sequence[Check], *, keep_rows: bool = False) -> DataFrame:

@@ -21,16 +21,20 @@ PAYMENT_METHODS = ("credit_card", "coupon", "bank_transfer", "gift_card")
 COMPLETED = "completed"
 PAID = "success"
 
+# The staged columns, as SQL so that published views can share them.
+CUSTOMER_COLUMNS = ("id AS customer_id", "first_name", "last_name")
+ORDER_COLUMNS = ("id AS order_id", "user_id AS customer_id", "order_date", "status")
+
 # Where a first load starts. Rows that are not dated after this have no real date.
 BEGINNING_OF_TIME = datetime(1900, 1, 1)
 
 
 def stage_customers(customers: DataFrame) -> DataFrame:
-    return customers.select(F.col("id").alias("customer_id"), "first_name", "last_name")
+    return customers.selectExpr(*CUSTOMER_COLUMNS)
 
 
 def stage_orders(orders: DataFrame) -> DataFrame:
-    return orders.select(F.col("id").alias("order_id"), F.col("user_id").alias("customer_id"), "order_date", "status")
+    return orders.selectExpr(*ORDER_COLUMNS)
 
 
 def stage_payments(payments: DataFrame) -> DataFrame:
@@ -67,7 +71,12 @@ def order_rows(orders: DataFrame, paid: DataFrame) -> DataFrame:
 
 
 def unique_order_rows(orders: DataFrame, paid: DataFrame) -> DataFrame:
-    """`order_rows` with each order once. Orders that share an id but differ fail the job."""
+    """`order_rows` with each order once, trusting that rows with one id are copies."""
+    return key_join(without_copies(orders, "order_id"), paid, "order_id").withColumn("amount", money_or_zero("amount"))
+
+
+def mergeable_order_rows(orders: DataFrame, paid: DataFrame) -> DataFrame:
+    """`unique_order_rows` for a merge: orders that share an id but differ fail the job, in the join's own shuffle."""
     return key_join(one_row_per_key(orders, "order_id"), paid, "order_id").withColumn("amount", money_or_zero("amount"))
 
 

@@ -49,6 +49,7 @@ PRIOR_STAGED_PAYMENTS = staged_payments_sql("prior_payments")
 
 ORDER_ROWS = order_rows_sql("raw_orders", STAGED_PAYMENTS)
 PRIOR_ORDER_ROWS = order_rows_sql("prior_orders", PRIOR_STAGED_PAYMENTS)
+LATER_ORDER_ROWS = order_rows_sql("later_orders", staged_payments_sql("later_payments"))
 
 ORDER_FACT = fact_sql(ORDER_ROWS)
 
@@ -65,12 +66,26 @@ CUSTOMER_DIMENSION = dimension_sql(ORDER_FACT)
 
 DEVELOPMENT_DIMENSION = dimension_sql(f"{ORDER_FACT} AND order_date >= DATE '2026-03-31'")
 
-DIMENSION_AFTER_DAILY_BUILD = dimension_sql(
-    merged_fact_sql(
-        fact_sql(PRIOR_ORDER_ROWS), f"SELECT DISTINCT * FROM ({order_rows_sql('raw_orders', MERGED_PAYMENTS)})"
-    )
+FACT_AFTER_DAILY_BUILD = merged_fact_sql(
+    fact_sql(PRIOR_ORDER_ROWS), f"SELECT DISTINCT * FROM ({order_rows_sql('raw_orders', MERGED_PAYMENTS)})"
 )
 
+DIMENSION_AFTER_DAILY_BUILD = dimension_sql(FACT_AFTER_DAILY_BUILD)
+
+ORDERS_WITH_CUSTOMER_TOTALS = f"""
+SELECT f.*, d.number_of_orders, d.lifetime_value
+FROM ({FACT_AFTER_DAILY_BUILD}) f LEFT JOIN ({DIMENSION_AFTER_DAILY_BUILD}) d ON d.customer_id = f.customer_id"""
+
+RECONCILED_CUSTOMERS = f"""
+WITH changes AS (
+  SELECT a.customer_id AS was, b.customer_id AS now, a.order_id IS NOT NULL AS had, b.order_id IS NOT NULL AS has
+  FROM ({ORDER_FACT}) a FULL JOIN ({fact_sql(LATER_ORDER_ROWS)}) b ON a.order_id = b.order_id
+  WHERE a IS DISTINCT FROM b)
+SELECT customer_id, number_of_orders, lifetime_value, count(*) FILTER (has AND NOT had) AS orders_inserted,
+       count(*) FILTER (had AND has) AS orders_updated, count(*) FILTER (had AND NOT has) AS orders_deleted
+FROM ({dimension_sql(fact_sql(LATER_ORDER_ROWS))}) LEFT JOIN changes ON customer_id IN (was, now)
+GROUP BY ALL"""
+
 BUILD_REPORT = f"""
 SELECT 'stg_customers' AS relation_name, count(*) AS row_count, count(DISTINCT id) AS key_count,
        NULL::DECIMAL(20, 2) AS total_amount

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from martwright.operators import lookup_join, without_copies
-from martwright.operators.sizes import with_known_size
+from martwright.operators import narrowed_to, without_copies
 from martwright.plans.marts.models import (
     order_fact,
     stage_customers,
@@ -39,17 +38,19 @@ def staged_payments(run: Run) -> DataFrame:
     return stage_payments(run.source("raw_payments"))
 
 
-def amounts_paid(run: Run, only_for: DataFrame | None = None) -> DataFrame:
-    """What was paid for each order. An increment names its orders, so that it does not sum the payments of all time."""
+def orders_in(run: Run, window: Column | None) -> DataFrame:
+    return staged_orders(run) if window is None else staged_orders(run).where(window)
+
+
+def amounts_paid(run: Run, window: Column | None = None) -> DataFrame:
+    """What was paid for each order, or at least for those in a window, whose ids then narrow the scan of payments."""
     payments = run.warehouse.read("stg_payments") if run.payments_stored else staged_payments(run)
     successful = successful_payments(payments)
-    if only_for is not None:
-        wanted = with_known_size(only_for.select("order_id").distinct())
-        successful = lookup_join(successful, wanted, "order_id", "semi")
+    if window is not None:
+        successful = narrowed_to(successful, orders_in(run, window), "order_id")
     return total_by_order(successful if run.payments_stored else without_copies(successful, "payment_id"))
 
 
 def fact_from_sources(run: Run, where: Column | None = None) -> DataFrame:
     """The order fact, or its rows that meet a condition on the staged orders, without storing anything."""
-    orders = staged_orders(run) if where is None else staged_orders(run).where(where)
-    return order_fact(orders, amounts_paid(run))
+    return order_fact(orders_in(run, where), amounts_paid(run))

@@ -13,11 +13,13 @@ from martwright.checks import (
     Check,
     ColumnsEqual,
     ExpressionIsTrue,
+    InList,
     MutuallyExclusiveRanges,
     NotNullProportion,
     Recency,
     label_violations,
 )
+from martwright.operators import union_tables
 from martwright.plans.quality.suites import recorded_failing_rows
 from martwright.plans.run import LATEST_EXTRACT_TIME
 from martwright.sources import read_source
@@ -28,6 +30,13 @@ PLAUSIBLE_RANGES = (
     AcceptedRange("discount", low=0, high="fee", inclusive=False),
 )
 
+# The payments whose orders each delivery's order is looked for among.
+PAYMENT_LISTS = {
+    "all": "true",
+    "paid": "status = 'success' AND orderid IS NOT NULL",
+    "chargeback": "status = 'chargeback'",
+}
+
 
 def check_expression(
     spark: SparkSession,
@@ -85,3 +94,12 @@ def check_ranges_courier_trips(spark: SparkSession, source_dir: str) -> DataFram
         "dispatched_at", "delivered_at", group_by="courier_id", gaps="required", zero_length_allowed=True
     )
     return rule.failing_rows(trips)
+
+
+def check_not_in(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each list of payments, the deliveries whose order is certainly not among theirs; a null is unknown."""
+    deliveries = read_source(spark, source_dir, "deliveries").select("delivery_id", "order_id")
+    payments = read_source(spark, source_dir, "raw_payments")
+    rules = {name: InList("order_id", "orderid", chosen) for name, chosen in PAYMENT_LISTS.items()}
+    failing = {name: rule.failing_rows(deliveries, payments) for name, rule in rules.items()}
+    return union_tables(failing, source_column="list_name")

@@ -172,3 +172,11 @@ FROM (
   UNION ALL SELECT 'orders_equal', coalesce(2 * max(n), 0), 0, 100
   FROM (SELECT count(*) AS n FROM ({DIFFERING_ORDERS}) GROUP BY which_diff)
   UNION ALL SELECT 'daily_rowcount', coalesce(sum(diff_count), 0), 500, 5000 FROM ({DAILY_ORDER_COUNTS}))"""
+
+DELIVERIES_ABSENT_FROM_PAYMENTS = """
+SELECT 'all' AS list_name, delivery_id, order_id FROM deliveries
+WHERE order_id NOT IN (SELECT orderid FROM raw_payments)
+UNION ALL SELECT 'paid', delivery_id, order_id FROM deliveries
+WHERE order_id NOT IN (SELECT orderid FROM raw_payments WHERE status = 'success' AND orderid IS NOT NULL)
+UNION ALL SELECT 'chargeback', delivery_id, order_id FROM deliveries
+WHERE order_id NOT IN (SELECT orderid FROM raw_payments WHERE status = 'chargeback')"""

@@ -120,11 +120,11 @@ def group_by_first_n(
     return groups.agg(F.count("*").alias("n_rows"), F.sum("amount").alias("amount_cents"))
 
 
-def columns_as_arrays(spark: SparkSession, source_dir: str) -> DataFrame:
+def columns_as_arrays(spark: SparkSession, source_dir: str, *, max_rows: int | None = None) -> DataFrame:
     """The number of payment rows by method and status, as one row of aligned arrays for a chart."""
     labels = ["paymentmethod", "status"]
     counts = read_source(spark, source_dir, "raw_payments").groupBy(*labels).agg(F.count("*").alias("n_rows"))
-    return as_arrays(counts, order_by=labels)
+    return as_arrays(counts, order_by=labels, max_rows=max_rows)
 
 
 def single_value_lookup(

@@ -73,16 +73,18 @@ def pivot_distinct_users(spark: SparkSession, source_dir: str, *, steps: Sequenc
     return reached.groupBy("event_date").agg(*(F.sum(step).alias(f"users_{step}") for step in steps))
 
 
-def pivot_discovered_values(spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+def pivot_discovered_values(
+    spark: SparkSession, source_dir: str, *, warehouse_dir: str | None = None, max_columns: int | None = None
+) -> DataFrame:
     """Store `daily_event_counts`, with a column for whatever event names there are, and return its cells.
 
-    Names that give the same safe column name share that column.
+    Names that give the same safe column name share that column. More than `max_columns`, if given, are an error.
     """
     events = read_source(spark, source_dir, "web_events")
     counts = events.groupBy(period_start("received_at", "day").alias("received_date"), "event_name").count()
     column_name = F.when(F.col("event_name").isNotNull(), slugify(F.concat(F.lit("n_"), "event_name")))
     with staged(counts.withColumn("column_name", column_name)) as cells:
-        names = sorted(column_values(cells, "column_name", where="column_name IS NOT NULL"))
+        names = sorted(column_values(cells, "column_name", where="column_name IS NOT NULL", max_values=max_columns))
         wide = cells.groupBy("received_date").pivot("column_name", names).sum("count").fillna(0)
         stored = Warehouse(spark, warehouse_dir).save("daily_event_counts", wide)
     if not names:

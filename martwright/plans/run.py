@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.sources import read_source, require_declared_columns
-from martwright.tables import Partitioning, Table, Warehouse
+from martwright.functions.arguments import constant
+from martwright.session import evaluated
+from martwright.sources import read_source
+from martwright.tables import Partitioning, Table, Warehouse, past_mark, stored_mark
+
+log = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
-# When the `raw_` and the `prior_` tables were extracted. Jobs that are not given a run time use these.
+# When the `raw_`, `prior_` and `later_` tables were extracted. Jobs that are not given a run time use these.
 LATEST_EXTRACT_TIME = datetime(2026, 4, 30, 12)
 PRIOR_EXTRACT_TIME = datetime(2026, 4, 29, 12)
+LATER_EXTRACT_TIME = datetime(2026, 5, 6, 12)
 
 
 @dataclass(frozen=True)
@@ -27,6 +34,7 @@ class Run:
     incremental tables are built again from scratch. With `payments_stored`, order amounts come from
     the warehouse's `stg_payments`, which the run has loaded first, instead of from the extract.
     With `ignore_future`, stored rows dated after the run time do not hold back the loads by key.
+    `warnings` gathers, by table path, what the loads want a person to know.
     """
 
     warehouse: Warehouse
@@ -36,33 +44,48 @@ class Run:
     full_refresh: bool = False
     payments_stored: bool = False
     ignore_future: bool = False
+    warnings: dict[str, str] = field(default_factory=dict, init=False, compare=False)
+    _verified: set[str] = field(default_factory=set, init=False, compare=False, repr=False)
 
     @property
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
-    @property
-    def mark_limit(self) -> datetime | None:
-        """The latest time that counts towards a high-water mark, if there is one."""
-        return self.time if self.ignore_future else None
-
     def source(self, name: str) -> DataFrame:
-        """A source table. Orders and payments come from this run's `extract`, which is `raw` or `prior`."""
-        return read_source(self.spark, self.source_dir, self._delivered_as(name))
-
-    def verified_source(self, name: str) -> DataFrame:
-        """`source`, after making sure that it still has all its declared columns."""
-        require_declared_columns(self.spark, self.source_dir, self._delivered_as(name))
-        return self.source(name)
+        """A source table. Orders and payments come from this run's `extract`, `prior`, `raw` or `later`."""
+        rows = read_source(self.spark, self.source_dir, self._delivered_as(name), verified=name in self._verified)
+        self._verified.add(name)
+        return rows
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
         """Open a table for loading."""
         return self.warehouse.table(name, partitioning, rebuild=self.full_refresh)
 
+    def past_high_water(
+        self, table: Table, column: str, lookback_days: int = 0, *, inclusive: bool = False, by_key: bool = True
+    ) -> Column:
+        """The rows that a load has to take, as `tables.past_high_water`, with a warning if the mark lies ahead.
+
+        Only a load `by_key` can ignore such a mark, since it then takes some rows a second time.
+        """
+        if not table.exists:
+            return F.lit(True)
+        mark = stored_mark(table, column, self.time if self.ignore_future and by_key else None)
+        if mark is not None and evaluated(self.spark, mark > constant(self.time)):
+            ahead = evaluated(self.spark, mark.cast("string"))
+            remedy = "run with --ignore-future" if by_key else "correct the source and run with --full-refresh"
+            self.warnings[table.path] = f"{column} reaches {ahead}, which holds back current rows; {remedy}"
+            log.warning("%s: %s", table.path, self.warnings[table.path])
+        return past_mark(column, mark, lookback_days, inclusive=inclusive)
+
     def previous(self) -> Run:
         """The run before this one, on the prior extract."""
         return replace(self, time=PRIOR_EXTRACT_TIME, extract="prior")
 
+    def following(self) -> Run:
+        """A run some days after this one, on the later extract."""
+        return replace(self, time=LATER_EXTRACT_TIME, extract="later")
+
     def _delivered_as(self, name: str) -> str:
         return self.extract + name.removeprefix("raw") if name in ("raw_orders", "raw_payments") else name
 

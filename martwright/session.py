@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 T = TypeVar("T")
@@ -27,6 +29,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_choosing_folder = threading.Lock()
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on the configured cluster, or on `local_cores` cores of this machine."""
@@ -35,7 +39,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         chosen |= {
             "spark.master": f"local[{local_cores}]",
             "spark.sql.shuffle.partitions": str(local_cores),
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
+            # A local disk lists the folders of a table sooner than a Spark job for that purpose starts.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
             "spark.ui.showConsoleProgress": "false",
         }
     return SparkSession.builder.appName("martwright").config(map=chosen | dict(settings or {})).getOrCreate()
@@ -53,13 +58,17 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-    return context.getCheckpointDir()
+    with _choosing_folder:
+        return _single_machine_folder()
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/martwright/{name}"
 
 
 def new_run_folder(spark: SparkSession) -> str:
     """Return an unused path below the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/martwright/{uuid.uuid4().hex}"
+    return run_folder(spark, uuid.uuid4().hex)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -77,3 +86,13 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: Stru
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[position] for row in rows] for position, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(columns), schema)
+
+
+def evaluated(spark: SparkSession, constant: Column) -> Any:
+    """The value of an expression without columns. No job is run for it."""
+    return small_table(spark, [(0,)], "only int").select(constant).first()[0]
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='martwright-')}"

@@ -1,6 +1,13 @@
 """Reading: extracts with declared schemas, CSV files, and catalog tables found by name."""
 
-from martwright.sources.catalog import Relation, find_table, relations_by_pattern, relations_by_prefix, stack_relations
+from martwright.sources.catalog import (
+    Relation,
+    find_table,
+    inventory,
+    relations_by_pattern,
+    relations_by_prefix,
+    stack_relations,
+)
 from martwright.sources.extracts import (
     SCHEMAS,
     MissingColumns,
@@ -8,6 +15,7 @@ from martwright.sources.extracts import (
     read_as_delivered,
     read_source,
     require_declared_columns,
+    source_in_sql,
     stream_source,
 )
 from martwright.sources.seeds import parse_lines, read_lines, read_seed
@@ -18,6 +26,7 @@ __all__ = [
     "Relation",
     "find_source",
     "find_table",
+    "inventory",
     "parse_lines",
     "read_as_delivered",
     "read_lines",
@@ -26,6 +35,7 @@ __all__ = [
     "relations_by_pattern",
     "relations_by_prefix",
     "require_declared_columns",
+    "source_in_sql",
     "stack_relations",
     "stream_source",
 ]

@@ -9,45 +9,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.arguments import quoted
-from martwright.operators.reshape import union_tables
+from martwright.operators.reshape import stack, union_tables
+from martwright.session import small_table
+
+# Our names for the catalog's kinds of relation. Any other kind keeps its own name, in lower case.
+KINDS = {"managed": "table", "base table": "table", "materialized view": "materializedview"}
+
+INVENTORY_SCHEMA = "schema_name string, relation_name string, kind string, row_count bigint"
 
 
 class Relation(NamedTuple):
-    """A table or view of the catalog. As text it is `schema.name` in lower case."""
+    """A table or view, of the current catalog unless it names one. As text it is `schema.name` in lower case."""
 
     schema: str
     name: str
     kind: str
+    catalog: str | None = None
 
     def __str__(self) -> str:
         return f"{self.schema}.{self.name}".lower()
 
+    @property
+    def identifier(self) -> str:
+        return _identifier(self.catalog, self.schema, self.name)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.table(f"{quoted(self.schema)}.{quoted(self.name)}")
+        return spark.table(self.identifier)
+
+
+def kind_of(table_type: str) -> str:
+    return KINDS.get(table_type.lower().replace("_", " "), table_type.lower())
 
 
 def relations_by_pattern(
-    spark: SparkSession, schema_pattern: str, name_pattern: str, exclude: str = ""
+    spark: SparkSession, schema_pattern: str, name_pattern: str, exclude: str = "", catalog: str | None = None
 ) -> list[Relation]:
-    """The tables and views of the current catalog that match, in order, each with its kind: table or view.
+    """The relations of a catalog that match, in order, each with its kind, such as table, external or view.
 
     Patterns are those of SQL's LIKE, ignoring case: % stands for any text and _ for any one
-    character. Names that match `exclude` are left out.
+    character. Names that match `exclude` are left out. The default catalog is the session's current one.
     """
     name = F.col("tableName")
     wanted = name.ilike(name_pattern) & ~name.ilike(exclude) & ~F.col("isTemporary")
+    schemas = spark.sql(f"SHOW SCHEMAS IN {quoted(catalog or spark.catalog.currentCatalog())}").toDF("schema")
     found = []
-    for (schema,) in spark.sql("SHOW SCHEMAS").toDF("schema").where(F.col("schema").ilike(schema_pattern)).collect():
+    for (schema,) in schemas.where(F.col("schema").ilike(schema_pattern)).collect():
         schema = schema.strip("`")
-        for table in spark.sql(f"SHOW TABLES IN {quoted(schema)}").where(wanted).collect():
-            table_type = spark.catalog.getTable(f"{quoted(schema)}.{quoted(table.tableName)}").tableType
-            found.append(Relation(schema, table.tableName, "view" if "VIEW" in table_type else "table"))
+        for table in spark.sql(f"SHOW TABLES IN {_identifier(catalog, schema)}").where(wanted).collect():
+            table_type = spark.catalog.getTable(_identifier(catalog, schema, table.tableName)).tableType
+            found.append(Relation(schema, table.tableName, kind_of(table_type), catalog))
     return sorted(found)
 
 
-def relations_by_prefix(spark: SparkSession, schema_pattern: str, prefix: str, exclude: str = "") -> list[Relation]:
+def relations_by_prefix(
+    spark: SparkSession, schema_pattern: str, prefix: str, exclude: str = "", catalog: str | None = None
+) -> list[Relation]:
     """`relations_by_pattern` for the names that start with `prefix`, in which an underscore is itself."""
-    return relations_by_pattern(spark, schema_pattern, prefix.replace("_", r"\_") + "%", exclude)
+    return relations_by_pattern(spark, schema_pattern, prefix.replace("_", r"\_") + "%", exclude, catalog)
+
+
+def inventory(
+    spark: SparkSession, schema_pattern: str, name_pattern: str = "%", exclude: str = "", catalog: str | None = None
+) -> DataFrame:
+    """Schema, name, kind and exact number of rows of whatever `relations_by_pattern` finds, which may be nothing."""
+
+    def counted(relation: Relation) -> DataFrame:
+        labels = (F.lit(label.lower()) for label in (relation.schema, relation.name, relation.kind))
+        return relation.read(spark).agg(*labels, F.count("*")).toDF(*nothing.columns)
+
+    nothing = small_table(spark, [], INVENTORY_SCHEMA)
+    return stack([nothing, *map(counted, relations_by_pattern(spark, schema_pattern, name_pattern, exclude, catalog))])
 
 
 def stack_relations(spark: SparkSession, relations: Sequence[Relation], **options: Any) -> DataFrame:
@@ -58,3 +89,7 @@ def stack_relations(spark: SparkSession, relations: Sequence[Relation], **option
 def find_table(spark: SparkSession, name: str) -> DataFrame | None:
     """The table or view with this name, or None if it does not exist yet."""
     return spark.table(name) if spark.catalog.tableExists(name) else None
+
+
+def _identifier(*parts: str | None) -> str:
+    return ".".join(map(quoted, filter(None, parts)))

@@ -6,22 +6,26 @@ Batch jobs also take `catalog:<schema>` in place of the folder, and then read th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.folders import Folder
+from martwright.functions.arguments import quoted
 from martwright.sources.catalog import find_table
 
 _CUSTOMERS = "id bigint, first_name string, last_name string"
 _ORDERS = "id bigint, user_id bigint, order_date date, status string"
 _PAYMENTS = "id bigint, orderid bigint, paymentmethod string, status string, amount bigint, created timestamp_ntz"
 
-# Times are UTC clock times and money is in cents. `raw_` is the latest extract, `prior_` the one before.
+# Times are UTC clock times and money is in cents. The `raw_` extract lies between `prior_` and `later_`.
 SCHEMAS = {
     "raw_customers": _CUSTOMERS,
     "raw_orders": _ORDERS,
     "raw_payments": _PAYMENTS,
     "prior_orders": _ORDERS,
     "prior_payments": _PAYMENTS,
+    "later_orders": _ORDERS,
+    "later_payments": _PAYMENTS,
     "customer_extracts": f"{_CUSTOMERS}, extracted_at timestamp_ntz",
     "order_changes": """
         change_id bigint, order_id bigint, change_type string, user_id bigint, order_date date, status string,
@@ -51,8 +55,10 @@ class MissingColumns(ValueError):
     """A source was delivered without some of its declared columns."""
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """A source table under its declared schema."""
+def read_source(spark: SparkSession, source_dir: str, name: str, *, verified: bool = False) -> DataFrame:
+    """A source table under its declared schema. Unless it is already `verified`, a lost column is an error."""
+    if not verified:
+        require_declared_columns(spark, source_dir, name)
     schema, table = StructType.fromDDL(SCHEMAS[name]), _catalog_name(source_dir, name)
     rows = spark.table(table) if table else spark.read.schema(schema).parquet(f"{source_dir}/{name}.parquet")
     return rows.to(schema)
@@ -65,10 +71,11 @@ def read_as_delivered(spark: SparkSession, source_dir: str, name: str) -> DataFr
 
 
 def require_declared_columns(spark: SparkSession, source_dir: str, name: str) -> None:
-    """Raise `MissingColumns` for a source that `read_source` would silently fill up with nulls."""
-    delivered = {column.lower() for column in read_as_delivered(spark, source_dir, name).columns}
-    if missing := [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in delivered]:
-        raise MissingColumns(f"{name} was delivered without {', '.join(missing)}")
+    """Raise `MissingColumns` for a source that its declared schema would silently fill up with nulls."""
+    for delivery in _deliveries(spark, source_dir, name):
+        delivered = {column.lower() for column in delivery.columns}
+        if missing := [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in delivered]:
+            raise MissingColumns(f"{name} was delivered without {', '.join(missing)}")
 
 
 def find_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
@@ -83,6 +90,7 @@ def stream_source(
     spark: SparkSession, source_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The files of a source table as they arrive, under its declared schema."""
+    require_declared_columns(spark, source_dir, name)
     path = f"{source_dir}/{name}.parquet"
     if Folder(spark, path).is_file():
         # A stream cannot be pointed at a single file, only at a pattern that matches it.
@@ -92,6 +100,21 @@ def stream_source(
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
+def source_in_sql(spark: SparkSession, source_dir: str, name: str) -> str:
+    """What to select from in a statement, such as a view's, that any session can run."""
+    return _catalog_name(source_dir, name) or f"parquet.{quoted(Folder(spark, f'{source_dir}/{name}.parquet').uri)}"
+
+
+def _deliveries(spark: SparkSession, source_dir: str, name: str) -> list[DataFrame]:
+    """The source, or of a folder its oldest and its newest file, since a change upstream shows in new files only."""
+    path = f"{source_dir}/{name}.parquet"
+    if _catalog_name(source_dir, name) or Folder(spark, path).is_file():
+        return [read_as_delivered(spark, source_dir, name)]
+    age = F.struct("modificationTime", "path")
+    files = spark.read.format("binaryFile").load(path).agg(F.min(age)["path"], F.max(age)["path"]).first()
+    return [spark.read.option("basePath", path).parquet(file) for file in set(files) - {None}]
+
+
 def _catalog_name(source_dir: str, name: str) -> str | None:
     place = str(source_dir)
     return f"{place.removeprefix(IN_CATALOG)}.{name}" if place.startswith(IN_CATALOG) else None

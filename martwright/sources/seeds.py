@@ -27,18 +27,31 @@ _SPELLINGS = (
     (T.TimestampNTZType | T.TimestampType, _DAY + r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"),
 )
 
-
-def read_seed(spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None) -> DataFrame:
-    """Well-formed CSV files with a header. Types are inferred unless pinned, and empty fields are null.
-
-    A malformed line fails the job; use `parse_lines` for files that cannot be trusted.
+# The types that a column is tried as, in this order, and how their values are written.
+_INFERRED_TYPES = {
+    "bigint": r"[-+]?[0-9]+",
+    "double": r"[-+]?(([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][-+]?[0-9]++)?|Infinity)|NaN",
+    "boolean": r"(?i:true|false)",
+}
+
+
+def read_seed(
+    spark: SparkSession, path: str, column_types: Mapping[str, str] | None = None, *, multi_line: bool = True
+) -> DataFrame:
+    """Well-formed CSV files with equal headers. Empty fields are null, and nothing is trimmed.
+
+    A column that `column_types` does not pin is a bigint, double or boolean if all its fields in all files
+    are, and otherwise text. That takes one more scan, or none if every type is pinned. Without
+    `multi_line`, no field may hold a line break, and in return large files are read by several tasks.
+    A malformed line or a field that is not of its pinned type fails the job; use `parse_lines` for
+    files that cannot be trusted.
     """
-    pinned = column_types or {}
-    options = {"header": True, "escape": '"', "mode": "FAILFAST"}
-    inferred = spark.read.options(**options, inferSchema=True).csv(path)
-    types = dict(inferred.dtypes) | dict(zip(require_columns(inferred, list(pinned)), pinned.values()))
-    schema = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
-    return spark.read.options(**options).schema(schema).csv(path)
+    options = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False, "multiLine": multi_line}
+    fields, overrides = spark.read.options(**options).csv(path), column_types or {}
+    types = dict(zip(require_columns(fields, list(overrides)), overrides.values()))
+    if open_columns := [name for name in fields.columns if name not in types]:
+        types |= zip(open_columns, fields.agg(*(_fitting_type(named(name)) for name in open_columns)).first())
+    return fields.select(*(_converted(name, types[name]) for name in fields.columns))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -75,6 +88,20 @@ def parse_lines(lines: DataFrame, schema: T.StructType | str, text_column: str =
     )
 
 
+def _fitting_type(field: Column) -> Column:
+    def all_fit(data_type: str, spelling: str) -> Column:
+        fits = field.rlike(rf"\A({spelling})\z") & field.try_cast(data_type).isNotNull()
+        return F.when(F.bool_and(F.when(field.isNotNull(), fits)), data_type)
+
+    return F.coalesce(*(all_fit(*candidate) for candidate in _INFERRED_TYPES.items()), F.lit("string"))
+
+
+def _converted(name: str, data_type: str) -> Column:
+    field = named(name)
+    refusal = F.raise_error(F.concat(F.lit(f"{name} is not a {data_type}: "), field))
+    return F.when(field.isNotNull(), F.coalesce(field.try_cast(data_type), refusal)).alias(name)
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions import period_start
 from martwright.plans.loads.events import EVENT_KEY
 from martwright.sources import stream_source
-from martwright.streaming.feed import MicroBatch, append_stream, deduplicate_stream, feed
+from martwright.streaming.feed import MicroBatch, append_stream, deduplicate_stream, feed, same_columns
 from martwright.tables import Partitioning, Warehouse, accumulate
 
 
@@ -17,9 +17,10 @@ def stream_append_events(
 ) -> DataFrame:
     """Append every app event exactly once, with the day on which it was received."""
     warehouse = warehouse or Warehouse(spark)
-    table = warehouse.table("app_event_log", warehouse.by_time("received_date"))
+    table = warehouse.table("app_event_log", warehouse.by_date("received_date", "month"))
     events = stream_source(spark, source_dir, "app_events")
-    append_stream(events.withColumn("received_date", period_start("received_at", "day")), table, every)
+    dated = events.withColumn("received_date", period_start("received_at", "day"))
+    append_stream(dated, table, every, same_columns(spark, source_dir, "app_events"))
     return table.read()
 
 
@@ -29,7 +30,8 @@ def stream_dedup_events(
     """Store each version of a web event once, although the collector may deliver it again at any time."""
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.table("web_event_log", warehouse.by_time("received_at"))
-    deduplicate_stream(stream_source(spark, source_dir, "web_events"), table, EVENT_KEY, every)
+    events = stream_source(spark, source_dir, "web_events")
+    deduplicate_stream(events, table, EVENT_KEY, every, same_columns(spark, source_dir, "web_events"))
     return table.read()
 
 
@@ -57,5 +59,5 @@ def stream_daily_window(
 
     events = stream_source(spark, source_dir, "web_events").withColumn("event_date", period_start("event_time", "day"))
     on_time = events.where(F.datediff(period_start("received_at", "day"), "event_date") <= late_days)
-    feed(on_time.select(*window, "event_time"), table, count, every)
+    feed(on_time.select(*window, "event_time"), table, count, every, same_columns(spark, source_dir, "web_events"))
     return table.read()

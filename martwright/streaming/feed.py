@@ -13,14 +13,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from martwright.folders import Folder
 from martwright.functions.arguments import Names
 from martwright.operators import key_join, narrowed_to, without_copies
 from martwright.session import small_table
+from martwright.sources import require_declared_columns
 from martwright.tables import Table
 
+Verify = Callable[[], None] | None
+
 _LAST_BATCH = "stream_batch"
 
 # The number of an empty batch before Spark's first, which gives readers a table until files arrive.
@@ -43,11 +46,14 @@ class MicroBatch:
         return table.progress.get(_LAST_BATCH) != self.number
 
 
-def feed(stream: DataFrame, table: Table, apply: Callable[[MicroBatch], None], every: str | None = None) -> None:
+def feed(
+    stream: DataFrame, table: Table, apply: Callable[[MicroBatch], None], every: str | None = None, verify: Verify = None
+) -> None:
     """Apply each batch that `table` does not hold yet. The stream's checkpoint is kept in the table's folder.
 
     `apply` must load `table` last, with the batch's `progress`. The call returns when the files that
     had arrived are done; with an interval such as `every="10 minutes"` it goes on until stopped.
+    Files then arrive after the stream has begun, so `verify` is called before each batch, to raise if they are unfit.
     """
     checkpoint = f"{table.path}/checkpoint"
     if table.progress.get(_LAST_BATCH, _NO_FILES_YET) != _NO_FILES_YET and not Folder(table.spark, checkpoint).names():
@@ -56,6 +62,8 @@ def feed(stream: DataFrame, table: Table, apply: Callable[[MicroBatch], None], e
     def apply_once(rows: DataFrame, number: int) -> None:
         batch = MicroBatch(rows, number)
         if batch.is_new_to(table):
+            if every and verify:
+                verify()
             apply(batch)
 
     writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
@@ -68,14 +76,25 @@ def feed(stream: DataFrame, table: Table, apply: Callable[[MicroBatch], None], e
         apply_once(small_table(table.spark, [], stream.schema), _NO_FILES_YET)
 
 
-def append_stream(stream: DataFrame, table: Table, every: str | None = None) -> None:
+def same_columns(spark: SparkSession, source_dir: str, name: str) -> Verify:
+    """Stops a stream whose source begins to deliver files without one of its declared columns."""
+    return lambda: require_declared_columns(spark, source_dir, name)
+
+
+def append_stream(stream: DataFrame, table: Table, every: str | None = None, verify: Verify = None) -> None:
     """Append every row of the stream."""
-    feed(stream, table, lambda batch: table.append(batch.rows, batch.progress), every)
+    feed(stream, table, lambda batch: table.append(batch.rows, batch.progress), every, verify)
 
 
-def deduplicate_stream(stream: DataFrame, table: Table, key: Names, every: str | None = None) -> None:
+def deduplicate_stream(
+    stream: DataFrame, table: Table, key: Names, every: str | None = None, verify: Verify = None
+) -> None:
     """Append the first arrival of each key and drop its copies, however much later they come."""
-    feed(stream, table, lambda batch: table.append(first_arrivals(batch.rows, table, key), batch.progress), every)
+
+    def append_new(batch: MicroBatch) -> None:
+        table.append(first_arrivals(batch.rows, table, key), batch.progress)
+
+    feed(stream, table, append_new, every, verify)
 
 
 def first_arrivals(rows: DataFrame, table: Table, key: Names) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martwright.operators import latest_per_key, without_copies
 from martwright.plans.marts.models import stage_orders
 from martwright.sources import read_source, stream_source
-from martwright.streaming.feed import MicroBatch, feed
+from martwright.streaming.feed import MicroBatch, feed, same_columns
 from martwright.tables import Warehouse, merge
 
 # Of two changes to an order, the one that is greater in these columns wins.
@@ -23,7 +23,7 @@ def stream_upsert_orders(
     A deleted order stays in the stored table, flagged, so that an older change cannot bring it back.
     """
     warehouse = warehouse or Warehouse(spark)
-    table = warehouse.table("current_orders", warehouse.by_time("order_date"))
+    table = warehouse.table("current_orders", warehouse.by_date("order_date"))
     if not table.exists:
         extract = without_copies(stage_orders(read_source(spark, source_dir, "raw_orders")), "order_id")
         unchanged = {"changed_at": F.lit(None).cast("timestamp_ntz"), "change_id": F.lit(None).cast("long")}
@@ -41,5 +41,5 @@ def stream_upsert_orders(
         *CHANGE_ORDER,
         (F.col("change_type") == "delete").alias("is_deleted"),
     )
-    feed(changes, table, apply_changes, every)
+    feed(changes, table, apply_changes, every, same_columns(spark, source_dir, "order_changes"))
     return table.read().where("NOT is_deleted").drop("change_id", "is_deleted")

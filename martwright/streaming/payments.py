@@ -10,7 +10,7 @@ from martwright.functions.arithmetic import MONEY
 from martwright.operators import key_join, lookup_join, narrowed_to, union_tables, without_copies
 from martwright.plans.marts.models import PAID, PAYMENT_METHODS, stage_orders, stage_payments
 from martwright.sources import read_source, stream_source
-from martwright.streaming.feed import MicroBatch, feed, first_arrivals
+from martwright.streaming.feed import MicroBatch, feed, first_arrivals, same_columns
 from martwright.tables import Warehouse, accumulate
 
 # How an order's stored figures and those of a new batch combine.
@@ -41,7 +41,8 @@ def stream_order_amounts(
             counted.append(new.select("payment_id", "created_at"), batch.progress)
 
     payments = stage_payments(stream_source(spark, source_dir, "raw_payments")).drop("payment_method")
-    feed(payments.where("order_id IS NOT NULL"), counted, add_payments, every)
+    for_orders = payments.where("order_id IS NOT NULL")
+    feed(for_orders, counted, add_payments, every, same_columns(spark, source_dir, "raw_payments"))
     return totals.read().select("order_id", "customer_id", "n_payments", "amount")
 
 
@@ -80,7 +81,8 @@ def stream_payment_quarantine(
                 quarantine.append(validated.where("reasons IS NOT NULL"), batch.progress)
             accepted.append(validated.where("reasons IS NULL").drop("reasons"), batch.progress)
 
-    feed(stream_source(spark, source_dir, "raw_payments"), accepted, route, every)
+    payments = stream_source(spark, source_dir, "raw_payments")
+    feed(payments, accepted, route, every, same_columns(spark, source_dir, "raw_payments"))
     return union_tables({"accepted": accepted.read(), "quarantined": quarantine.read()}, source_column="route").select(
         F.col("id").alias("payment_id"),
         F.col("orderid").alias("order_id"),

@@ -1,10 +1,12 @@
 """Stored tables, and the ways of keeping them current from run to run."""
 
-from martwright.tables.batches import Batching, finished_batches, load_batches
-from martwright.tables.marks import high_water_mark, past_high_water, past_mark, within_days
+from martwright.tables.batches import Batching, due_batches, finished_batches, load_batches
+from martwright.tables.marks import high_water_mark, past_high_water, past_mark, stored_mark, within_days
+from martwright.tables.publishing import publish_table, publish_view
 from martwright.tables.snapshot import HISTORY_PARTITIONING, snapshot
 from martwright.tables.strategies import (
     accumulate,
+    apply_differences,
     change_grain,
     compact,
     delete_insert,
@@ -12,11 +14,10 @@ from martwright.tables.strategies import (
     merge,
     replace_where,
 )
-from martwright.tables.table import BY_SIZE, Partitioning, Table
+from martwright.tables.table import Partitioning, Table
 from martwright.tables.warehouse import PRODUCTION, Warehouse
 
 __all__ = [
-    "BY_SIZE",
     "HISTORY_PARTITIONING",
     "PRODUCTION",
     "Batching",
@@ -24,9 +25,11 @@ __all__ = [
     "Table",
     "Warehouse",
     "accumulate",
+    "apply_differences",
     "change_grain",
     "compact",
     "delete_insert",
+    "due_batches",
     "finished_batches",
     "high_water_mark",
     "insert_overwrite",
@@ -34,7 +37,10 @@ __all__ = [
     "merge",
     "past_high_water",
     "past_mark",
+    "publish_table",
+    "publish_view",
     "replace_where",
     "snapshot",
+    "stored_mark",
     "within_days",
 ]

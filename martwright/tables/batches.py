@@ -15,7 +15,7 @@ from martwright.session import small_table
 from martwright.tables.table import Partitioning, Table
 
 # More batches to a write mean fewer scans of the source, and more work lost to a stop.
-BATCHES_PER_WRITE = 64
+BATCHES_PER_WRITE = 5
 
 
 @dataclass(frozen=True)
@@ -72,6 +72,13 @@ class Batching:
         return constant(start if self.size == "hour" else start.date())
 
 
+def due_batches(table: Table, batching: Batching, run_time: datetime) -> list[datetime]:
+    """The starts of the batches that a run has to do, going by the table's record of those that are done."""
+    done = table.progress.get("batches", {})
+    loaded_at = {datetime.fromisoformat(start): datetime.fromisoformat(by["run_time"]) for start, by in done.items()}
+    return [start for start in batching.starts(run_time) if batching.is_due(start, run_time, loaded_at.get(start))]
+
+
 def load_batches(
     table: Table,
     rows_where: Callable[[Column], DataFrame],
@@ -94,9 +101,7 @@ def load_batches(
         raise ValueError(f"a write takes at least one batch; got {batches_per_write}")
     done = table.progress.get("batches", {})
     this_attempt = {"run_time": run_time.isoformat(), "attempt": table.progress.get("attempts", 0) + 1}
-    loaded_at = {datetime.fromisoformat(start): datetime.fromisoformat(by["run_time"]) for start, by in done.items()}
-    due = [start for start in batching.starts(run_time) if batching.is_due(start, run_time, loaded_at.get(start))]
-    due = due[:stop_after]
+    due = due_batches(table, batching, run_time)[:stop_after]
     writes = [due[first : first + batches_per_write] for first in range(0, len(due), batches_per_write)]
     if not writes and not table.exists:
         table.replace(rows_where(batching.covering([])))

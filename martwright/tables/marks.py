@@ -34,13 +34,17 @@ def past_high_water(
     """
     if not table.exists:
         return F.lit(True)
-    if up_to is not None:
-        candidates = table.read().where(named(column) <= constant(up_to))
-    elif table.partitioning is not None and table.partitioning.column == column:
-        candidates = table.read(table.partitions[-1:])
+    return past_mark(column, stored_mark(table, column, up_to), lookback_days, inclusive=inclusive)
+
+
+def stored_mark(table: Table, column: str, up_to: date | None = None) -> Column | None:
+    """The `high_water_mark` of a table's values up to some time. If it is divided by them, most of it goes unread."""
+    if table.partitioning is None or table.partitioning.column != column:
+        rows = table.read()
     else:
-        candidates = table.read()
-    return past_mark(column, high_water_mark(candidates, column), lookback_days, inclusive=inclusive)
+        # The partition that holds `up_to` may have only later rows.
+        rows = table.read(table.partitions_between(until=up_to)[-2:] if up_to else table.partitions[-1:])
+    return high_water_mark(rows.where(named(column) <= constant(up_to)) if up_to else rows, column)
 
 
 def past_mark(column: str, mark: Column | None, lookback_days: int = 0, *, inclusive: bool = False) -> Column:

@@ -4,6 +4,7 @@
     Table.append       nothing     no             no                nothing
     merge              unique key  by key         no                partitions that hold a key
     delete_insert      key         by key         within a key      partitions that hold a key
+    apply_differences  unique key  by key         by key            partitions that hold a change
     insert_overwrite   partitions  by partition   within partition  nothing; swaps partitions
     replace_where      predicate   by predicate   by predicate      partitions that hold a match
     load_batches       event time  by period      by period         nothing; swaps partitions
@@ -24,7 +25,7 @@ from martwright.functions.periods import GRAINS
 from martwright.operators.changes import Totals, add_up, distinct_keys, replace_keys, replace_matching, upsert
 from martwright.operators.columns import columns_among
 from martwright.operators.deduplicate import one_row_per_key, reporting_conflicts
-from martwright.operators.joins import key_join, lookup_join
+from martwright.operators.joins import key_join, lookup_join, narrowed_to
 from martwright.tables.table import Partitioning, Progress, Table
 
 
@@ -64,6 +65,13 @@ def accumulate(table: Table, increment: DataFrame, key: Names, totals: Totals, p
     _rewrite_where_keys_are(table, increment, key, combine, progress, keys_repeat=False)
 
 
+def apply_differences(table: Table, differences: DataFrame, key: Names, progress: Progress = None) -> None:
+    """Replace each stored `old` row by its `new` one, as `paired` gives them. A null on one side inserts or deletes."""
+    old, new = (differences.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in ("old", "new"))
+    affected = table.partitions_of(old)
+    table.swap(affected, key_join(table.read(affected), old, key, "anti", nulls_match=True).unionByName(new), progress)
+
+
 def insert_overwrite(table: Table, increment: DataFrame, progress: Progress = None) -> None:
     """Replace every partition that the increment has a row for. It must hold all rows of those partitions."""
     if table.partitioning is None:
@@ -108,7 +116,7 @@ def _rewrite_where_keys_are(
     *,
     keys_repeat: bool,
 ) -> None:
-    """Scan only the stored keys to find the partitions that the increment touches, then rewrite just those."""
+    """Scan the stored keys in the increment's range to find the partitions that it touches, and rewrite those."""
     if not table.exists:
         table.replace(increment, progress)
         return
@@ -116,6 +124,7 @@ def _rewrite_where_keys_are(
     stored = table.read()
     stored = stored.select(*map(named, columns_among(stored, locating)))
     with staged(increment) as rows:
+        stored = narrowed_to(stored, rows, key)
         if keys_repeat:
             matched = lookup_join(stored, distinct_keys(rows, key), key, "semi", nulls_match=True)
         else:

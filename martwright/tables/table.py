@@ -17,17 +17,18 @@ import re
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
+from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from martwright.folders import Folder
-from martwright.functions.arguments import named
-from martwright.functions.periods import period_number
+from martwright.functions.arguments import constant, named
+from martwright.functions.periods import number_of_period, period_number
 from martwright.operators.columns import columns_among
-from martwright.operators.sizes import in_even_slices, input_bytes
+from martwright.operators.sizes import gathered_by
 from martwright.session import small_table
 
 Progress = Mapping[str, Any] | None
@@ -37,21 +38,15 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WHOLE_TABLE = ""
 
 # With these grains a task meets so few partitions that it can write its own file into each of them.
-# With any other, the rows are first shuffled into order, which leaves about one file for each partition.
+# With any other, the rows are first shuffled by partition, which leaves few files in each.
 COARSE_GRAINS = ("year", "month")
 
-# A load rewrites whole partitions, so the larger a table is, the shorter its periods should be.
-# These are the grains for a first load that reads at least so many bytes.
-BY_SIZE = "by_size"
-GRAIN_FROM_BYTES = {"day": 32 * 1024**3, "month": 16 * 1024**2, "year": 0}
-
 
 @dataclass(frozen=True)
 class Partitioning:
     """Divide rows by the `grain` (hour, day, month or year) of a time column.
 
-    With `BY_SIZE`, the size of the table's first load settles the grain. Without a grain, rows are
-    divided by the value of a date or whole-number column itself.
+    Without a grain, rows are divided by the value of a date or whole-number column itself.
     """
 
     column: str
@@ -64,16 +59,6 @@ class Partitioning:
     def value(self) -> Column:
         return period_number(self.column, self.grain) if self.grain else named(self.column)
 
-    def settled_for(self, rows: DataFrame) -> Partitioning:
-        """This partitioning with a real grain in place of `BY_SIZE`."""
-        if self.grain != BY_SIZE:
-            return self
-        size = input_bytes(rows)
-        grain = next(grain for grain, least in GRAIN_FROM_BYTES.items() if size >= least)
-        # A date is its own day, and dividing by the column itself lets readers' filters on it skip partitions.
-        is_date = isinstance(rows.select(named(self.column)).schema[0].dataType, DateType)
-        return Partitioning(self.column, None if grain == "day" and is_date else grain)
-
     def arranged(self, rows: DataFrame) -> DataFrame:
         """The rows with their partition column, distributed for writing."""
         if self.grain:
@@ -81,7 +66,7 @@ class Partitioning:
         rows = rows.withColumn(self.name, self.value())
         if not isinstance(rows.schema[self.name].dataType, DateType | IntegralType):
             raise ValueError(f"{self.column!r} must be a date or a whole number to partition by it without a grain")
-        return rows if self.grain in COARSE_GRAINS else in_even_slices(rows, [named(self.name)])
+        return rows if self.grain in COARSE_GRAINS else gathered_by(rows, self.name)
 
 
 class Table:
@@ -103,6 +88,7 @@ class Table:
         self.schema: StructType | None = None
         self.progress: dict[str, Any] = {}
         self._folders: dict[str, list[str]] = {}
+        self._writes: list[Observation] = []
         self._notes = Folder(spark, f"{self.path}/versions")
         published = [int(name.removesuffix(".json")) for name in self._notes.names() if name.endswith(".json")]
         self.version = max(published, default=0)
@@ -113,11 +99,23 @@ class Table:
     def exists(self) -> bool:
         return self.schema is not None
 
+    @property
+    def rows_written(self) -> int:
+        """By the loads done through this object, unchanged rows of rewritten partitions included."""
+        return sum(write.get["rows"] for write in self._writes)
+
     @property
     def partitions(self) -> list[str]:
         """The partitions that hold rows, by their values as text, in ascending order with null first."""
         return sorted(self._folders, key=lambda value: [int(part) for part in re.findall(r"^-\d+|\d+", value)])
 
+    def partitions_between(self, since: date | None = None, until: date | None = None) -> list[str]:
+        """Of a table divided by time, the partitions that can hold a moment from `since` through `until`."""
+        grain = self.partitioning.grain or "day"
+        numbered = {name: int(name.replace("-", "")) for name in self.partitions if re.fullmatch(r"\d[-\d]*", name)}
+        low, high = (number_of_period(moment, grain) for moment in (since or date.min, until or datetime.max))
+        return [name for name, number in numbered.items() if low <= number <= high]
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that now make up the table, or some of its partitions."""
         chosen = self._folders if partitions is None else partitions
@@ -147,6 +145,11 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*map(named, self.schema.names))
 
+    def read_between(self, since: date, until: date) -> DataFrame:
+        """The rows whose partitioning time lies from `since` through `until`. No other period's folder is listed."""
+        moment = named(self.partitioning.column)
+        return self.read(self.partitions_between(since, until)).where(moment.between(constant(since), constant(until)))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that these rows belong in. Only one value for each partition is collected."""
         value = self.partitioning.value().cast("string") if self.partitioning else F.lit(WHOLE_TABLE)
@@ -180,11 +183,12 @@ class Table:
         folder = f"write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.path}/data/{folder}"
         _refuse_column(rows, "write")
+        arranged, count = self.partitioning.arranged(rows) if self.partitioning else rows, Observation()
+        divided_by = self.partitioning and self.partitioning.name
+        arranged.observe(count, F.count("*").alias("rows")).write.parquet(path, partitionBy=divided_by)
+        self._writes.append(count)
         if self.partitioning is None:
-            rows.write.parquet(path)
             return {WHOLE_TABLE: [folder]}
-        self.partitioning = self.partitioning.settled_for(rows)
-        self.partitioning.arranged(rows).write.partitionBy(self.partitioning.name).parquet(path)
         return {name.rpartition("=")[2]: [f"{folder}/{name}"] for name in self._partition_folders(path)}
 
     def _partition_folders(self, write: str) -> list[str]:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.folders import Folder
 from martwright.functions.arguments import require_choice
 from martwright.functions.periods import GRAINS
-from martwright.session import new_run_folder
-from martwright.tables.table import BY_SIZE, Partitioning, Table
+from martwright.session import run_folder
+from martwright.tables.table import Partitioning, Table
 
 PRODUCTION = "prod"
 
@@ -16,25 +19,35 @@ PRODUCTION = "prod"
 class Warehouse:
     """Tables under `<root>/<target>/`. Without a root, a new folder below the session's shared one is used.
 
-    `grain` sizes the partitions of new tables that are divided by time. Name one for tables that
-    start small and will grow large, or use `change_grain` once they have.
+    Every table declares the length of its partitions. A `grain` overrides that for tables made from now on.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str | None = None, target: str = PRODUCTION, grain: str = BY_SIZE
+        self, spark: SparkSession, root: str | None = None, target: str = PRODUCTION, grain: str | None = None
     ) -> None:
-        require_choice("grain", grain, (*GRAINS, BY_SIZE))
+        if grain is not None:
+            require_choice("grain", grain, GRAINS)
         if not (target.isascii() and target.isidentifier()):
             raise ValueError(f"a target is named with letters, digits and underscores; got {target!r}")
         self.spark, self.target, self.grain = spark, target, grain
-        self.path = f"{(root or new_run_folder(spark)).rstrip('/')}/{target}"
+        self._root, self._name = root, uuid.uuid4().hex
+
+    @cached_property
+    def path(self) -> str:
+        """Settled on first use, so that jobs that store nothing need no shared folder."""
+        return f"{(self._root or run_folder(self.spark, self._name)).rstrip('/')}/{self.target}"
 
     @property
     def is_production(self) -> bool:
         return self.target == PRODUCTION
 
-    def by_time(self, column: str) -> Partitioning:
-        return Partitioning(column, self.grain)
+    def by_time(self, column: str, grain: str = "day") -> Partitioning:
+        """Divide a table by the periods of a time column. The table's size never plays a part."""
+        return Partitioning(column, self.grain or grain)
+
+    def by_date(self, column: str, grain: str = "day") -> Partitioning:
+        """`by_time` for a date. That is its own day, so any reader's filter on it skips the folders of other days."""
+        return Partitioning(column) if (self.grain or grain) == "day" else self.by_time(column, grain)
 
     def table(self, name: str, partitioning: Partitioning | None = None, *, rebuild: bool = False) -> Table:
         return Table(self.spark, f"{self.path}/{name}", partitioning, rebuild=rebuild)

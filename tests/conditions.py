@@ -4,7 +4,6 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 from martwright.operators import joins
-from martwright.tables.table import GRAIN_FROM_BYTES
 
 
 @contextmanager
@@ -19,11 +18,10 @@ def setting(spark, name, value):
 
 @contextmanager
 def plans_for_large_tables(spark):
-    """Makes small tables take the paths of large ones: no broadcasts, many tasks, salting and daily partitions."""
+    """Makes small tables take the paths of large ones: no broadcasts, many tasks and salting."""
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
         patch.multiple(joins, SAMPLED_SHARE=1.0, HOT_KEY_ROWS=10),
-        patch.dict(GRAIN_FROM_BYTES, day=0),
     ):
         yield

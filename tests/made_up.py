@@ -145,7 +145,7 @@ def awkward_tables(seed: int = 0, size: int = 300) -> dict[str, list[tuple]]:
     sightings = [(key, at) for key in range(40) for at in extract_times if chance.random() < 0.8]
     versions = [(key, version) for key in range(size) for version in chance.sample([-1, 1, 2, 7], pick([1, 1, 3]))]
     lines = [CSV_HEADER, "\N{BYTE ORDER MARK}" + CSV_HEADER, CSV_HEADER + " ", *(csv_line() for _ in range(size))]
-    return {
+    tables = {
         "raw_customers": with_copies([(key, pick(NAMES), pick(NAMES)) for key in range(40)]),
         "prior_orders": with_copies(orders),
         "raw_orders": with_copies(latest_orders),
@@ -159,3 +159,9 @@ def awkward_tables(seed: int = 0, size: int = 300) -> dict[str, list[tuple]]:
         "deliveries": [delivery(key) for key in range(size)],
         "people_lines": [(number, f"people_{number % 2}.csv", line) for number, line in enumerate(lines)],
     }
+    # The later extract has orders of early May but none on the 4th, and one that is dated decades ahead.
+    in_may = [(size + 500 + days, 3, date(2026, 5, 1) + timedelta(days), "placed") for days in (0, 1, 2, 4, 5, 6, 9000)]
+    for name, make, added in (("orders", order, in_may), ("payments", payment, [])):
+        changed = later_extract(list(dict.fromkeys(tables[f"raw_{name}"])), make) + added
+        tables[f"later_{name}"] = with_copies(list({row[0]: row for row in changed}.values()))
+    return tables

@@ -19,12 +19,16 @@ STATEMENTS = {
     jobs.fct_orders: marts_sql.ORDER_FACT,
     jobs.fct_orders_incremental: marts_sql.MERGED_ORDER_FACT,
     jobs.dim_customers: marts_sql.CUSTOMER_DIMENSION,
+    jobs.publish_marts: marts_sql.ORDERS_WITH_CUSTOMER_TOTALS,
+    jobs.reconcile_marts: marts_sql.RECONCILED_CUSTOMERS,
+    jobs.future_dated_mark: loads_sql.GUARDED_FACT,
     jobs.inc_append: loads_sql.APPENDED_ORDERS,
     jobs.inc_merge: loads_sql.MERGED_ORDERS,
     jobs.inc_delete_insert: loads_sql.REINSERTED_ORDERS,
     jobs.inc_insert_overwrite: loads_sql.OVERWRITTEN_ORDERS,
     jobs.inc_replace_where: loads_sql.REPLACED_ORDERS,
     jobs.inc_microbatch: loads_sql.BATCHED_ORDERS,
+    jobs.microbatch_catch_up: loads_sql.CAUGHT_UP_ORDERS,
     jobs.daily_revenue_refresh: loads_sql.REFRESHED_DAILY_REVENUE,
     jobs.incremental_drift_audit: loads_sql.FACT_DRIFT,
     jobs.lookback_coverage: loads_sql.LOOKBACK_COVERAGE,
@@ -54,6 +58,7 @@ STATEMENTS = {
     jobs.check_expression: quality_sql.IMPOSSIBLE_DELIVERIES,
     jobs.check_accepted_range: quality_sql.IMPLAUSIBLE_DELIVERY_VALUES,
     jobs.check_columns_equal: quality_sql.FEES_OFF_THE_QUOTE,
+    jobs.check_not_in: quality_sql.DELIVERIES_ABSENT_FROM_PAYMENTS,
     jobs.check_recency: quality_sql.QUIET_STORES,
     jobs.check_at_least_one: quality_sql.STORES_WITHOUT_TIPS,
     jobs.check_not_null_proportion: quality_sql.STORES_LOSING_POSITIONS,

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,15 +12,29 @@ from martwright import jobs
 from martwright.checks import RESULTS_TABLE
 from martwright.plans.gated import build_gated
 from martwright.plans.loads.events import backfill_events
-from martwright.plans.loads.orders import ORDER_LOADS, delete_insert_orders, merge_orders
+from martwright.plans.loads.guarded import load_guarded_fact, mark_report
+from martwright.plans.loads.orders import ORDER_LOADS, batch_orders, delete_insert_orders, merge_orders, recent_days
 from martwright.plans.loads.revenue import refresh_daily_revenue
-from martwright.plans.marts.build import build_marts, load_fact, load_payments
-from martwright.plans.marts.expectations import MART_CHECKS, SOURCE_CHECKS
-from martwright.plans.marts.sql import CUSTOMER_DIMENSION, DIMENSION_AFTER_DAILY_BUILD, ORDER_FACT, ORDER_ROWS
+from martwright.plans.loads.sql import CAUGHT_UP_ORDERS, STRATEGY_SCORES
+from martwright.plans.marts.build import build_marts, load_dimension, load_fact, load_payments
+from martwright.plans.marts.expectations import MART_CHECKS, SOURCE_CHECKS, STRICT_CHECKS
+from martwright.plans.marts.publishing import publish
+from martwright.plans.marts.reconciling import changes_by_customer, reconcile
+from martwright.plans.marts.sql import (
+    CUSTOMER_DIMENSION,
+    DIMENSION_AFTER_DAILY_BUILD,
+    LATER_ORDER_ROWS,
+    ORDER_FACT,
+    ORDER_ROWS,
+    RECONCILED_CUSTOMERS,
+    dimension_sql,
+    fact_sql,
+)
+from martwright.plans.marts.staging import amounts_paid
 from martwright.plans.run import Run, after_both_extracts
 from martwright.sources import MissingColumns
-from martwright.tables import Warehouse
-from tests.comparing import assert_matches_sql, rows_of
+from martwright.tables import Table, Warehouse, finished_batches
+from tests.comparing import assert_matches_sql, plan_of, rows_of
 from tests.made_up import write_source, write_sources
 
 # Sources that pass every check, made up for the tests.
@@ -82,7 +97,8 @@ def test_an_order_dated_far_ahead_holds_later_runs_back_unless_it_is_ignored(run
     write_source(folder, "raw_orders", [*ORDERS, misdated])
     load(run)
     write_source(folder, "raw_orders", [*ORDERS, misdated, new])
-    assert load(run).read().count() == 3
+    assert not run.warnings and load(run).read().count() == 3
+    assert list(run.warnings.values()) == ["order_date reaches 2027-04-30, which holds back current rows; run with --ignore-future"]
     assert rows_of(load(replace(run, ignore_future=True)).read().select("order_id")) == [(10,), (11,), (12,), (13,)]
 
 
@@ -102,19 +118,20 @@ def test_the_usual_dirt_only_warns_and_everything_is_built(spark, shop_sources,
     for name, sql in expected.items():
         assert_matches_sql(warehouse.read(name), sql, shop_sources)
     assert warehouse.read("customer_history").count() == warehouse.read("dim_customers").count()
-    assert warehouse.read(RESULTS_TABLE).count() == len(SOURCE_CHECKS + MART_CHECKS)
+    in_suites = jobs.source_check_suite(spark, shop_sources).union(jobs.mart_check_suite(spark, shop_sources))
+    assert rows_of(warehouse.read(RESULTS_TABLE).drop("status", "checked_at")) == rows_of(in_suites.drop("status"))
 
 
-def test_without_tolerance_dirty_sources_hold_everything_back(spark, shop_sources):
-    report = jobs.build_all_gated(spark, shop_sources, tolerated_share=0)
+def test_under_strict_checks_dirty_sources_hold_everything_back(spark, shop_sources):
+    report = jobs.build_all_gated(spark, shop_sources, checks=STRICT_CHECKS)
     assert with_status(report, "failed") == {"raw_customers", "raw_orders", "raw_payments"}
     assert not with_status(report, "done")
 
 
-def test_a_failed_check_skips_only_its_dependants_until_the_source_is_repaired(run, folder):
-    write_source(folder, "raw_orders", [*ORDERS, (12, 99, date(2026, 4, 29), "placed")])
+def test_one_bad_row_in_a_large_table_skips_only_its_dependants_until_the_source_is_repaired(run, folder):
+    write_source(folder, "raw_orders", [(key or None, 1, date(2026, 4, 29), "placed") for key in range(100_000)])
     report = build_gated(run)
-    assert report.where("status = 'failed'").first().reason == "relationships on user_id"
+    assert report.where("status = 'failed'").first().reason == "not_null on id"
     assert with_status(report, "skipped") == {"stg_orders", "fct_orders", "dim_customers", *ORDER_LOADS}
     assert set(run.warehouse.table_names()) == {RESULTS_TABLE, "customer_history", "stg_payments"}
 
@@ -127,18 +144,21 @@ def test_a_failed_check_skips_only_its_dependants_until_the_source_is_repaired(r
 def test_a_stopped_build_resumes_and_a_failed_mart_check_holds_back_the_dimension(run, folder, stopping):
     write_source(folder, "raw_orders", [*ORDERS, (12, None, date(2026, 4, 29), "placed")])
     with stopping("orders_merged"):
-        build_gated(run)
-    report = build_gated(run)
+        build_gated(run, STRICT_CHECKS)
+    report = build_gated(run, STRICT_CHECKS)
     assert with_status(report, "done") == {"orders_merged", "stg_customers", "stg_orders"}
     assert (with_status(report, "failed"), with_status(report, "skipped")) == ({"fct_orders"}, {"dim_customers"})
     assert run.warehouse.table("orders_appended").version == 1
 
 
-def test_a_renamed_source_column_is_not_read_as_nulls(run, folder):
+def test_a_renamed_source_column_is_not_read_as_nulls(spark, run, folder):
     payments = folder / "raw_payments.parquet"
     pq.write_table(pq.read_table(payments).rename_columns({"amount": "cents"}), payments)
     with pytest.raises(MissingColumns):
         build_marts(run)
+    for job in (jobs.fct_orders, jobs.inc_microbatch, jobs.quarterly_revenue, jobs.group_by_first_n, jobs.stream_order_amounts):
+        with pytest.raises(MissingColumns):
+            job(spark, str(folder))
     report = build_gated(run, only=["fct_orders"])
     assert report.where("status = 'failed'").first().reason == "raw_payments was delivered without amount"
     assert with_status(report, "skipped") == {"stg_payments", "fct_orders"}
@@ -150,3 +170,90 @@ def test_a_full_refresh_keeps_the_customer_history(run, folder):
     report = build_gated(replace(run, time=run.time + timedelta(days=1), full_refresh=True))
     assert not with_status(report, "done_earlier")
     assert rows_of(run.warehouse.read("customer_history").select("last_name")) == [("Byron",), ("King",), ("Lund",)]
+
+
+def test_a_stored_fault_beyond_the_lookback_goes_with_the_full_refresh_that_the_report_names(run, folder):
+    def failures(run):
+        return rows_of(build_gated(run, STRICT_CHECKS, only=["fct_orders"]).where("status = 'failed'").select("reason"))
+
+    write_source(folder, "raw_orders", [*ORDERS, (9, None, date(2026, 1, 1), "completed")])
+    reported = failures(run)
+    write_source(folder, "raw_orders", [*ORDERS, (9, 2, date(2026, 1, 1), "completed")])
+    assert failures(run) == reported and "--full-refresh" in reported[0][0]
+    assert failures(replace(run, full_refresh=True)) == []
+
+
+def test_the_build_sums_the_payments_once_and_reports_a_mark_that_lies_ahead(run, folder):
+    write_source(folder, "raw_orders", [*ORDERS, (12, 1, date(2027, 4, 30), "placed")])
+    with patch("martwright.plans.marts.pricing.amounts_paid", wraps=amounts_paid) as summing:
+        first, second = (build_gated(replace(run, time=run.time + timedelta(days))) for days in (0, 1))
+    assert summing.call_count == 2
+    first, second = (report.where("relation_name = 'fct_orders'").first() for report in (first, second))
+    assert (first.rows_written, first.warning, second.rows_written) == (3, None, 1) and "2027-04-30" in second.warning
+
+
+def test_the_ids_of_recent_orders_bound_the_scan_of_payments(run, configure):
+    configure("spark.sql.maxMetadataStringLength", "500")
+    assert "GreaterThanOrEqual(orderid,11), LessThanOrEqual(orderid,11)" in plan_of(amounts_paid(run, recent_days(run)))
+
+
+def test_a_broken_strategy_shows_in_the_comparison(spark, awkward_sources):
+    with patch("martwright.plans.loads.orders.insert_overwrite", Table.append), pytest.raises(AssertionError):
+        assert_matches_sql(jobs.strategy_comparison(spark, awkward_sources), STRATEGY_SCORES, awkward_sources)
+
+
+def test_daily_batches_with_their_defaults_keep_finished_days_after_a_stop(warehouse, awkward_sources, stopping):
+    first = Run(warehouse, awkward_sources)
+    for run, writes in ((first, 3), (first.following(), 1)):
+        with stopping("orders_batched", after=writes):
+            batch_orders(run, stamped=True)
+        stopped = warehouse.table("orders_batched")
+        assert stopped.folders() and set(stopped.folders()) < set(batch_orders(run, stamped=True).folders())
+    table = warehouse.table("orders_batched")
+    assert rows_of(finished_batches(table).groupBy("attempt").count()) == [(1, 15), (2, 22), (3, 5), (4, 4)]
+    assert batch_orders(first.following(), stamped=True).version == table.version
+    assert_matches_sql(table.read(), CAUGHT_UP_ORDERS, awkward_sources)
+
+
+def test_the_guarded_fact_keeps_merging_and_reports_its_marks(run, folder, stopping):
+    misdated, new = (12, 1, date(2027, 4, 30), "placed"), (13, 2, date(2026, 5, 1), "placed")
+    write_source(folder, "raw_orders", [*ORDERS, misdated])
+    write_source(folder, "later_orders", [*ORDERS, misdated, new])
+    load_guarded_fact(run)
+    with stopping("fct_orders_guarded"):
+        load_guarded_fact(run.following())
+    table = load_guarded_fact(run.following())
+    assert rows_of(table.read().select("order_id", "last_run")) == [(10, 1), (11, 2), (12, 2), (13, 2)]
+    assert rows_of(mark_report(table)) == [(1, date(2026, 4, 30), None, 0), (2, date(2026, 5, 6), date(2026, 4, 29), 1)]
+
+
+def test_reconciling_survives_a_stop_at_every_table_and_equals_a_full_refresh(warehouse, awkward_sources, stopping):
+    first = Run(warehouse, awkward_sources)
+    before, later = rows_of(load_dimension(first, load_fact(first).read()).read()), first.following()
+    for name in ("fct_order_changes", "fct_orders", "dim_customers"):
+        with stopping(name):
+            reconcile(later)
+        assert rows_of(warehouse.read("dim_customers")) == before
+    changes, dimension = reconcile(later), warehouse.read("dim_customers")
+    assert warehouse.table("fct_orders").version == 2
+    assert_matches_sql(warehouse.read("fct_orders"), fact_sql(LATER_ORDER_ROWS), awkward_sources)
+    assert_matches_sql(dimension, dimension_sql(fact_sql(LATER_ORDER_ROWS)), awkward_sources)
+    assert_matches_sql(changes_by_customer(dimension, changes), RECONCILED_CUSTOMERS, awkward_sources)
+
+
+def test_another_session_sees_published_rows_only_and_no_superseded_ones(spark, run, folder):
+    def statuses(name):
+        return [status for (status,) in rows_of(reader.table(f"published.{name}").select("status"))]
+
+    reader = spark.newSession()
+    build_marts(run)
+    publish(run, "published")
+    write_source(folder, "raw_orders", [ORDERS[0], (*ORDERS[1][:3], "shipped")])
+    load_fact(run)
+    with patch("martwright.tables.publishing.publish_view", side_effect=[None, OSError]), pytest.raises(OSError):
+        publish(run, "published")
+    under_way = reader.table("published.fct_orders")
+    assert (statuses("fct_orders"), statuses("stg_orders")) == (["completed", "placed"], ["completed", "shipped"])
+    publish(run, "published")
+    assert statuses("fct_orders") == ["completed", "shipped"] and under_way.where("status = 'placed'").count() == 1
+    assert reader.table("published.stg_customers").count() == reader.table("published.dim_customers").count() == 2

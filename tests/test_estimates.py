@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from martwright import jobs
-from martwright.operators import distinct_by_period, frequent_values
+from martwright.operators import cluster_centres, distinct_by_period, frequent_values
 from martwright.plans.marts.sql import CUSTOMER_DIMENSION
 from martwright.plans.reports.customers import segmented
 from martwright.sources import read_source
@@ -104,3 +104,8 @@ def test_segments_of_degenerate_customers(frame, figures):
     rows = [(number, orders, Decimal(value)) for number, (orders, value) in enumerate(figures)]
     dimension = frame("customer_id bigint, number_of_orders bigint, lifetime_value decimal(20,2)", *rows)
     assert_well_segmented(rows_of(segmented(dimension)))
+
+
+def test_centres_that_have_not_settled_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_centres(spark.range(100).selectExpr("id * 1D AS x"), ["x"], 3, max_passes=1)

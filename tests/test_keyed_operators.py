@@ -1,6 +1,7 @@
 """Deduplication, lookups, neighbours and changes, against plain Python and on skewed keys."""
 
 import random
+import re
 from itertools import groupby
 
 import pytest
@@ -76,7 +77,7 @@ def test_a_lookup_is_broadcast_only_if_it_is_well_below_the_limit(spark, configu
 
 def test_equal_rows_are_spread_over_slices(spark):
     table = spark.range(80_000, numPartitions=16).select((F.col("id") % 10 == 0).alias("rare"))
-    assert largest_partition_share(in_even_slices(table, [F.col("rare")])) < 0.25
+    assert largest_partition_share(in_even_slices(table, [F.col("rare")], "slice")) < 0.25
 
 
 @pytest.mark.parametrize("side", ["previous", "next"])
@@ -93,6 +94,25 @@ def test_neighbours_are_found_across_slices(frame, side, size):
     assert rows_of(found) == in_order(expected)
 
 
+def test_neighbours_take_one_shuffle_of_all_rows_and_split_a_hot_group(spark):
+    table = spark.range(50_000).withColumn("g", F.expr("if(id % 4 > 0, 7, id)"))
+    found = ops.with_neighbour(table, "id", "next", order_by="id", group_by="g", keep=F.col("next_id") == 2)
+    after_the_filter, before_it = re.split(r"Filter \(\(?_(?:first|edge)", plan_of(found))
+    assert (before_it.count("Exchange"), after_the_filter.count("Exchange")) == (1, 1)
+    assert rows_of(found) == [(1, 7, 2)]
+    assert largest_partition_share(in_even_slices(table, [F.col("g"), F.col("id")], "slice")) < 0.2
+
+
+@pytest.mark.parametrize("limit, most_left", [("10m", 203), ("2k", 2000), ("-1", 10_200)])
+def test_a_lookup_is_narrowed_to_keys_or_blocks_or_a_range_without_a_shuffle(spark, frame, configure, limit, most_left):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    keys = [None, *range(-100, 0), *range(10_000, 10_100)]
+    lookup = spark.range(-50_000, 50_000).union(frame("id long", (None,)))
+    narrowed = ops.narrowed_to(lookup, frame("id int", *zip(keys)), "id")
+    left = {key for (key,) in narrowed.collect()}
+    assert set(keys) <= left and len(left) <= most_left + 1 and "SortMergeJoin" not in plan_of(narrowed)
+
+
 def test_ungrouped_neighbours_need_no_single_partition(spark):
     found = ops.with_neighbour(spark.range(1000), "id", "previous", order_by="id", keep=F.col("id") % 400 == 0)
     assert "SinglePartition" not in plan_of(found)

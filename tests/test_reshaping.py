@@ -148,6 +148,11 @@ def test_column_values(meals):
         ops.column_values(meals, "dish", max_values=2)
 
 
+def test_any_number_of_values_is_gathered_unless_the_caller_sets_a_limit(spark):
+    numbers = spark.range(12_000)
+    assert ops.column_values(numbers, "id") == ops.as_dict(numbers, "id")["id"] == list(range(12_000))
+
+
 def test_column_values_of_a_missing_table():
     assert ops.column_values(None, "dish", default=["soup"]) == ["soup"]
     with pytest.raises(LookupError):

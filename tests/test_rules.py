@@ -193,3 +193,10 @@ def test_one_sided_groups_fail_only_when_strict(frame, a, b, options, unequal, n
 def test_nonsense_is_refused_when_it_is_declared(declare):
     with pytest.raises(ValueError):
         declare()
+
+
+@pytest.mark.parametrize("listed, failing", [([], [None, 1, 2, 2]), ([1, None], []), ([1, 1, 3], [2, 2])])
+def test_absence_from_a_list_is_certain_only_without_nulls(frame, listed, failing):
+    rule, tables = checks.InList("v", "w"), (frame("v int", *zip([None, 1, 2, 2])), frame("w int", *zip(listed)))
+    assert rows_of(rule.failing_rows(*tables)) == list(zip(failing))
+    assert rule.failures(*tables).first()[0] == len(failing)

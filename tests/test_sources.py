@@ -5,11 +5,13 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from martwright import jobs, sources
 from martwright.plans.marts.sql import CUSTOMER_DIMENSION
 from martwright.session import shared_folder
 from martwright.sources import Relation
+from martwright.sources.catalog import kind_of
 from tests.comparing import assert_matches_sql, rows_of
 
 INVALID = None
@@ -60,6 +62,15 @@ def test_seed_types_are_inferred_unless_pinned(spark, tmp_path):
     assert rows_of(seed) == [(1, "01067", 'The "Old" Mill'), (2, None, None)]
 
 
+def test_an_inferred_type_fits_the_fields_of_every_file_and_a_pinned_one_has_to(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('whole,huge,mixed,flag,odd,none\n1,1,2,true,1,\n-2,,NaN,,"two\nlines",\n')
+    (tmp_path / "b.csv").write_text("whole,huge,mixed,flag,odd,none\n3,9223372036854775808,1e-3,FALSE, 1,\n")
+    kinds = [kind for _, kind in sources.read_seed(spark, str(tmp_path)).dtypes]
+    assert kinds == ["bigint", "double", "double", "boolean", "string", "string"]
+    with pytest.raises(SparkRuntimeException, match="odd is not a bigint"):
+        sources.read_seed(spark, str(tmp_path), {"odd": "bigint"}).collect()
+
+
 @pytest.fixture(scope="module")
 def catalog(spark):
     for statement in (
@@ -92,6 +103,14 @@ def test_patterns_match_whole_names(catalog):
     assert sources.find_table(catalog, "kitchen.sales_1").count() == 1
 
 
+def test_the_inventory_of_a_named_catalog_gives_kinds_and_row_counts(catalog, tmp_path):
+    catalog.sql(f"CREATE TABLE till_old.Refunds (id int) USING parquet LOCATION '{tmp_path}'")
+    found = sources.inventory(catalog, "till%", exclude="%t", catalog="spark_catalog").where("kind != 'view'")
+    assert rows_of(found) == [("till_old", "refunds", "external", 0), ("till_old", "sales_1", "table", 1)]
+    assert sources.inventory(catalog, "nowhere").collect() == []
+    assert [kind_of(kind) for kind in ("MATERIALIZED_VIEW", "STREAMING_TABLE")] == ["materializedview", "streaming_table"]
+
+
 def test_sources_can_be_the_tables_of_a_schema(spark, awkward_sources):
     spark.sql("CREATE SCHEMA landing")
     for name in ("raw_customers", "raw_orders", "raw_payments"):
@@ -113,3 +132,9 @@ def test_a_cluster_has_to_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_jobs_that_store_nothing_need_no_shared_folder(spark, shop_sources, monkeypatch):
+    monkeypatch.delattr("martwright.session.shared_folder")
+    for job in (jobs.stg_customers, jobs.stg_orders, jobs.quarterly_revenue, jobs.daily_revenue_spine):
+        assert not job(spark, shop_sources).isEmpty()

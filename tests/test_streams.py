@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from martwright import jobs
 from martwright.session import small_table
-from martwright.sources import read_source, stream_source
+from martwright.sources import MissingColumns, read_source, stream_source
 from martwright.streaming import MicroBatch, append_stream
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import awkward_tables, write_source
@@ -63,6 +63,17 @@ def test_before_any_file_has_arrived_the_table_is_empty(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).count() == 0
 
 
+def test_a_stream_started_empty_has_its_declared_grain_and_refuses_a_file_that_lost_a_column(spark, warehouse, tmp_path):
+    (tmp_path / "web_events.parquet").mkdir()
+    jobs.stream_dedup_events(spark, str(tmp_path), warehouse=warehouse)
+    write_source(tmp_path, "web_events", [(1, 1, *[None] * 6, NOON)], part="a")
+    events = jobs.stream_dedup_events(spark, str(tmp_path), warehouse=warehouse)
+    assert warehouse.table("web_event_log").partitions == ["20260110"]
+    events.withColumnRenamed("url", "address").write.parquet(f"{tmp_path}/web_events.parquet", "append")
+    with pytest.raises(MissingColumns, match="without url"):
+        jobs.stream_dedup_events(spark, str(tmp_path), warehouse=warehouse)
+
+
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, warehouse, awkward_sources):
     table = warehouse.table("t")
     append_stream(stream_source(spark, awkward_sources, "app_events", bytes_per_batch=1), table)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from martwright import tables
 from martwright.folders import materialized, staged
-from martwright.operators import ConflictingRows
-from martwright.tables import Partitioning, Warehouse
-from martwright.tables.table import GRAIN_FROM_BYTES, NULL_PARTITION
+from martwright.operators import ConflictingRows, paired
+from martwright.tables import Partitioning, Table, Warehouse
+from martwright.tables.table import NULL_PARTITION
 from tests.comparing import in_order, plan_of, rows_of
 
 SCHEMA = "k int, day date, v string"
@@ -37,13 +37,45 @@ def test_rows_and_types_come_back_in_a_later_run(warehouse, frame, layout, rows)
     assert rows_of(warehouse.read("t")) == rows
 
 
-def test_the_first_load_settles_the_grain_by_its_size(warehouse, frame, monkeypatch):
-    warehouse.table("small", warehouse.by_time("day")).append(frame(SCHEMA, *ROWS))
-    monkeypatch.setitem(GRAIN_FROM_BYTES, "day", 1)
-    for name in ("small", "large"):
-        warehouse.table(name, warehouse.by_time("day")).append(frame(SCHEMA, *ROWS))
-    assert warehouse.table("small").partitions == [NULL_PARTITION, "2026"]
-    assert warehouse.table("large").partitions == [NULL_PARTITION, "2026-01-15", "2026-02-15", "2026-03-15"]
+def test_a_table_has_its_declared_grain_unless_the_warehouse_overrides_it(spark, warehouse, frame):
+    for place, expected in ((warehouse, ["202601", "202602", "202603"]), (Warehouse(spark, grain="year"), ["2026"])):
+        place.table("t", place.by_date("day", "month")).append(frame(SCHEMA, *ROWS))
+        assert place.table("t").partitions == [NULL_PARTITION, *expected]
+
+
+@pytest.mark.parametrize("divided", [Warehouse.by_date, Warehouse.by_time])
+def test_overwriting_three_days_keeps_every_other_day(warehouse, frame, divided):
+    april = [(day, date(2026, 4, day), "old") for day in range(20, 31)]
+    last_days = [(key, day, "new") for key, day, _ in april[-3:]]
+    table = warehouse.table("t", divided(warehouse, "day"))
+    table.replace(frame(SCHEMA, *april))
+    tables.insert_overwrite(table, frame(SCHEMA, *last_days))
+    assert rows_of(table.read()) == april[:-3] + last_days and table.rows_written == 14
+
+
+@pytest.mark.parametrize("layout", LAYOUTS[1:])
+def test_a_range_of_dates_reads_only_its_folders(warehouse, frame, layout):
+    table = warehouse.table("t", layout)
+    table.replace(frame(SCHEMA, *ROWS))
+    february = table.read_between(date(2026, 2, 1), FEB)
+    assert rows_of(february) == [ROWS[1]] and len(february.inputFiles()) == 1
+    marks = (tables.stored_mark(table, "day", up_to) for up_to in (date(2026, 3, 14), MAR, None))
+    assert tuple(frame("one int", (1,)).select(*marks).first()) == (FEB, MAR, MAR)
+
+
+def test_the_keys_of_an_increment_bound_the_scan_that_locates_them(table, frame, configure, monkeypatch):
+    configure("spark.sql.maxMetadataStringLength", "500")
+    plans, partitions_of = [], Table.partitions_of
+    monkeypatch.setattr(Table, "partitions_of", lambda it, rows: plans.append(plan_of(rows)) or partitions_of(it, rows))
+    tables.merge(table, frame(SCHEMA, (3, MAR, "x"), (7, MAR, "y")), "k")
+    assert "GreaterThanOrEqual(k,3), LessThanOrEqual(k,7)" in plans[0]
+
+
+def test_differences_insert_update_move_and_delete(table, frame):
+    wanted, untouched = [(1, JAN, "a"), (2, None, "b"), (4, None, None), (5, MAR, "e")], table.folders(["202601"])
+    differences = paired(table.read(), frame(SCHEMA, *wanted), "k").where("NOT old <=> new")
+    tables.apply_differences(table, differences, "k")
+    assert rows_of(table.read()) == wanted and table.folders(["202601"]) == untouched
 
 
 def test_a_date_filter_prunes_partitions(warehouse, frame):
