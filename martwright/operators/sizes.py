@@ -74,7 +74,8 @@ def in_even_slices(table: DataFrame, order: Sequence[Column], number: str) -> Da
     cuts come from a sample of bounded size. A mass of rows that tie in the order is spread over several slices.
     """
     slices = slice_count(table)
-    keyed = table.withColumn("_key", F.struct(*(part.alias(f"_{n}") for n, part in enumerate([*order, scatter(table)]))))
+    parts = [part.alias(f"_{position}") for position, part in enumerate([*order, scatter(table)])]
+    keyed = table.withColumn("_key", F.struct(*parts))
     cuts = _cuts(keyed.select("_key"), slices).scalar()
     numbered = keyed.withColumn(number, F.lit(0))
     for step in (1 << power for power in reversed(range((slices - 1).bit_length()))):

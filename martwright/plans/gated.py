@@ -125,7 +125,7 @@ def _build_layer(
     planned = {name: build.plan(run) for name, build in builds.items() if isinstance(build, OrderLoad)}
     with shared_amounts(run, planned.values()) as paid:
         builds |= {name: partial(load.carry_out, paid=paid) for name, load in planned.items()}
-        attempts = [partial(_attempt, run, name, build, passed, checks_on(name, checks)) for name, build in builds.items()]
+        attempts = [partial(_attempt, run, name, build, passed, checks) for name, build in builds.items()]
         outcomes.update(zip(builds, side_by_side(run.spark, attempts)))
     return list(outcomes.values())
 
@@ -145,9 +145,9 @@ def _attempt(
         built = build(run)
     except (ConflictingRows, MissingColumns) as fault:
         return Outcome(name, "failed", reason=str(fault))
-    outcome, is_stored = _gate(run, name, checks), isinstance(built, Table)
+    outcome, is_stored = _gate(run, name, checks_on(name, checks)), isinstance(built, Table)
     if is_stored:
-        reason = outcome.reason and f"{outcome.reason}; the rows are stored, so repair the source and use --full-refresh"
+        reason = outcome.reason and f"{outcome.reason}; repair the source, then rebuild with --full-refresh"
         outcome = outcome._replace(rows_written=built.rows_written, reason=reason, warning=run.warnings.get(built.path))
     # A view ends with its session and costs nothing, so every attempt offers it again.
     if outcome.usable and (is_stored or outcome.checks_run):

@@ -44,11 +44,10 @@ def load_guarded_fact(run: Run, lookback_days: int = LOOKBACK_DAYS) -> PlannedLo
 
 def mark_report(table: Table) -> DataFrame:
     """For each finished run its date, its mark, and how many stored rows were dated too far ahead to set that."""
-    runs = [
-        (number, date.fromisoformat(run["run_date"]), run["mark"] and date.fromisoformat(run["mark"]), run["rows_ahead"])
-        for number, run in enumerate(table.progress.get("runs", []), start=1)
-    ]
-    return small_table(table.spark, runs, "run int, run_date date, mark date, rows_ahead bigint")
+    numbered = enumerate(table.progress.get("runs", []), start=1)
+    runs = [(number, run["run_date"], run["mark"], run["rows_ahead"]) for number, run in numbered]
+    report = small_table(table.spark, runs, "run int, run_date string, mark string, rows_ahead bigint")
+    return report.withColumns({name: F.to_date(name) for name in ("run_date", "mark")})
 
 
 def future_dated_mark(spark: SparkSession, source_dir: str, *, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

@@ -49,7 +49,9 @@ KNOWN_DIRT = {
 
 STRICT_CHECKS = SOURCE_CHECKS + MART_CHECKS
 # What the build is gated on: the same checks and measures, of which those on known dirt only warn.
-BUILD_CHECKS = tuple(replace(check, severity="warn") if check.identity in KNOWN_DIRT else check for check in STRICT_CHECKS)
+BUILD_CHECKS = tuple(
+    replace(check, severity="warn") if check.identity in KNOWN_DIRT else check for check in STRICT_CHECKS
+)
 
 
 def checks_on(table: str, checks: Sequence[Check] = STRICT_CHECKS) -> list[Check]:

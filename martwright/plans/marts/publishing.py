@@ -20,7 +20,8 @@ PUBLISHED_TABLES = ("stg_payments", "fct_orders", "dim_customers")
 
 def publish(run: Run, schema: str) -> None:
     """Enter the built marts in `schema`, and the staged customers and orders as views of the run's sources."""
-    customers, orders = (source_in_sql(run.spark, run.source_dir, each) for each in ("raw_customers", f"{run.extract}_orders"))
+    customers = source_in_sql(run.spark, run.source_dir, "raw_customers")
+    orders = source_in_sql(run.spark, run.source_dir, f"{run.extract}_orders")
     if not run.warehouse.is_production:
         orders += f" WHERE order_date >= DATE '{run.time.date() - timedelta(days=DAYS_OUTSIDE_PRODUCTION)}'"
     for name in PUBLISHED_TABLES:

@@ -48,10 +48,10 @@ def reconcile(run: Run) -> DataFrame:
 def changes_by_customer(dimension: DataFrame, changes: DataFrame) -> DataFrame:
     """Each customer's totals, and how many changes touched their orders. A reassigned order counts for both."""
     customer = F.explode(F.array_distinct(F.array("old_customer_id", "new_customer_id"))).alias("customer_id")
-    counts = {f"orders_{change}": F.count_if(F.col("change") == change) for change in CHANGES}
-    counted = changes.select(customer, "change").groupBy("customer_id").agg(*(n.alias(name) for name, n in counts.items()))
+    counts = [F.count_if(F.col("change") == change).alias(f"orders_{change}") for change in CHANGES]
+    counted = changes.select(customer, "change").groupBy("customer_id").agg(*counts)
     totals = dimension.select("customer_id", "number_of_orders", "lifetime_value")
-    return key_join(totals, counted, "customer_id").fillna(0, list(counts))
+    return key_join(totals, counted, "customer_id").fillna(0, counted.columns[1:])
 
 
 def reconcile_marts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -47,7 +47,11 @@ class MicroBatch:
 
 
 def feed(
-    stream: DataFrame, table: Table, apply: Callable[[MicroBatch], None], every: str | None = None, verify: Verify = None
+    stream: DataFrame,
+    table: Table,
+    apply: Callable[[MicroBatch], None],
+    every: str | None = None,
+    verify: Verify = None,
 ) -> None:
     """Apply each batch that `table` does not hold yet. The stream's checkpoint is kept in the table's folder.
 

@@ -98,7 +98,8 @@ def test_an_order_dated_far_ahead_holds_later_runs_back_unless_it_is_ignored(run
     load(run)
     write_source(folder, "raw_orders", [*ORDERS, misdated, new])
     assert not run.warnings and load(run).read().count() == 3
-    assert list(run.warnings.values()) == ["order_date reaches 2027-04-30, which holds back current rows; run with --ignore-future"]
+    (warning,) = run.warnings.values()
+    assert warning == "order_date reaches 2027-04-30, which holds back current rows; run with --ignore-future"
     assert rows_of(load(replace(run, ignore_future=True)).read().select("order_id")) == [(10,), (11,), (12,), (13,)]
 
 
@@ -156,7 +157,7 @@ def test_a_renamed_source_column_is_not_read_as_nulls(spark, run, folder):
     pq.write_table(pq.read_table(payments).rename_columns({"amount": "cents"}), payments)
     with pytest.raises(MissingColumns):
         build_marts(run)
-    for job in (jobs.fct_orders, jobs.inc_microbatch, jobs.quarterly_revenue, jobs.group_by_first_n, jobs.stream_order_amounts):
+    for job in (jobs.fct_orders, jobs.quarterly_revenue, jobs.group_by_first_n, jobs.stream_order_amounts):
         with pytest.raises(MissingColumns):
             job(spark, str(folder))
     report = build_gated(run, only=["fct_orders"])

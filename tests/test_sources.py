@@ -108,7 +108,7 @@ def test_the_inventory_of_a_named_catalog_gives_kinds_and_row_counts(catalog, tm
     found = sources.inventory(catalog, "till%", exclude="%t", catalog="spark_catalog").where("kind != 'view'")
     assert rows_of(found) == [("till_old", "refunds", "external", 0), ("till_old", "sales_1", "table", 1)]
     assert sources.inventory(catalog, "nowhere").collect() == []
-    assert [kind_of(kind) for kind in ("MATERIALIZED_VIEW", "STREAMING_TABLE")] == ["materializedview", "streaming_table"]
+    assert (kind_of("MATERIALIZED_VIEW"), kind_of("STREAMING_TABLE")) == ("materializedview", "streaming_table")
 
 
 def test_sources_can_be_the_tables_of_a_schema(spark, awkward_sources):

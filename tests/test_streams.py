@@ -63,7 +63,7 @@ def test_before_any_file_has_arrived_the_table_is_empty(spark, tmp_path, job):
     assert job(spark, str(tmp_path)).count() == 0
 
 
-def test_a_stream_started_empty_has_its_declared_grain_and_refuses_a_file_that_lost_a_column(spark, warehouse, tmp_path):
+def test_a_stream_started_empty_has_its_declared_grain_and_refuses_a_lost_column(spark, warehouse, tmp_path):
     (tmp_path / "web_events.parquet").mkdir()
     jobs.stream_dedup_events(spark, str(tmp_path), warehouse=warehouse)
     write_source(tmp_path, "web_events", [(1, 1, *[None] * 6, NOON)], part="a")
