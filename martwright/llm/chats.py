@@ -32,7 +32,9 @@ class ChatTemplate:
     unknown_role: str = "unknown"
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, part_turns: int = PART_TURNS) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, part_turns: int = PART_TURNS
+) -> DataFrame:
     """Render the conversations of `turns` (conv_id, turn, role, text) that do not merely begin a longer one.
 
     Conversations are compared by the roles and texts of their turns in order, whatever the turn numbers
@@ -106,11 +108,11 @@ def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     head = F.concat(F.lit(template.opening), "role", F.lit(template.after_role))
     whole = F.concat(head, "text", F.lit(template.closing + template.after_turn))
     so_far = Window.partitionBy(_PART).orderBy(_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    end = F.col("end")
+    end, is_trained = F.col("end"), F.col("role").isin(*template.trained_roles)
     trained = span(end - F.length(whole) + F.length(head), end - len(template.after_turn))
     placed = turns.withColumn("end", F.sum(F.length(whole)).over(so_far))
     return placed.groupBy(*_PART, "n_copies").agg(
         F.count("*").alias("n_turns"),
         F.array_join(F.sort_array(F.collect_list(F.struct(end, whole.alias("whole"))))["whole"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), trained))).alias("trained_spans"),
+        F.sort_array(F.collect_list(F.when(is_trained, trained))).alias("trained_spans"),
     )

@@ -132,7 +132,8 @@ def _stale_if_chosen(entry: Column) -> Column:
 def _linked_nodes(graph: NeighbourGraph, beams: DataFrame) -> DataFrame:
     frontier = beams.select("query", F.explode_outer("chosen").alias("node"))
     links = lookup_join(frontier, graph.nodes.select("node", "links"), "node", "inner")
-    return key_join(links.groupBy("query").agg(F.flatten(F.collect_list("links")).alias("nodes")), beams, "query", "inner")
+    reached = links.groupBy("query").agg(F.flatten(F.collect_list("links")).alias("nodes"))
+    return key_join(reached, beams, "query", "inner")
 
 
 def _requests(wanted: DataFrame, beam: int, block_nodes: int) -> DataFrame:
@@ -182,7 +183,7 @@ def _scored(requests: DataFrame, blocks: DataFrame, graph: NeighbourGraph, best:
 def _leading(neighbours: int) -> Column:
     """The entries that can hold a result: one more than is asked for, in case it is the query's own, and ties."""
     entries = F.col("entries")
-    return let(floor_of(entries, neighbours + 1), lambda floor: F.filter(entries, lambda entry: entry["score"] >= floor))
+    return let(floor_of(entries, neighbours + 1), lambda floor: F.filter(entries, lambda each: each["score"] >= floor))
 
 
 def _ranked(found: DataFrame, graph: NeighbourGraph, neighbours: int) -> DataFrame:

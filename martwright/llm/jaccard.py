@@ -114,7 +114,7 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
         return Ragged.of_lengths(np.concatenate(hashes).ravel(), np.full(len(column), banding.bands)).to_arrow()
 
     text = F.col("text")
-    signed = rows.select("id", digest(text), F.octet_length(text), band_hashes(text)).toDF("id", "digest", "size", "bands")
+    signed = rows.withColumns({"digest": digest(text), "size": F.octet_length(text), "bands": band_hashes(text)})
     texts = signed.groupBy("digest", "size", "bands").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     return texts.withColumn("node", F.monotonically_increasing_id())
 

@@ -116,7 +116,7 @@ def _excerpts(rows: DataFrame, sizes: dict[str, int], quota: int) -> pa.Table:
     shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([2 * quota / size for size in sizes.values()]))
     drawn = rows.where(_has_letter(text) & (draw / 2.0**64 + 0.5 <= shares[F.col("language")]))
     start = F.pmod(draw, F.greatest(F.length(text) - EXCERPT_CHARACTERS + 1, F.lit(1))).cast("int") + 1
-    excerpts = drawn.select("language", draw.alias("draw"), F.substring(text, start, EXCERPT_CHARACTERS).alias("excerpt"))
+    excerpts = drawn.withColumns({"draw": draw, "excerpt": F.substring(text, start, EXCERPT_CHARACTERS)}).drop("text")
     rank = F.row_number().over(Window.partitionBy("language").orderBy("draw", "excerpt"))
     sample = excerpts.distinct().withColumn("rank", rank).where(F.col("rank") <= quota)
     return sample.toArrow().sort_by([("language", "ascending"), ("rank", "ascending")])

@@ -103,10 +103,9 @@ def _coded(vector: Column) -> Column:
 
 def _others(count: int, size: int) -> Column:
     """Arbitrary nodes other than `node`, unless there is no other."""
-    node = F.col("node")
-    draws = F.sequence(F.lit(1), F.lit(count))
-    others = F.transform(draws, lambda draw: (node + 1 + F.pmod(F.xxhash64(node, draw), max(size - 1, 1))) % max(size, 1))
-    return F.array_distinct(others)
+    node, draws = F.col("node"), F.sequence(F.lit(1), F.lit(count))
+    distances = F.array_distinct(F.transform(draws, lambda draw: 1 + F.pmod(F.xxhash64(node, draw), max(size - 1, 1))))
+    return F.transform(distances, lambda distance: (node + distance) % max(size, 1))
 
 
 def _random_entries(degree: int, size: int) -> Column:
@@ -114,7 +113,7 @@ def _random_entries(degree: int, size: int) -> Column:
 
 
 def _descended(lists: DataFrame, degree: int, salt: int) -> DataFrame:
-    """The lists after one pass. Of the nodes that list a hub, each pass takes another sample, cut before the shuffle."""
+    """The lists after one pass. Of the nodes that list a hub, each pass picks others, before the shuffle."""
     card = ["node", "code", "scale", floor_of(F.col("entries"), degree).alias("floor")]
     edges = lists.select(*card, F.explode("entries").alias("entry"))
     listed = edges.select(F.col("node").alias("pivot"), "entry.node", "entry.fresh", F.lit(-1).alias("turn"))

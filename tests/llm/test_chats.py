@@ -41,12 +41,14 @@ def test_only_maximal_conversations_stay_however_they_are_numbered_and_divided(f
 
 
 def test_the_order_of_turns_and_the_border_between_role_and_text_matter(frame):
-    rows = [(1, 0, "a", "x"), (1, 1, "a", "y"), (2, 0, "a", "y"), (2, 1, "a", "x"), (3, 0, "a:", "b"), (4, 0, "a", ":b")]
+    rows = [(1, 0, "a", "x"), (1, 1, "a", "y"), (2, 0, "a", "y"), (2, 1, "a", "x")]
+    rows += [(3, 0, "a:", "b"), (4, 0, "a", ":b")]
     assert format_chats(frame(TURNS, *rows)).count() == 4
 
 
 def test_nulls_and_ties(frame):
-    rows = [(None, 0, "user", "lost"), (1, 0, None, None), (1, None, "user", "first"), (2, 5, "a", "x"), (2, 5, "a", "y")]
+    rows = [(None, 0, "user", "lost"), (1, 0, None, None), (1, None, "user", "first")]
+    rows += [(2, 5, "a", "x"), (2, 5, "a", "y")]
     template = ChatTemplate(opening="[", after_role=":", closing="]", after_turn="", trained_roles=())
     with_nulls, tied = rows_of(format_chats(frame(TURNS, *rows), template).select("conv_id", "text", "trained_spans"))
     assert with_nulls == (1, "[user:first][unknown:]", []) and tied[1] in ("[a:x][a:y]", "[a:y][a:x]")

@@ -53,7 +53,8 @@ def test_one_row_of_each_class_stays_with_its_columns(documents_of):
     documents = documents_of(texts := families(seed=1))
     kept = drop_near_duplicates(documents)
     firsts = {class_id for _, class_id, _ in classes_and_links(texts)}
-    assert kept.columns == documents.columns and rows_of(kept) == [row for row in rows_of(documents) if row[0] in firsts]
+    assert kept.columns == documents.columns
+    assert rows_of(kept) == [row for row in rows_of(documents) if row[0] in firsts]
 
 
 def test_ids_may_be_null_or_repeated(documents_of):

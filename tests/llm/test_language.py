@@ -69,8 +69,9 @@ def test_the_whole_of_a_very_long_text_counts(model, documents_of):
 
 def test_texts_without_a_letter_are_undetermined(model, documents_of):
     texts = [None, "", " \n", "123 ?!", "😀", "123 ?!"]
-    result = identify_language(documents_of([*texts, "語"], ids=[None] * 7), model).select("lang_pred", "score").collect()
-    assert list(map(tuple, result[:-1])) == [("und", 0.0)] * 6 and result[-1].lang_pred in SYLLABLES
+    result = identify_language(documents_of([*texts, "語"], ids=[None] * 7), model).collect()
+    assert [(row.lang_pred, row.score) for row in result[:-1]] == [("und", 0.0)] * 6
+    assert result[-1].lang_pred in SYLLABLES
 
 
 def test_the_model_does_not_depend_on_partitioning(labelled):
@@ -81,5 +82,5 @@ def test_the_model_does_not_depend_on_partitioning(labelled):
 def test_with_nothing_to_learn_from_everything_is_undetermined(frame, model, documents_of):
     for rows in ([], [("abc", None), ("123", "digits")]):
         ignorant = train_language_model(frame(LABELLED, *rows))
-        assert rows_of(identify_language(documents_of(["abc"]), ignorant).select("lang_pred", "score")) == [("und", 0.0)]
+        assert identify_language(documents_of(["abc"]), ignorant).select("lang_pred", "score").first() == ("und", 0.0)
     assert identify_language(documents_of([]), model).collect() == []

@@ -47,7 +47,8 @@ def test_vectors_of_very_unequal_length_with_a_third_of_them_copies(frame, as_if
     points[::3] = points[np.linalg.norm(points, axis=1).argmax()]
     table = frame(VECTORS, *enumerate(points.tolist()))
     found = rows_of(search_graph(build_neighbour_graph(table), table.where("vec_id % 20 = 0")))
-    expected = {(query, key): score for query, _, key, score in nearest(dict(enumerate(points)), range(0, 1200, 20), 20)}
+    exact = nearest(dict(enumerate(points)), range(0, 1200, 20), 20)
+    expected = {(query, key): score for query, _, key, score in exact}
     agreeing = [score == pytest.approx(expected.get((query, key)), rel=1e-12) for query, _, key, score in found]
     assert len(found) == len(expected) and np.mean(agreeing) > 0.95
 

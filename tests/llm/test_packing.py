@@ -42,7 +42,8 @@ def lengths_by_window(lengths, packing):
 
 def test_a_piece_takes_the_tightest_window_and_the_fullest_makes_way():
     never_cutting = Packing(length=10, open_windows=2, max_padding=10)
-    assert lengths_by_window([5, 7, 2, 10, 6, 4], never_cutting) == [([10], False), ([7, 2], False), ([6, 4], False), ([5], True)]
+    windows = lengths_by_window([5, 7, 2, 10, 6, 4], never_cutting)
+    assert windows == [([10], False), ([7, 2], False), ([6, 4], False), ([5], True)]
     cutting = Packing(length=10, open_windows=1, max_padding=1)
     assert lengths_by_window([6, 6, 7, 5], cutting) == [([6, 4], False), ([2, 7], False), ([5], True)]
 
@@ -61,7 +62,8 @@ def test_every_id_lies_in_one_place_of_a_gapless_sequence(documents_of, packing)
     for row in sorted(rows, key=lambda row: row.start):
         assert row.start == len(rebuilt[row.doc_id])
         rebuilt[row.doc_id] += np.frombuffer(sequences[row.sequence_id].ids, TOKEN)[row.offset :][: row.length].tolist()
-    encodings = Tokenizer.from_file(default_tokenizer()).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     assert rebuilt == {doc_id: [*encoding.ids, packing.end_id] for doc_id, encoding in enumerate(encodings)}
     assert all(row.doc_tokens == len(rebuilt[row.doc_id]) for row in rows)
 

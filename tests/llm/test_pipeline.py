@@ -18,7 +18,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 chance = random.Random(0)
 FOOTER, ITEM, ORIGINAL, TAIL = "\n".join(prose(chance, 8) for _ in range(3)), *(prose(chance, 100) for _ in range(3))
 CLEAN = {key: prose(chance, 80) for key in range(10)} | {10: prose(chance, 50_000), 11: FOOTER, 12: ORIGINAL}
-TEXTS = CLEAN | {20: None, 21: "", 22: "1 + 1", 30: FOOTER, 31: f"{FOOTER}\n{TAIL}", 40: f"{ORIGINAL} too", 50: ITEM[:150]}
+TEXTS = CLEAN | {20: None, 21: "", 22: "1 + 1", 30: FOOTER, 31: f"{FOOTER}\n{TAIL}"}
+TEXTS |= {40: f"{ORIGINAL} too", 50: ITEM[:150]}
 
 
 @pytest.fixture

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ def assert_words_removed(result, texts, width):
     sequences = [(text or "").encode().split() for text in texts]
     rows = result.orderBy("doc_id").collect()
     for row, text, words, gone in zip(rows, texts, sequences, repeated_positions(sequences, width), strict=True):
-        assert (row.n_words, row.n_removed, list(map(tuple, row.removed_spans))) == (len(words), len(gone), runs_of(gone))
+        assert (row.n_words, row.n_removed, row.removed_spans) == (len(words), len(gone), runs_of(gone))
         assert (row.text.encode().split() == without(words, gone)) if gone else (row.text == text)
         assert (row["_key"], row["a.b"]) == ("_key", "a.b")
 
@@ -48,7 +49,7 @@ def assert_bytes_removed(result, texts, width):
     sequences = [(text or "").encode() for text in texts]
     rows = result.orderBy("doc_id").collect()
     for row, text, data, gone in zip(rows, texts, sequences, repeated_positions(sequences, width), strict=True):
-        assert (row.n_bytes, row.n_removed, list(map(tuple, row.removed_spans))) == (len(data), len(gone), runs_of(gone))
+        assert (row.n_bytes, row.n_removed, row.removed_spans) == (len(data), len(gone), runs_of(gone))
         assert row.kept_bytes == bytes(without(data, gone)) and row["a.b"] == "a.b"
         assert row.text == (None if text is None else row.kept_bytes.decode(errors="replace"))
 
@@ -60,7 +61,7 @@ def test_every_window_lies_in_one_stretch_and_equal_windows_have_one_anchor(sequ
     anchoring = Anchoring.for_window(width)
     found = anchoring.shared_stretches(units, anchoring.stretches(units).anchors)
     anchored = [(start, anchor) for _, *reach, anchor in zip(*found) for start in range(*reach)]
-    every_window = [start for first, stop in zip(units.bounds, units.bounds[1:]) for start in range(first, stop - width + 1)]
+    every_window = [start for first, stop in pairwise(units.bounds) for start in range(first, stop - width + 1)]
     assert [start for start, _ in anchored] == every_window
     spelled = {(units.values[start : start + width].tobytes(), anchor) for start, anchor in anchored}
     assert len(spelled) == len(dict(spelled))
@@ -116,14 +117,16 @@ def test_merging_gives_the_order_and_common_prefixes_of_sorting_all_suffixes(sha
 @pytest.mark.parametrize("width, sharding", [(1, Sharding()), (16, Sharding(2000, 3)), (16, Sharding(2000, 2, 60))])
 def test_repeated_bytes_agree_with_a_plain_search_however_they_are_sharded(documents_of, as_if_large, width, sharding):
     texts = patchwork(width, [*WORDS, "è", "😀", "😁"], [" ", " ", " ", ""])
-    assert_bytes_removed(remove_repeated_bytes(documents_of(texts), window_bytes=width, sharding=sharding), texts, width)
+    result = remove_repeated_bytes(documents_of(texts), window_bytes=width, sharding=sharding)
+    assert_bytes_removed(result, texts, width)
 
 
 def test_repeated_bytes_in_very_long_texts_and_just_at_the_length_of_a_window(documents_of):
     chance = random.Random(0)
     enough, too_few, twice = prose(chance, 99)[:200], prose(chance, 99)[:199], prose(chance, 2000)
     long = "|".join([prose(chance, 12_000), twice, twice, too_few, enough])
-    texts = [long, f"<{enough}>", too_few, too_few, "x" * 201, "y" * 200, "ab" * 4000, f"é{too_few[::-1]}é", f"{too_few[::-1]}è"]
+    texts = [long, f"<{enough}>", too_few, too_few, "x" * 201, "y" * 200, "ab" * 4000]
+    texts += [f"é{too_few[::-1]}é", f"{too_few[::-1]}è"]
     assert_bytes_removed(remove_repeated_bytes(documents_of(texts)), texts, 200)
 
 
@@ -147,7 +150,7 @@ def test_repeated_lines_agree_with_a_plain_search(documents_of, as_if_large, wid
     result = remove_repeated_lines(documents_of(texts), run_lines=width)
     for row, text, gone in zip(result.orderBy("doc_id").collect(), texts, later_lines(texts, width), strict=True):
         lines = text.split("\n") if text else []
-        assert (row.n_lines, row.n_removed, list(map(tuple, row.removed_spans))) == (len(lines), len(gone), runs_of(gone))
+        assert (row.n_lines, row.n_removed, row.removed_spans) == (len(lines), len(gone), runs_of(gone))
         assert row.text == ("\n".join(without(lines, gone)) if gone else text) and row["a.b"] == "a.b"
     assert "Python" not in plan_of(result)
 
