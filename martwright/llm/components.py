@@ -17,7 +17,8 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges = scratch.store("component edges", edges.select("node", "root").distinct())
     while not _only_stars(edges):
-        edges = scratch.store("component edges", _large_star(edges))
+        lowest = scratch.store("lowest neighbours", _lowest(edges))
+        edges = scratch.store("component edges", _large_star(edges, lowest))
         edges = scratch.store("component edges", _small_star(edges))
     return edges
 
@@ -26,9 +27,9 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours on to its smallest one."""
-    handed = lookup_join(edges, _lowest(edges).withColumnRenamed("node", "root"), "root")
+    handed = lookup_join(edges, lowest.withColumnRenamed("node", "root"), "root")
     return handed.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 

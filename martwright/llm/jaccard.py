@@ -5,6 +5,9 @@ hashes, and each bucket is handed to its smallest member. All buckets of one suc
 together, so a text travels once or twice rather than once for each band. A large gathering is cut into
 blocks, and every two blocks form a tile of bounded size. A tile returns link counts and a spanning
 forest, never its pairs.
+
+A mass of near copies needs no tiles among itself. Jaccard distance is a metric, so all texts within
+half the allowed distance of one n-gram set are linked to each other. Such a core is found in linear time.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from martwright.functions.arguments import named
 from martwright.llm.components import component_roots
 from martwright.llm.frames import Scratch, digest, lasting, spread, with_lookup
-from martwright.llm.minhash import Banding, similarities, word_ngrams
+from martwright.llm.minhash import Banding, majority_ngrams, similarities, similarity_to, word_ngrams
 from martwright.llm.texts import Ragged
 from martwright.operators.joins import key_join, lookup_join
 
@@ -32,7 +35,7 @@ class Similarity:
 
     Words are separated by ASCII white space, and the case of A to Z is ignored. Bands and rows are chosen,
     within `max_hashes`, so that a pair exactly at the threshold is found with probability `recall`; closer
-    pairs are found more surely still. `block_texts` sizes the tasks and does not affect the result.
+    pairs are found more surely still. `block_texts` sizes the tasks.
     """
 
     ngram_words: int = 5
@@ -85,15 +88,20 @@ def _linked_texts(documents: DataFrame, doc_id: Column, text: Column, similarity
     rows = documents.where(_has_words(text)).select(doc_id.alias("id"), text.alias("text"))
     with Scratch() as scratch:
         texts = scratch.store("texts", _distinct_texts(spread(rows), similarity))
-        members = scratch.store("members", _gatherings(texts))
-        verified = scratch.store("verified", _verified(_tiles(members, texts, rows, similarity), similarity))
+        members = scratch.store("members", _gatherings(texts, similarity))
+        contents = rows.select(digest(F.col("text")).alias("digest"), "text").dropDuplicates(["digest"])
+        candidates = key_join(contents, key_join(texts, members, "node", "semi"), "digest", "inner")
+        candidates = scratch.store("candidates", candidates.select("node", "digest", "copies", "bands", "text"))
+        cores = scratch.store("cores", _cores(members, candidates, similarity, scratch))
+        verified = _verified(_tiles(members, candidates, cores, scratch), similarity)
+        verified = scratch.store("candidates", verified.union(_links_within(cores, scratch)))
         links = verified.groupBy("node").agg(F.sum("links").alias("links"))
         roots = component_roots(verified.where("root < node"), scratch)
 
         linked = key_join(key_join(texts.drop("bands"), links, "node"), roots, "node").where("links > 0 OR copies > 1")
         linked = scratch.store("linked", linked.withColumn("root", F.coalesce("root", "node")))
         seniority = F.struct(F.col("first_id").isNull(), "first_id", "digest")
-        classes = linked.groupBy("root").agg(F.min(seniority).alias("senior"))
+        classes = scratch.store("classes", linked.groupBy("root").agg(F.min(seniority).alias("senior")))
         return lasting(
             lookup_join(linked, classes, "root", "inner").select(
                 "digest",
@@ -119,24 +127,81 @@ def _distinct_texts(rows: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.withColumn("node", F.monotonically_increasing_id())
 
 
-def _gatherings(texts: DataFrame) -> DataFrame:
-    """Each text with each leader of a bucket that it shares, and the bands in which that one leads it."""
-    entries = texts.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
+def _gatherings(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text with each leader of a bucket that it shares, the bands in which that one leads it, and its `load`."""
+    load = F.greatest("size", F.lit(BLOCK_BYTES // similarity.block_texts)).alias("load")
+    entries = texts.select("node", load, F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("texts"))
     led = lookup_join(entries, buckets.where("texts > 1"), "bucket", "inner")
-    return led.groupBy("leader", "node", "size").agg(F.collect_list("band").alias("led_bands"))
+    return led.groupBy("leader", "node", "load").agg(F.collect_list("band").alias("led_bands"))
+
+
+def _cores(members: DataFrame, candidates: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The `node`, `copies` and `core` of the texts that lie close to the centre of their largest gathering.
+
+    A centre is the n-grams that most texts of one block have. A poor centre costs time, but no link.
+    """
+    ngram_words, closeness = similarity.ngram_words, (1 + similarity.threshold) / 2 + 1e-12
+
+    def centre_of(block: pa.Table) -> pa.Table:
+        centre = majority_ngrams(word_ngrams(Ragged.of_texts(block["text"]), ngram_words))
+        return pa.table({"core": block["core"][:1], "centre": [centre.view(np.int64)]})
+
+    @F.arrow_udf("boolean")
+    def is_close(column: pa.Array, centres: pa.Array) -> pa.Array:
+        found = []
+        for rows, texts in Ragged.of_texts(column).slices():
+            ngrams, targets = word_ngrams(texts, ngram_words), Ragged.of_lists(centres[rows])
+            found += [similarity_to(ngrams[row], targets[row].view(np.uint64)) for row in range(len(texts))]
+        return pa.array(np.greater_equal(found, closeness))
+
+    crowds = members.groupBy("leader").agg(_blocks_for(F.sum("load")).alias("blocks")).where("blocks > 1")
+    crowded = lookup_join(members, scratch.store("crowds", crowds), "leader", "inner")
+    homes = crowded.groupBy("node").agg(F.max(F.struct("blocks", F.col("leader").alias("core"))).alias("home"))
+    homed = scratch.store("crowds", key_join(candidates, homes.select("node", "home.*"), "node", "inner"))
+    centres = homed.where(_block_among(F.col("blocks")) == 0).groupBy("core")
+    centres = scratch.store("centres", centres.applyInArrow(centre_of, "core long, centre array<long>"))
+    return lookup_join(homed, centres, "core", "inner").where(is_close("text", "centre"))["node", "copies", "core"]
 
 
-def _tiles(members: DataFrame, texts: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members with their texts, repeated for each tile (`leader`, `low`, `high`) that their block is a side of."""
-    needed = F.ceil(F.greatest(F.count("*") / similarity.block_texts, F.sum("size") / BLOCK_BYTES))
-    members = lookup_join(members, members.groupBy("leader").agg(needed.alias("blocks")), "leader", "inner")
-    members = key_join(members, texts.select("node", "digest", "bands", "copies"), "node", "inner")
-    contents = rows.select(digest(F.col("text")).alias("digest"), "text").dropDuplicates(["digest"])
-    sides = key_join(contents, members, "digest", "inner").withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-    sides = sides.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+def _links_within(cores: DataFrame, scratch: Scratch) -> DataFrame:
+    """What `_verified` would give for the pairs inside each core."""
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("node").alias("root"))
+    joined = lookup_join(cores, scratch.store("core totals", totals), "core", "inner")
+    return joined.select("node", F.col("rows") - F.col("copies"), "root")
+
+
+def _tiles(members: DataFrame, candidates: DataFrame, cores: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members with their texts, repeated for each tile (`leader`, `low`, `high`) that their block is a side of.
+
+    A gathering's largest core fills its `inner` blocks, which come after the `outer` ones and meet only those.
+    """
+    placed = key_join(members, cores.select("node", "core"), "node")
+    loads = placed.groupBy("leader", "core").agg(F.sum("load").alias("load"))
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("load", "core")))
+    inner_load = F.coalesce(largest["load"], F.lit(0))
+    layouts = loads.groupBy("leader").agg(
+        largest["core"].alias("inner_core"),
+        _blocks_for(inner_load).alias("inner"),
+        _blocks_for(F.sum("load") - inner_load).alias("outer"),
+    )
+    layouts = scratch.store("layouts", layouts.where("outer > 0"))
+    sides = key_join(lookup_join(placed, layouts, "leader", "inner", sample_from=members), candidates, "node", "inner")
+
+    inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("core") == F.col("inner_core")
+    sides = sides.withColumn("block", F.when(is_inner, outer + _block_among(inner)).otherwise(_block_among(outer)))
+    met = F.when(is_inner, outer).otherwise(outer + inner)
+    sides = sides.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
     tile = ["leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    return sides.select(*tile, "block", "node", "copies", "bands", "led_bands", "text")
+    return sides.select(*tile, "block", "node", "core", "copies", "bands", "led_bands", "text")
+
+
+def _blocks_for(load: Column) -> Column:
+    return F.ceil(load / BLOCK_BYTES)
+
+
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("digest"), blocks)
 
 
 def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -160,13 +225,15 @@ def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _candidates(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The pairs whose first common bucket has this tile's leader. So every candidate is verified exactly once."""
+    """The pairs, other than those of one core, whose first common bucket has this tile's leader. None comes twice."""
+    cores = tile["core"].fill_null(-1).to_numpy()
+    cores = np.where(cores < 0, ~np.arange(len(tile)), cores)
     bands = Ragged.of_lists(tile["bands"]).values.reshape(len(tile), -1)
     led_bands = Ragged.of_lists(tile["led_bands"])
     led = np.zeros(bands.shape, bool)
     led[led_bands.owners, led_bands.values] = True
     agree = bands[left, None] == bands[right]
-    return agree.any(axis=2) & led[left[:, None], agree.argmax(axis=2)] & (left[:, None] != right)
+    return agree.any(axis=2) & led[left[:, None], agree.argmax(axis=2)] & (cores[left, None] != cores[right])
 
 
 def _smallest_connected(labels: np.ndarray, linked: np.ndarray) -> np.ndarray:

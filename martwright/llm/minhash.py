@@ -57,10 +57,7 @@ def word_ngrams(texts: Ragged, size: int) -> Ragged:
 
 def similarities(ngrams: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The Jaccard similarity of the full n-gram set of each text in `left` to that of each text in `right`."""
-    order = np.argsort(ngrams.values, kind="stable")
-    values, texts = ngrams.values[order], ngrams.owners[order]
-    distinct = run_starts(values, texts)
-    values, texts = values[distinct], texts[distinct]
+    values, texts = _holders(ngrams)
     sizes = np.bincount(texts, minlength=len(ngrams))
 
     first = run_starts(values)
@@ -73,3 +70,22 @@ def similarities(ngrams: Ragged, left: np.ndarray, right: np.ndarray) -> np.ndar
         holds[texts[part], columns[part] - start] = 1
         common += holds[left] @ holds[right].T
     return np.where(left[:, None] == right, 1, common / (sizes[left, None] + sizes[right] - common))
+
+
+def similarity_to(ngrams: np.ndarray, others: np.ndarray) -> float:
+    """The Jaccard similarity of two sets, at least one of which is not empty."""
+    return len(np.intersect1d(ngrams, others)) / len(np.union1d(ngrams, others))
+
+
+def majority_ngrams(ngrams: Ragged) -> np.ndarray:
+    """The n-grams that more than half of the texts have."""
+    values, holders = np.unique(_holders(ngrams)[0], return_counts=True)
+    return values[2 * holders > len(ngrams)]
+
+
+def _holders(ngrams: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Each n-gram, in order, with each text that has it."""
+    order = np.argsort(ngrams.values, kind="stable")
+    values, texts = ngrams.values[order], ngrams.owners[order]
+    distinct = run_starts(values, texts)
+    return values[distinct], texts[distinct]

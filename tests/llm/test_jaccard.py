@@ -1,10 +1,12 @@
 """The Jaccard join, against a comparison of all pairs."""
 
 import random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
+from martwright.llm import jaccard
 from martwright.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from martwright.llm.minhash import Banding, word_ngrams
 from martwright.llm.texts import Ragged
@@ -49,6 +51,19 @@ def test_classes_and_link_counts_agree_with_all_pairs(documents_of, as_if_large,
     assert rows_of(joined.where("`a.b` = 'a.b'").select("doc_id", "class_id", "n_links")) == classes_and_links(texts)
 
 
+def test_a_mass_of_near_copies_is_linked_without_any_tile(documents_of):
+    original, tiled = prose(random.Random(0), 150).split(), []
+    texts = [" ".join([*original[: n % 150], f"edit{n}", *original[n % 150 + 1 :]]) for n in range(3000)]
+
+    def counting(tiles, similarity, verified=jaccard._verified):
+        tiled.append(tiles.count())
+        return verified(tiles, similarity)
+
+    with patch.object(jaccard, "_verified", counting):
+        joined = jaccard_join(documents_of(texts))
+    assert rows_of(joined.groupBy("class_id", "n_links").count()) == [(0, 2999, 3000)] and tiled == [0]
+
+
 def test_one_row_of_each_class_stays_with_its_columns(documents_of):
     documents = documents_of(texts := families(seed=1))
     kept = drop_near_duplicates(documents)
