@@ -53,7 +53,7 @@ def test_failures_set_the_exit_status_and_warnings_do_not(places, tmp_path):
     declared.write_text('[[check]]\ntable = "raw_orders"\nrule = "unique"\ncolumn = "id"\nseverity = "warn"')
     assert main(["check", *places, "--declared", str(declared)]) == 0
     assert main(["check", *places]) == 1
-    assert main(["build", *places]) == 1
+    assert main(["build", *places, "--strict"]) == 1
 
 
 def test_a_streamed_table_can_be_compacted_and_queried(spark, places, kept_in, tmp_path):
