@@ -57,7 +57,7 @@ def learn_content_weights(
     """Count words and tags inside and outside the content on about `sample_pages` pages, chosen by hash.
 
     `label_column` holds the content's `start` and `stop` in the page, in code points. Without it, pages
-    label themselves by marking their article or main element. Pages without a label teach nothing. The
+    label themselves by their article, main or headline element. Pages without a label teach nothing. The
     `max_features` most frequent features get a weight; the others fall back on more general ones.
     """
 

@@ -51,6 +51,7 @@ class Element:
     is_article: bool = False
     has_headline: bool = False
     words: int = 0
+    link_words: int = 0
     start: int = 0
     stop: int = 0
 
@@ -67,6 +68,8 @@ class Token(NamedTuple):
 
 @dataclass
 class Page:
+    """`article` is the element that holds the content by the page's own markup, if that says anything."""
+
     tokens: list[Token] = field(default_factory=list)
     article: Element | None = None
 
@@ -99,12 +102,14 @@ class PageReader:
         page.tokens.append(self._run(html[position:], position))
         while self._current is not root:
             self._close(self._current.tag, len(html))
-        page.article = _settled(elements, page.tokens, root.words)
+        _settle_furniture(elements, root)
+        page.article = _article([each for each in elements if each.words and not each.in_furniture], page.tokens, root)
         return page
 
     def _run(self, raw: str, offset: int) -> Token:
         text = unescape(raw)
         self._current.words += (words := len(text.split()))
+        self._current.link_words += words * self._current.in_link
         return Token(offset, self._current, None, text, words)
 
     def _enter(self, tag: str, attributes: str, start: int) -> Element:
@@ -122,6 +127,7 @@ class PageReader:
             closed, self._current = self._current, self._current.parent
             closed.stop = stop
             self._current.words += closed.words
+            self._current.link_words += closed.link_words
             self._current.has_headline |= closed.has_headline
             self._open[closed.tag] -= 1
             if closed.tag == tag:
@@ -141,16 +147,25 @@ def _traits(tag: str, attributes: str, in_article: bool) -> tuple[str, bool, boo
     return name, is_article, bool(signs or hidden) and tag not in ("body", "html")
 
 
-def _settled(elements: list[Element], tokens: list[Token], words: int) -> Element | None:
-    """Pass on what is furniture from parents to children, and return the element that marks the article, if any.
-
-    What holds the headline and most words is a frame around the page, whatever it is called.
-    """
+def _settle_furniture(elements: list[Element], root: Element) -> None:
+    """Children inherit it. What holds the headline and most words is a frame around the page, whatever it is called."""
     for element in elements:
-        is_frame = element.has_headline and 2 * element.words > words and element.tag != "header"
+        is_frame = element.has_headline and 2 * element.words > root.words and element.tag != "header"
         element.in_furniture = element.parent.in_furniture or (element.in_furniture and not is_frame)
-    prose = sum(token.words for token in tokens if not token.parent.in_furniture)
-    marked = [each for each in elements if each.is_article and not each.in_furniture and each.words]
-    credible = [each for each in marked if each.has_headline or 2 * each.words > prose]
-    most = max((each.words for each in credible), default=0)
-    return next((each for each in reversed(credible) if 2 * each.words > most), None)
+
+
+def _article(elements: list[Element], tokens: list[Token], root: Element) -> Element | None:
+    """An article with a headline; else the innermost marked element with most prose; else the headline's container."""
+    prose = sum(token.words for token in tokens if not (token.parent.in_furniture or token.parent.in_link))
+    marked = [each for each in elements if each.is_article]
+    if headlined := [each for each in marked if each.has_headline and each.tag == "article"]:
+        return max(headlined, key=lambda each: each.words)
+    containers = [
+        each
+        for each in elements
+        if each.has_headline
+        and each.tag in ("div", "main", "section", "td")
+        and 3 * (each.words - each.link_words) > prose
+        and 2 * each.link_words < root.link_words
+    ]
+    return next(reversed([each for each in marked if 2 * each.words > prose] or containers), None)

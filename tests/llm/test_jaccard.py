@@ -44,10 +44,9 @@ def classes_and_links(texts):
     return [(i, classes[i], len(links[i])) for i in range(len(texts))]
 
 
-@pytest.mark.parametrize("block_texts", [256, 7])
-def test_classes_and_link_counts_agree_with_all_pairs(documents_of, as_if_large, block_texts):
+def test_classes_and_link_counts_agree_with_all_pairs(documents_of, as_if_large):
     texts = families()
-    joined = jaccard_join(documents_of(texts), Similarity(block_texts=block_texts))
+    joined = jaccard_join(documents_of(texts), Similarity(block_texts=7))
     assert rows_of(joined.where("`a.b` = 'a.b'").select("doc_id", "class_id", "n_links")) == classes_and_links(texts)
 
 

@@ -25,6 +25,7 @@ BARE = (
     '<div class="k1"><ul>{menu}</ul></div><div class="t"><p>{other}</p></div>'
     '<div class="m7">{article}</div><div>{other}</div>'
 )
+UNTITLED = f"<!-- without a main headline -->{BARE}"
 ARTICLE = '<h1>{}</h1><div class="ad"><a href="/buy">buy now</a></div><p><b>{}<p>{}</p><ul><li>{}<li>{}</ul>'
 
 
@@ -32,7 +33,7 @@ def page(layout, seed):
     """The page, where its content lies, and its main text."""
     chance = random.Random(seed)
     blocks = [prose(chance, words) for words in (4, chance.randint(80, 200), 1, chance.randint(1, 60), 1)]
-    article = ARTICLE.format(*blocks)
+    article = ARTICLE.format(*blocks).replace("h1", "h2" if layout is UNTITLED else "h1")
     menu = "".join(f'<li><a href="/{n}">{prose(chance, 2)}</a></li>' for n in range(8))
     html = layout.format(article=article, menu=menu, other=prose(chance, chance.randint(5, 20)))
     return html, {"start": html.index(article), "stop": html.index(article) + len(article)}, "\n\n".join(blocks)
@@ -60,15 +61,15 @@ def test_of_regions_that_tie_the_first_is_taken():
 
 
 def test_pages_that_mark_their_article_teach_weights_that_serve_unseen_pages(pages_of):
-    weights = learn_content_weights(pages_of([SEMANTIC, NAMED], range(30)))
+    weights = learn_content_weights(pages_of([SEMANTIC, NAMED, BARE], range(30)))
     assert all((weight < 0) == kind.endswith("tag") for (kind, _), weight in weights.learned.items())
-    unseen = pages_of([SEMANTIC, NAMED], range(30, 60))
+    unseen = pages_of([SEMANTIC, NAMED, BARE], range(30, 60))
     assert extract_main_text(unseen, weights).where("text != expected").collect() == []
 
 
 def test_labels_teach_a_layout_that_nothing_in_the_markup_gives_away(pages_of):
-    weights = learn_content_weights(pages_of([BARE], range(30)), label_column="label")
-    unseen = pages_of([BARE], range(30, 60))
+    weights = learn_content_weights(pages_of([UNTITLED], range(30)), label_column="label")
+    unseen = pages_of([UNTITLED], range(30, 60))
     assert extract_main_text(unseen, ContentWeights()).where("text = expected").count() == 0
     assert extract_main_text(unseen, weights).where("text != expected").collect() == []
 
