@@ -24,7 +24,7 @@ from martwright.llm.frames import lasting, spread
 from martwright.llm.tokens import TOKEN, Encoder
 
 # The windows that this many partitions leave open are merged in one task.
-PARTITIONS_PER_MERGE = 64
+PARTITIONS_PER_MERGE = 8
 # A sequence id is made of the number of the partition or merge, a flag for a merge, and a serial number.
 _SERIAL_BITS = 32
 _PIECES_PER_BATCH = 2048

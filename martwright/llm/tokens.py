@@ -1,23 +1,22 @@
-"""Token ids of many texts, tokenizing each distinct word once."""
+"""Token ids of many texts, tokenizing each distinct word of a batch once."""
 
 from __future__ import annotations
 
 import json
 import sys
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from martwright.llm.texts import Ragged, binary_column
 
 TOKEN = np.dtype("<u4")
-# The memory of known words is emptied when it has grown to this many.
-REMEMBERED_WORDS = 500_000
-LONGEST_REMEMBERED_WORD = 48
-_SLICE_BYTES = 2 * 1024 * 1024
+# Words are shared among this much text. The more, the fewer are new, and the more memory a task takes.
+BATCH_BYTES = 48 * 1024 * 1024
+_WORDS_PER_CALL = 256
 
 
 class Encoder:
@@ -27,52 +26,65 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _words_are_independent(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._token_bytes = _token_bytes(json.loads(definition))
         white_space = filter(str.isspace, map(chr, range(sys.maxunicode + 1)))
         self._ends_a_word = ~np.isin(np.arange(256), [character.encode()[-1] for character in white_space])
 
     def encode(self, column: pa.Array) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers. Null is the empty text."""
-        for _, texts in Ragged.of_texts(column).slices(_SLICE_BYTES):
-            cuts = np.zeros(len(texts.values) + 1, bool)
-            if self._by_word:
-                following = texts.values[1:]
-                cuts[1:-1] = ((following == ord(" ")) | (following == ord("\n"))) & self._ends_a_word[texts.values[:-1]]
-            cuts[texts.bounds] = True
-            words = Ragged(texts.values, np.flatnonzero(cuts))
-            coded = binary_column(words).dictionary_encode()
-            ids = self._ids_of(coded.dictionary.cast(pa.string())).take(coded.indices.to_numpy())
-            by_text = Ragged(ids.values, ids.bounds[words.bounds.searchsorted(texts.bounds)])
-            yield from (by_text[row].tobytes() for row in range(len(by_text)))
+        for _, texts in Ragged.of_texts(column).slices(BATCH_BYTES):
+            by_word = self._token_bytes is not None and len(texts.values)
+            yield from (ids.tobytes() for ids in (self._by_word if by_word else self._directly)(texts))
 
-    def _ids_of(self, distinct: pa.Array) -> Ragged:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False)
-        ids = list(map(self._known.get, words))
-        unknown = [position for position, known in enumerate(ids) if known is None]
-        batches = (words[unknown[first : first + 1024]].tolist() for first in range(0, len(unknown), 1024))
-        encodings = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-        for position, encoding in zip(unknown, chain.from_iterable(encodings)):
-            ids[position] = np.array(encoding.ids, TOKEN).tobytes()
-            if len(words[position]) <= LONGEST_REMEMBERED_WORD:
-                self._known[words[position]] = ids[position]
-        packed = Ragged.of_texts(pa.array(ids, pa.binary()))
-        return Ragged(packed.values.view(TOKEN), packed.bounds // TOKEN.itemsize)
+    def _directly(self, texts: Ragged) -> Iterator[np.ndarray]:
+        for row in range(len(texts)):
+            (encoding,) = self._tokenizer.encode_batch_fast([texts[row].tobytes().decode()], add_special_tokens=False)
+            yield np.array(encoding.ids, TOKEN)
 
+    def _by_word(self, texts: Ragged) -> Iterator[np.ndarray]:
+        words, first_words = [], []
+        for _, some in texts.slices():
+            cuts = self._borders(some.values)
+            cuts[some.bounds] = True
+            bounds = np.flatnonzero(cuts)
+            words.append(binary_column(Ragged(some.values, bounds)))
+            first_words.append(bounds.searchsorted(some.bounds))
+        coded = pa.chunked_array(words).dictionary_encode()
+        ids_of_word = self._ids_of(Ragged.of_texts(coded.chunks[-1].dictionary))
+        codes = np.concatenate([chunk.indices for chunk in coded.chunks])
+        for firsts in first_words:
+            ids, codes = ids_of_word.take(codes[: firsts[-1]]), codes[firsts[-1] :]
+            yield from np.split(ids.values, ids.bounds[firsts[1:-1]])
 
-def _words_are_independent(definition: dict) -> bool:
-    """Whether a text may be cut wherever white space follows something else, as plain byte-level splitting allows."""
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
+    def _ids_of(self, words: Ragged) -> Ragged:
+        """Words that stay apart when written in a row share a call. The lengths of the tokens divide them again."""
+        separate = ~self._borders(words.values)[words.bounds]
+        separate[::_WORDS_PER_CALL] = True
+        ids = np.concatenate(list(self._directly(Ragged(words.values, words.bounds[separate]))))
+        return Ragged(ids, np.cumsum(self._token_bytes[ids]).searchsorted(words.bounds, side="right"))
+
+    def _borders(self, data: np.ndarray) -> np.ndarray:
+        """The places between bytes that no token spans: where a space or line feed follows anything but white space."""
+        borders = np.zeros(len(data) + 1, bool)
+        borders[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & self._ends_a_word.take(data[:-1])
+        return borders
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes each id stands for, or None unless this is plain byte-level BPE, whose words are independent."""
+    splitter, model, added = definition.get("pre_tokenizer") or {}, definition["model"], definition["added_tokens"]
+    is_plain = (
         definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition["model"].get("dropout")
-        and not any(
-            token["rstrip"] or token["single_word"] or token["content"].split() != [token["content"]]
-            for token in definition.get("added_tokens", [])
-        )
+        and model.get("type") == "BPE"
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+        and all(token["content"].split() == [token["content"]] for token in added)
     )
+    if not is_plain:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
