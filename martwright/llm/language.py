@@ -103,10 +103,10 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
         names = pa.array([*model.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pooled.max(axis=1)], ["lang_pred", "score"])
 
-    return predict(F.when(_has_letter(text), text))
+    return predict(F.when(has_letter(text), text))
 
 
-def _has_letter(text: Column) -> Column:
+def has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
@@ -114,7 +114,7 @@ def _excerpts(rows: DataFrame, sizes: dict[str, int], quota: int) -> pa.Table:
     """Up to `quota` texts of each language, chosen by hash. A threshold thins them out before they are ranked."""
     text, draw = F.col("text"), F.xxhash64("text")
     shares = F.map_from_arrays(F.lit(list(sizes)), F.lit([2 * quota / size for size in sizes.values()]))
-    drawn = rows.where(_has_letter(text) & (draw / 2.0**64 + 0.5 <= shares[F.col("language")]))
+    drawn = rows.where(has_letter(text) & (draw / 2.0**64 + 0.5 <= shares[F.col("language")]))
     start = F.pmod(draw, F.greatest(F.length(text) - EXCERPT_CHARACTERS + 1, F.lit(1))).cast("int") + 1
     excerpts = drawn.withColumns({"draw": draw, "excerpt": F.substring(text, start, EXCERPT_CHARACTERS)}).drop("text")
     rank = F.row_number().over(Window.partitionBy("language").orderBy("draw", "excerpt"))

@@ -8,7 +8,6 @@ import pytest
 from martwright.llm.language import identify_language, train_language_model
 from martwright.llm.recurrent import PADDING, Network
 from martwright.session import small_table
-from tests.comparing import rows_of
 
 # The same letters in another order, so that counting bytes cannot tell the languages apart.
 SYLLABLES = {"up": ["abc", "bcd", "cda", "dab"], "down": ["cba", "dcb", "adc", "bad"]}

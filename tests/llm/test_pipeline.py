@@ -57,3 +57,8 @@ def test_the_packed_pieces_spell_the_clean_documents(spark, corpus):
 
 def test_an_empty_corpus_gives_no_pieces(spark, corpus):
     assert corpus_pipeline.run(spark, corpus({})).collect() == []
+
+
+def test_a_corpus_without_language_labels_loses_only_texts_without_a_letter(spark, frame):
+    docs = frame(DOCUMENTS, (0, "some words", None, None, None), (1, "123", None, None, None))
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, "unused")) == rows_of(docs)[:1]
