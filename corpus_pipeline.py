@@ -13,7 +13,7 @@ from martwright.llm.decontamination import find_contamination
 from martwright.llm.frames import Scratch
 from martwright.llm.jaccard import drop_near_duplicates
 from martwright.llm.jobs import default_tokenizer, held_out, piece_checksums
-from martwright.llm.language import identify_language, train_language_model
+from martwright.llm.language import has_letter, identify_language, train_language_model
 from martwright.llm.line_runs import remove_repeated_lines
 from martwright.llm.packing import pack_documents
 from martwright.sources import read_as_delivered
@@ -25,10 +25,12 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or are not clearly in any language that `lang` teaches.
 
-    A document's own `lang` may be null. If no document teaches a language, none is kept.
+    A document's own `lang` may be null. If no document teaches a language, all that have a letter are kept.
     """
-    identified = identify_language(_wrapped(docs), train_language_model(docs.where(~held_out())))
-    return identified.where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
+    model = train_language_model(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
+    return identify_language(_wrapped(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE).select("document.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
