@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 import sys
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -15,18 +18,25 @@ from martwright.llm.texts import Ragged, binary_column
 
 TOKEN = np.dtype("<u4")
 # Words are shared among this much text. The more, the fewer are new, and the more memory a task takes.
-BATCH_BYTES = 48 * 1024 * 1024
+BATCH_BYTES = 16 * 1024 * 1024
 _WORDS_PER_CALL = 256
 
+# How byte-level tokenizers split a text before merging.
+_SPLITTING = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Merging by rank is quadratic in the length of a word. And beyond the characters of one and two bytes,
+# two libraries may follow different versions of Unicode in what they take for a letter.
+_LONGEST_RANKED_CALL = 16 * 1024
+_FIRST_THREE_BYTE_LEAD = 0xE0
+
 
 class Encoder:
     """Gives the ids that the tokenizer with this JSON definition gives, without added special tokens."""
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = _token_bytes(json.loads(definition))
+        self._definition, parsed = definition, json.loads(definition)
+        self._added_tokens = [token["content"] for token in parsed["added_tokens"]]
+        self._token_bytes = _token_bytes(parsed)
+        self._ranked = None if self._token_bytes is None else _ranked(parsed["model"], Tokenizer.from_str(definition))
         white_space = filter(str.isspace, map(chr, range(sys.maxunicode + 1)))
         self._ends_a_word = ~np.isin(np.arange(256), [character.encode()[-1] for character in white_space])
 
@@ -35,11 +45,23 @@ class Encoder:
         for _, texts in Ragged.of_texts(column).slices(BATCH_BYTES):
             by_word = self._token_bytes is not None and len(texts.values)
             yield from (ids.tobytes() for ids in (self._by_word if by_word else self._directly)(texts))
+            pa.default_memory_pool().release_unused()
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def _directly(self, texts: Ragged) -> Iterator[np.ndarray]:
         for row in range(len(texts)):
-            (encoding,) = self._tokenizer.encode_batch_fast([texts[row].tobytes().decode()], add_special_tokens=False)
-            yield np.array(encoding.ids, TOKEN)
+            text = texts[row].tobytes().decode()
+            is_ordinary = len(text) <= _LONGEST_RANKED_CALL and texts[row].max(initial=0) < _FIRST_THREE_BYTE_LEAD
+            if self._ranked and is_ordinary and not any(token in text for token in self._added_tokens):
+                yield np.array(self._ranked.encode_ordinary(text), TOKEN)
+            else:
+                yield np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
 
     def _by_word(self, texts: Ragged) -> Iterator[np.ndarray]:
         words, first_words = [], []
@@ -88,3 +110,21 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
     sizes = {number: len(token) for token, number in model["vocab"].items()}
     sizes |= {token["id"]: len(token["content"].encode()) for token in added}
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def _ranked(model: dict, tokenizer: Tokenizer) -> Encoding | None:
+    """The vocabulary for merging by rank, which is several times faster than by a list of pairs.
+
+    Both make the same merges if the ids follow the list and every merged token encodes to itself. Otherwise None.
+    """
+    ids, merged = model["vocab"], ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    tokenize = tokenizer.model.tokenize
+    if model.get("ignore_merges") or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
+        return None
+    if any(len(tokenize(token)) > 1 for token in merged):
+        return None
+    # Printable bytes stand for themselves in the vocabulary, and the others, in order, for U+0100 and so on.
+    alphabet = ByteLevel.alphabet()
+    unprintable = dict(enumerate((byte for byte in range(256) if chr(byte) not in alphabet), start=256))
+    ranks = {token.translate(unprintable).encode("latin-1"): ids[token] for token in [*alphabet, *merged]}
+    return Encoding("ranked", pat_str=_SPLITTING, mergeable_ranks=ranks, special_tokens={})

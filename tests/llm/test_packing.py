@@ -35,6 +35,13 @@ def test_tokenizing_word_by_word_changes_no_id(encoder_and_tokenizer, texts):
     assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_every_character_of_up_to_two_bytes_is_split_off_alike(encoder_and_tokenizer):
+    encoder, tokenizer = encoder_and_tokenizer
+    texts = [f"a{c}b {c}'s 1{c}1 .{c}. {c}{c}  {c}\n{c} " for c in map(chr, range(0x800))]
+    found = [np.frombuffer(ids, TOKEN).tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def lengths_by_window(lengths, packing):
     pieces = (Piece(None, 0, length, length, bytes(4 * length)) for length in lengths)
     return [([piece.length for piece in window.pieces], window.is_open) for window in best_fit(pieces, packing)]
