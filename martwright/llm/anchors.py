@@ -89,7 +89,8 @@ def texts_with_shared_anchors(
 
     # Texts that collide in this short key only get some of each other's anchors as well, which is harmless.
     key = F.xxhash64("text").alias("key")
-    anchors = scratch.store("anchors", spread(texts).select(key, F.explode(anchors_of("text")).alias("anchor")))
+    anchors = spread(texts).select(key, anchors_of("text").alias("anchors"))
+    anchors = scratch.store("anchors", anchors.select("key", F.explode("anchors").alias("anchor")))
     shared = scratch.store("shared anchors", anchors.groupBy("anchor").count().where("count > 1").drop("count"))
     by_text = lookup_join(anchors, shared, "anchor", "semi").groupBy("key").agg(F.collect_set("anchor").alias("shared"))
     found = lookup_join(texts.select(key, "text"), scratch.store("anchors", by_text), "key", "inner")

@@ -40,15 +40,14 @@ class Merge:
             first += len(symbols)
         self.interleave, self.common = self._refined()
 
-    def repeated_spans(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def repeated_spans(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """String, start and stop of each run of windows of `depth` bytes that occur more than once.
 
-        A string counts as often as its weight says. The occurrences of a window form one interval of the order.
+        The occurrences of a window form one interval of the order, within which all common prefixes reach `depth`.
         """
         strings, lengths, sizes = self._coordinates()
-        strings, lengths = strings[self.interleave], lengths[self.interleave]
         continues = self.common == self.depth
-        repeated = continues | np.append(continues[1:], False) | ((weights > 1)[strings] & (lengths >= self.depth))
+        repeated = self.interleave[continues | np.append(continues[1:], False)]
 
         # One unmarked place after each string keeps the runs of different strings apart.
         marks = Ragged.of_lengths(np.zeros(len(strings), bool), sizes + 1)
@@ -64,35 +63,35 @@ class Merge:
         A block can only split if the block that it was dealt from split in the pass before, so only those
         are visited. The pass in which a boundary appears is the length of the common prefix there.
         """
-        counting = np.arange(len(self.symbols), dtype=np.int32)
+        counting, letters = np.arange(len(self.symbols)), self.symbols.astype(np.min_scalar_type(self.symbols.max()))
         dealt = np.argsort(self.symbols, kind="stable")
         rows, initials = self._longer[dealt], self.symbols[dealt]
         opens = run_starts(initials) | (initials == 0)
-        interleave, common = rows.copy(), np.where(opens, 0, np.int32(self.depth))
-        blocks = np.maximum.accumulate(counting * opens)
+        common = np.where(opens, 0, np.int32(self.depth))
+        # A block is known by its first place in the interleave, and holds its rows in ascending order.
+        blocks = np.maximum.accumulate(counting * opens, dtype=np.int32)
         block_of = np.empty_like(blocks)
         block_of[rows] = blocks
 
         for agreed in range(1, self.depth):
-            symbols = self.symbols.take(rows)
-            dealt = np.argsort(symbols, kind="stable")[len(rows) - np.count_nonzero(symbols) :]
-            rows = self._longer.take(rows).take(dealt)
+            # A whole string leads on to a terminator, which is alone in its block and so splits nothing.
+            dealt = np.argsort(letters.take(rows), kind="stable")
+            rows = self._longer.take(rows).take(dealt).astype(np.intp)
             before = block_of.take(rows)
-            first = run_starts(before)
-            splits = np.flatnonzero(run_starts(blocks.take(dealt)) & ~first)
+            first, opens = run_starts(before), run_starts(blocks.take(dealt))
+            splits = np.flatnonzero(opens > first)
             if not len(splits):
                 break
 
-            bounds = np.append(np.flatnonzero(first), len(rows))
-            divided = bounds.searchsorted(splits) - 1
-            common[before[splits] + splits - bounds[divided]] = agreed
-            divided = divided[run_starts(divided)]
-            starts, sizes = bounds[divided], bounds[divided + 1] - bounds[divided]
-            members, places = ranges(starts, sizes), ranges(before[starts], sizes)
-            first[splits] = True
-            rows, blocks = rows.take(members), np.maximum.accumulate(places * first.take(members))
-            interleave[places], block_of[rows] = rows, blocks
-        return interleave, common
+            leaders = np.maximum.accumulate(counting[: len(rows)] * first)
+            common[before[splits] + splits - leaders[splits]] = agreed
+            is_divided = np.zeros(len(rows), bool)
+            is_divided[leaders[splits]] = True
+            members = np.flatnonzero(is_divided.take(leaders))
+            places = before + (counting[: len(rows)] - leaders).astype(np.int32)
+            rows, blocks = rows.take(members), np.maximum.accumulate((places * (first | opens)).take(members))
+            block_of[rows] = blocks
+        return np.sort(block_of * np.int64(len(counting)) + counting) % len(counting), common
 
     def _coordinates(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The string and length of each row's suffix, and each string's size, by walking back from the terminators."""

@@ -65,17 +65,21 @@ def remove_repeated_bytes(
     text, anchoring = named(text_column), Anchoring.for_window(window_bytes)
     with Scratch() as scratch:
         sources = texts_with_shared_anchors(documents.select(text.alias("text")), _byte_hashes, anchoring, scratch)
-        places = scratch.store("places", _pieces(sources, anchoring).withColumn("key", digest(F.col("piece"))))
-        pieces = scratch.store("pieces", places.groupBy("anchor", "key", "piece").agg(F.sum("copies").alias("weight")))
-        sizes = pieces.groupBy("anchor").agg(F.sum(F.length("piece")).alias("size"))
-        sizes = scratch.store("sizes", sizes)
-        crowded = scratch.store("crowded", sizes.where(F.col("size") > sharding.crowded_bytes))
-        buckets = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // sharding.bucket_bytes
-
-        shards = _transformed(lookup_join(pieces, crowded, "anchor", "anti"), buckets, sharding.shards_per_bucket)
-        counted = _counted_windows(lookup_join(pieces, crowded, "anchor", "semi"), window_bytes, scratch)
-        repeats = _merged(shards, window_bytes).union(counted).groupBy("key")
-        repeats = repeats.agg(merged_spans(F.collect_list(span(F.col("start"), F.col("stop")))).alias("spans"))
+        identity = {"key": digest(F.col("piece")), "size": F.length("piece")}
+        places = scratch.store("places", _pieces(sources, anchoring).withColumns(identity))
+        pieces = scratch.store("pieces", places.groupBy("anchor", "key", "size").agg(F.sum("copies").alias("copies")))
+        # If all pieces of an anchor have copies, every window there repeats, and an index could add nothing.
+        sizes = pieces.groupBy("anchor").agg(F.sum("size").alias("size"), F.min("copies").alias("fewest"))
+        undecided = scratch.store("undecided", sizes.where("fewest = 1"))
+        is_crowded = F.col("size") > sharding.crowded_bytes
+        buckets = 1 + (undecided.agg(F.sum("size")).first()[0] or 0) // sharding.bucket_bytes
+
+        shards = _transformed(_pieces_of(undecided.where(~is_crowded), places), buckets, sharding.shards_per_bucket)
+        crowded = _pieces_of(scratch.store("crowded", undecided.where(is_crowded)), places)
+        copied = pieces.where("copies > 1").select("key", F.lit(0), "size")
+        repeats = _merged(shards, window_bytes).union(_counted_windows(crowded, window_bytes, scratch)).union(copied)
+        in_piece = span(F.col("start"), F.col("stop"))
+        repeats = repeats.groupBy("key").agg(merged_spans(F.collect_list(in_piece)).alias("spans"))
 
         placed = lookup_join(places.select("digest", "offset", "key"), scratch.store("pieces", repeats), "key", "inner")
         placed = placed.select("digest", "offset", F.inline("spans"))
@@ -111,8 +115,12 @@ def _pieces(sources: DataFrame, anchoring: Anchoring) -> DataFrame:
     return sources.mapInArrow(cut, "digest binary, copies long, offset long, anchor long, piece binary")
 
 
+def _pieces_of(anchors: DataFrame, places: DataFrame) -> DataFrame:
+    return lookup_join(places.select("anchor", "key", "piece"), anchors, "anchor", "semi").distinct()
+
+
 def _transformed(pieces: DataFrame, buckets: int, shards_per_bucket: int) -> DataFrame:
-    """One row for each shard: its transform, and the keys and weights of the pieces in it."""
+    """One row for each shard: its transform, and the keys of the pieces in it."""
 
     def build(shard: pa.Table) -> pa.Table:
         return pa.table(
@@ -120,12 +128,11 @@ def _transformed(pieces: DataFrame, buckets: int, shards_per_bucket: int) -> Dat
                 "bucket": shard["bucket"][:1],
                 "symbols": [transform(Ragged.of_texts(shard["piece"])).tobytes()],
                 "keys": [shard["key"].to_pylist()],
-                "weights": [shard["weight"].to_numpy()],
             }
         )
 
     dealt = pieces.withColumns({"bucket": F.pmod("anchor", buckets), "shard": F.pmod(F.hash("key"), shards_per_bucket)})
-    schema = "bucket long, symbols binary, keys array<binary>, weights array<long>"
+    schema = "bucket long, symbols binary, keys array<binary>"
     return dealt.groupBy("bucket", "shard").applyInArrow(build, schema)
 
 
@@ -134,7 +141,7 @@ def _merged(shards: DataFrame, window_bytes: int) -> DataFrame:
 
     def merge(bucket: pa.Table) -> pa.Table:
         merged = Merge([np.frombuffer(symbols, SYMBOL) for symbols in bucket["symbols"].to_pylist()], window_bytes)
-        pieces, starts, stops = merged.repeated_spans(Ragged.of_lists(bucket["weights"]).values)
+        pieces, starts, stops = merged.repeated_spans()
         return pa.table({"key": bucket["keys"].combine_chunks().flatten().take(pieces), "start": starts, "stop": stops})
 
     return shards.groupBy("bucket").applyInArrow(merge, "key binary, start long, stop long")
@@ -143,8 +150,8 @@ def _merged(shards: DataFrame, window_bytes: int) -> DataFrame:
 def _counted_windows(pieces: DataFrame, window_bytes: int, scratch: Scratch) -> DataFrame:
     start = F.explode(F.sequence(F.lit(0), F.length("piece") - window_bytes)).alias("start")
     window = digest(F.substring("piece", F.col("start") + 1, window_bytes)).alias("window")
-    windows = scratch.store("windows", pieces.select("*", start).select("key", "weight", "start", window))
-    repeated = windows.groupBy("window").agg(F.sum("weight").alias("weight")).where("weight > 1")
+    windows = scratch.store("windows", pieces.select("*", start).select("key", "start", window))
+    repeated = windows.groupBy("window").count().where("count > 1")
     return lookup_join(windows, repeated, "window", "semi").select("key", "start", F.col("start") + window_bytes)
 
 
