@@ -63,7 +63,7 @@ def search_graph(
             # The first hops still approach the query, so they follow few nodes; later ones sweep its surroundings.
             beams = beams.withColumn("chosen", F.when(_restless(neighbours), _best_fresh(explored)))
             wanted, explored = _linked_nodes(graph, beams), min(beam, 3 * explored)
-            beams = beams.withColumn("entries", F.transform("entries", _stale_if_chosen)).drop("chosen")
+            beams = beams.withColumn("entries", _explored(F.col("entries"), F.col("chosen"))).drop("chosen")
 
 
 def search_exactly(
@@ -125,8 +125,14 @@ def _best_fresh(count: int) -> Column:
     return F.slice(fresh_nodes(F.col("entries")), 1, count)
 
 
-def _stale_if_chosen(entry: Column) -> Column:
-    return entry.withField("fresh", entry["fresh"] & ~F.array_contains("chosen", entry["node"]).eqNullSafe(True))
+def _explored(entries: Column, chosen: Column) -> Column:
+    """The entries with the chosen ones stale. These are the first fresh ones, so the place of the last tells all."""
+
+    def stale_before(place: Column) -> Column:
+        return F.transform(entries, lambda entry, i: entry.withField("fresh", entry["fresh"] & (i >= place)))
+
+    last_chosen = F.try_element_at(chosen, F.lit(-1))
+    return let(F.coalesce(F.array_position(entries["node"], last_chosen), F.lit(0)), stale_before)
 
 
 def _linked_nodes(graph: NeighbourGraph, beams: DataFrame) -> DataFrame:
