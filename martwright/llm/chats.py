@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from martwright.llm.frames import Scratch, digest, lasting, span
 from martwright.operators.joins import key_join, lookup_join
 
-# No task gathers more turn numbers of one conversation than this.
+# A conversation with more turns than this is rendered in several parts.
 PART_TURNS = 1024
+# A range of turn numbers is divided further once it holds more than this many rows for each number.
+CROWDED_ROWS_PER_TURN = 16
 
 _PART = ["conv_id", "part"]
+_SECTION = ["conv_id", "section"]
 _TURN_ORDER = ["turn", "content"]
 _LANES = ["low", "high"]
 
@@ -40,32 +43,59 @@ def format_chats(
     Conversations are compared by the roles and texts of their turns in order, whatever the turn numbers
     are. Of equal ones the smallest id stays. Returns `conv_id`, `part`, `n_copies` (logged conversations
     equal to this one), `n_turns`, `text` and `trained_spans`, the code points of each trained turn's text
-    and closing. There is a row for every `part_turns` turn numbers, so usually just one for a conversation.
+    and closing. A conversation of up to `part_turns` turns is one row, however its turns are numbered. A
+    longer one may take several, whose texts follow each other in the order of `part`.
 
     Repeated rows count once. Different rows with one turn number all stay, in the order of their
-    digests, and null numbers come first in part 0. A null role is `unknown_role` and a null text is empty.
+    digests, and null numbers come first. A null role is `unknown_role` and a null text is empty.
     Rows without a conversation are left out, and so are all other columns.
     """
+    if part_turns < 1:
+        raise ValueError("a part needs at least one turn")
     role, text = F.coalesce("role", F.lit(template.unknown_role)), F.coalesce("text", F.lit(""))
     turns = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.coalesce(F.expr(f"turn div {int(part_turns)}"), F.lit(0)).alias("part"),
         "turn",
         digest(F.concat_ws(":", F.length(role), role, text)).alias("content"),
         role.alias("role"),
         text.alias("text"),
     )
+    turns = _in_sections(turns, int(part_turns))
     with Scratch() as scratch:
         prefixes = _prefix_hashes(turns.drop("role", "text"), scratch)
         maximal = scratch.store("maximal", _maximal_conversations(prefixes))
-        parts = lasting(lookup_join(prefixes.select(_PART).distinct(), maximal, "conv_id", "inner"))
-    return _rendered(key_join(turns, parts, _PART, "inner").distinct(), template)
+        part = F.expr(f"(min(length) - 1) div {int(part_turns)}").alias("part")
+        sections = scratch.store("sections", prefixes.groupBy(_SECTION).agg(part))
+        parts = lasting(lookup_join(sections.select(_PART).distinct(), maximal, "conv_id", "inner"))
+        # Few sections lie beyond a first part, so looking these up seldom costs the texts a second shuffle.
+        placed = key_join(turns, lasting(sections.where("part > 0")), _SECTION).fillna({"part": 0}).drop("section")
+    return _rendered(key_join(placed, parts, _PART, "inner").distinct(), template)
+
+
+def _in_sections(turns: DataFrame, numbers: int) -> DataFrame:
+    """Add a `section` that ascends along each conversation and holds a bounded number of rows.
+
+    Usually that is a range of turn numbers. A crowded range loses its repeated rows before any shuffle, and
+    is cut by single numbers and by the leading bytes of the digests that order the rows of one number.
+    """
+    turns, key = turns.withColumn("range", F.expr(f"turn div {numbers}")), ["conv_id", "range"]
+    cuts = F.ceil(F.count("*") / (CROWDED_ROWS_PER_TURN * numbers)).alias("cuts")
+    crowded = lasting(turns.groupBy(key).agg(cuts).where("cuts > 1"))
+
+    def section(turn: Column, cut: Column) -> Column:
+        return F.struct("range", turn.cast("long").alias("turn"), cut.cast("long").alias("cut"))
+
+    share = F.conv(F.hex(F.substring("content", 1, 4)), 16, 10).cast("long") / 2**32
+    calm = lookup_join(turns, crowded, key, "anti", nulls_match=True).withColumn("section", section(F.lit(0), F.lit(0)))
+    busy = lookup_join(turns, crowded, key, "inner", nulls_match=True).distinct()
+    busy = busy.withColumn("section", section(F.col("turn"), share * F.col("cuts"))).drop("cuts")
+    return calm.unionByName(busy).drop("range")
 
 
 def _prefix_hashes(turns: DataFrame, scratch: Scratch) -> DataFrame:
     """For each turn, the `length` of the conversation up to it and a rolling 128-bit hash of those turns.
 
-    Each turn is hashed together with its position and folded in by exclusive or, so parts combine.
+    Each turn is hashed together with its position and folded in by exclusive or, so sections combine.
     """
     counted = _running(turns.distinct().withColumn("length", F.lit(1)), ["length"], F.sum, add, scratch)
     terms = {lane: F.xxhash64(F.lit(lane), "length", "content") for lane in _LANES}
@@ -80,13 +110,13 @@ def _running(
     combine: Callable[[Column, Column], Column],
     scratch: Scratch,
 ) -> DataFrame:
-    """Accumulate columns along each conversation: within its parts, and then over the totals of the parts."""
+    """Accumulate columns along each conversation: within its sections, and then over their totals."""
     turns = scratch.store("running", turns)
-    so_far = Window.partitionBy(_PART).orderBy(_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = turns.groupBy(_PART).agg(*(aggregate(name).alias(name) for name in names))
+    so_far = Window.partitionBy(_SECTION).orderBy(_TURN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("conv_id").orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+    totals = turns.groupBy(_SECTION).agg(*(aggregate(name).alias(name) for name in names))
     carried = F.struct(*(F.coalesce(aggregate(name).over(earlier), F.lit(0)).alias(name) for name in names))
-    joined = key_join(turns, totals.select(*_PART, carried.alias("carried")), _PART, "inner")
+    joined = key_join(turns, totals.select(*_SECTION, carried.alias("carried")), _SECTION, "inner")
     running = {name: combine(F.col("carried")[name], aggregate(name).over(so_far)) for name in names}
     return joined.withColumns(running).drop("carried")
 

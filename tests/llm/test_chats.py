@@ -1,5 +1,6 @@
 """Chat formatting. All conversations are made up for the tests."""
 
+import hashlib
 import random
 
 import pytest
@@ -54,5 +55,22 @@ def test_nulls_and_ties(frame):
     assert with_nulls == (1, "[user:first][unknown:]", []) and tied[1] in ("[a:x][a:y]", "[a:y][a:x]")
 
 
+def test_a_short_conversation_is_one_row_even_if_its_turns_are_numbered_by_the_clock(frame):
+    numbers = [None, -5000, 1023, 1024, 1_700_000_000_000, 2**63 - 1]
+    turns = [("user", str(number)) for number in numbers]
+    result = format_chats(frame(TURNS, *((1, number, *turn) for number, turn in zip(numbers, turns))))
+    assert rows_of(result.select("part", "n_turns", "text")) == [(0, 6, chatml(turns))]
+
+
+def test_a_mass_of_rows_under_one_number_is_divided_among_parts_and_keeps_its_order(frame, as_if_large):
+    texts = sorted(map(str, range(400)), key=lambda text: hashlib.sha256(f"4:user:{text}".encode()).digest())
+    turns = [("user", text) for text in texts]
+    rows = [(1, None, *turn) for turn in turns] + [(1, 7, "assistant", "done")] * 200
+    rows += [(2, number, *turn) for number, turn in enumerate(turns)]
+    parts = format_chats(frame(TURNS, *rows), part_turns=2).orderBy("part").collect()
+    assert {row.conv_id for row in parts} == {1} and max(row.n_turns for row in parts) < 64
+    assert "".join(row.text for row in parts) == chatml([*turns, ("assistant", "done")])
+
+
 def test_an_empty_table_stays_empty(frame):
     assert format_chats(frame(TURNS)).collect() == []
