@@ -42,7 +42,7 @@ def search_graph(
 
     Returns `query_id`, `rank` (from 1), `vec_id` and `score`, which is exact and in double precision. Ties
     go to the smaller id. A wider `beam` finds more; the default grows with the square root of the graph,
-    as vectors without any structure need, and `recall` tells whether a narrower one would do.
+    as vectors without any structure need, and `beam_for_recall` measures whether a narrower one would do.
 
     Queries take part on the same terms as indexed rows, and repeated ones count once. Without queries
     or nodes the result is empty.
@@ -90,6 +90,36 @@ def recall(found: DataFrame, exact: DataFrame) -> float | None:
     return marked.agg(F.avg(F.coalesce("found", F.lit(0)))).first()[0]
 
 
+def beam_for_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    *,
+    target: float = 0.95,
+    sample_queries: int = 200,
+    neighbours: int = 20,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> int:
+    """The narrowest beam, among doublings, with which a search finds the `target` share of the true neighbours.
+
+    It is measured against `search_exactly` on at most `sample_queries` queries, chosen by hash. A beam as
+    wide as the graph scores every node, so the doubling ends there. With nothing to find, the least will do.
+    """
+    if not 0 < target <= 1 or sample_queries < 1:
+        raise ValueError("target must be a positive share, and sample_queries positive")
+    rows = usable_rows(queries, id_column, vector_column).distinct()
+    with Scratch() as scratch:
+        sample = rows.orderBy(F.xxhash64("id", "vector")).limit(sample_queries).toDF("vec_id", "embedding")
+        sample = scratch.store("sample", sample)
+        exact, beam = scratch.store("exact", search_exactly(graph, sample, neighbours=neighbours)), neighbours + 1
+        while beam < graph.size:
+            reached = recall(search_graph(graph, sample, neighbours=neighbours, beam=beam), exact)
+            if reached is None or reached >= target:
+                break
+            beam *= 2
+    return beam
+
+
 def _numbered(queries: DataFrame, graph: NeighbourGraph, id_column: str, vector_column: str) -> DataFrame:
     rows = usable_rows(queries, id_column, vector_column).where(F.lit(graph.size > 0))
     rows = rows.withColumn("vector", resized(F.col("vector"), graph.dimensions)).distinct()

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from martwright.llm import graph_search
-from martwright.llm.graph_search import recall, search_exactly, search_graph
+from martwright.llm.graph_search import beam_for_recall, recall, search_exactly, search_graph
 from martwright.llm.neighbour_graph import build_neighbour_graph
 from tests.comparing import rows_of
 
@@ -53,6 +53,17 @@ def test_vectors_of_very_unequal_length_with_a_third_of_them_copies(frame, as_if
     assert len(found) == len(expected) and np.mean(agreeing) > 0.95
 
 
+def test_the_beam_widens_until_a_sparse_graph_reaches_the_target_recall(frame):
+    points = np.random.default_rng(2).normal(size=(40, 32)).astype(np.float32).astype(float)
+    table = frame(VECTORS, *enumerate(points.tolist()))
+    graph = build_neighbour_graph(table, degree=1, settled_share=1.0)
+    beam = beam_for_recall(graph, table, target=1.0, neighbours=10)
+    found = rows_of(search_graph(graph, table, neighbours=10, beam=beam))
+    assert beam in (22, 44)
+    assert [row[:3] for row in found] == [row[:3] for row in nearest(dict(enumerate(points)), range(40), 10)]
+    assert beam_for_recall(graph, frame(VECTORS, (1, None)), neighbours=10) == 11
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(frame):
     usable = {9: [1, 0], 2: [1, 0], 5: [1, 3], 4: [1, -3], 7: [-2, 0], 8: [2.0**127, 2.0**127], 3: [2, 0]}
     odd = [None, [], [0, 0], [None, 1], [float("nan"), 1], [float("inf"), 1], [1, float("-inf")]]
