@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martwright.functions.arguments import named
 from martwright.llm.frames import spread, with_fields
 from martwright.llm.recurrent import PADDING, Network, train
-from martwright.llm.texts import Ragged, ranges
+from martwright.llm.texts import Ragged, ranges, run_starts
 
 UNDETERMINED = "und"
 
@@ -25,6 +25,8 @@ SEGMENTS_AT_ONCE = 768
 EXCERPT_CHARACTERS = 512
 UNROLLED_BYTES = 48
 BATCH_SEGMENTS = 96
+# This share of the stretches turns into another one midway. Without any, the network holds on to its first guess.
+SPLICED_SHARE = 0.25
 LEARNING_RATE = 0.04
 
 
@@ -35,16 +37,21 @@ class LanguageModel:
 
     def probabilities(self, texts: Ragged) -> np.ndarray:
         """By text and language: the mean over all the text's bytes. An empty text has zeros."""
-        counts = -(-texts.lengths // SEGMENT_BYTES)
-        owners = np.repeat(np.arange(len(texts)), counts)
-        offsets = SEGMENT_BYTES * ranges(np.zeros_like(counts), counts)
         totals = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(owners), SEGMENTS_AT_ONCE):
-            batch = slice(first, first + SEGMENTS_AT_ONCE)
-            segments = _segments(texts, owners[batch], offsets[batch], SEGMENT_BYTES)
-            np.add.at(totals, owners[batch], self.network.probabilities(segments).sum(axis=1).T)
+        for owners, segments in _all_segments(texts):
+            np.add.at(totals, owners, self.network.probabilities(segments).sum(axis=1).T)
         return np.minimum(totals / np.maximum(texts.lengths, 1)[:, None], 1)
 
+    def labels(self, texts: Ragged, reach: int) -> np.ndarray:
+        """For each byte, the number of the likeliest language over `reach` bytes of its text on either side."""
+        by_byte = [np.zeros((1, len(self.languages)))]
+        for _, segments in _all_segments(texts):
+            by_byte.append(self.network.probabilities(segments).T[segments.T != PADDING])
+        sums, places, owners = np.concatenate(by_byte).cumsum(axis=0), np.arange(len(texts.values)), texts.owners
+        starts = np.maximum(places - reach, texts.bounds[owners])
+        stops = np.minimum(places + reach + 1, texts.bounds[owners + 1])
+        return (sums[stops] - sums[starts]).argmax(axis=1)
+
 
 def train_language_model(
     labelled: DataFrame,
@@ -61,6 +68,7 @@ def train_language_model(
     Only text and language are read, and the model does not depend on their order or partitioning. Rows
     without a language or without a letter teach nothing, and copies count once in the sample. If no row
     is left, the model knows no language. Raise `units` and `steps` for more than a handful of languages.
+    A byte that the sample lacks is evidence of no language.
     """
     rows = labelled.select(named(language_column).cast("string").alias("language"), named(text_column).alias("text"))
     rows = rows.where(F.col("language").isNotNull())
@@ -76,7 +84,9 @@ def train_language_model(
     chances = (np.sqrt([sizes[language] for language in languages]) / counts)[labels]
     random = np.random.default_rng(seed)
     network = Network.untrained(len(languages), units, random)
-    batches = _batches(Ragged.of_texts(sample["excerpt"]), labels, chances / chances.sum(), random)
+    excerpts = Ragged.of_texts(sample["excerpt"])
+    network.pass_over(np.flatnonzero(np.bincount(excerpts.values, minlength=256) == 0))
+    batches = _batches(excerpts, labels, chances / chances.sum(), random)
     train(network, batches, np.linspace(LEARNING_RATE, 0, steps, endpoint=False))
     return LanguageModel(tuple(languages), network)
 
@@ -106,6 +116,34 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
     return predict(F.when(has_letter(text), text))
 
 
+def language_spans(text: Column, model: LanguageModel, *, reach_bytes: int = 64) -> Column:
+    """The maximal stretches of one language in a text: `start` and `stop` in code points, and `lang`.
+
+    A position takes the language that is likeliest over `reach_bytes` on either side, so a single foreign
+    word starts no stretch. The stretches cover the whole text. There are none where `predicted_language` is `und`.
+    """
+    spans_type = "array<struct<start: long, stop: long, lang: string>>"
+    if reach_bytes < 0:
+        raise ValueError("reach_bytes must not be negative")
+    if not model.languages:
+        return F.array().cast(spans_type)
+
+    def spans_of(texts: Ragged) -> pa.Array:
+        characters = np.flatnonzero(texts.values & 0xC0 != 0x80)
+        labels = Ragged(model.labels(texts, reach_bytes)[characters], characters.searchsorted(texts.bounds))
+        starts = np.flatnonzero(run_starts(labels.values, labels.owners))
+        owners, stops = labels.owner_of(starts), np.append(starts, len(characters))[1:]
+        firsts, names = labels.bounds[owners], pa.array(model.languages).take(labels.values[starts])
+        spans = pa.StructArray.from_arrays([starts - firsts, stops - firsts, names], ["start", "stop", "lang"])
+        return Ragged.of_owners(spans, owners, len(texts)).to_arrow()
+
+    @F.arrow_udf(spans_type)
+    def label(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([spans_of(texts) for _, texts in Ragged.of_texts(column).slices()])
+
+    return label(F.when(has_letter(text), F.make_valid_utf8(text)))
+
+
 def has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
@@ -128,7 +166,19 @@ def _batches(
     places = np.maximum(excerpts.lengths - UNROLLED_BYTES, 0) + 1
     while True:
         rows = random.choice(len(excerpts), BATCH_SEGMENTS, p=chances)
-        yield _segments(excerpts, rows, random.integers(places[rows]), UNROLLED_BYTES), labels[rows]
+        segments = _segments(excerpts, rows, random.integers(places[rows]), UNROLLED_BYTES)
+        turned = np.arange(UNROLLED_BYTES)[:, None] >= random.uniform(0, UNROLLED_BYTES / SPLICED_SHARE, len(rows))
+        yield tuple(np.where(turned, np.roll(each, 1, axis=-1), each) for each in (segments, labels[rows]))
+
+
+def _all_segments(texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts as batches of segments in order, with the text that each segment belongs to."""
+    counts = -(-texts.lengths // SEGMENT_BYTES)
+    owners = np.repeat(np.arange(len(texts)), counts)
+    offsets = SEGMENT_BYTES * ranges(np.zeros_like(counts), counts)
+    for first in range(0, len(owners), SEGMENTS_AT_ONCE):
+        batch = slice(first, first + SEGMENTS_AT_ONCE)
+        yield owners[batch], _segments(texts, owners[batch], offsets[batch], SEGMENT_BYTES)
 
 
 def _segments(texts: Ragged, rows: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:

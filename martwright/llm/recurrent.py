@@ -32,16 +32,23 @@ class Network(NamedTuple):
         outputs = random.normal(0, units**-0.5, (2, labels, units))
         return cls(*(weights.astype(np.float32) for weights in (inputs, recurrent, outputs, np.zeros(labels))))
 
+    def pass_over(self, symbols: np.ndarray) -> None:
+        """Let these symbols leave the state as it is."""
+        self.inputs[_KEEP, np.concatenate([symbols, symbols + _SYMBOLS])] = _SATURATED
+
     def probabilities(self, segments: np.ndarray) -> np.ndarray:
         """By label, position and segment. They are zero on padding."""
         return self._labelled(self._states(_both_ways(segments))[1:]) * (segments != PADDING)
 
     def gradients(self, segments: np.ndarray, labels: np.ndarray) -> Network:
-        """Of the mean cross-entropy over all bytes, by backpropagation through time. A segment has one label."""
+        """Of the mean cross-entropy over all bytes, by backpropagation through time.
+
+        There is a label for each segment, or for each position of each.
+        """
         symbols, steps = _both_ways(segments), []
         states = self._states(symbols, steps)
         errors = self._labelled(states[1:])
-        errors[labels, :, np.arange(len(labels))] -= 1
+        errors -= np.arange(len(errors))[:, None, None] == labels
         errors *= segments != PADDING
         errors /= np.count_nonzero(segments != PADDING)
         by_step = np.stack([errors, errors[:, ::-1]]).transpose(2, 0, 3, 1)

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from martwright.llm.language import identify_language, train_language_model
+from martwright.llm.language import LanguageModel, identify_language, language_spans, train_language_model
 from martwright.llm.recurrent import PADDING, Network
 from martwright.session import small_table
 
@@ -66,6 +67,18 @@ def test_the_whole_of_a_very_long_text_counts(model, documents_of):
     assert (row.lang_pred, row.score, row["a.b"]) == ("down", pytest.approx(2 / 3, abs=0.03), "a.b")
 
 
+def test_spans_cover_a_text_and_change_where_its_language_does(model, documents_of):
+    mixed = f"😀é {speech('up', 100)} {speech('down', 100_000)} {speech('up', 100)}"
+    with_a_stray_word = f"{speech('up', 40)} dcb {speech('up', 40)}"
+    documents = documents_of([None, mixed, "", with_a_stray_word, "123"])
+    found = [row[0] for row in documents.select(language_spans(F.col("text"), model)).collect()]
+    assert found[::2] == [[], [], []] and found[3] == [(0, len(with_a_stray_word), "up")]
+    starts, stops, languages = zip(*found[1])
+    assert languages == ("up", "down", "up") and (*starts, len(mixed)) == (0, *stops)
+    assert starts[1:] == pytest.approx((403, 400_403), abs=8)
+    assert documents.select(language_spans(F.col("text"), LanguageModel((), None))).collect() == [([],)] * 5
+
+
 def test_texts_without_a_letter_are_undetermined(model, documents_of):
     texts = [None, "", " \n", "123 ?!", "😀", "123 ?!"]
     result = identify_language(documents_of([*texts, "語"], ids=[None] * 7), model).collect()
