@@ -1,4 +1,7 @@
-"""A bidirectional gated recurrent network that gives every byte a label, and its training."""
+"""A bidirectional gated recurrent network that gives every byte a label, and its training.
+
+Gates and candidates are squashed by the softsign, which takes a fraction of the time of a hyperbolic tangent.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ import numpy as np
 PADDING = 256
 _SYMBOLS = 257
 _KEEP, _RESET, _CANDIDATE = range(3)
-_SATURATED = 40.0
+_SATURATED = 2.0**60
 
 
 class Network(NamedTuple):
@@ -60,9 +63,9 @@ class Network(NamedTuple):
         for position, (keep, reset, candidate, recalled) in reversed(list(enumerate(steps))):
             at_state, gates = carried + from_outputs[position], at_inputs[position]
             renewed = at_state * (1 - keep)
-            gates[_CANDIDATE] = renewed * (1 - candidate * candidate)
-            gates[_KEEP] = renewed * keep * (states[position] - candidate)
-            gates[_RESET] = gates[_CANDIDATE] * recalled * reset * (1 - reset)
+            gates[_CANDIDATE] = renewed * np.square(1 - np.abs(candidate))
+            gates[_KEEP] = at_state * (states[position] - candidate) * _slope(keep)
+            gates[_RESET] = gates[_CANDIDATE] * recalled * _slope(reset)
             at_recurrent[position] = gates
             at_recurrent[position, _CANDIDATE] *= reset
             carried = at_state * keep + (at_recurrent[position] @ backwards).sum(axis=0)
@@ -86,7 +89,7 @@ class Network(NamedTuple):
             gates[:_CANDIDATE] += recalled[:_CANDIDATE]
             _squash(gates[:_CANDIDATE])
             candidate += reset * recalled[_CANDIDATE]
-            np.tanh(candidate, out=candidate)
+            _softsign(candidate, 1)
             state = np.subtract(states[step], candidate, out=states[step + 1])
             state *= keep
             state += candidate
@@ -119,9 +122,20 @@ def _both_ways(segments: np.ndarray) -> np.ndarray:
     return np.stack([segments, segments[::-1] + _SYMBOLS], axis=1).astype(np.intp)
 
 
+def _softsign(values: np.ndarray, width: float) -> None:
+    """Squash in place to between -1 and 1. A value of `width` becomes a half."""
+    divisors = np.abs(values)
+    divisors += width
+    values /= divisors
+
+
 def _squash(values: np.ndarray) -> None:
-    """The logistic function in place, by way of the hyperbolic tangent, which cannot overflow."""
-    values *= 0.5
-    np.tanh(values, out=values)
+    """Turn values into gates between 0 and 1, in place."""
+    _softsign(values, 2)
     values *= 0.5
     values += 0.5
+
+
+def _slope(gates: np.ndarray) -> np.ndarray:
+    """The derivative of `_squash` where it gave these gates."""
+    return np.square(np.minimum(gates, 1 - gates))
