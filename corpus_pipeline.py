@@ -34,11 +34,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came before, recount `n_chars` there, and drop documents that this leaves blank.
+    """Delete every line that came before, recount `n_chars` there, and drop documents that this leaves blank.
 
     Documents that lose no line pass unchanged, null and empty ones included.
     """
-    cleaned = remove_repeated_lines(_wrapped(docs))
+    cleaned = remove_repeated_lines(_wrapped(docs), single_lines=True)
     untouched, text = F.col("n_removed") == 0, F.col("text")
     document = F.col("document").withField("text", text)
     if "n_chars" in docs.columns:

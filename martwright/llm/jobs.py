@@ -56,8 +56,8 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that came before."""
-    cleaned = remove_repeated_lines(read_as_delivered(spark, source_dir, "documents"))
+    """Each document without the lines that came before, whether alone or in runs."""
+    cleaned = remove_repeated_lines(read_as_delivered(spark, source_dir, "documents"), single_lines=True)
     runs = F.size("removed_spans").cast("long")
     return cleaned.select("doc_id", "n_lines", "n_removed", runs.alias("n_runs"), "text")
 

@@ -1,4 +1,4 @@
-"""Deleting repeated runs of lines, found by winnowing. Everything here is Spark's own functions."""
+"""Deleting repeated lines: runs by winnowing, single ones by their hash. Everything here is Spark's own functions."""
 
 from __future__ import annotations
 
@@ -23,7 +23,12 @@ _PADDING = " \t\r\f\v"
 
 
 def remove_repeated_lines(
-    documents: DataFrame, *, run_lines: int = 3, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    *,
+    run_lines: int = 3,
+    single_lines: bool = False,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Delete each run of at least `run_lines` lines that also starts earlier, in this document or one of smaller id.
 
@@ -31,6 +36,9 @@ def remove_repeated_lines(
     `n_removed`. Lines end at line feeds and are compared without the white space around them. Blank
     lines are passed over, and go only from inside a deleted run. `run_lines=1` deletes every repeated line.
 
+    With `single_lines`, every later copy of a line goes as well, whatever its length and its neighbours.
+    No line but a blank one is then left twice, and a copied passage still goes with the blank lines inside it.
+
     The smallest line hash of every `run_lines` lines is a fingerprint, so two copies of a run are
     certain to share one. Only positions with a shared fingerprint are followed up.
 
@@ -43,11 +51,16 @@ def remove_repeated_lines(
     document = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("version"))
     with Scratch() as scratch:
         hashed = documents.select(document.alias("document"), _hashed_lines(text).alias("lines"))
+        if single_lines:
+            hashed = scratch.store("lines", hashed)
         fingerprints = F.inline(let(F.col("lines"), lambda lines: _winnowed(lines, run_lines)))
         positions = scratch.store("positions", hashed.select("document", fingerprints))
         shared = positions.groupBy("fingerprint").count().where("count > 1")
         matches = scratch.store("matches", _extended(lookup_join(positions, shared, "fingerprint", "semi"), run_lines))
-        runs = lasting(_later_runs(matches))
+        later = _later_places(matches)
+        if single_lines:
+            later = later.union(_later_places(_each_line(hashed)))
+        runs = lasting(_chained(later))
     return with_lookup(documents, document, runs, lambda found: _without(text, or_no_spans(found["runs"]), text_column))
 
 
@@ -94,11 +107,22 @@ def _extended(positions: DataFrame, width: int) -> DataFrame:
     return positions.select("*", before).select(lines["hash"].alias("hashes"), place.alias("place")).distinct()
 
 
-def _later_runs(matches: DataFrame) -> DataFrame:
-    """All but the earliest place of each match, chained into maximal runs for each document."""
+def _each_line(hashed: DataFrame) -> DataFrame:
+    """Every line that is not blank, as a match of its own."""
+    place = F.struct("document", span(F.col("number"), F.col("number") + 1).alias("span"))
+    return hashed.select("document", F.inline("lines")).select(F.col("hash").alias("hashes"), place.alias("place"))
+
+
+def _later_places(matches: DataFrame) -> DataFrame:
+    """All but the earliest place of each match."""
     earliest = matches.groupBy("hashes").agg(F.min("place").alias("earliest"), F.count("*").alias("places"))
     later = lookup_join(matches, earliest.where("places > 1"), "hashes", "inner").where("place > earliest")
-    return later.groupBy("place.document").agg(merged_spans(F.collect_list("place.span")).alias("runs"))
+    return later.select("place")
+
+
+def _chained(places: DataFrame) -> DataFrame:
+    """The maximal runs of each document. A place counts once, however often its row is repeated."""
+    return places.groupBy("place.document").agg(merged_spans(F.collect_set("place.span")).alias("runs"))
 
 
 def _without(text: Column, runs: Column, text_column: str) -> Column:

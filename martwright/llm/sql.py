@@ -46,13 +46,17 @@ WITHOUT_REPEATED_LINES = r"""
 WITH lines AS (
   SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
   FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')),
+filled AS (
+  SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed FROM lines WHERE trimmed <> ''),
 triples AS (
-  SELECT doc_id, number AS first, max(number) OVER ahead AS last, list(trimmed) OVER ahead AS spelling
-  FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS trimmed FROM lines) WHERE trimmed <> ''
+  SELECT doc_id, number AS first, max(number) OVER ahead AS last, list(trimmed) OVER ahead AS spelling FROM filled
   WINDOW ahead AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)),
 later AS (
   FROM triples WHERE len(spelling) = 3 QUALIFY row_number() OVER (PARTITION BY spelling ORDER BY doc_id, first) > 1),
-removed AS (SELECT DISTINCT doc_id, unnest(generate_series(first, last)) AS number, true AS gone FROM later),
+removed AS (
+  SELECT doc_id, unnest(generate_series(first, last)) AS number, true AS gone FROM later
+  UNION
+  SELECT doc_id, number, true FROM filled QUALIFY row_number() OVER (PARTITION BY trimmed ORDER BY doc_id, number) > 1),
 marked AS (
   SELECT *, lag(gone) OVER (PARTITION BY doc_id ORDER BY number) AS gone_before
   FROM lines LEFT JOIN removed USING (doc_id, number))

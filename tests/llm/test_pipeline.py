@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from martwright.llm.jobs import default_tokenizer
+from martwright.llm.jobs import default_tokenizer, without_repeated_lines
 from martwright.llm.tokens import TOKEN
 from tests.comparing import rows_of
 from tests.llm.made_up import prose
@@ -55,6 +55,16 @@ def test_the_packed_pieces_spell_the_clean_documents(spark, corpus):
     assert {key: tokenizer.decode(some[:-1]) for key, some in ids.items()} == CLEAN | {31: TAIL}
 
 
+def test_the_stage_and_the_job_delete_a_boilerplate_line_among_unique_neighbours(spark, corpus):
+    # The notice is made up for the test.
+    notice = "All rights reserved."
+    folder = corpus({1: f"a\n{notice}\nb", 2: f"c\n {notice}\nd", 3: notice, 4: f"e\n{notice}\nb\nf", 5: "g\ng"}, 2)
+    kept = [*[(1, f"a\n{notice}\nb")] * 2, *[(2, "c\nd")] * 2, (4, "e\nf"), (5, "g")]
+    staged = corpus_pipeline.drop_repeated_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert rows_of(staged.select("doc_id", "text")) == kept
+    assert rows_of(without_repeated_lines(spark, folder).select("doc_id", "text")) == sorted([*kept, (3, "")])
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, corpus):
     assert corpus_pipeline.run(spark, corpus({})).collect() == []
 

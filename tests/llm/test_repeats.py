@@ -155,6 +155,13 @@ def test_repeated_lines_agree_with_a_plain_search(documents_of, as_if_large, wid
     assert "Python" not in plan_of(result)
 
 
+def test_single_lines_go_beside_the_runs(documents_of, as_if_large):
+    texts = patchwork(3, [f"{word} line" for word in WORDS], ["\n", "\n", "\r\n", "\n\n", "\n \n  "])
+    result = remove_repeated_lines(documents_of(texts), single_lines=True)
+    expected = [runs_of(alone | in_runs) for alone, in_runs in zip(later_lines(texts, 1), later_lines(texts, 3))]
+    assert [row.removed_spans for row in result.orderBy("doc_id").collect()] == expected
+
+
 def test_lines_of_repeated_rows_are_one_document_and_null_ids_come_last(documents_of):
     result = remove_repeated_lines(documents_of(["a\nb\nc"] * 4, ids=[None, 7, 7, 9]))
     assert rows_of(result.select("doc_id", "text")) == [(None, ""), (7, "a\nb\nc"), (7, "a\nb\nc"), (9, "")]
