@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ def search_graph(
     Queries take part on the same terms as indexed rows, and repeated ones count once. Without queries
     or nodes the result is empty.
     """
-    beam = max(neighbours + 1, beam or max(4 * neighbours, math.ceil(1.25 * math.sqrt(graph.size))))
+    beam = max(neighbours + 1, beam or _default_beam(graph, neighbours))
     with Scratch() as scratch:
         queries = scratch.store("queries", _numbered(queries, graph, id_column, vector_column))
         blocks = scratch.store("blocks", _blocks(graph))
@@ -105,18 +106,67 @@ def beam_for_recall(
     It is measured against `search_exactly` on at most `sample_queries` queries, chosen by hash. A beam as
     wide as the graph scores every node, so the doubling ends there. With nothing to find, the least will do.
     """
+    _require_measurable(target, sample_queries)
+    with Scratch() as scratch:
+        sample = scratch.store("sample", _sample(queries, sample_queries, id_column, vector_column))
+        exact = scratch.store("exact", search_exactly(graph, sample, neighbours=neighbours))
+        return _widened(neighbours + 1, graph, sample, exact, target, neighbours)
+
+
+def search_to_recall(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    *,
+    target: float = 0.95,
+    sample_queries: int = 200,
+    neighbours: int = 20,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> DataFrame:
+    """`search_graph`, done again with a wider beam if it finds less than the `target` share of the true neighbours.
+
+    The share is measured on a sample, as in `beam_for_recall`. Only the sample is searched at each
+    doubling of the default beam, so all queries are searched twice at most.
+    """
+    _require_measurable(target, sample_queries)
+    search = partial(search_graph, neighbours=neighbours, id_column=id_column, vector_column=vector_column)
+    found = search(graph, queries)
+    with Scratch() as scratch:
+        sample = scratch.store("sample", _sample(queries, sample_queries, id_column, vector_column))
+        exact = scratch.store("exact", search_exactly(graph, sample, neighbours=neighbours))
+        if _reaches(found, exact, target):
+            return found
+        beam = _widened(2 * _default_beam(graph, neighbours), graph, sample, exact, target, neighbours)
+    return search(graph, queries, beam=beam)
+
+
+def _default_beam(graph: NeighbourGraph, neighbours: int) -> int:
+    return max(4 * neighbours, math.ceil(1.25 * math.sqrt(graph.size)))
+
+
+def _require_measurable(target: float, sample_queries: int) -> None:
     if not 0 < target <= 1 or sample_queries < 1:
         raise ValueError("target must be a positive share, and sample_queries positive")
+
+
+def _sample(queries: DataFrame, count: int, id_column: str, vector_column: str) -> DataFrame:
     rows = usable_rows(queries, id_column, vector_column).distinct()
-    with Scratch() as scratch:
-        sample = rows.orderBy(F.xxhash64("id", "vector")).limit(sample_queries).toDF("vec_id", "embedding")
-        sample = scratch.store("sample", sample)
-        exact, beam = scratch.store("exact", search_exactly(graph, sample, neighbours=neighbours)), neighbours + 1
-        while beam < graph.size:
-            reached = recall(search_graph(graph, sample, neighbours=neighbours, beam=beam), exact)
-            if reached is None or reached >= target:
-                break
-            beam *= 2
+    return rows.orderBy(F.xxhash64("id", "vector")).limit(count).toDF("vec_id", "embedding")
+
+
+def _reaches(found: DataFrame, exact: DataFrame, target: float) -> bool:
+    reached = recall(found, exact)
+    return reached is None or reached >= target
+
+
+def _widened(
+    beam: int, graph: NeighbourGraph, sample: DataFrame, exact: DataFrame, target: float, neighbours: int
+) -> int:
+    """The beam, doubled until a search of the sample reaches the target or scores every node."""
+    while beam < graph.size:
+        if _reaches(search_graph(graph, sample, neighbours=neighbours, beam=beam), exact, target):
+            break
+        beam *= 2
     return beam
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.chats import format_chats
 from martwright.llm.decontamination import find_contamination
-from martwright.llm.graph_search import search_graph
+from martwright.llm.graph_search import search_to_recall
 from martwright.llm.jaccard import jaccard_join
 from martwright.llm.language import identify_language, train_language_model
 from martwright.llm.line_runs import remove_repeated_lines
@@ -25,9 +25,12 @@ from martwright.sources import read_as_delivered
 
 
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For every twentieth embedding, the 20 others with the largest inner product that a graph search finds."""
+    """For every twentieth embedding, the 20 others with the largest inner product that a graph search finds.
+
+    The search is widened until it finds 95% of the true neighbours of a sample of these embeddings.
+    """
     embeddings = read_as_delivered(spark, source_dir, "embeddings")
-    return search_graph(build_neighbour_graph(embeddings), embeddings.where(F.col("vec_id") % 20 == 0))
+    return search_to_recall(build_neighbour_graph(embeddings), embeddings.where(F.col("vec_id") % 20 == 0))
 
 
 def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:

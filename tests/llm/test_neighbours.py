@@ -1,9 +1,12 @@
 """The neighbour graph and its search, against scoring all pairs."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from martwright.llm import graph_search
+from martwright.llm import graph_search, jobs
 from martwright.llm.graph_search import beam_for_recall, recall, search_exactly, search_graph
 from martwright.llm.neighbour_graph import build_neighbour_graph
 from tests.comparing import rows_of
@@ -64,6 +67,22 @@ def test_the_beam_widens_until_a_sparse_graph_reaches_the_target_recall(frame):
     assert beam_for_recall(graph, frame(VECTORS, (1, None)), neighbours=10) == 11
 
 
+def test_the_job_notices_a_poor_graph_and_widens_its_search(spark, frame, tmp_path, monkeypatch):
+    points = np.random.default_rng(3).normal(size=(300, 32)).astype(np.float32).astype(float)
+    table = frame(VECTORS, *enumerate(points.tolist()))
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    graph = build_neighbour_graph(table, degree=1, settled_share=2.0)
+    poor = replace(graph, nodes=graph.nodes.withColumn("links", F.slice("links", 1, 1)))
+    monkeypatch.setattr(jobs, "build_neighbour_graph", lambda _: poor)
+    exact = {(query, key) for query, _, key, _ in nearest(dict(enumerate(points)), range(0, 300, 20), 20)}
+
+    def share(found):
+        return len(exact & set(rows_of(found.select("query_id", "vec_id")))) / len(exact)
+
+    assert share(search_graph(poor, table.where("vec_id % 20 = 0"))) < 0.9
+    assert share(jobs.nearest_embeddings(spark, str(tmp_path))) >= 0.95
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(frame):
     usable = {9: [1, 0], 2: [1, 0], 5: [1, 3], 4: [1, -3], 7: [-2, 0], 8: [2.0**127, 2.0**127], 3: [2, 0]}
     odd = [None, [], [0, 0], [None, 1], [float("nan"), 1], [float("inf"), 1], [1, float("-inf")]]
