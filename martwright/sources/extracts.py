@@ -5,12 +5,18 @@ Batch jobs also take `catalog:<schema>` in place of the folder, and then read th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.folders import Folder
 from martwright.functions.arguments import quoted
+from martwright.session import side_by_side
 from martwright.sources.catalog import find_table
 
 _CUSTOMERS = "id bigint, first_name string, last_name string"
@@ -72,10 +78,13 @@ def read_as_delivered(spark: SparkSession, source_dir: str, name: str) -> DataFr
 
 def require_declared_columns(spark: SparkSession, source_dir: str, name: str) -> None:
     """Raise `MissingColumns` for a source that its declared schema would silently fill up with nulls."""
-    for delivery in _deliveries(spark, source_dir, name):
-        delivered = {column.lower() for column in delivery.columns}
-        if missing := [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in delivered]:
-            raise MissingColumns(f"{name} was delivered without {', '.join(missing)}")
+    declared, path = StructType.fromDDL(SCHEMAS[name]).names, f"{source_dir}/{name}.parquet"
+    if _catalog_name(source_dir, name) or Folder(spark, path).is_file():
+        missing = _missing_from(read_as_delivered(spark, source_dir, name), declared)
+    else:
+        missing = _missing_from_any_file(spark, path, declared)
+    if missing:
+        raise MissingColumns(f"{name} was delivered without {', '.join(sorted(missing, key=declared.index))}")
 
 
 def find_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
@@ -105,14 +114,34 @@ def source_in_sql(spark: SparkSession, source_dir: str, name: str) -> str:
     return _catalog_name(source_dir, name) or f"parquet.{quoted(Folder(spark, f'{source_dir}/{name}.parquet').uri)}"
 
 
-def _deliveries(spark: SparkSession, source_dir: str, name: str) -> list[DataFrame]:
-    """The source, or of a folder its oldest and its newest file, since a change upstream shows in new files only."""
-    path = f"{source_dir}/{name}.parquet"
-    if _catalog_name(source_dir, name) or Folder(spark, path).is_file():
-        return [read_as_delivered(spark, source_dir, name)]
-    age = F.struct("modificationTime", "path")
-    files = spark.read.format("binaryFile").load(path).agg(F.min(age)["path"], F.max(age)["path"]).first()
-    return [spark.read.option("basePath", path).parquet(file) for file in set(files) - {None}]
+def _missing_from(delivery: DataFrame, declared: list[str]) -> set[str]:
+    return set(declared) - {column.lower() for column in delivery.columns}
+
+
+def _missing_from_any_file(spark: SparkSession, path: str, declared: list[str]) -> set[str]:
+    """The columns that some file of a folder lacks. One job over the listing reads every footer, and no row."""
+    files = spark.read.format("binaryFile").load(path)
+    # The listing has the partition columns, which stand in no footer.
+    expected = _missing_from(files, declared)
+
+    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        missing, unread = set(), []
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            try:
+                missing |= expected - {column.lower() for column in pq.read_schema(file["file_path"]).names}
+            except (OSError, pa.ArrowException):
+                unread.append(file["path"])
+        found = [pa.array([list(texts)], pa.list_(pa.string())) for texts in (missing, unread)]
+        yield pa.record_batch(found, names=["missing", "unread"])
+
+    def ask_spark(file: str) -> set[str]:
+        return _missing_from(spark.read.option("basePath", path).parquet(file), declared)
+
+    listing = files.select("path", "_metadata.file_path")
+    reports = listing.mapInArrow(read_footers, "missing array<string>, unread array<string>").collect()
+    # Some stores open only with Spark's own connectors and credentials. Their files take a small job each.
+    remaining = side_by_side(spark, [partial(ask_spark, file) for report in reports for file in report.unread])
+    return set().union(*(report.missing for report in reports), *remaining)
 
 
 def _catalog_name(source_dir: str, name: str) -> str | None:

@@ -1,9 +1,11 @@
 """CSV files, catalog lookups and the shared folder. All CSV lines, sound or corrupt, are made up for the tests."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -13,6 +15,7 @@ from martwright.session import shared_folder
 from martwright.sources import Relation
 from martwright.sources.catalog import kind_of
 from tests.comparing import assert_matches_sql, rows_of
+from tests.made_up import write_source
 
 INVALID = None
 
@@ -119,6 +122,27 @@ def test_sources_can_be_the_tables_of_a_schema(spark, awkward_sources):
     assert sources.find_source(spark, "catalog:landing", "deliveries") is None
 
 
+@pytest.mark.parametrize("mounted", [False, True])
+def test_a_column_lost_between_the_oldest_and_the_newest_file_is_refused(spark, tmp_path, mounted):
+    spark.conf.set("fs.viewfs.mounttable.deliveries.link./in", tmp_path.as_uri())
+    source_dir = "viewfs://deliveries/in" if mounted else str(tmp_path)
+    for day in range(4):
+        write_source(tmp_path, "raw_payments", [(day, 1, "coupon", "success", 100, None)], part=f"day {day}")
+    assert sources.read_source(spark, source_dir, "raw_payments").count() == 4
+    for day, lost in enumerate([[], ["amount"], ["status"], []]):
+        file = tmp_path / "raw_payments.parquet" / f"day {day}.parquet"
+        pq.write_table(pq.read_table(file).drop_columns(lost), file)
+        os.utime(file, (86_400 * (day + 1),) * 2)
+    with pytest.raises(sources.MissingColumns, match="without status, amount$"):
+        sources.read_source(spark, source_dir, "raw_payments")
+
+
+def test_a_partition_column_and_a_name_in_capitals_count_as_delivered(spark, frame, tmp_path):
+    orders = frame("ID long, user_id long, order_date date, status string", (1, 2, date(2026, 1, 31), "placed"))
+    orders.write.parquet(str(tmp_path / "raw_orders.parquet"), partitionBy="order_date")
+    assert rows_of(sources.read_source(spark, str(tmp_path), "raw_orders")) == rows_of(orders)
+
+
 def test_leading_values_of_a_missing_source_fall_back_on_the_default(spark, tmp_path):
     fallback = jobs.column_values_top_k(spark, str(tmp_path), default=["/", "/menu"])
     assert rows_of(fallback) == [(1, "/", None), (2, "/menu", None)]
