@@ -20,7 +20,7 @@ from martwright.operators.introspect import (
     single_value,
     value_counts,
 )
-from martwright.operators.joins import key_join, lookup_join, narrowed_to
+from martwright.operators.joins import has_hot_key, key_join, lookup_join, narrowed_to
 from martwright.operators.neighbours import with_neighbour
 from martwright.operators.reshape import pivot_columns, stack, union_tables, unpivot
 from martwright.operators.series import date_spine, number_series, on_calendar
@@ -41,6 +41,7 @@ __all__ = [
     "first_per_key",
     "frequent_values",
     "group_by_leading",
+    "has_hot_key",
     "key_join",
     "latest_per_key",
     "lookup_join",

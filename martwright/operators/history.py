orders_with_customer_version: build the history in one shuffle

Symptom: The job shuffled 57.6 MB for 9 MB of input, over half of it to build the customers' name history.
Evidence: Dropping copies shuffled the extracts once (11 MB), and the window over each customer shuffled them again (19 MB) with the names repeated in a struct.
Fix: versions() lets the window drop copies and compares column by column; only rows that come in masses of copies are still collapsed first, so they cannot pile up in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 372 -> 333 s, shuffle 0.61 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.18 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 966 -> 743 s, shuffle 3.67 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.10 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 436 -> 419 MB; with hot keys, at 1 GB of input CPU 367 -> 335 s, shuffle 0.63 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.arguments import ColumnOrName, Names, as_column, named
+from martwright.functions.arguments import ColumnOrName, Names, any_of, as_column, named
 from martwright.functions.keys import surrogate_key
 from martwright.operators.columns import columns_except, require_columns
 from martwright.operators.deduplicate import refuse_conflict
-from martwright.operators.joins import lookup_join
+from martwright.operators.joins import has_hot_key, lookup_join
 
 
 def versions(
@@ -26,21 +26,32 @@ def versions(
     keeps its version open. `open_versions` are those of a history that ends before these
     extracts; they come back too, closed where the extracts show a change.
 
-    Any number of extracts takes one pass. Copies are collapsed first, so the window over a key
-    holds at most one row for each extract. Differing rows for a key in one extract fail the job.
+    Any number of extracts takes one shuffle, since a copy changes nothing and so opens no version.
+    Only rows that come in masses of copies are collapsed beforehand, lest they pile up in one task;
+    finding them scans the key and time columns. Differing rows for a key in one extract fail the job.
     """
     key = require_columns(extracts, key)
     attributes = columns_except(extracts, time_column)
-    tracked = columns_except(extracts, [*key, time_column]) if tracked is None else require_columns(extracts, tracked)
-    sightings = extracts.select(*map(named, attributes), named(time_column).alias("valid_from")).distinct()
+    details = columns_except(extracts, [*key, time_column])
+    tracked = details if tracked is None else require_columns(extracts, tracked)
+    sightings = extracts.select(*map(named, attributes), named(time_column).alias("valid_from"))
+    in_masses = has_hot_key(sightings, [*key, "valid_from"])
+    sightings = sightings.where(~in_masses).unionByName(sightings.where(in_masses).distinct())
     if open_versions is not None:
         sightings = sightings.unionByName(open_versions.drop("valid_to", "version_id"))
 
-    in_time = Window.partitionBy(*map(named, key)).orderBy("valid_from")
-    state = F.struct(*map(named, tracked))
-    unambiguous = refuse_conflict(F.lag("valid_from").over(in_time) == F.col("valid_from"), key)
+    # The details break ties, which keeps copies next to each other.
+    in_time = Window.partitionBy(*map(named, key)).orderBy("valid_from", *map(named, details))
+
+    def changed(names: list[str]) -> Column:
+        # Column by column: Spark would build a struct of them before the shuffle, and send each value twice.
+        return any_of(~named(name).eqNullSafe(F.lag(named(name)).over(in_time)) for name in names)
+
+    first = F.row_number().over(in_time) == 1
+    same_extract = F.lag("valid_from").over(in_time) == F.col("valid_from")
+    unambiguous = refuse_conflict(same_extract & changed(details), key)
     return (
-        sightings.withColumn("_opens", unambiguous & ~state.eqNullSafe(F.lag(state).over(in_time)))
+        sightings.withColumn("_opens", unambiguous & (first | changed(tracked)))
         .where("_opens")
         .drop("_opens")
         .withColumn("valid_to", F.lead("valid_from").over(in_time))

@@ -107,6 +107,11 @@ def narrowed_to(lookup: DataFrame, rows: DataFrame, on: Names) -> DataFrame:
     return lookup.join(F.broadcast(rows.select(block.alias("_block")).distinct()), block == F.col("_block"), "semi")
 
 
+def has_hot_key(table: DataFrame, key: Names) -> Column:
+    """A condition, never null, that picks all rows of the hot keys. Finding them scans the key columns once."""
+    return F.xxhash64(*_widened(table, key)).isin(_hot_key_hashes(table, key))
+
+
 def _hot_key_hashes(table: DataFrame, key: Names) -> list[int]:
     hashes = table.select(F.xxhash64(*_widened(table, key)).alias("hash")).sample(SAMPLED_SHARE, seed=0)
     hot = hashes.groupBy("hash").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)

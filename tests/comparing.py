@@ -45,6 +45,19 @@ def plan_of(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(table: DataFrame) -> int:
+    """Run the query, and count the rows that all its shuffles write. Adaptive execution has to be off."""
+
+    def below(node) -> int:
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(position)) for position in range(children.size()))
+
+    assert "AdaptiveSparkPlan" not in plan_of(table)
+    table.collect()
+    return below(table._jdf.queryExecution().executedPlan())
+
+
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))

@@ -47,6 +47,12 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def fixed_plans(as_if_large, configure):
+    """The plans for large tables, which Spark does not revise while they run."""
+    configure("spark.sql.adaptive.enabled", "false")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.functions.arguments import constant
-from martwright.operators import ConflictingRows
+from martwright.operators import ConflictingRows, versions
+from martwright.operators.deduplicate import reporting_conflicts
 from martwright.plans.loads.customers import snapshot_customers
 from martwright.plans.loads.sql import CUSTOMER_HISTORY
 from martwright.plans.run import Run
 from martwright.tables import HISTORY_PARTITIONING, Batching, finished_batches, load_batches, snapshot
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, plan_of, rows_of, shuffled_rows
 
 DAILY = Batching("day", begin=date(2026, 1, 2), lookback=1)
 
@@ -130,3 +131,32 @@ def test_one_extract_at_a_time_gives_the_same_history_as_a_backlog(warehouse, aw
     for (moment,) in rows_of(extracts.select("extracted_at").distinct()):
         snapshot_customers(run, extracts.where(F.col("extracted_at") == constant(moment)))
     assert_matches_sql(warehouse.read("customer_history"), CUSTOMER_HISTORY, awkward_sources)
+
+
+def test_extracts_are_shuffled_once_with_each_value_once(spark, fixed_plans):
+    extracts = spark.range(600).selectExpr("id % 100 AS k", "id div 200 AS at", "string(id div 400) AS name")
+    history = versions(extracts, "k", "at")
+    assert shuffled_rows(history) == 600 and history.count() == 200
+    assert "struct" not in plan_of(history).partition("Exchange")[2]
+
+
+def test_a_mass_of_copies_in_an_extract_is_collapsed_before_any_shuffle(spark, fixed_plans):
+    extracts = spark.range(5000, numPartitions=4).selectExpr("least(id, 100) AS k", "1 AS at", "'a' AS name")
+    history = versions(extracts, "k", "at")
+    assert shuffled_rows(history) < 110 and history.count() == 101
+
+
+def test_copies_open_no_versions_among_null_keys_times_and_values(frame):
+    rows = [(None, 1, None), (None, 2, None), (None, 3, ""), (1, None, "a"), (1, None, "b"), (1, 2, "c")]
+    extracts = frame("k int, at int, name string", *rows * 3)
+    opened = versions(extracts, "k", "at").select("k", "valid_from", "name")
+    assert rows_of(opened) == [(None, 1, None), (None, 3, ""), (1, None, "a"), (1, None, "b"), (1, 2, "c")]
+    assert rows_of(versions(extracts.drop("name"), "k", "at").select("k", "valid_from")) == [(None, 1), (1, None)]
+    assert rows_of(versions(extracts.limit(0), "k", "at")) == []
+
+
+@pytest.mark.parametrize("copies", [1, 20])
+def test_rows_of_one_extract_conflict_in_untracked_columns_too(frame, as_if_large, copies):
+    extracts = frame("k int, at int, name string, visits int", *[(1, 1, "a", 0), (1, 1, "a", None)] * copies)
+    with pytest.raises(ConflictingRows), reporting_conflicts():
+        versions(extracts, "k", "at", tracked="name").select("name").collect()
