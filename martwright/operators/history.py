orders_with_customer_version: drop copies in the join's shuffle

Symptom: The job still shuffled 38.5 MB for 9 MB of input, most of it orders.
Evidence: Every order was shuffled by its id to drop copies (12 MB), and again by its customer for the join (12 MB).
Fix: Copies share their customer, so lookup_join(once_per=...) drops them in the join's own shuffle; orders of hot customers, by count or by share, are still collapsed first and salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 372 -> 333 s, shuffle 0.61 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.18 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 966 -> 743 s, shuffle 3.67 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.10 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 436 -> 419 MB; with hot keys, at 1 GB of input CPU 367 -> 335 s, shuffle 0.63 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.18 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -36,7 +36,8 @@ def versions(
     tracked = details if tracked is None else require_columns(extracts, tracked)
     sightings = extracts.select(*map(named, attributes), named(time_column).alias("valid_from"))
     in_masses = has_hot_key(sightings, [*key, "valid_from"])
-    sightings = sightings.where(~in_masses).unionByName(sightings.where(in_masses).distinct())
+    if in_masses is not None:
+        sightings = sightings.where(~in_masses).unionByName(sightings.where(in_masses).distinct())
     if open_versions is not None:
         sightings = sightings.unionByName(open_versions.drop("valid_to", "version_id"))
 
@@ -60,12 +61,17 @@ def versions(
 
 
 def with_version_at(
-    rows: DataFrame, history: DataFrame, key: Names, moment: ColumnOrName, sample_from: DataFrame | None = None
+    rows: DataFrame,
+    history: DataFrame,
+    key: Names,
+    moment: ColumnOrName,
+    sample_from: DataFrame | None = None,
+    once_per: Names = (),
 ) -> DataFrame:
     """Attach to each row the version of its key that was valid at `moment`, or nulls if none was.
 
-    Versions of a key never overlap, so no row is doubled. `sample_from` is as for `lookup_join`.
+    Versions of a key never overlap, so no row is doubled. `sample_from` and `once_per` are as for `lookup_join`.
     """
     moment = as_column(moment)
     valid = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (moment < F.col("valid_to")))
-    return lookup_join(rows, history, key, condition=valid, sample_from=sample_from)
+    return lookup_join(rows, history, key, condition=valid, sample_from=sample_from, once_per=once_per)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from martwright.functions.arguments import Names, all_of, as_names, named, require_choice
 from martwright.operators.columns import require_columns
-from martwright.operators.sizes import broadcast_limit, guarded, scatter, shuffle_partitions, will_be_broadcast
+from martwright.operators.deduplicate import without_copies
+from martwright.operators.sizes import (
+    broadcast_limit,
+    guarded,
+    may_be_broadcast,
+    scatter,
+    shuffle_partitions,
+    will_be_broadcast,
+)
 
 # Hot keys are spotted in a sample. They only decide where rows are joined, never whether:
 # a key that is overlooked, or is not among the most frequent, is joined like any other.
@@ -56,6 +62,7 @@ def lookup_join(
     condition: Column | None = None,
     nulls_match: bool = False,
     sample_from: DataFrame | None = None,
+    once_per: Names = (),
 ) -> DataFrame:
     """`key_join` for `rows` that may be skewed and a `lookup` that has few rows for each key.
 
@@ -63,17 +70,35 @@ def lookup_join(
     rows are scattered over the tasks, and only their lookup rows are repeated for each salt.
     Finding them scans the key columns of `rows` once; if `rows` is costly to compute, pass the
     table that it comes from as `sample_from`.
+
+    `once_per` keeps one row for each value of these columns, as `without_copies` does. Such rows must be
+    exact copies: they then meet in the join's shuffle, and only those of hot keys take one of their own.
     """
-    join = partial(key_join, how=how, condition=condition, nulls_match=nulls_match)
+    sample_from = rows if sample_from is None else sample_from
+    shares_shuffle = bool(once_per) and not may_be_broadcast(lookup) and _equal_keys_hash_alike(rows, lookup, on)
+    if once_per and not shares_shuffle:
+        rows = without_copies(rows, once_per)
+
+    def join(left: DataFrame, right: DataFrame, key: Names) -> DataFrame:
+        if shares_shuffle:
+            left = without_copies(left.repartition(*map(named, as_names(key))), [*as_names(key), *as_names(once_per)])
+        return key_join(left, right, key, how, condition=condition, nulls_match=nulls_match)
+
     if will_be_broadcast(lookup) or not _equal_keys_hash_alike(rows, lookup, on):
         return join(rows, lookup, on)
-    hot = _hot_key_hashes(rows if sample_from is None else sample_from, on)
+    hot = _crowding_key_hashes(sample_from, on) if shares_shuffle else _hot_key_hashes(sample_from, on)
     if not hot:
         return join(rows, lookup, on)
 
+    def is_hot(side: DataFrame) -> Column:
+        return F.xxhash64(*_widened(side, on)).isin(hot)
+
     def salts(side: DataFrame) -> Column:
-        return F.when(F.xxhash64(*_widened(side, on)).isin(hot), shuffle_partitions(rows)).otherwise(1)
+        return F.when(is_hot(side), shuffle_partitions(rows)).otherwise(1)
 
+    if shares_shuffle:
+        # Copies of a hot key's row could get different salts, so they have to go first.
+        rows = rows.where(~is_hot(rows)).unionByName(without_copies(rows.where(is_hot(rows)), once_per))
     return join(
         rows.withColumn("_salt", F.pmod(scatter(rows), salts(rows))),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts(lookup) - 1))),
@@ -107,17 +132,31 @@ def narrowed_to(lookup: DataFrame, rows: DataFrame, on: Names) -> DataFrame:
     return lookup.join(F.broadcast(rows.select(block.alias("_block")).distinct()), block == F.col("_block"), "semi")
 
 
-def has_hot_key(table: DataFrame, key: Names) -> Column:
-    """A condition, never null, that picks all rows of the hot keys. Finding them scans the key columns once."""
-    return F.xxhash64(*_widened(table, key)).isin(_hot_key_hashes(table, key))
+def has_hot_key(table: DataFrame, key: Names) -> Column | None:
+    """A condition, never null, that picks all rows of the hot keys, or None if a scan of the key columns finds none."""
+    hot = _crowding_key_hashes(table, key)
+    return F.xxhash64(*_widened(table, key)).isin(hot) if hot else None
 
 
 def _hot_key_hashes(table: DataFrame, key: Names) -> list[int]:
-    hashes = table.select(F.xxhash64(*_widened(table, key)).alias("hash")).sample(SAMPLED_SHARE, seed=0)
-    hot = hashes.groupBy("hash").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
+    hot = _sampled_hashes(table, key).groupBy("hash").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLED_SHARE)
     return [row.hash for row in hot.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()]
 
 
+def _crowding_key_hashes(table: DataFrame, key: Names) -> list[int]:
+    """The hot keys of a shuffle whose partitions Spark cannot split, where one partition's even share is hot too."""
+    partitions = shuffle_partitions(table)
+    counts = _sampled_hashes(table, key).rollup("hash").agg((F.count("*") / SAMPLED_SHARE).alias("rows"))
+    # Fewer rows than partitions are not worth spreading. The rollup has the whole table's rows under a null hash.
+    sizes = dict(counts.where(F.col("rows") >= partitions).orderBy(F.desc("rows")).limit(MOST_HOT_KEYS + 1).collect())
+    least = min(HOT_KEY_ROWS, sizes.pop(None, 0) / partitions)
+    return [key_hash for key_hash, size in sizes.items() if size >= least]
+
+
+def _sampled_hashes(table: DataFrame, key: Names) -> DataFrame:
+    return table.select(F.xxhash64(*_widened(table, key)).alias("hash")).sample(SAMPLED_SHARE, seed=0)
+
+
 def _equal_keys_hash_alike(rows: DataFrame, lookup: DataFrame, key: Names) -> bool:
     """Both sides know a hot key by its hash. That fails where values can be equal without being the same."""
     ours, theirs = ([kind for _, kind in side.select(*_widened(side, key)).dtypes] for side in (rows, lookup))

@@ -30,6 +30,11 @@ def guarded(table: DataFrame) -> DataFrame:
     return table.hint("merge") if estimate <= broadcast_limit(table) < estimate * ESTIMATE_MARGIN else table
 
 
+def may_be_broadcast(table: DataFrame) -> bool:
+    """Whether the result is small, or too wide to be `guarded` but within the limit once added columns are pruned."""
+    return will_be_broadcast(table) or input_bytes(table) <= broadcast_limit(table) < _estimated_bytes(table)
+
+
 def with_known_size(table: DataFrame) -> DataFrame:
     """The same rows, written out unless they already look small.
 

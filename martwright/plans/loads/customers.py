@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.arguments import constant
-from martwright.operators import versions, with_version_at, without_copies
+from martwright.operators import versions, with_version_at
 from martwright.plans.marts.staging import staged_customers, staged_orders
 from martwright.plans.run import Run, new_run
 from martwright.tables import HISTORY_PARTITIONING, Table, high_water_mark, snapshot
@@ -43,7 +43,7 @@ def orders_with_customer_version(spark: SparkSession, source_dir: str) -> DataFr
     history = versions(_past_extracts(run), "customer_id", "extracted_at", TRACKED_COLUMNS)
     orders = staged_orders(run)
     midnight = F.col("order_date").cast("timestamp_ntz")
-    named_orders = with_version_at(without_copies(orders, "order_id"), history, "customer_id", midnight, orders)
+    named_orders = with_version_at(orders.drop("status"), history, "customer_id", midnight, once_per="order_id")
     return named_orders.select("order_id", "customer_id", "order_date", *TRACKED_COLUMNS, "valid_from")
 
 

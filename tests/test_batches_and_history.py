@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from martwright.functions.arguments import constant
 from martwright.operators import ConflictingRows, versions
 from martwright.operators.deduplicate import reporting_conflicts
-from martwright.plans.loads.customers import snapshot_customers
-from martwright.plans.loads.sql import CUSTOMER_HISTORY
+from martwright.plans.loads.customers import orders_with_customer_version, snapshot_customers
+from martwright.plans.loads.sql import CUSTOMER_HISTORY, ORDERS_WITH_NAMES
 from martwright.plans.run import Run
 from martwright.tables import HISTORY_PARTITIONING, Batching, finished_batches, load_batches, snapshot
 from tests.comparing import assert_matches_sql, plan_of, rows_of, shuffled_rows
+from tests.made_up import write_sources
 
 DAILY = Batching("day", begin=date(2026, 1, 2), lookback=1)
 
@@ -160,3 +161,14 @@ def test_rows_of_one_extract_conflict_in_untracked_columns_too(frame, as_if_larg
     extracts = frame("k int, at int, name string, visits int", *[(1, 1, "a", 0), (1, 1, "a", None)] * copies)
     with pytest.raises(ConflictingRows), reporting_conflicts():
         versions(extracts, "k", "at", tracked="name").select("name").collect()
+
+
+def test_orders_are_shuffled_once_to_lose_their_copies_and_get_their_names(spark, fixed_plans, tmp_path):
+    # The names are made up for the test.
+    extracts = [(customer, "Ada", None, january(2)) for customer in range(50)]
+    orders = [(number, number % 100, date(2026, 1, 1 + number % 7), "placed") for number in range(300)]
+    orders += [(300, None, date(2026, 1, 5), None), (301, 1, None, ""), *orders[:20]] * 2
+    sources = write_sources(tmp_path, raw_orders=orders, customer_extracts=extracts)
+    named_orders = orders_with_customer_version(spark, sources)
+    assert shuffled_rows(named_orders) <= len(orders) + len(extracts)
+    assert_matches_sql(named_orders, ORDERS_WITH_NAMES, sources)

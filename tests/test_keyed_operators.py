@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright import operators as ops
 from martwright.operators.deduplicate import reporting_conflicts
 from martwright.operators.sizes import in_even_slices
-from tests.comparing import in_order, plan_of, rows_of
+from tests.comparing import in_order, plan_of, rows_of, shuffled_rows
 
 
 def largest_partition_share(table):
@@ -56,6 +56,7 @@ def test_a_salted_lookup_gives_the_rows_of_a_plain_join(frame, as_if_large, how,
 def test_hot_keys_that_are_equal_without_being_the_same_still_match(spark, as_if_large, ours, theirs):
     rows, lookup = spark.range(50).selectExpr("id", f"{ours} AS k"), spark.range(1).selectExpr(f"{theirs} AS k")
     assert ops.lookup_join(rows, lookup, "k", "semi").count() == 50
+    assert ops.lookup_join(rows.union(rows), lookup, "k", "semi", once_per="id").count() == 50
 
 
 @pytest.mark.parametrize("partitions, columns", [(1, ["id", "k"]), (16, ["k"])], ids=["one input task", "copies"])
@@ -68,6 +69,37 @@ def test_a_hot_key_is_spread_over_tasks(spark, configure, partitions, columns):
     assert largest_partition_share(ops.lookup_join(rows, lookup, "k")) < 0.35
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+@pytest.mark.parametrize("limit, mass", [("10m", 30), ("-1", 1), ("-1", 30)], ids=["broadcast", "shuffled", "salted"])
+def test_a_lookup_keeps_one_of_a_rows_copies(frame, as_if_large, configure, how, limit, mass):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    unique = [(None, 5), *enumerate([1, None] * mass + list(range(3, 20)))]
+    lookup = frame("k bigint, label string", (1, "a"), (1, "b"), (None, "c"), (5, "d"), (99, "e"))
+    found = ops.lookup_join(frame("n int, k int", *unique * 3), lookup, "k", how, once_per="n")
+    assert rows_of(found) == rows_of(ops.key_join(frame("n int, k int", *unique), lookup, "k", how))
+
+
+def test_a_key_that_is_hot_only_by_its_share_is_spread_when_copies_are_dropped(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(8000).withColumn("k", F.expr("if(id % 4 > 0, 7, id)"))
+    assert largest_partition_share(ops.lookup_join(rows, spark.range(100).toDF("k"), "k", once_per="id")) < 0.35
+
+
+def test_a_mass_of_copies_is_collapsed_before_the_shuffle_of_a_lookup(spark, fixed_plans):
+    rows = spark.range(5000, numPartitions=4).selectExpr("least(id, 100) AS n", "least(id, 100) AS k")
+    found = ops.lookup_join(rows, spark.range(100).toDF("k"), "k", once_per="n")
+    assert shuffled_rows(found) < 210 and found.count() == 101
+
+
+def test_dropping_copies_does_not_salt_a_lookup_that_is_broadcast_once_pruned(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10000")
+    rows = spark.range(8000).withColumn("k", F.col("id") % 2)
+    lookup = spark.range(500).selectExpr("id AS k", "md5(string(id)) AS unused", "string(id) AS unused_too")
+    plan = plan_of(ops.lookup_join(rows, lookup, "k", once_per="id").select("id", "k"))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_a_lookup_is_broadcast_only_if_it_is_well_below_the_limit(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "10000")
     rows, near_the_limit, well_below = spark.range(10**6), spark.range(1000), spark.range(100)
