pivot_payment_methods: shuffle payments once, by order

Symptom: The job shuffled 47.6 MB for 19 MB of input.
Evidence: Payments were shuffled by id to drop copies (19 MB), then by order as four wide partial sums (28 MB) that hardly reduced the rows (1.16 to 1.10 million).
Fix: Copies share their order, so one shuffle and one sort by order now drop them and add up the amounts; hot orders keep the two-step sum and never land in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 308 -> 268 s, shuffle 0.52 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.26 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 101 MB; at 6 GB of input CPU 927 -> 697 s, shuffle 3.10 -> 1.22 GB, spill 0.46 -> 0.00 GB, read 0.63 -> 1.57 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 1074 -> 369 MB; with hot keys, at 1 GB of input CPU 331 -> 304 s, shuffle 0.52 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.26 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 101 MB.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import cents_to_units, period_start, safe_divide, width_bucket
@@ -14,6 +14,7 @@ from martwright.functions.arithmetic import money_or_zero
 from martwright.operators import (
     as_arrays,
     group_by_leading,
+    has_hot_key,
     key_join,
     on_calendar,
     pivot_columns,
@@ -90,16 +91,11 @@ def monthly_finance_dashboard(spark: SparkSession, source_dir: str) -> DataFrame
 
 def pivot_payment_methods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's successful payments, with one amount column for each payment method."""
-    successful = without_copies(read_source(spark, source_dir, "raw_payments").where(F.col("status") == PAID), "id")
-    amounts = pivot_columns(
-        "paymentmethod",
-        PAYMENT_METHODS,
-        aggregate=lambda amount: money_or_zero(F.sum(amount)),
-        then=cents_to_units("amount"),
-        otherwise=None,
-        suffix="_amount",
-    )
-    return successful.groupBy(F.col("orderid").alias("order_id")).agg(*amounts)
+    successful = read_source(spark, source_dir, "raw_payments").where(F.col("status") == PAID)
+    hot = has_hot_key(successful, "orderid")
+    if hot is None:
+        return _pivot_ordinary_orders(successful)
+    return _pivot_ordinary_orders(successful.where(~hot)).unionByName(_pivot_hot_orders(successful.where(hot)))
 
 
 def width_bucket_histogram(
@@ -150,3 +146,29 @@ def single_value_lookup(
 
     answers = read_source(spark, source_dir, "raw_payments").agg(F.array(*map(answer, statuses)).alias("answers"))
     return answers.select(F.inline("answers"))
+
+
+def _pivot_ordinary_orders(payments: DataFrame) -> DataFrame:
+    """Copies of a payment share its order, so one shuffle and one sort serve both to drop them and to add up."""
+    unique = without_copies(payments.repartition("orderid"), ["orderid", "id"])
+    # A window adds up the sorted rows one order at a time; a grouping would hold all of a task's orders in memory.
+    order = Window.partitionBy("orderid")
+    amounts = _amounts_by_method(lambda amount: F.sum(amount).over(order))
+    last = F.col("id").eqNullSafe(F.max("id").over(order))
+    return unique.select(F.col("orderid").alias("order_id"), *amounts, last.alias("_last")).where("_last").drop("_last")
+
+
+def _pivot_hot_orders(payments: DataFrame) -> DataFrame:
+    """These orders have too many payments for one task, so they are spread by their ids and added up in parts."""
+    return without_copies(payments, "id").groupBy(F.col("orderid").alias("order_id")).agg(*_amounts_by_method(F.sum))
+
+
+def _amounts_by_method(total: Callable[[Column], Column]) -> list[Column]:
+    return pivot_columns(
+        "paymentmethod",
+        PAYMENT_METHODS,
+        aggregate=lambda amount: money_or_zero(total(amount)),
+        then=cents_to_units("amount"),
+        otherwise=None,
+        suffix="_amount",
+    )
